@@ -1,0 +1,83 @@
+"""Join keys that similar texts share, so that texts needn't be compared each with each."""
+
+from itertools import combinations, product
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+PIECES = 8
+BANDS = 56
+HASHES_PER_BAND = 8
+
+
+def with_edit_keys(rows: DataFrame, text: str, edits: int, needed: Column, probe: bool) -> DataFrame:
+    """Copy rows once per `edit_key`; rows where keys aren't `needed` get the single key 0.
+
+    A text is cut into `PIECES` pieces, of which its edits can spoil at most `edits`. There is one
+    key for each choice of spoiled pieces: the hash of all the others. The `probe` side also tries
+    every way in which those pieces may have grown or shrunk. So, of two texts within `edits` edits,
+    a probe key of the longer is always a plain key of the shorter.
+    """
+    growths = [
+        growth
+        for growth in product(range(-edits, edits + 1) if probe else [0], repeat=edits)
+        if sum(map(abs, growth)) <= edits and sum(growth) >= 0
+    ]
+    choices = ", ".join(
+        f"array{(*spoiled, *growth, sum(growth))}"
+        for spoiled, growth in product(combinations(range(PIECES), edits), growths)
+    )
+    rows = rows.withColumn("_choice", F.explode_outer(F.when(needed, F.expr(f"array({choices})"))))
+    choice = F.col("_choice")
+    plain_length = F.length(text) - choice[2 * edits]
+
+    def cut(piece: Column) -> Column:
+        return F.floor(piece * plain_length / PIECES).cast("int")
+
+    intact, start, shift = [], F.lit(0), F.lit(0)
+    for n in range(edits):
+        intact += [choice[n], F.substring(text, start + 1, cut(choice[n]) + shift - start)]
+        shift = shift + choice[edits + n]
+        start = cut(choice[n] + 1) + shift
+    key = F.xxhash64(plain_length, *intact, F.substr(text, start + 1))
+    return rows.withColumn("edit_key", F.when(needed, key).otherwise(0)).drop("_choice")
+
+
+def trigram_band_keys(text: str) -> Column:
+    """An array of MinHash band keys over the trigrams of a text of three code points or more.
+
+    Texts with Jaccard similarity s share a key with probability 1 - (1 - s**8)**56: 99.7% at 0.75,
+    20% at 0.5 and 0.4% at 0.3.
+    """
+
+    @F.pandas_udf("array<long>")
+    def band_keys(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_band_keys(texts)))
+
+    # Otherwise Spark evaluates the function a second time, to filter out empty arrays.
+    return band_keys.asNondeterministic()(text)
+
+
+def _band_keys(texts: pd.Series) -> np.ndarray:
+    lengths = texts.str.len().to_numpy()
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    ends = np.cumsum(lengths)
+    first = np.delete(np.arange(len(points)), np.concatenate([ends - 1, ends - 2]))
+    grams = _scramble(points[first] << 42 | points[first + 1] << 21 | points[first + 2])
+    starts = np.cumsum(lengths - 2) - (lengths - 2)
+
+    multipliers = _scramble(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
+    keys = np.zeros((BANDS, len(texts)), np.uint64)
+    for n, multiplier in enumerate(multipliers):
+        band = n // HASHES_PER_BAND
+        keys[band] = _scramble(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
+    return keys.view(np.int64).T
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31

@@ -1,0 +1,144 @@
+"""Partitioned Parquet tables that are updated in place, a few folders at a time.
+
+Spark's dynamic partition overwrite survives lost executors, but an application that dies while
+committing leaves folders half replaced. New content is therefore saved under `_journal` first,
+and whoever opens the table next finishes an update that was cut short. One writer at a time.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lodgeclime.sources import folders
+from lodgeclime.sources.day_folders import gather
+
+DEFAULT_BUCKETS = 8
+
+# The folder name under which Spark files a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class StoredTable:
+    """A table partitioned by integer columns. A partition goes by its folder: `year=2024/month=3`."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._journal = f"{path}/_journal"
+        self._own_entry: folders.OwnFolder | None = None
+        self.recover()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some partitions. An absent table is empty."""
+        paths = [self.path] if folders.exists(self.spark, self.path) else []
+        rows = self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+        return rows if partitions is None else rows.where(self._folder().isin(list(partitions)))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that rows belong in."""
+        distinct = rows.select(self.partition_by).distinct()
+        return {folder for (folder,) in distinct.select(self._folder()).collect()}
+
+    def rewrite(self, partitions: set[str], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace `partitions` by those of `rows` that belong in them; others keep their files.
+
+        The rows may be computed from the table itself. DataFrames read earlier turn stale.
+        """
+        if not partitions:
+            return
+        number = max(map(int, folders.children(self.spark, self._journal)), default=0) + 1
+        entry = folders.OwnFolder(self.spark, f"{self._journal}/{number:012d}")
+        content = folders.OwnFolder(self.spark, f"{entry.path}/rows")
+        written = Observation()
+        rows = rows.where(self._folder().isin(list(partitions))).to(self.schema)
+        rows = rows.observe(written, F.collect_set(self._folder()).alias("filled"))
+        rows.write.mode("append").parquet(content.path)
+        plan = {"batch_id": batch_id, "emptied": sorted(partitions - set(written.get["filled"]))}
+        folders.write_note(self.spark, f"{entry.path}/plan.json", plan)
+        self._publish(entry.path, plan["emptied"])
+        content.remove()
+        if self._own_entry:
+            self._own_entry.remove()
+        self._own_entry = entry
+
+    def recover(self) -> int | None:
+        """Finish an update that was cut short. Returns the batch id of the latest update."""
+        for name in reversed(folders.children(self.spark, self._journal)):
+            entry = f"{self._journal}/{name}"
+            files = folders.children(self.spark, entry)
+            if "plan.json" in files:
+                plan = folders.read_note(self.spark, f"{entry}/plan.json")
+                if "done" not in files:
+                    self._publish(entry, plan["emptied"])
+                return plan["batch_id"]
+        return None
+
+    def _publish(self, entry: str, emptied: list[str]) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
+        writer = gather(rows, self.partition_by).write.partitionBy(self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # A dynamic overwrite passes over partitions that get no rows.
+        nothing = rows.drop(*self.partition_by).limit(0)
+        for partition in emptied:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        folders.make(self.spark, f"{entry}/done")
+
+    def _folder(self) -> Column:
+        levels = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.partition_by
+        ]
+        return F.concat_ws("/", *levels)
+
+
+class MergedTable:
+    """A stored table whose partition, `part`, is computed from each row's key.
+
+    Rows that can affect each other must share a part: see `by_hash` and `by_days`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column):
+        self._part = part.cast("int")
+        self._table = StoredTable(spark, path, StructType.fromDDL(f"{columns}, part int"), ["part"])
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        return self._table.read(parts).drop("part")
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return self._table.partitions_of(rows.withColumn("part", self._part))
+
+    def rewrite(self, parts: set[str], rows: DataFrame, batch_id: int | None = None) -> None:
+        self._table.rewrite(parts, rows.withColumn("part", self._part), batch_id)
+
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace the parts that a batch touches by `combine` of their rows and the batch's.
+
+        A stream passes its `batch_id`, and a batch that was merged before is then skipped, which
+        makes even sums and counts safe to retry.
+        """
+        latest = self._table.recover()
+        if batch_id is not None and batch_id == latest:
+            return
+        parts = self.parts_of(batch)
+        self.rewrite(parts, combine(self.read(parts).unionByName(batch)), batch_id)
+
+
+def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Parts of even size. The number of buckets must stay the same for the life of a table."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def by_days(date: Column, days: int = 1) -> Column:
+    """Parts of consecutive days, so that new rows leave the past untouched."""
+    return F.floor(F.unix_date(date) / days)

@@ -1,0 +1,14 @@
+"""Every query whose result SQL can state is compared with DuckDB over the same tables."""
+
+import pytest
+
+from lodgeclime.registry import all_queries
+from tests.support import assert_matches_sql, statement_for
+
+STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql(spark, data_dir, name):
+    query = STATED[name]
+    assert assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query)).num_rows > 0
