@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lodgeclime import schemas
-from lodgeclime.geocoding.lookup import Geocoder, LoggedGeocoder
-from lodgeclime.geocoding.web import WebGeocoder, key_in_variable
+from lodgeclime.functions.geohash import DEFAULT_LENGTH
+from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder, StrictGeocoder
+from lodgeclime.geocoding.service import Service, key_in_variable
+from lodgeclime.geocoding.web import WebGeocoder
 from lodgeclime.plans import enrichment
 from lodgeclime.registry import all_queries
 from lodgeclime.session import build_session
@@ -29,9 +31,19 @@ def _parser() -> argparse.ArgumentParser:
     enrich.add_argument("--weather", required=True, help="folder of Parquet weather")
     enrich.add_argument("--replies", required=True, help="Parquet log of geocoder replies")
     enrich.add_argument("--output", required=True, help="folder to fill; its content is replaced")
+    enrich.add_argument("--geohash-length", type=int, default=DEFAULT_LENGTH)
+    enrich.add_argument(
+        "--keep-other-days", action="store_true", help="replace only the days that the weather has"
+    )
+    enrich.add_argument(
+        "--check-header", action="store_true", help="fail if a hotel file has other columns"
+    )
+    enrich.add_argument(
+        "--fail-on-miss", action="store_true", help="fail if an address can't be geocoded"
+    )
     service = enrich.add_argument_group("to ask a web service for addresses that the log lacks")
     service.add_argument("--endpoint", help="URL of the service; its replies are added to the log")
-    service.add_argument("--key-variable", default="GEOCODER_KEY", help="holds the key on executors")
+    service.add_argument("--key-variable", default="GEOCODER_KEY", help="set on the executors")
     service.add_argument("--calls-per-second", type=float, default=1.0)
 
     run = commands.add_parser("run", help="run a ready-made query")
@@ -47,15 +59,24 @@ def _parser() -> argparse.ArgumentParser:
 def _enrich(options: argparse.Namespace) -> None:
     spark = build_session("enrich")
     geocoder = _geocoder(spark, options)
-    saved = enrichment.run(spark, options.hotels, options.weather, geocoder, options.output)
-    print(f"saved {saved.count()} rows to {options.output}")
+    saved = enrichment.run(
+        spark,
+        options.hotels,
+        options.weather,
+        StrictGeocoder(geocoder) if options.fail_on_miss else geocoder,
+        options.output,
+        length=options.geohash_length,
+        check_header=options.check_header,
+        keep_other_days=options.keep_other_days,
+    )
+    print(f"{options.output} holds {saved.count()} rows")
 
 
 def _geocoder(spark: SparkSession, options: argparse.Namespace) -> Geocoder:
     if options.endpoint is None:
         return LoggedGeocoder(spark.read.schema(schemas.GEOCODER_REPLIES).parquet(options.replies))
-    read_key = key_in_variable(options.key_variable)
-    return WebGeocoder(options.endpoint, read_key, options.replies, options.calls_per_second)
+    service = Service(options.endpoint, key_in_variable(options.key_variable))
+    return WebGeocoder(service, options.replies, options.calls_per_second)
 
 
 def _run(options: argparse.Namespace) -> None:

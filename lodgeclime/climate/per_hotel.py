@@ -12,7 +12,7 @@ from lodgeclime.functions.geohash import CELLS
 from lodgeclime.hotels.coordinates import placed_hotels
 from lodgeclime.hotels.history import cell_stays
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 from lodgeclime.weather.readings import CELL_DATE, cell_day_medians, cell_days, cell_name
 

@@ -12,7 +12,7 @@ from lodgeclime.functions.sphere import is_usable
 from lodgeclime.hotels.coordinates import hotels_per_cell
 from lodgeclime.hotels.quality import CITY
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 from lodgeclime.weather.readings import cell_day_medians, cell_days, cell_name
 

@@ -8,7 +8,7 @@ Bodies are read as variants, so one result of an unexpected shape spoils nothing
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodgeclime.functions.columns import ColumnOrName, as_column
+from lodgeclime.functions.columns import ColumnOrName
 
 ANSWERED = 200
 # Statuses by which the service says that the quota is used up or that calls come too fast.
@@ -26,29 +26,19 @@ def is_answered() -> Column:
 
 
 def result_list(body: ColumnOrName) -> Column:
-    """A body's results as an array of variants; null unless the whole body is one JSON list.
+    """A body's results as an array of variants; null unless the whole body is one JSON list."""
+    return _from_whole_json(body, "", "array<variant>")
 
-    Spark's JSON parsers ignore whatever follows the first value. The body is therefore parsed
-    inside a list that ends in the body's own hash, which is reached only if nothing else follows.
-    """
-    body = as_column(body)
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "array<variant>"))
 
-    # As an argument of a lambda, the body is parsed once rather than at each mention.
-    return F.transform(F.array(sealed), unseal)[0]
+def first_result(body: ColumnOrName) -> Column:
+    """The first element of `result_list`, without the cost of unpacking the others."""
+    return _from_whole_json(body, "[0]", "variant")
 
 
 def number_at(result: ColumnOrName, path: str) -> Column:
     """The JSON number at a path of a result; null if it is absent, text or anything else."""
-    value = F.try_variant_get(result, path, "variant")
-    kind = F.schema_of_variant(value)
-    is_number = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "BIGINT")
-    return F.when(is_number, value.try_cast("double"))
+    # Written back as JSON, text keeps its quotes and so doesn't pass for a number.
+    return F.to_json(F.try_variant_get(result, path, "variant")).try_cast("double")
 
 
 def text_at(result: ColumnOrName, path: str) -> Column:
@@ -58,3 +48,20 @@ def text_at(result: ColumnOrName, path: str) -> Column:
 def position_of(result: ColumnOrName) -> dict[str, Column]:
     """Columns lat and lng of a result, each null if absent."""
     return {"lat": number_at(result, "$.geometry.lat"), "lng": number_at(result, "$.geometry.lng")}
+
+
+def _from_whole_json(text: ColumnOrName, path: str, kind: str) -> Column:
+    """The value at a path, provided that the text is one JSON value and nothing more.
+
+    Spark's JSON parsers ignore whatever follows the first value. The text is therefore parsed
+    inside a list that ends in the text's own hash, which is reached only if nothing else follows.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def unseal(parsed: Column) -> Column:
+        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(parsed, f"$[0]{path}", kind))
+
+    # As an argument of a lambda, the text is parsed once rather than at each mention.
+    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]

@@ -14,12 +14,12 @@ from lodgeclime.functions.replies import (
     text_at,
 )
 from lodgeclime.functions.sphere import distance_km, is_usable
-from lodgeclime.geocoding.lookup import latest_answers
+from lodgeclime.geocoding.answers import latest_answers, latest_bodies, with_first_result
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
-from lodgeclime.operators.projections import with_costly_column
+from lodgeclime.operators.projections import with_costly_columns
 from lodgeclime.operators.ranks import MAXIMUM, MEDIAN, percentile, values_at_ranks
 from lodgeclime.operators.sequences import Sequences
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def ambiguous_replies(replies: DataFrame) -> DataFrame:
 
     described = F.transform(result_list("body"), describe)
     usable = F.filter(described, lambda result: is_usable(result.lat, result.lng))
-    answers = with_costly_column(replies.where(is_answered()), "usable", usable)
+    answers = with_costly_columns(replies.where(is_answered()), usable=usable)
     first = F.get("usable", 0)
     cells = F.transform("usable", lambda result: CELLS.cell(result.lat, result.lng))
     away = F.transform("usable", lambda to: distance_km(first.lat, first.lng, to.lat, to.lng))
@@ -69,12 +69,12 @@ def accuracy_by_country(hotels: DataFrame, replies: DataFrame) -> DataFrame:
 
 def shared_points(replies: DataFrame, min_addresses: int = 3) -> DataFrame:
     """Points given for many addresses, a sign that the service knew only the town."""
-    answers = latest_answers(replies, is_town=text_at("first", "$.components.kind") == "city")
-    points = answers.dropna(subset=["lat", "lng"]).groupBy("lat", "lng")
+    answers = with_first_result(latest_bodies(replies))
+    points = answers.where(F.isnotnull("lat") & F.isnotnull("lng")).groupBy("lat", "lng")
     return points.agg(
         F.count("*").alias("addresses"),
         F.min("query_text").alias("first_query_text"),
-        F.count_if("is_town").alias("town_level"),
+        F.count_if(text_at("first", "$.components.kind") == "city").alias("town_level"),
     ).where(F.col("addresses") >= min_addresses)
 
 

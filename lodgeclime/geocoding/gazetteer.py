@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeclime.geocoding.lookup import TableGeocoder, with_first_result
+from lodgeclime.functions.replies import is_answered
+from lodgeclime.geocoding.answers import with_first_result
+from lodgeclime.geocoding.geocoders import TableGeocoder
+from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_hash
 from lodgeclime.sources.scratch import materialize
-from lodgeclime.sources.stored_table import DEFAULT_BUCKETS, MergedTable, by_hash
 
 _COLUMNS = """
     query_text string, reply_id long, fetched_at timestamp, lat double, lng double,
@@ -21,9 +23,10 @@ class Gazetteer:
 
     def upsert(self, replies: DataFrame) -> None:
         """Add new replies. Failed, empty or malformed ones never overwrite an entry."""
-        located = with_first_result(replies).withColumn("first_fetched_at", F.col("fetched_at"))
-        entries = _combine(located.where(F.isnotnull("lat") & F.isnotnull("lng")))
-        self._table.merge(materialize(entries), _combine)
+        answers = with_first_result(replies.where(is_answered()))
+        entries = materialize(answers.select("query_text", "reply_id", "fetched_at", "lat", "lng"))
+        located = entries.where(F.isnotnull("lat") & F.isnotnull("lng"))
+        self._table.merge(located.withColumn("first_fetched_at", F.col("fetched_at")), _combine)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lodgeclime.functions.replies import is_answered, query_text
 from lodgeclime.functions.text import normal_form
-from lodgeclime.geocoding.lookup import Geocoder, geocode_missing, latest_answers
+from lodgeclime.geocoding.answers import latest_bodies, with_first_result
+from lodgeclime.geocoding.geocoders import Geocoder
+from lodgeclime.geocoding.lookup import geocode_missing
 from lodgeclime.hotels.coordinates import fill_from, lacks_coordinate
 from lodgeclime.hotels.quality import CITY, city_centres
 from lodgeclime.operators.joins import salted_join
@@ -24,17 +26,16 @@ def request_list(hotels: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def loose_matches(hotels: DataFrame, replies: DataFrame) -> DataFrame:
-    """Unanswered texts with the newest answer to one that differs in case, spacing or accents' form."""
+    """Unanswered texts with the newest answer to a text of the same normal form."""
     answered = replies.where(is_answered())
     unanswered = _waiting_texts(hotels).join(
         answered.select("query_text").distinct(), "query_text", "left_anti"
     )
-    loose = latest_answers(answered.withColumn("query_text", normal_form("query_text")))
-    return (
-        unanswered.withColumn("normal", normal_form("query_text"))
-        .join(loose.withColumnRenamed("query_text", "normal"), "normal")
-        .select("query_text", "reply_id", "lat", "lng", "hotel_rows")
+    loose = latest_bodies(answered.withColumn("query_text", normal_form("query_text")))
+    matched = unanswered.withColumn("normal", normal_form("query_text")).join(
+        loose.withColumnRenamed("query_text", "normal"), "normal"
     )
+    return with_first_result(matched).select("query_text", "reply_id", "lat", "lng", "hotel_rows")
 
 
 def city_fallback(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:

@@ -1,74 +1,12 @@
 """Geocode the hotels that lack a coordinate, with a geocoder that the caller supplies."""
 
-from dataclasses import dataclass
-from typing import Protocol
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.functions.replies import is_answered, position_of, query_text, result_list
+from lodgeclime.functions.replies import query_text
+from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.hotels.coordinates import fill_from, lacks_coordinate, with_numeric_coordinates
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.picks import newest
-from lodgeclime.operators.projections import with_costly_column
-
-
-class Geocoder(Protocol):
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        """Answer a table of distinct `query_text` with (query_text, lat, lng).
-
-        At most one row per text. Texts may go unanswered, and other texts are ignored.
-        """
-
-
-@dataclass(frozen=True)
-class LoggedGeocoder:
-    """Answers from a log of earlier calls to the service, which costs nothing and is repeatable."""
-
-    replies: DataFrame
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        return latest_answers(self.replies)
-
-
-@dataclass(frozen=True)
-class TableGeocoder:
-    """Answers from a table with one position per text, such as a stored gazetteer."""
-
-    entries: DataFrame
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        return self.entries
-
-
-def with_first_result(replies: DataFrame) -> DataFrame:
-    """Add `results` (null unless the reply is a valid answer), the `first` and its lat and lng."""
-    parsed = with_costly_column(replies, "results", F.when(is_answered(), result_list("body")))
-    return parsed.withColumn("first", F.get("results", 0)).withColumns(position_of("first"))
-
-
-def first_results(replies: DataFrame) -> DataFrame:
-    """Each reply's `outcome`, number of `results`, and the position of the first of them."""
-    outcome = (
-        F.when(~is_answered(), "failed")
-        .when(F.isnull("results"), "malformed")
-        .when(F.array_size("results") == 0, "empty")
-        .when(F.isnull("lat") | F.isnull("lng"), "incomplete")
-        .otherwise("ok")
-    )
-    return with_first_result(replies).select(
-        "reply_id", outcome.alias("outcome"), F.array_size("results").alias("results"), "lat", "lng"
-    )
-
-
-def latest_answers(replies: DataFrame, **details: Column) -> DataFrame:
-    """Per text, the newest answered reply: reply_id, lat, lng and any `details` of it.
-
-    That reply counts even if it holds no position. Bodies are parsed first and never shuffled.
-    """
-    answers = with_first_result(replies.where(is_answered())).withColumns(details)
-    slim = answers.select("query_text", "reply_id", "lat", "lng", *details)
-    return newest(slim, ["query_text"], "reply_id")
 
 
 def geocode_missing(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:

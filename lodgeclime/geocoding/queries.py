@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeclime.geocoding import audits, leftovers, lookup
+from lodgeclime.geocoding import answers, audits, leftovers, lookup
 from lodgeclime.geocoding.gazetteer import Gazetteer
+from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.sources.replay import Replay
 from lodgeclime.sources.scratch import scratch_path
@@ -37,7 +38,7 @@ def hotel_by_id(spark: SparkSession, sf_dir: str, hotel_id: int | None = None) -
 
 def geocode_reply_first_result(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reply's outcome and the coordinates of its first result."""
-    return lookup.first_results(read_table(spark, sf_dir, "geocoder_replies"))
+    return answers.reply_outcomes(read_table(spark, sf_dir, "geocoder_replies"))
 
 
 def geocode_request_list(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,6 +84,6 @@ def geocoder_daily_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.daily_usage(read_table(spark, sf_dir, "geocoder_replies"))
 
 
-def _hotels_and_geocoder(spark: SparkSession, folder: str) -> tuple[DataFrame, lookup.Geocoder]:
+def _hotels_and_geocoder(spark: SparkSession, folder: str) -> tuple[DataFrame, Geocoder]:
     hotels, replies = read_tables(spark, folder, "hotels", "geocoder_replies")
-    return hotels, lookup.LoggedGeocoder(replies)
+    return hotels, LoggedGeocoder(replies)

@@ -5,64 +5,34 @@ share the rate limit. Every call is appended to a reply log, and answers are rea
 a restart pays only for the addresses that had no answer yet.
 """
 
-import json
 import math
-import os
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
+from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
-from lodgeclime.functions.replies import ANSWERED, is_answered
-from lodgeclime.geocoding.lookup import latest_answers
+from lodgeclime.functions.replies import is_answered
+from lodgeclime.geocoding.answers import latest_answers
+from lodgeclime.geocoding.service import QUOTA_USED_UP, Service
 from lodgeclime.sources import folders
 from lodgeclime.sources.scratch import materialize_measuring
 
-QUOTA_USED_UP = 402
-KEY_REFUSED = (401, 403)
-# Statuses worth another attempt; None stands for a timeout or a broken connection.
-TRANSIENT = (None, 408, 429, 500, 502, 503, 504)
-
-# Takes a URL and returns the status and the body.
-Transport = Callable[[str], tuple[int | None, str | None]]
-
-
-def http_get(url: str, timeout_seconds: float = 30) -> tuple[int | None, str | None]:
-    """Fetch a URL. Failures become statuses, since an exception could carry the key into a log."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode(errors="replace")
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, None
-    except (OSError, HTTPException):
-        return None, None
-
 
 @dataclass(frozen=True)
 class WebGeocoder:
-    """A geocoder that calls `<endpoint>?q=<address>&key=<key>` and logs the calls at `log_path`.
+    """A geocoder that calls a service and logs the calls at `log_path`.
 
-    `read_key` runs on the executors, so the key is in no plan, task or log: see `key_in_variable`.
+    Leave `spark.speculation` off, as a second copy of a task would exceed the rate limit.
     """
 
-    endpoint: str
-    read_key: Callable[[], str]
+    service: Service
     log_path: str
     calls_per_second: float = 1.0
     tasks: int = 4
-    attempts: int = 5
-    first_pause_seconds: float = 1.0
     # The log is committed after this many addresses, which limits what a stop can waste.
     addresses_per_commit: int = 50_000
-    transport: Transport = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         spark = requests.sparkSession
@@ -74,65 +44,21 @@ class WebGeocoder:
         commits = math.ceil(found["addresses"] / self.addresses_per_commit)
         for commit in range(commits):
             share = due.where(F.pmod(F.xxhash64("query_text"), F.lit(commits)) == commit)
-            dealt = share.repartition(self.tasks, "query_text")
-            calls = dealt.mapInPandas(self._call_all, schemas.GEOCODER_REPLIES)
-            calls.write.mode("append").parquet(self.log_path)
-        return latest_answers(self.read_log(spark))
+            if not self._call_and_log(share):
+                break
+        return latest_answers(self.read_log(spark), requests)
 
     def read_log(self, spark: SparkSession) -> DataFrame:
         """Every call made so far. `reply_id` is the time of the call in nanoseconds."""
         return spark.read.schema(schemas.GEOCODER_REPLIES).parquet(self.log_path)
 
-    def _call_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One task's calls. Once the quota is used up, the rest wait for a later run."""
-        key = self.read_key()
-        turns = _turns(self.tasks / self.calls_per_second)
-        for batch in batches:
-            calls = []
-            for text in batch["query_text"]:
-                calls += self._call_until_settled(text, key, turns)
-                if calls[-1]["status"] == QUOTA_USED_UP:
-                    yield pd.DataFrame(calls)
-                    return
-            yield pd.DataFrame(calls)
-
-    def _call_until_settled(self, text: str, key: str, turns: Iterator[None]) -> Iterator[dict]:
-        url = f"{self.endpoint}?{urllib.parse.urlencode({'q': text, 'key': key})}"
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-            next(turns)
-            now = time.time_ns()
-            status, body = self.transport(url)
-            if status in KEY_REFUSED:
-                raise PermissionError(f"{self.endpoint} refused the key with status {status}")
-            yield {
-                "reply_id": now,
-                "query_text": text,
-                "fetched_at": pd.Timestamp(now // 1000, unit="us", tz="UTC"),
-                "status": status,
-                "body": _results_only(body, key) if status == ANSWERED and body else None,
-            }
-            if status not in TRANSIENT:
-                return
-
-
-def key_in_variable(name: str) -> Callable[[], str]:
-    """Read the key from an environment variable of the executors, such as a mounted secret."""
-    return lambda: os.environ[name]
-
-
-def _turns(seconds_apart: float) -> Iterator[None]:
-    """Yields no more often than once every `seconds_apart`."""
-    while True:
-        next_turn = time.monotonic() + seconds_apart
-        yield
-        time.sleep(max(0.0, next_turn - time.monotonic()))
-
-
-def _results_only(body: str, key: str) -> str:
-    """Services often wrap the list in an object that echoes the request, key included."""
-    try:
-        return json.dumps(json.loads(body)["results"])
-    except (ValueError, KeyError, TypeError):
-        return body.replace(key, "<key>")
+    def _call_and_log(self, requests: DataFrame) -> bool:
+        """Returns whether any quota is left."""
+        call_all = partial(self.service.call_all, seconds_apart=self.tasks / self.calls_per_second)
+        dealt = requests.repartition(self.tasks, "query_text")
+        logged = Observation()
+        calls = dealt.mapInPandas(call_all, schemas.GEOCODER_REPLIES).observe(
+            logged, F.count_if(F.col("status") == QUOTA_USED_UP).alias("over_quota")
+        )
+        calls.write.mode("append").parquet(self.log_path)
+        return not logged.get["over_quota"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgeclime import schemas
 from lodgeclime.operators.joins import salted_join
 from lodgeclime.operators.picks import newest
-from lodgeclime.sources.stored_table import DEFAULT_BUCKETS, MergedTable, by_hash
+from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_hash
 
 # Of two changes to one hotel, the one that is greater in these columns is the later.
 CHANGE_ORDER = ("changed_at", "change_id")

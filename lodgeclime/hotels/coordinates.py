@@ -10,8 +10,8 @@ from lodgeclime.functions.replies import query_text
 from lodgeclime.functions.sphere import is_usable
 from lodgeclime.functions.text import to_number
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
 from lodgeclime.operators.picks import newest
+from lodgeclime.schemas import SPOT
 
 
 def lacks_coordinate() -> Column:
@@ -47,12 +47,18 @@ def fill_from(hotels: DataFrame, latitude: str, longitude: str) -> DataFrame:
     return hotels.withColumns(filled).drop(latitude, longitude)
 
 
+def merge_coordinates(hotels: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """Fill missing coordinates by id from a table of (id, latitude, longitude), typed or text.
+
+    No hotel is multiplied: of several rows for one id, the same one is used on every run.
+    """
+    return _fill_by_id(hotels, pick_one(coordinates.select(_id_number(), *SPOT), ["id"]))
+
+
 def merge_fixes(hotels: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Fill missing coordinates from each hotel's newest fix. No hotel is multiplied."""
-    latest = with_numeric_coordinates(newest(fixes, ["hotel_id"], "fix_id"))
-    by_id = latest.select("hotel_id", *SPOT).toDF("id", "lat", "lng")
-    merged = salted_join(with_numeric_coordinates(hotels), by_id, ["id"], "left")
-    return fill_from(merged, "lat", "lng").select(hotels.columns)
+    """Fill missing coordinates from each hotel's newest fix, even if that one isn't a number."""
+    latest = newest(fixes, ["hotel_id"], "fix_id")
+    return _fill_by_id(hotels, latest.withColumnRenamed("hotel_id", "id"))
 
 
 def placed_hotels(hotels: DataFrame, identity: Sequence[str] = ("id",)) -> DataFrame:
@@ -68,3 +74,13 @@ def placed_hotels(hotels: DataFrame, identity: Sequence[str] = ("id",)) -> DataF
 def hotels_per_cell(hotels: DataFrame) -> DataFrame:
     """How many `hotels`, by distinct id, each `cell` holds."""
     return placed_hotels(hotels).groupBy("cell").agg(F.count("*").alias("hotels"))
+
+
+def _fill_by_id(hotels: DataFrame, one_per_id: DataFrame) -> DataFrame:
+    given = with_numeric_coordinates(one_per_id).select("id", *SPOT).toDF("_id", "_lat", "_lng")
+    numbered = with_numeric_coordinates(hotels).withColumn("_id", _id_number())
+    return fill_from(salted_join(numbered, given, ["_id"], "left"), "_lat", "_lng").drop("_id")
+
+
+def _id_number() -> Column:
+    return F.col("id").try_cast("long").alias("id")

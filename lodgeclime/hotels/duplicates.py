@@ -12,8 +12,8 @@ from lodgeclime.functions.text import normal_form
 from lodgeclime.operators.clumps import PAIR, Clumping
 from lodgeclime.operators.components import connected_components
 from lodgeclime.operators.joins import memory_bytes, salted_join, sized_join, suffixed
-from lodgeclime.operators.nearest import SPOT
 from lodgeclime.operators.similar_text import with_edit_keys
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 WITHIN_KM = 0.2

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.functions.sphere import is_usable
 from lodgeclime.hotels.coordinates import placed_hotels
-from lodgeclime.operators.nearest import SPOT
 from lodgeclime.operators.picks import newest
 from lodgeclime.operators.sequences import Sequences
+from lodgeclime.schemas import SPOT
 
 # Stands for the cell of a hotel that is deleted or has no usable position.
 _NOWHERE = -1

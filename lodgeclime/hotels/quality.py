@@ -7,8 +7,8 @@ from lodgeclime import schemas
 from lodgeclime.functions.sphere import distance_km, is_usable
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
 from lodgeclime.operators.ranks import MEDIAN, values_at_ranks
+from lodgeclime.schemas import SPOT
 
 CITY = ["country", "city"]
 

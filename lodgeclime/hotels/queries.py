@@ -9,7 +9,7 @@ from lodgeclime.hotels.catalogue import Catalogue
 from lodgeclime.hotels.csv_quarantine import load_with_quarantine
 from lodgeclime.hotels.history import save_cell_history
 from lodgeclime.hotels.text_matches import text_matches
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources import hotel_csv
 from lodgeclime.sources.replay import Replay
 from lodgeclime.sources.scratch import scratch_path

@@ -7,8 +7,8 @@ from lodgeclime.functions.sphere import is_usable
 from lodgeclime.functions.text import normal_form, trigrams
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.joins import salted_join, spread, suffixed
-from lodgeclime.operators.nearest import SPOT
 from lodgeclime.operators.similar_text import trigram_band_keys
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.75

@@ -17,7 +17,8 @@ from lodgeclime.hotels.coordinates import placed_hotels
 from lodgeclime.models.variogram import Variogram, learn_variogram
 from lodgeclime.operators.cubes import AXES
 from lodgeclime.operators.joins import spread
-from lodgeclime.operators.nearest import SPOT, nearest
+from lodgeclime.operators.nearest import nearest
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 from lodgeclime.weather.readings import STATION, cell_day_medians, cell_days
 

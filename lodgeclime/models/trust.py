@@ -5,13 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.functions.replies import number_at, query_text, text_at
+from lodgeclime.functions.replies import number_at, position_of, query_text, result_list, text_at
 from lodgeclime.functions.sphere import distance_km, is_usable
 from lodgeclime.functions.text import normal_form
-from lodgeclime.geocoding.lookup import latest_answers
+from lodgeclime.geocoding.answers import latest_bodies
 from lodgeclime.models.linear import weighted_sum
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.operators.projections import with_costly_columns
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize_measuring
 
 CORRECT_WITHIN_KM = 1
@@ -26,17 +27,8 @@ def score_answers(hotels: DataFrame, replies: DataFrame) -> DataFrame:
     Trust is the probability of being correct, by logistic regression on the reply and the hotel's
     text. The hotel's coordinates only supply the labels.
     """
-    answers = latest_answers(
-        replies,
-        kind=text_at("first", "$.components.kind"),
-        found_city=text_at("first", "$.components.city"),
-        found_country=text_at("first", "$.components.country_code"),
-        formatted=text_at("first", "$.formatted"),
-        confidence=number_at("first", "$.confidence"),
-        alternatives=F.array_size("results") - 1,
-    )
     asked = hotels.where(F.isnotnull("id")).withColumn("query_text", query_text())
-    answered = salted_join(asked, answers.where(is_usable("lat", "lng")), ["query_text"])
+    answered = salted_join(asked, _described_answers(replies), ["query_text"])
     is_close = F.when(is_usable(*SPOT), distance_km(*SPOT, "lat", "lng") <= CORRECT_WITHIN_KM)
     signals = _signals()
     examples = answered.select("id", "reply_id", is_close.alias("correct"), *signals.values())
@@ -52,6 +44,21 @@ def score_answers(hotels: DataFrame, replies: DataFrame) -> DataFrame:
     return examples.select("id", "reply_id", "correct", "held_out", trust.alias("trust"))
 
 
+def _described_answers(replies: DataFrame) -> DataFrame:
+    answers = with_costly_columns(latest_bodies(replies), results=result_list("body"))
+    first = F.get("results", 0)
+    details = {
+        "kind": text_at(first, "$.components.kind"),
+        "found_city": text_at(first, "$.components.city"),
+        "found_country": text_at(first, "$.components.country_code"),
+        "formatted": text_at(first, "$.formatted"),
+        "confidence": number_at(first, "$.confidence"),
+        "alternatives": F.array_size("results") - 1,
+    }
+    usable = with_costly_columns(answers, **position_of(first)).where(is_usable("lat", "lng"))
+    return usable.withColumns(details).drop("body", "results")
+
+
 def _signals() -> dict[str, Column]:
     return {
         "is_building": F.col("kind") == "building",

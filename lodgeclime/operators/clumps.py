@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.sphere import cartesian, chord_km, distance_km
 from lodgeclime.operators import cubes
 from lodgeclime.operators.joins import suffixed
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize_measuring
 
 PAIR = ["clump_a", "clump_b"]

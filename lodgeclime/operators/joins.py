@@ -72,15 +72,6 @@ def memory_bytes(rows: DataFrame, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys over all shuffle partitions, ahead of work that far outweighs the rows.
 

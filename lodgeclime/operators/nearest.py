@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.sphere import cartesian, chord_km, distance_km
 from lodgeclime.operators import cubes
 from lodgeclime.operators.joins import spread
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 
-SPOT = ["latitude", "longitude"]
-
 
 def nearest(
     spots: DataFrame,

@@ -1,11 +1,13 @@
 """Keep one whole row per key.
 
-Both choices are aggregates, so each task sends at most one row per key into the shuffle however
+The choices are aggregates, so each task sends at most one row per key into the shuffle however
 hot the key. Where the other columns are numbers, dates or instants, nothing is sorted either.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ def pick_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _highest(rows, keys, F.xxhash64(*widened, nulls))
 
 
+def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most repeats of each key, and never its last row, without a shuffle.
+
+    A stream's `dropDuplicates` has no such first step and would send all of a hot key to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def _highest(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     if not values:

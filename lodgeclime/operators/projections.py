@@ -1,12 +1,13 @@
-"""Add a column whose expression is too costly to evaluate more than once per row."""
+"""Add columns whose expressions are too costly to evaluate more than once per row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, except that a later filter doesn't get its own copy of the expression.
+def with_costly_columns(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Like `withColumns`, except that a later filter doesn't get its own copy of an expression.
 
-    Spark pushes filters below projections, but not below the `explode` of a one-element array.
+    Spark pushes filters below projections, but not below the unpacking of a one-element array.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    named = [value.alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline_outer(F.array(F.struct(*named))))

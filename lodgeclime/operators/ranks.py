@@ -48,15 +48,12 @@ def values_at_ranks(
     answers = []
     while True:
         spans, left = materialize_measuring(
-            spans, largest=F.max(F.when(~settled, F.col("_size"))), bytes=memory_bytes(spans, ~settled)
+            spans, open=F.count_if(~settled), bytes=memory_bytes(spans, ~settled)
         )
         answers.append(spans.where(settled))
-        if left["largest"] is None:
+        if not left["open"]:
             break
         spans = _narrow(sized_join(values, spans.where(~settled), left["bytes"], keys), keys)
-        if left["largest"] <= SORTABLE_ROWS:
-            answers.append(spans)
-            break
 
     found = reduce(DataFrame.unionByName, answers)
     answer = F.when(F.col("_rank") == 1, F.col("_low")).otherwise(F.col("_high"))

@@ -1,62 +1,53 @@
 """Replace rows by key in a stored table whose folders don't follow from the key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.operators.joins import fits_broadcast, memory_bytes, null_safe_join
+from lodgeclime.operators.joins import memory_bytes, sized_join
 from lodgeclime.operators.picks import newest
-from lodgeclime.sources.scratch import materialize_measuring
-from lodgeclime.sources.stored_table import StoredTable
+from lodgeclime.schemas import DAY_COLUMNS
+from lodgeclime.sources.day_folders import day_folders_of
+from lodgeclime.sources.day_table import DayTable
+from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 # Up to this many values of the first key column are pushed into the scan of the stored table.
 MAX_PUSHED_VALUES = 1000
 
 
-def upsert_newer(
-    table: StoredTable,
-    batch: DataFrame,
-    keys: Sequence[str],
-    version: str,
-    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
+def upsert_newer(table: DayTable, batch: DataFrame, keys: Sequence[str], version: str) -> None:
     """Let each key's newest row in a batch replace all stored rows of that key, if it is newer.
 
-    A stored null version is older than any other, and null keys match each other. `expand` turns
-    the winning rows into the rows to store. Only folders that gain or lose a row are rewritten,
-    so applying a batch again writes nothing.
+    A stored null version is older than any other, and null keys match each other. Only folders
+    that gain or lose a row are rewritten, so applying a batch again writes nothing.
 
     The first key should be a column that files are clustered by, such as the date: Parquet's
     statistics then skip most of the table.
     """
-    offered, offered_side = _stage(newest(batch, keys, version), keys)
-    stored = _sharing_values(table.read(), offered, keys[0])
-    rivals, _ = _stage(
-        null_safe_join(stored, offered_side, keys, "left_semi")
-        .groupBy(*keys, *table.partition_by)
-        .agg(F.max(version).alias("_stored")),
-        keys,
+    table.recover()
+    # Structs are equal also where both hold a null.
+    key = F.struct(*keys).alias("key")
+    offered, measured = materialize_measuring(
+        newest(batch, keys, version), bytes=memory_bytes(batch.select(*keys))
     )
-    best_stored = rivals.groupBy(*keys).agg(F.max("_stored").alias("_stored"))
-    is_newer = F.isnull("_stored") | (F.col(version) > F.col("_stored"))
-    winners, winner_side = _stage(
-        null_safe_join(offered, best_stored, keys, "left").where(is_newer).drop("_stored"), keys
-    )
-    losing = null_safe_join(rivals, winner_side, keys, "left_semi").select(table.partition_by)
-    touched = table.partitions_of(losing.unionByName(winners.select(table.partition_by)))
-    kept = null_safe_join(table.read(touched), winner_side, keys, "left_anti")
-    table.rewrite(touched, kept.unionByName(expand(winners).select(kept.columns)))
-
 
-def _stage(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Materialize rows; also return their keys, marked for broadcast if they measure small.
+    def match(stored: DataFrame, some_offered: DataFrame, how: str) -> DataFrame:
+        side = some_offered.select(key)
+        return sized_join(stored.select("*", key), side, measured["bytes"], ["key"], how)
 
-    Beyond that size both sides of the joins are plain scans, whose hot partitions Spark splits.
-    """
-    rows, measured = materialize_measuring(rows, bytes=memory_bytes(rows.select(*keys)))
-    side = rows.select(*keys)
-    return rows, F.broadcast(side) if fits_broadcast(measured["bytes"]) else side
+    rivals = match(_sharing_values(table.read(), offered, keys[0]), offered, "left_semi")
+    rivals = rivals.groupBy("key").agg(
+        F.max(version).alias("stored_version"),
+        F.collect_set(F.struct(*DAY_COLUMNS)).alias("stored_days"),
+    )
+    is_newer = F.isnull("stored_version") | (F.col(version) > F.col("stored_version"))
+    contested = offered.select("*", key).join(rivals, "key", "left")
+    winners = materialize(contested.where(is_newer).select(*batch.columns, "stored_days"))
+    days = winners.select(F.inline("stored_days")).union(winners.select(DAY_COLUMNS))
+    touched = day_folders_of(days)
+    kept = match(table.read(touched), winners, "left_anti").drop("key")
+    table.rewrite(touched, kept.unionByName(winners.drop("stored_days")))
 
 
 def _sharing_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.geocoding.lookup import Geocoder, geocode_and_fill
+from lodgeclime.geocoding.geocoders import Geocoder
+from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.plans import enrichment
 from lodgeclime.sources import day_folders, folders

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lodgeclime import schemas
 from lodgeclime.functions.geohash import DEFAULT_LENGTH, Grid, geohash
-from lodgeclime.geocoding.lookup import Geocoder, geocode_and_fill
+from lodgeclime.geocoding.geocoders import Geocoder
+from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import with_numeric_coordinates
 from lodgeclime.operators.joins import fits_broadcast, memory_bytes, salted_join, shuffle_partitions
 from lodgeclime.operators.picks import pick_one
@@ -20,12 +21,21 @@ CELL_DAY = ["wthr_date", "geohash"]
 
 
 def run(
-    spark: SparkSession, hotel_pattern: str, weather_path: str, geocoder: Geocoder, output: str
+    spark: SparkSession,
+    hotel_pattern: str,
+    weather_path: str,
+    geocoder: Geocoder,
+    output: str,
+    *,
+    length: int = DEFAULT_LENGTH,
+    check_header: bool = False,
+    keep_other_days: bool = False,
 ) -> DataFrame:
-    """Run the whole job from hotel CSV files and Parquet weather, and return what it saved."""
-    hotels = hotel_csv.read_hotels(spark, hotel_pattern)
+    """Run the whole job from hotel CSV files and Parquet weather, and return the saved output."""
+    hotels = hotel_csv.read_hotels(spark, hotel_pattern, check_header)
     weather = day_folders.read_weather(spark, weather_path)
-    return save_enriched(weather, geocode_and_fill(hotels, geocoder), output)
+    located = geocode_and_fill(hotels, geocoder)
+    return save_enriched(weather, located, output, length=length, keep_other_days=keep_other_days)
 
 
 def enrich(weather: DataFrame, hotels: DataFrame, length: int = DEFAULT_LENGTH) -> DataFrame:
@@ -33,12 +43,21 @@ def enrich(weather: DataFrame, hotels: DataFrame, length: int = DEFAULT_LENGTH)
     return join_hotels(one_per_cell_day(weather, length), geohash_hotels(hotels, length))
 
 
-def save_enriched(weather: DataFrame, hotels: DataFrame, output: str) -> DataFrame:
-    """Save `enrich` in day folders and read it back.
+def save_enriched(
+    weather: DataFrame,
+    hotels: DataFrame,
+    output: str,
+    *,
+    length: int = DEFAULT_LENGTH,
+    keep_other_days: bool = False,
+) -> DataFrame:
+    """Save `enrich` in day folders and read the output back.
 
-    Whatever was at `output` is replaced, so a run can be repeated or restarted at any time.
+    Whatever was at `output` is replaced, so a run can be repeated or restarted at any time. With
+    `keep_other_days`, folders that get no rows stay as they are.
     """
-    write_joined(one_per_cell_day(weather), geohash_hotels(hotels), output)
+    joined = join_hotels_by_day(one_per_cell_day(weather, length), geohash_hotels(hotels, length))
+    day_folders.write_gathered(joined, output, keep_other_days)
     return day_folders.read_enriched(weather.sparkSession, output)
 
 
@@ -69,21 +88,24 @@ def join_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     return joined.select(*readings.columns, *hotels.drop("geohash").columns)
 
 
-def write_joined(readings: DataFrame, hotels: DataFrame, output: str) -> None:
-    """Save `join_hotels` in day folders.
+def join_hotels_by_day(readings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """`join_hotels`, with each day in few partitions and so ready to be written.
 
     If the hotels measure small enough to broadcast, the readings are arranged by day before the
     join, and the far more numerous joined rows are never shuffled.
     """
     hotels, measured = materialize_measuring(hotels, bytes=memory_bytes(hotels))
     if not fits_broadcast(measured["bytes"]):
-        day_folders.write_days(join_hotels(readings, hotels), output)
-        return
+        return day_folders.gather_days(join_hotels(readings, hotels))
     order = [*schemas.DAY_COLUMNS, "geohash"]
     by_day = readings.repartitionByRange(shuffle_partitions(readings), *order)
     joined = by_day.sortWithinPartitions(order).join(F.broadcast(hotels), "geohash", "left")
-    columns = [*readings.columns, *hotels.drop("geohash").columns]
-    day_folders.write_days(joined.select(columns), output, gathered=True)
+    return joined.select(*readings.columns, *hotels.drop("geohash").columns)
+
+
+def write_joined(readings: DataFrame, hotels: DataFrame, output: str) -> None:
+    """Save `join_hotels` in day folders, replacing everything at `output`."""
+    day_folders.write_gathered(join_hotels_by_day(readings, hotels), output)
 
 
 def with_hotel_lists(readings: DataFrame, hotels: DataFrame) -> DataFrame:

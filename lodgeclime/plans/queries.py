@@ -5,7 +5,7 @@ What they save goes to scratch space. Call the underlying functions to choose la
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeclime.geocoding.lookup import LoggedGeocoder
+from lodgeclime.geocoding.geocoders import LoggedGeocoder
 from lodgeclime.geocoding.queries import read_geocoded_hotels
 from lodgeclime.plans import acceptance, enrichment, refresh, sizing
 from lodgeclime.plans.stages import StagedEnrichment

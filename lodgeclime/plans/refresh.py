@@ -1,17 +1,20 @@
 """Bring a saved output up to date without running the whole job again."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
 from lodgeclime.hotels.catalogue import last_changes
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.picks import pick_one
 from lodgeclime.operators.upserts import upsert_newer
 from lodgeclime.plans import enrichment
 from lodgeclime.plans.enrichment import CELL_DAY
+from lodgeclime.sources.day_folders import day_folder, day_folders_of, read_days
+from lodgeclime.sources.day_table import DayTable
 from lodgeclime.sources.scratch import materialize
-from lodgeclime.sources.stored_table import StoredTable
 
 
 def save_refreshable(weather: DataFrame, hotels: DataFrame, output: str) -> None:
@@ -26,33 +29,29 @@ def apply_feed(feed: DataFrame, hotels: DataFrame, output: str) -> DataFrame:
     Only day folders that gain or lose a row are rewritten. A correction may be filed under
     another day than the reading it replaces, in which case both folders change.
     """
-    table = StoredTable(feed.sparkSession, output, schemas.FED_ENRICHED, schemas.DAY_COLUMNS)
+    table = _SavedReadings(output, schemas.FED_GEOHASHED_WEATHER, enrichment.geohash_hotels(hotels))
     readings = enrichment.geohash_weather(feed.select(schemas.FED_WEATHER.names))
-    located = enrichment.geohash_hotels(hotels)
-    upsert_newer(
-        table, readings, CELL_DAY, "feed_id", lambda newer: enrichment.join_hotels(newer, located)
-    )
-    return table.read()
+    upsert_newer(table, readings, CELL_DAY, "feed_id")
+    return read_days(feed.sparkSession, output, schemas.FED_ENRICHED)
 
 
 def apply_hotel_changes(hotels: DataFrame, changes: DataFrame, output: str) -> DataFrame:
     """Patch an output that was saved for `hotels`; return the hotel-days added and removed.
 
-    Only cells that a changed hotel was or is in are joined again. Their readings are taken from
-    the output itself, so the weather isn't read. Repeating the patch leaves the same rows.
+    Only days with a reading in a cell that a changed hotel was or is in are rewritten. Readings
+    are taken from the output itself, so the weather isn't read. The patch can be repeated.
     """
-    table = StoredTable(hotels.sparkSession, output, schemas.ENRICHED, schemas.DAY_COLUMNS)
     versions = materialize(enrichment.geohash_hotels(_hotel_versions(hotels, changes)))
     changed = versions.where(F.col("before") != F.col("after")).dropna(subset=["geohash"])
-    cells = changed.select("geohash").distinct()
-
-    saved = table.read().select(*schemas.WEATHER.names, "geohash")
-    readings = materialize(pick_one(saved, CELL_DAY).join(cells, "geohash", "left_semi"))
     present = versions.where("after").drop("before", "after")
-    touched = table.partitions_of(readings)
+
+    table = _SavedReadings(output, schemas.GEOHASHED_WEATHER, present)
+    table.recover()
+    readings = materialize(table.read())
     # There are 2**20 cells on the globe, which bounds this broadcast.
-    kept = table.read(touched).join(F.broadcast(cells), "geohash", "left_anti")
-    table.rewrite(touched, kept.unionByName(enrichment.join_hotels(readings, present)))
+    cells = F.broadcast(changed.select("geohash").distinct())
+    touched = day_folders_of(readings.join(cells, "geohash", "left_semi"))
+    table.rewrite(touched, readings.where(day_folder().isin(touched)))
 
     places = changed.groupBy("id", "geohash").agg(
         F.bool_or("before").alias("before"), F.bool_or("after").alias("after")
@@ -63,6 +62,23 @@ def apply_hotel_changes(hotels: DataFrame, changes: DataFrame, output: str) -> D
     return hotel_days.select("id", "geohash", "wthr_date", "change")
 
 
+class _SavedReadings(DayTable):
+    """A saved output, seen as the readings that it was joined from.
+
+    Updates work on one row per cell and date, and geohashed `hotels` are joined only to write.
+    """
+
+    def __init__(self, output: str, schema: StructType, hotels: DataFrame):
+        super().__init__(hotels.sparkSession, output, schema)
+        self._hotels = hotels
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        return super().read(days).dropDuplicates(CELL_DAY)
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        return enrichment.join_hotels_by_day(rows, self._hotels)
+
+
 def _hotel_versions(hotels: DataFrame, changes: DataFrame) -> DataFrame:
     """Every hotel row, old or new, with whether it exists `before` and `after` the changes."""
     last = last_changes(changes)

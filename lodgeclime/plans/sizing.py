@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.dates import iso_date
 from lodgeclime.functions.geohash import CELLS, Grid, geohash
 from lodgeclime.functions.sphere import is_usable
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 
 
 def rows_per_geohash(weather: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
-from lodgeclime.geocoding.lookup import Geocoder, fill_geocoded, geocode_missing
+from lodgeclime.geocoding.geocoders import Geocoder
+from lodgeclime.geocoding.lookup import fill_geocoded, geocode_missing
 from lodgeclime.operators.picks import pick_one
 from lodgeclime.plans import enrichment
 from lodgeclime.sources import day_folders, folders

@@ -63,13 +63,18 @@ GEOCODER_REPLIES = StructType(
     )
 )
 
-ENRICHED = StructType(WEATHER.fields + _fields(geohash=StringType()) + HOTELS.fields)
+GEOHASHED_WEATHER = StructType(WEATHER.fields + _fields(geohash=StringType()))
+
+ENRICHED = StructType(GEOHASHED_WEATHER.fields + HOTELS.fields)
 
 # Tables kept up to date from the feed remember which message each reading came from.
 FED_WEATHER = StructType(WEATHER.fields + _fields(feed_id=LongType()))
+FED_GEOHASHED_WEATHER = StructType(GEOHASHED_WEATHER.fields + _fields(feed_id=LongType()))
 FED_ENRICHED = StructType(ENRICHED.fields + _fields(feed_id=LongType()))
 
 DAY_COLUMNS = ["year", "month", "day"]
+# A hotel's position.
+SPOT = ["latitude", "longitude"]
 
 TABLES = {
     "hotels": HOTELS,

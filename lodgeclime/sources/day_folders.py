@@ -1,12 +1,14 @@
 """Parquet in `year=/month=/day=` folders: the layout of stored weather and of the job's output."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
 
+# The name under which Spark files a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """Read weather with the declared schema, whether the day is in the files or in their folders."""
@@ -27,16 +29,36 @@ def read_discovered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_days(rows: DataFrame, path: str, gathered: bool = False) -> None:
-    """Save rows under their year, month and day, replacing everything at `path`.
+def write_days(rows: DataFrame, path: str, keep_other_days: bool = False) -> None:
+    """Save rows under their year, month and day.
 
-    Pass `gathered` if each day's rows already lie in few partitions, to save the shuffle.
+    Everything at `path` is replaced, or with `keep_other_days` only the days that get rows.
     """
-    rows = rows if gathered else gather(rows, schemas.DAY_COLUMNS)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    write_gathered(gather_days(rows), path, keep_other_days)
+
+
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together, so that it gets few files; large days are split."""
+    return rows.hint("rebalance", *schemas.DAY_COLUMNS)
+
+
+def write_gathered(rows: DataFrame, path: str, keep_other_days: bool = False) -> None:
+    """`write_days` without its shuffle, for rows that have each day in few partitions already."""
+    scope = "dynamic" if keep_other_days else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*schemas.DAY_COLUMNS).parquet(path)
 
 
-def gather(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, so that it gets few files; large folders are split."""
-    return rows.hint("rebalance", *folder_columns)
+def day_folder() -> Column:
+    """The folder that a row belongs in, such as `year=2024/month=3/day=9`."""
+    levels = [
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+        for name in schemas.DAY_COLUMNS
+    ]
+    return F.concat_ws("/", *levels)
+
+
+def day_folders_of(rows: DataFrame) -> set[str]:
+    """The folders that rows belong in."""
+    days = rows.select(schemas.DAY_COLUMNS).distinct()
+    return {folder for (folder,) in days.select(day_folder()).collect()}

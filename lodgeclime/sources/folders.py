@@ -70,3 +70,28 @@ class OwnFolder:
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
+
+
+class NumberedFolders:
+    """A log whose entries are numbered folders. Only the latest complete entry matters."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._own: list[OwnFolder] = []
+
+    def add(self) -> str:
+        """Create the next entry and return its path."""
+        number = max(map(int, children(self._spark, self._path)), default=0) + 1
+        self._own.append(OwnFolder(self._spark, f"{self._path}/{number:012d}"))
+        return self._own[-1].path
+
+    def latest_with(self, name: str) -> str | None:
+        """The path of the latest entry that holds a file of this name."""
+        entries = (f"{self._path}/{entry}" for entry in reversed(children(self._spark, self._path)))
+        return next((entry for entry in entries if exists(self._spark, f"{entry}/{name}")), None)
+
+    def drop_superseded(self) -> None:
+        """Remove the entries that this object added, all but the latest."""
+        while len(self._own) > 1:
+            self._own.pop(0).remove()

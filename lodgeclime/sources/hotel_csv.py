@@ -15,9 +15,13 @@ DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 LINES_PER_PIECE = 1_000_000
 
 
-def read_hotels(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read all files matching a pattern with the declared schema. A bad field alone turns null."""
-    return spark.read.options(header=True, **DIALECT).schema(schemas.HOTELS).csv(pattern)
+def read_hotels(spark: SparkSession, pattern: str, check_header: bool = False) -> DataFrame:
+    """Read all files matching a pattern with the declared schema. A bad field alone turns null.
+
+    With `check_header`, a file that names other columns or another order fails the read.
+    """
+    reader = spark.read.options(header=True, enforceSchema=not check_header, **DIALECT)
+    return reader.schema(schemas.HOTELS).csv(pattern)
 
 
 def read_hotels_as_text(spark: SparkSession, pattern: str) -> DataFrame:

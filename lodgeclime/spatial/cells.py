@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.hotels.coordinates import placed_hotels
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 from lodgeclime.weather.readings import CELL_DATE, STATION, cell_days, cell_name
 
 

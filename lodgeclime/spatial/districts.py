@@ -12,7 +12,7 @@ from lodgeclime.operators import cubes
 from lodgeclime.operators.clumps import PAIR, Clumping
 from lodgeclime.operators.components import connected_components
 from lodgeclime.operators.joins import salted_join, suffixed
-from lodgeclime.operators.nearest import SPOT
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.hotels.coordinates import placed_hotels
 from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.nearest import SPOT, nearest
+from lodgeclime.operators.nearest import nearest
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 from lodgeclime.weather.readings import STATION, STATION_DATE, valid_readings
 

@@ -1,33 +1,27 @@
 """The enrichment job, run continuously on the weather feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeclime import schemas
+from lodgeclime.operators.picks import thin_out
 from lodgeclime.plans import enrichment
 from lodgeclime.plans.enrichment import CELL_DAY
 from lodgeclime.sources import day_folders, folders
 from lodgeclime.streaming.runtime import StreamJob
 
-LANES = 8
-
 
 class EnrichmentStream(StreamJob):
     """Appends the first reading to arrive for each cell and date, joined to the cell's hotels.
 
-    The state holds a few keys per cell and date, however many readings arrive.
+    The state holds one key per cell and date, however many readings arrive. It has no watermark,
+    since a reading must be recognised as a repeat however late it comes.
     """
 
-    def start(self, feed: DataFrame, hotels: DataFrame, lanes: int = LANES) -> StreamingQuery:
-        """`hotels` are read for every batch, so pass them already geocoded and saved.
-
-        A busy cell's readings are first thinned out in `lanes` separate tasks.
-        """
+    def start(self, feed: DataFrame, hotels: DataFrame) -> StreamingQuery:
+        """`hotels` are read for every batch, so pass them already geocoded and saved."""
         readings = enrichment.geohash_weather(feed.select(schemas.WEATHER.names))
-        lane = F.pmod(F.spark_partition_id(), F.lit(lanes))
-        thinned = readings.withColumn("lane", lane).dropDuplicates([*CELL_DAY, "lane"])
-        kept = thinned.drop("lane").dropDuplicates(CELL_DAY)
+        kept = thin_out(readings, CELL_DAY).dropDuplicates(CELL_DAY)
         joined = enrichment.join_hotels(kept, enrichment.geohash_hotels(hotels))
         writer = joined.writeStream.format("parquet").partitionBy(*schemas.DAY_COLUMNS)
         return self._start(writer.option("path", self.path("output")))

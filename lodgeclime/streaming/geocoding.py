@@ -1,19 +1,22 @@
 """Geocoding hotels as they change, and watching the service that does it."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeclime.functions.dates import HOUR, SECOND, utc_date
 from lodgeclime.functions.replies import THROTTLED, is_answered, query_text
-from lodgeclime.geocoding.lookup import Geocoder, geocode_and_fill
+from lodgeclime.geocoding.geocoders import Geocoder
+from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.catalogue import CHANGE_ORDER, last_changes
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.picks import newest
 from lodgeclime.operators.sequences import Sequences
 from lodgeclime.plans.enrichment import geohash_hotels
+from lodgeclime.sources.merged_table import MergedTable
 from lodgeclime.sources.scratch import materialize
-from lodgeclime.sources.stored_table import MergedTable
 from lodgeclime.streaming.runtime import StreamJob
 
 MIN_CALLS_FOR_ALERT = 5
@@ -32,13 +35,14 @@ class HotelLocationStream(StreamJob):
         def update(batch: DataFrame, batch_id: int) -> None:
             located = geohash_hotels(geocode_and_fill(last_changes(batch), geocoder))
             rows = materialize(located.select(*_LOCATION, "changed_at", "deleted"))
-            self._table().merge(rows, lambda both: newest(both, ["id"], *CHANGE_ORDER), batch_id)
+            self._table.merge(rows, lambda both: newest(both, ["id"], *CHANGE_ORDER), batch_id)
 
         return self._start(changes.writeStream.foreachBatch(update))
 
     def result(self) -> DataFrame:
-        return self._table().read().where(~F.col("deleted")).select(_LOCATION)
+        return self._table.read().where(~F.col("deleted")).select(_LOCATION)
 
+    @cached_property
     def _table(self) -> MergedTable:
         columns = """
             id long, change_id long, name string, latitude double, longitude double,
@@ -56,7 +60,7 @@ class FailureRateStream(StreamJob):
     def start(self, replies: DataFrame) -> StreamingQuery:
         def update(windows: DataFrame, batch_id: int) -> None:
             # Counts only grow, so the row with more calls is the newer.
-            self._table().merge(
+            self._table.merge(
                 materialize(windows), lambda both: newest(both, ["window_start"], "calls"), batch_id
             )
 
@@ -72,8 +76,9 @@ class FailureRateStream(StreamJob):
         """The windows, with an `alert` where at least half of enough calls failed."""
         calls = F.col("calls")
         alert = (calls >= MIN_CALLS_FOR_ALERT) & (2 * F.col("failed") >= calls)
-        return self._table().read().withColumn("alert", alert)
+        return self._table.read().withColumn("alert", alert)
 
+    @cached_property
     def _table(self) -> MergedTable:
         columns = "window_start timestamp, calls long, failed long, throttled long"
         return MergedTable(self.spark, self.path("windows"), columns, F.year(utc_date("window_start")))
@@ -89,7 +94,7 @@ class TurnaroundStream(StreamJob):
 
     def start(self, changes: DataFrame, replies: DataFrame) -> StreamingQuery:
         def update(batch: DataFrame, batch_id: int) -> None:
-            events, waits = self._events(), self._waits()
+            events, waits = self._events, self._waits
             events.merge(batch, lambda both: both.distinct(), batch_id)
             stale = waits.parts_of(_shifted(batch, -ANSWER_WITHIN, 0))
             next_part = self.days_per_part * 24 * HOUR
@@ -105,12 +110,14 @@ class TurnaroundStream(StreamJob):
         return self._start(both.writeStream.foreachBatch(update))
 
     def result(self) -> DataFrame:
-        return self._waits().read().drop("at")
+        return self._waits.read().drop("at")
 
+    @cached_property
     def _events(self) -> MergedTable:
         columns = "query_text string, at timestamp, change_id long, id long, reply_id long"
         return self._dated_table("events", columns, utc_date("at"))
 
+    @cached_property
     def _waits(self) -> MergedTable:
         columns = "change_id long, id long, reply_id long, wait_seconds long, at timestamp"
         return self._dated_table("waits", columns, utc_date("at"))

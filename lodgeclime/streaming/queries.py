@@ -1,11 +1,13 @@
 """The streaming jobs, run by replaying the logs in the folder `sf_dir`.
 
-Each job is stopped and resumed between batches, and what it has saved at the end is returned.
+Each job stops after the first half of its log and resumes for the second. What it has saved at the
+end is returned.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeclime.geocoding.lookup import TableGeocoder, latest_answers
+from lodgeclime.geocoding.answers import latest_answers
+from lodgeclime.geocoding.geocoders import TableGeocoder
 from lodgeclime.geocoding.queries import read_geocoded_hotels
 from lodgeclime.hotels.coordinates import hotels_per_cell, placed_hotels
 from lodgeclime.sources.replay import Replay
@@ -85,4 +87,4 @@ def stream_geocode_turnaround(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _replays(spark: SparkSession, folder: str, *logs: str) -> list[Replay]:
-    return [Replay(read_table(spark, folder, log), _LOG_NUMBERS[log]) for log in logs]
+    return [Replay(read_table(spark, folder, log), _LOG_NUMBERS[log], batches=2) for log in logs]

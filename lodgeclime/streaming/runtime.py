@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lodgeclime.sources import folders
+from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_days, by_hash
 from lodgeclime.sources.replay import Replay
-from lodgeclime.sources.stored_table import DEFAULT_BUCKETS, MergedTable, by_days, by_hash
 
 MAX_BATCH_BYTES = 64 << 30
 

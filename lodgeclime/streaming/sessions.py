@@ -1,12 +1,14 @@
 """Each station's unbroken periods of delivery, so that outages show as breaks."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeclime.functions.dates import HOUR
 from lodgeclime.functions.sphere import is_usable
-from lodgeclime.sources.stored_table import MergedTable
+from lodgeclime.sources.merged_table import MergedTable
 from lodgeclime.streaming.runtime import BatchLog, StreamJob
 from lodgeclime.weather.readings import STATION
 
@@ -30,13 +32,14 @@ class StationSessionStream(StreamJob):
                 F.col("received_at").alias("last_at"),
                 F.lit(1).alias("messages"),
             )
-            self._table().merge(singles, lambda both: _unite(both, gap_hours * HOUR), batch_id)
+            self._table.merge(singles, lambda both: _unite(both, gap_hours * HOUR), batch_id)
 
         return self._start(messages.writeStream.foreachBatch(update))
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> MergedTable:
         columns = "lat double, lng double, first_at timestamp, last_at timestamp, messages long"
         return self._keyed_table("sessions", columns, STATION)

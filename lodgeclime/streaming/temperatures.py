@@ -1,5 +1,7 @@
 """Temperature tables kept up to date from the weather feed."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,8 @@ from lodgeclime import schemas
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.operators.joins import salted_join
 from lodgeclime.operators.picks import newest
+from lodgeclime.sources.merged_table import MergedTable
 from lodgeclime.sources.scratch import materialize
-from lodgeclime.sources.stored_table import MergedTable
 from lodgeclime.streaming.runtime import BatchLog, StreamJob
 from lodgeclime.weather.lateness import OPEN_HOURS, delay_hours
 from lodgeclime.weather.readings import CELL_DATE, STATION, STATION_DATE, cell_name, valid_readings
@@ -36,14 +38,14 @@ class CellDayStream(StreamJob):
                 is_late.cast("long").alias("late_readings"),
                 *[on_time_c.alias(name) for name in ("sum_c", "min_c", "max_c")],
             )
-            self._totals().merge(singles, _add_up, batch_id)
+            self._totals.merge(singles, _add_up, batch_id)
 
         return self._start(feed.writeStream.foreachBatch(update))
 
     def result(self) -> DataFrame:
         mean = F.try_divide("sum_c", "readings").alias("mean_c")
         columns = ["reading_date", "readings", "late_readings", mean, "min_c", "max_c"]
-        return self._totals().read().select(cell_name(), *columns)
+        return self._totals.read().select(cell_name(), *columns)
 
     def late_readings(self) -> DataFrame:
         return self._log("late").read()
@@ -51,6 +53,7 @@ class CellDayStream(StreamJob):
     def _log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), schemas.WEATHER_FEED)
 
+    @cached_property
     def _totals(self) -> MergedTable:
         columns = """
             cell long, reading_date date, readings long, late_readings long,
@@ -70,7 +73,7 @@ class LatestWeatherStream(StreamJob):
 
         def update(cells: DataFrame, batch_id: int) -> None:
             rows = materialize(salted_join(placed.select("id", "cell"), cells, ["cell"]))
-            self._table().merge(rows, lambda both: newest(both, ["id"], *order), batch_id)
+            self._table.merge(rows, lambda both: newest(both, ["id"], *order), batch_id)
 
         order = ["reading_date", "feed_id"]
         readings = valid_readings(feed).select("cell", *order, "received_at", "avg_tmpr_c")
@@ -79,8 +82,9 @@ class LatestWeatherStream(StreamJob):
 
     def result(self) -> DataFrame:
         columns = ["reading_date", "feed_id", "received_at", "avg_tmpr_c"]
-        return self._table().read().select("id", cell_name(), *columns)
+        return self._table.read().select("id", cell_name(), *columns)
 
+    @cached_property
     def _table(self) -> MergedTable:
         columns = """
             id long, cell long, reading_date date, feed_id long, received_at timestamp,
@@ -102,7 +106,7 @@ class SwingAlertStream(StreamJob):
         """`cell_hotels` holds the number of `hotels` per `cell`: see `hotels_per_cell`."""
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            values, alerts = self._values(), self._alerts()
+            values, alerts = self._values, self._alerts
             values.merge(batch, lambda both: newest(both, STATION_DATE, "feed_id"), batch_id)
             dates = batch.select("reading_date").distinct()
             stale = alerts.parts_of(_shifted(dates, 0, 1))
@@ -116,12 +120,14 @@ class SwingAlertStream(StreamJob):
         return self._start(readings.writeStream.foreachBatch(update))
 
     def result(self) -> DataFrame:
-        return self._alerts().read()
+        return self._alerts.read()
 
+    @cached_property
     def _values(self) -> MergedTable:
         columns = "lat double, lng double, reading_date date, feed_id long, avg_tmpr_c double"
         return self._dated_table("values", columns, F.col("reading_date"))
 
+    @cached_property
     def _alerts(self) -> MergedTable:
         columns = """
             lat double, lng double, reading_date date, change_c double, geohash string, hotels long

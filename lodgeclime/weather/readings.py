@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.functions.dates import is_iso_spelled
+from lodgeclime.functions.dates import has_iso_shape
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.functions.sphere import distance_km, is_usable
 from lodgeclime.operators.ranks import MEDIAN, values_at_ranks
@@ -27,7 +27,7 @@ def valid_readings(weather: DataFrame) -> DataFrame:
     Adds `cell` and `reading_date`, which is `wthr_date` whatever folder the row was filed in.
     """
     sound = weather.where(is_usable(*STATION) & is_plausible_temperature())
-    dated = sound.where(is_iso_spelled("wthr_date")).withColumns(
+    dated = sound.where(has_iso_shape("wthr_date")).withColumns(
         {"cell": CELLS.cell(*STATION), "reading_date": F.col("wthr_date").try_cast("date")}
     )
     return dated.where(F.isnotnull("reading_date"))

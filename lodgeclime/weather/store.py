@@ -8,7 +8,7 @@ from lodgeclime.functions.dates import iso_date
 from lodgeclime.functions.sphere import is_usable
 from lodgeclime.operators.upserts import upsert_newer
 from lodgeclime.sources import day_folders, folders
-from lodgeclime.sources.stored_table import StoredTable
+from lodgeclime.sources.day_table import DayTable
 from lodgeclime.weather.readings import STATION, is_plausible_temperature
 
 UNIT_TOLERANCE_C = 0.2
@@ -81,7 +81,7 @@ class WeatherStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str):
-        self._table = StoredTable(spark, path, schemas.FED_WEATHER, schemas.DAY_COLUMNS)
+        self._table = DayTable(spark, path, schemas.FED_WEATHER)
         self._quarantine_path = quarantine_path
         folders.make(spark, quarantine_path)
 
