@@ -33,8 +33,3 @@ def single_spaced(text: ColumnOrName) -> Column:
 def normal_form(text: ColumnOrName) -> Column:
     """Text without differences of Unicode form, case or spacing."""
     return single_spaced(F.lower(composed(text)))
-
-
-def trigrams(text: ColumnOrName) -> Column:
-    """The distinct substrings of three code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

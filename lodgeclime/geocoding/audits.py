@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.dates import SECOND, utc_date
-from lodgeclime.functions.geohash import CELLS
+from lodgeclime.functions.geohash import CELLS, geohash
 from lodgeclime.functions.replies import (
     is_answered,
     number_at,
@@ -78,6 +78,25 @@ def shared_points(replies: DataFrame, min_addresses: int = 3) -> DataFrame:
     ).where(F.col("addresses") >= min_addresses)
 
 
+def answer_drift(replies: DataFrame) -> DataFrame:
+    """Usable answers in another cell than the text's previous one: why a rerun may move a hotel."""
+    answers = with_first_result(replies.where(is_answered())).where(is_usable("lat", "lng"))
+    answer = ["reply_id", "lat", "lng"]
+    in_order = Sequences.of(
+        materialize(answers.select("query_text", *answer)), ["query_text"], ["reply_id"]
+    )
+    steps = in_order.look_back(nearest={"previous": F.struct(*answer)}).rows
+    before, after = ("previous.lat", "previous.lng"), ("lat", "lng")
+    return steps.where(CELLS.cell(*before) != CELLS.cell(*after)).select(
+        "reply_id",
+        "query_text",
+        F.col("previous.reply_id").alias("previous_reply_id"),
+        geohash(*before).alias("previous_geohash"),
+        geohash(*after).alias("geohash"),
+        distance_km(*before, *after).alias("moved_km"),
+    )
+
+
 def daily_usage(replies: DataFrame, retry_seconds: int = 60) -> DataFrame:
     """Calls per UTC day: `failed`, `retries` of a recent failure, `wasted` on an answered text."""
     calls = replies.select("query_text", "fetched_at", "reply_id", is_answered().alias("answered"))

@@ -7,9 +7,10 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgeclime.geocoding.answers import latest_answers
-from lodgeclime.operators.joins import spread
+from lodgeclime.operators.joins import shuffle_partitions
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 Locate = Callable[[str], tuple[float, float] | None]
@@ -54,8 +55,9 @@ class FunctionGeocoder:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         locate_all = partial(_locate_all, locate=self.locate)
+        dealt = requests.repartition(shuffle_partitions(requests))
         columns = "query_text string, lat double, lng double"
-        return materialize(spread(requests, "query_text").mapInPandas(locate_all, columns))
+        return materialize(dealt.mapInPandas(locate_all, columns))
 
 
 @dataclass(frozen=True)

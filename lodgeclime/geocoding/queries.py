@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeclime.geocoding import answers, audits, leftovers, lookup
+from lodgeclime.geocoding.best_position import best_positions
 from lodgeclime.geocoding.gazetteer import Gazetteer
 from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder
-from lodgeclime.hotels.coordinates import lacks_coordinate
+from lodgeclime.hotels.coordinates import lacks_coordinate, merge_coordinates
+from lodgeclime.schemas import SPOT
 from lodgeclime.sources.replay import Replay
 from lodgeclime.sources.scratch import scratch_path
 from lodgeclime.sources.tables import read_table, read_tables
@@ -28,6 +30,18 @@ def hotels_geocode_and_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookup.geocode_with_status(*_hotels_and_geocoder(spark, sf_dir))
 
 
+def hotels_fill_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All hotels, with the geocoded ones merged back by id, so an id's rows share one answer."""
+    geocoded = geocode_missing_hotels(spark, sf_dir).toDF("id", *SPOT)
+    return merge_coordinates(read_table(spark, sf_dir, "hotels"), geocoded)
+
+
+def hotels_best_position(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All hotels at the most credible position that any source gives, and which source that is."""
+    hotels, geocoder = _hotels_and_geocoder(spark, sf_dir)
+    return best_positions(hotels, read_table(spark, sf_dir, "coordinate_fixes"), geocoder)
+
+
 def hotel_by_id(spark: SparkSession, sf_dir: str, hotel_id: int | None = None) -> DataFrame:
     """One hotel's filled coordinates; by default, those of the first id that lacked one."""
     hotels, geocoder = _hotels_and_geocoder(spark, sf_dir)
@@ -79,6 +93,11 @@ def geocode_shared_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.shared_points(read_table(spark, sf_dir, "geocoder_replies"))
 
 
+def geocode_answer_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answers that moved an address to another cell than the answer before."""
+    return audits.answer_drift(read_table(spark, sf_dir, "geocoder_replies"))
+
+
 def geocoder_daily_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calls per day, with failures, retries and calls wasted on answered addresses."""
     return audits.daily_usage(read_table(spark, sf_dir, "geocoder_replies"))

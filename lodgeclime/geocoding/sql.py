@@ -8,6 +8,7 @@ from lodgeclime.sql_parts import (
     json_number,
     km,
     normal_form,
+    number,
     usable,
 )
 
@@ -126,3 +127,47 @@ SELECT make_timestamp(epoch_us(fetched_at))::DATE AS call_date, count(*) AS call
        count(*) FILTER (is_retry) AS retries, count(*) FILTER (is_wasted) AS wasted
 FROM calls GROUP BY 1
 """
+
+GEOCODE_ANSWER_DRIFT = f"""{COMMON},
+located AS (
+    SELECT *, {geohash("lat", "lng")} AS geohash FROM parsed WHERE {usable("lat", "lng")}
+)
+SELECT b.reply_id, query_text, a.reply_id AS previous_reply_id, a.geohash AS previous_geohash,
+       b.geohash, {km("a.lat", "a.lng", "b.lat", "b.lng")} AS moved_km
+FROM located a JOIN located b USING (query_text) WHERE a.reply_id < b.reply_id
+QUALIFY a.reply_id = max(a.reply_id) OVER (PARTITION BY b.reply_id) AND a.geohash <> b.geohash
+"""
+
+HOTELS_FILL_BY_ID = f"""{COMMON},
+chosen AS (
+    SELECT id, lat, lng FROM hotels JOIN answers ON query_text = {QUERY_TEXT} WHERE {_LACKS}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY (lat IS NULL)::INT + (lng IS NULL)::INT,
+                                                        lat NULLS FIRST, lng NULLS FIRST) = 1
+)
+SELECT hotels.* REPLACE (coalesce(latitude, lat) AS latitude, coalesce(longitude, lng) AS longitude)
+FROM hotels LEFT JOIN chosen USING (id)
+"""
+
+HOTELS_BEST_POSITION = f"""{COMMON},
+fixes AS (
+    SELECT hotel_id, {number("latitude")} AS fix_lat, {number("longitude")} AS fix_lng
+    FROM coordinate_fixes QUALIFY row_number() OVER (PARTITION BY hotel_id ORDER BY fix_id DESC) = 1
+),
+chosen AS (
+    SELECT *, [
+        offer FOR offer IN [
+            (latitude, longitude, 'own'), (longitude, latitude, 'swap'),
+            (latitude, -longitude, 'negate_longitude'), (-latitude, longitude, 'negate_latitude'),
+            (fix_lat, fix_lng, 'fix'), (lat, lng, 'geocoded'),
+            (latitude, longitude, 'unconfirmed'), (centre_lat, centre_lng, 'city_centre')]
+        IF {usable("offer[1]", "offer[2]")} AND (offer[3] = 'unconfirmed' OR CASE
+            WHEN peers IS NULL THEN offer[3] IN ('own', 'fix', 'geocoded')
+            ELSE {km("offer[1]", "offer[2]", "centre_lat", "centre_lng")} <= 100 END)
+    ][1] AS best
+    FROM hotels LEFT JOIN (FROM centres WHERE peers >= 5) USING (country, city)
+    LEFT JOIN fixes ON hotel_id = id LEFT JOIN answers ON query_text = {QUERY_TEXT}
+)
+SELECT id, name, country, city, address,
+       best[1] AS latitude, best[2] AS longitude, best[3] AS source
+FROM chosen
+"""

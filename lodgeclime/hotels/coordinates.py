@@ -50,9 +50,12 @@ def fill_from(hotels: DataFrame, latitude: str, longitude: str) -> DataFrame:
 def merge_coordinates(hotels: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Fill missing coordinates by id from a table of (id, latitude, longitude), typed or text.
 
-    No hotel is multiplied: of several rows for one id, the same one is used on every run.
+    No hotel is multiplied: of several rows for one id, the most complete counts, then the least.
     """
-    return _fill_by_id(hotels, pick_one(coordinates.select(_id_number(), *SPOT), ["id"]))
+    gaps = sum(F.isnull(name).cast("int") for name in SPOT).alias("gaps")
+    per_id = with_numeric_coordinates(coordinates).groupBy(_id_number())
+    chosen = per_id.agg(F.min(F.struct(gaps, *SPOT)).alias("best"))
+    return _fill_by_id(hotels, chosen.select("id", "best.*"))
 
 
 def merge_fixes(hotels: DataFrame, fixes: DataFrame) -> DataFrame:

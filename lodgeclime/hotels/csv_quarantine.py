@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgeclime import schemas
 from lodgeclime.functions.text import DECIMAL_PATTERN
-from lodgeclime.operators.joins import memory_bytes, sized_join
+from lodgeclime.operators.joins import staged_join
 from lodgeclime.sources.hotel_csv import DIALECT, HEADER
 from lodgeclime.sources.scratch import materialize_measuring
 
@@ -21,8 +21,7 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     is_header = (F.col("line_no") == 1) & (text == HEADER)
     sound = lines.where(is_header).select("file_name", F.lit(True).alias("has_header")).distinct()
-    sound, measured = materialize_measuring(sound, bytes=memory_bytes(sound))
-    lines = sized_join(lines, sound, measured["bytes"], ["file_name"], "left")
+    lines = staged_join(lines, sound, ["file_name"], "left")
 
     all_text = ", ".join(f"{name} string" for name in schemas.HOTELS.names)
     lines = lines.withColumn("fields", F.from_csv(text, all_text, DIALECT))

@@ -19,7 +19,7 @@ from lodgeclime.sources.scratch import materialize, materialize_measuring
 WITHIN_KM = 0.2
 MAX_EDITS = 2
 # In a block with more clumps than this, name keys are cheaper than comparing names.
-CROWDED_BLOCK = 256
+CROWDED_BLOCK = 1024
 # Each listing of a clump pairs with all of another's, so even modest clumps are split.
 PAIRING_SHARD_ROWS = 256
 
@@ -33,7 +33,7 @@ def duplicate_listings(
     """
     clumping = Clumping(within_km)
     listings, clumps = _listings_and_clumps(hotels, clumping)
-    alone = clumps.where(F.col("points") > 1).select("clump", "clump", F.lit(0))
+    alone = clumps.where("is_shared").select("clump", "clump", F.lit(0))
     pairs = _similar_clumps(clumps, clumping, max_edits).select(*PAIR, "edits").union(alone)
     for end in "ab":
         members = suffixed(listings.select("clump", "id", *SPOT), end)
@@ -57,7 +57,7 @@ def duplicate_groups(
     listings, clumps = _listings_and_clumps(hotels, clumping)
     similar = _similar_clumps(clumps, clumping, max_edits).select(*PAIR, "first_id_a", "first_id_b")
     between = clumping.touching(listings, similar).select("first_id_a", "first_id_b")
-    shared = clumps.where(F.col("points") > 1).select("clump", "first_id")
+    shared = clumps.where("is_shared").select("clump", "first_id")
     within = salted_join(listings.select("clump", "id"), shared, ["clump"]).select("id", "first_id")
     linked = connected_components(between.union(within).toDF("a", "b")).toDF("id", "master_id")
 
@@ -75,7 +75,8 @@ def _listings_and_clumps(hotels: DataFrame, clumping: Clumping) -> tuple[DataFra
     placed = hotels.where(F.isnotnull("id") & is_usable(*SPOT))
     named = placed.select("id", normal_form("name").alias("name"), *SPOT).where(F.col("name") != "")
     listings = materialize(clumping.assign(named.distinct(), by=["name"]))
-    return listings, materialize(clumping.boxes(listings, F.min("id").alias("first_id")))
+    ids = [F.min("id").alias("first_id"), (F.min("id") < F.max("id")).alias("is_shared")]
+    return listings, materialize(clumping.boxes(listings, *ids))
 
 
 def _similar_clumps(clumps: DataFrame, clumping: Clumping, max_edits: int) -> DataFrame:
@@ -87,13 +88,16 @@ def _similar_clumps(clumps: DataFrame, clumping: Clumping, max_edits: int) -> Da
     def keyed(rows: DataFrame, end: str, probe: bool) -> DataFrame:
         rows = sized_join(rows, crowded, measured["bytes"], ["block"], "left")
         rows = with_edit_keys(rows, "clump.name", max_edits, F.isnotnull("count"), probe)
-        return suffixed(rows, end, but=["block", "edit_key"])
+        # One number sorts faster than a block, and chance meetings fail the tests below.
+        rows = rows.withColumn("meeting", F.xxhash64("block", "edit_key"))
+        return suffixed(rows, end, but=["meeting"])
 
     visitors = keyed(clumping.in_near_blocks(clumps), "a", probe=False)
-    met = visitors.join(keyed(homes, "b", probe=True), ["block", "edit_key"])
+    met = visitors.join(keyed(homes, "b", probe=True), "meeting")
     longer_by = F.length("clump_b.name") - F.length("clump_a.name")
     in_order = (longer_by > 0) | ((longer_by == 0) & (F.col("clump_a") < F.col("clump_b")))
     edits = F.levenshtein("clump_a.name", "clump_b.name", max_edits)
-    near = met.where(in_order & (longer_by <= max_edits) & clumping.may_touch())
+    two_ids = F.expr("first_id_a != first_id_b OR is_shared_a OR is_shared_b")
+    near = met.where(two_ids & clumping.may_touch() & in_order & (longer_by <= max_edits))
     pairs = near.select(*PAIR, "first_id_a", "first_id_b", edits.alias("edits"))
     return pairs.where(F.col("edits") >= 0).distinct()

@@ -1,9 +1,10 @@
 """Faults in the catalogue that the enrichment would carry along without notice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
+from lodgeclime.functions.columns import ColumnOrName
 from lodgeclime.functions.sphere import distance_km, is_usable
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.joins import salted_join
@@ -11,6 +12,11 @@ from lodgeclime.operators.ranks import MEDIAN, values_at_ranks
 from lodgeclime.schemas import SPOT
 
 CITY = ["country", "city"]
+# A position is doubtful beyond this distance from the centre of a city with enough peers.
+CITY_RADIUS_KM = 100
+MIN_PEERS = 5
+
+Position = tuple[Column, Column]
 
 
 def id_conflicts(hotels: DataFrame) -> DataFrame:
@@ -43,17 +49,24 @@ def city_centres(hotels: DataFrame) -> DataFrame:
     )
 
 
-def misplaced(hotels: DataFrame, max_km: float = 100, min_peers: int = 5) -> DataFrame:
+def misplaced(
+    hotels: DataFrame, max_km: float = CITY_RADIUS_KM, min_peers: int = MIN_PEERS
+) -> DataFrame:
     """Rows whose coordinates are unusable or far from their city, with the `repair` that helps."""
     centres = city_centres(hotels).where(F.col("peers") >= min_peers)
     complete = hotels.where(~lacks_coordinate()).select("id", *CITY, *SPOT)
-    lat, lng = F.col("latitude"), F.col("longitude")
-    repairs = {"swap": (lng, lat), "negate_longitude": (lat, -lng), "negate_latitude": (-lat, lng)}
+    measured = salted_join(complete, centres, CITY).withColumn("distance_km", km_to_centre(*SPOT))
+    wrong = measured.where(F.coalesce(F.col("distance_km") > max_km, F.lit(True)))
+    helpful = [F.when(km_to_centre(*at) <= max_km, name) for name, at in repairs().items()]
+    return wrong.select(*complete.columns, "distance_km", F.coalesce(*helpful).alias("repair"))
 
-    def to_centre(position):
-        return F.when(is_usable(*position), distance_km(*position, "centre_lat", "centre_lng"))
 
-    repair = F.coalesce(*[F.when(to_centre(at) <= max_km, name) for name, at in repairs.items()])
-    measured = salted_join(complete, centres, CITY).withColumn("distance_km", to_centre((lat, lng)))
-    wrong = measured.where(F.coalesce(F.col("distance_km") > max_km, F.lit(True)))
-    return wrong.select(*complete.columns, "distance_km", repair.alias("repair"))
+def repairs() -> dict[str, Position]:
+    """A hotel's position with each of the usual slips undone."""
+    lat, lng = map(F.col, SPOT)
+    return {"swap": (lng, lat), "negate_longitude": (lat, -lng), "negate_latitude": (-lat, lng)}
+
+
+def km_to_centre(lat: ColumnOrName, lng: ColumnOrName) -> Column:
+    """The distance to (`centre_lat`, `centre_lng`); null for a position that isn't usable."""
+    return F.when(is_usable(lat, lng), distance_km(lat, lng, "centre_lat", "centre_lng"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.sphere import is_usable
-from lodgeclime.functions.text import normal_form, trigrams
+from lodgeclime.functions.text import normal_form
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.joins import salted_join, spread, suffixed
-from lodgeclime.operators.similar_text import trigram_band_keys
+from lodgeclime.operators.projections import with_costly_columns
+from lodgeclime.operators.similar_text import trigram_signature
 from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 
@@ -46,14 +47,9 @@ def text_matches(hotels: DataFrame) -> DataFrame:
 
 def _similar_texts(texts: DataFrame) -> DataFrame:
     """Pairs of an unlocated `digest_a` and a located `digest_b` whose texts are similar enough."""
-    texts = materialize(
-        spread(texts, "digest").select(
-            "digest",
-            "located",
-            trigrams("text").alias("grams"),
-            trigram_band_keys("text").alias("bands"),
-        )
-    )
+    signed = spread(texts, "digest").withColumn("signature", trigram_signature("text"))
+    grams = F.array_distinct("signature.grams").alias("grams")
+    texts = materialize(signed.select("digest", "located", grams, "signature.bands"))
     seeking, located = texts.where(~F.col("located")), texts.where("located")
 
     def banded(side: DataFrame, end: str) -> DataFrame:
@@ -67,5 +63,5 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
         pairs = pairs.join(suffixed(side.select("digest", "grams"), end), f"digest_{end}")
     shared = F.array_size(F.array_intersect("grams_a", "grams_b"))
     similarity = shared / (F.array_size("grams_a") + F.array_size("grams_b") - shared)
-    scored = pairs.select("digest_a", "digest_b", similarity.alias("similarity"))
+    scored = with_costly_columns(pairs, similarity=similarity).drop("grams_a", "grams_b")
     return scored.where(F.col("similarity") >= MIN_SIMILARITY)

@@ -58,9 +58,9 @@ def _equal_groups(cells: DataFrame, zones: int) -> Column:
 def _recentre(cells: DataFrame, zone: Column, old_zone: Column) -> tuple[Centres, float]:
     """The centres of the zones that have cells, and the share of cells that changed zone."""
     sums = [F.sum(F.col("point")[axis]) for axis in range(len(FEATURES))]
-    totals = cells.groupBy(zone).agg(
+    totals = cells.withColumn("zone", zone).groupBy("zone").agg(
         F.count("*").alias("cells"),
-        F.count_if(zone != old_zone).alias("moved"),
+        F.count_if(F.col("zone") != old_zone).alias("moved"),
         F.array(*sums).alias("sums"),
     )
     totals = totals.collect()

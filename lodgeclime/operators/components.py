@@ -48,7 +48,9 @@ def _stars(edges: DataFrame, chunk_edges: int) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
     # Ranges over both ends keep a node's edges together, yet split those of a very busy node.
-    stars = both_ways.repartitionByRange("a", "b").mapInArrow(collapse, "node long, centre long")
+    # Sorting makes a task that runs again cut the same chunks, and so find the same stars.
+    ranged = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    stars = ranged.mapInArrow(collapse, "node long, centre long")
     return stars.withColumn("component", F.min("centre").over(Window.partitionBy("node")))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from lodgeclime.sources.scratch import materialize_measuring
+
 BROADCAST_BYTES = 64 << 20
 SHARD_ROWS = 10_000
 # Only this many of the hottest keys are split, so any other key holds under 0.01% of the rows.
@@ -62,6 +64,14 @@ def sized_join(
     return salted_join(crowded, other, keys, how)
 
 
+def staged_join(
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`sized_join` for an `other` of unknown size, which is computed now in order to measure it."""
+    other, measured = materialize_measuring(other, bytes=memory_bytes(other))
+    return sized_join(crowded, other, measured["bytes"], keys, how)
+
+
 def fits_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_BYTES
 

@@ -3,11 +3,11 @@
 from itertools import combinations, product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECES = 8
+PIECES = 6
 BANDS = 56
 HASHES_PER_BAND = 8
 
@@ -45,31 +45,40 @@ def with_edit_keys(rows: DataFrame, text: str, edits: int, needed: Column, probe
     return rows.withColumn("edit_key", F.when(needed, key).otherwise(0)).drop("_choice")
 
 
-def trigram_band_keys(text: str) -> Column:
-    """An array of MinHash band keys over the trigrams of a text of three code points or more.
+def trigram_signature(text: str) -> Column:
+    """Of a text of three code points or more: its trigrams as numbers, `grams`, and `bands`.
 
-    Texts with Jaccard similarity s share a key with probability 1 - (1 - s**8)**56: 99.7% at 0.75,
-    20% at 0.5 and 0.4% at 0.3.
+    Different trigrams get different numbers. The bands are MinHash keys, of which texts with
+    Jaccard similarity s share one with probability 1 - (1 - s**8)**56: 99.7% at 0.75, 20% at 0.5
+    and 0.4% at 0.3.
     """
 
-    @F.pandas_udf("array<long>")
-    def band_keys(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_band_keys(texts)))
+    @F.arrow_udf("grams array<long>, bands array<long>")
+    def signature(texts: pa.Array) -> pa.Array:
+        grams, offsets = _trigram_numbers(texts.to_pylist())
+        bands = _band_keys(_scramble(grams), offsets[:-1])
+        lists = [
+            pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
+            pa.ListArray.from_arrays(np.arange(len(texts) + 1) * BANDS, bands.ravel()),
+        ]
+        return pa.StructArray.from_arrays(lists, ["grams", "bands"])
 
-    # Otherwise Spark evaluates the function a second time, to filter out empty arrays.
-    return band_keys.asNondeterministic()(text)
+    return signature(text)
 
 
-def _band_keys(texts: pd.Series) -> np.ndarray:
-    lengths = texts.str.len().to_numpy()
+def _trigram_numbers(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' trigrams in a row, 21 bits to a code point, and the offsets between texts."""
+    lengths = np.array([len(text) for text in texts])
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
     ends = np.cumsum(lengths)
     first = np.delete(np.arange(len(points)), np.concatenate([ends - 1, ends - 2]))
-    grams = _scramble(points[first] << 42 | points[first + 1] << 21 | points[first + 2])
-    starts = np.cumsum(lengths - 2) - (lengths - 2)
+    grams = points[first] << 42 | points[first + 1] << 21 | points[first + 2]
+    return grams, np.concatenate([[0], np.cumsum(lengths - 2)])
 
+
+def _band_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     multipliers = _scramble(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
-    keys = np.zeros((BANDS, len(texts)), np.uint64)
+    keys = np.zeros((BANDS, len(starts)), np.uint64)
     for n, multiplier in enumerate(multipliers):
         band = n // HASHES_PER_BAND
         keys[band] = _scramble(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))

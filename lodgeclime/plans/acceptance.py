@@ -1,16 +1,20 @@
 """Checks on a run of the enrichment job. A failed check is logged and stops nothing."""
 
 import logging
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeclime.functions.dates import iso_date
 from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.plans import enrichment
 from lodgeclime.sources import day_folders, folders
 from lodgeclime.sources.scratch import materialize_measuring
+from lodgeclime.weather.readings import cell_day_medians, cell_name, is_plausible_temperature
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +54,46 @@ def run_with_checks(
     return spark.range(1, numPartitions=1).select(*columns, F.lit(all_located).alias("all_located"))
 
 
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: `row_count`, `nulls`, and `blanks`, which are NaN or empty text.
+
+    A delivery that was cut short or lost a column shows here before the job runs on it.
+    """
+
+    def describe(name: str, kind: str) -> Column:
+        is_blank = {"double": F.isnan(name), "string": F.col(name) == ""}.get(kind, F.lit(False))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+            F.count_if(is_blank).alias("blanks"),
+        )
+
+    profiles = []
+    for table_name, rows in tables.items():
+        columns = rows.agg(F.array(*starmap(describe, rows.dtypes)).alias("columns"))
+        profiles.append(columns.select(F.lit(table_name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.union, profiles)
+
+
+def kept_reading_error(weather: DataFrame) -> DataFrame:
+    """Per date, how well the one reading kept for a cell stands for the cell's valid readings.
+
+    `unsound_picks` counts cells whose kept temperature is missing or implausible although a valid
+    one was there. The errors are the others' distances from their cell's median.
+    """
+    medians = cell_day_medians(weather).select("reading_date", "median_c", cell_name())
+    kept = enrichment.one_per_cell_day(weather).withColumn("reading_date", iso_date("wthr_date"))
+    error = F.when(is_plausible_temperature(), F.abs(F.col("avg_tmpr_c") - F.col("median_c")))
+    dates = kept.join(medians, ["geohash", "reading_date"]).groupBy("reading_date")
+    return dates.agg(
+        F.count("*").alias("cells"),
+        F.count_if(error.isNull()).alias("unsound_picks"),
+        F.avg(error).alias("mean_error_c"),
+        F.max(error).alias("max_error_c"),
+    )
+
+
 def compare_outputs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Per date text, what the later of two outputs holds and how many rows only one of them has."""
     sides = earlier.withColumn("is_later", F.lit(False)).unionByName(

@@ -15,7 +15,7 @@ from lodgeclime.hotels.coordinates import with_numeric_coordinates
 from lodgeclime.operators.joins import fits_broadcast, memory_bytes, salted_join, shuffle_partitions
 from lodgeclime.operators.picks import pick_one
 from lodgeclime.sources import day_folders, hotel_csv
-from lodgeclime.sources.scratch import materialize_measuring
+from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 CELL_DAY = ["wthr_date", "geohash"]
 
@@ -32,7 +32,8 @@ def run(
     keep_other_days: bool = False,
 ) -> DataFrame:
     """Run the whole job from hotel CSV files and Parquet weather, and return the saved output."""
-    hotels = hotel_csv.read_hotels(spark, hotel_pattern, check_header)
+    # Geocoding looks at the hotels several times, and CSV is slow to parse.
+    hotels = materialize(hotel_csv.read_hotels(spark, hotel_pattern, check_header))
     weather = day_folders.read_weather(spark, weather_path)
     located = geocode_and_fill(hotels, geocoder)
     return save_enriched(weather, located, output, length=length, keep_other_days=keep_other_days)

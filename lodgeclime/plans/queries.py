@@ -42,6 +42,17 @@ def enrich_acceptance_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return acceptance.run_with_checks(hotels, weather, LoggedGeocoder(replies), output)
 
 
+def input_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts of the hotels and the weather, with the missing values of each column."""
+    tables = {name: read_table(spark, sf_dir, name) for name in ("hotels", "weather")}
+    return acceptance.column_profile(tables)
+
+
+def kept_reading_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per date, how far the reading kept for each cell is from the cell's median."""
+    return acceptance.kept_reading_error(read_table(spark, sf_dir, "weather"))
+
+
 def enriched_cell_extract(spark: SparkSession, sf_dir: str, cell: str = "g0pz") -> DataFrame:
     """One cell's rows, fetched from the saved output."""
     output = scratch_path(spark, "enriched")

@@ -1,6 +1,7 @@
 """What the enrichment queries return, stated in DuckDB SQL."""
 
-from lodgeclime.sql_parts import COMMON, READING, filled, geohash, joined, usable
+from lodgeclime import schemas
+from lodgeclime.sql_parts import COMMON, READING, filled, geohash, joined, usable, within
 
 ENRICH_WEATHER_WITH_HOTELS = f"{COMMON} {joined('kept', filled('csv_hotels'))}"
 
@@ -99,3 +100,25 @@ SELECT DISTINCT geohash, hotel_rows, hotel_rows > 25 AS overfull
 FROM counted WHERE hotel_rows <= 25 OR length(geohash) = 9
 QUALIFY row_number() OVER (PARTITION BY finest ORDER BY length(geohash)) = 1
 """
+
+INPUT_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
+               count(*) - count({field.name}) AS nulls,
+               count(*) FILTER (CASE typeof({field.name})
+                   WHEN 'DOUBLE' THEN {field.name}::VARCHAR LIKE '%nan'
+                   ELSE {field.name}::VARCHAR = '' END) AS blanks
+        FROM {table}"""
+    for table in ("hotels", "weather")
+    for field in schemas.TABLES[table]
+)
+
+KEPT_READING_ERROR = f"""{COMMON},
+errors AS (
+    SELECT reading_date,
+           CASE WHEN {within("avg_tmpr_c", -90, 60)} THEN abs(avg_tmpr_c - median_c) END AS error
+    FROM kept JOIN cell_days USING (geohash) WHERE wthr_date = reading_date::VARCHAR
+)
+SELECT reading_date, count(*) AS cells, count(*) - count(error) AS unsound_picks,
+       avg(error) AS mean_error_c, max(error) AS max_error_c
+FROM errors GROUP BY 1
+"""

@@ -4,11 +4,13 @@ Double quotes enclose a field and a backslash escapes a quote. Extra fields are
 missing or empty ones are null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
 from lodgeclime.functions.text import to_number
+from lodgeclime.sources.folders import children
+from lodgeclime.sources.scratch import materialize
 
 HEADER = "Id,Name,Country,City,Address,Latitude,Longitude"
 DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
@@ -33,6 +35,27 @@ def read_hotels_as_text(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files matching a pattern as (file_name, line_no, line_text), for screening.
+
+    Spark reads a long file in splits. Each split numbers its own lines, and is then told how many
+    lines the splits before it held.
+    """
+    split = ["file_name", "start"]
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    lines = materialize(lines)
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("start"))
+    shifts = splits.select(*split, (so_far - F.col("last")).alias("shift"))
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, split).select("file_name", line_no, "line_text")
+
+
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Turn an archive of (file_name, line_no, line_text) back into files; return their pattern.
 
@@ -54,4 +77,5 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         .write.partitionBy("file", "piece")
         .text(folder)
     )
-    return folder if lines.isEmpty() else f"{folder}/file=*/piece=*/part-*"
+    has_files = any(name.startswith("file=") for name in children(lines.sparkSession, folder))
+    return f"{folder}/file=*/piece=*/part-*" if has_files else folder

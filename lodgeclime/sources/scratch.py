@@ -7,16 +7,34 @@ is columnar, and its true size is known when the next join is planned.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lodgeclime.sources.folders import OwnFolder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that all executors can reach. It lasts until the application ends."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A new path that all executors can reach. It lasts until the application or the scope ends."""
+    parent = _scope.get() or _run_folder(spark, _shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back, on leaving, the scratch space taken inside. A job that never ends needs this."""
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.geohash import CELLS
-from lodgeclime.hotels.coordinates import placed_hotels
+from lodgeclime.hotels.coordinates import hotels_per_cell, placed_hotels
 from lodgeclime.operators.joins import salted_join
+from lodgeclime.operators.nearest import nearest
 from lodgeclime.schemas import SPOT
-from lodgeclime.weather.readings import CELL_DATE, STATION, cell_days, cell_name
+from lodgeclime.sources.scratch import materialize
+from lodgeclime.weather.readings import CELL_DATE, STATION, cell_days, cell_name, valid_readings
 
 
 def cell_geometry(weather: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -36,3 +38,20 @@ def weather_with_fallback(hotels: DataFrame, weather: DataFrame) -> DataFrame:
         F.when(own.isNull(), F.count("*")).otherwise(1).cast("int").alias("cells_used"),
     )
     return salted_join(placed_hotels(hotels).select("id", "cell"), resolved, ["cell"]).drop("cell")
+
+
+def cells_without_station(hotels: DataFrame, weather: DataFrame) -> DataFrame:
+    """Cells with `hotels` but no station, and the station nearest to the cell's centre.
+
+    The join gives these hotels no weather at all, so this is where a new station helps most.
+    """
+    stations = materialize(valid_readings(weather).select(*STATION, "cell").distinct())
+    unserved = hotels_per_cell(hotels).join(stations.select("cell").distinct(), "cell", "left_anti")
+    unserved = materialize(unserved.withColumns(dict(zip(SPOT, CELLS.centre("cell")))))
+    return unserved.join(nearest(unserved, stations.drop("cell"), k=1), SPOT, "left").select(
+        cell_name(),
+        "hotels",
+        F.col("lat").alias("station_lat"),
+        F.col("lng").alias("station_lng"),
+        "distance_km",
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.hotels.coordinates import placed_hotels
-from lodgeclime.operators.joins import salted_join
+from lodgeclime.operators.joins import salted_join, staged_join
 from lodgeclime.operators.nearest import nearest
 from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
@@ -31,18 +31,26 @@ def nearest_station(hotels: DataFrame, weather: DataFrame) -> DataFrame:
 def distance_weighted_temperature(
     hotels: DataFrame, weather: DataFrame, k: int = 4, within_km: float = 50
 ) -> DataFrame:
-    """Per hotel and date, its nearest stations' daily means weighted by inverse squared distance."""
+    """Per hotel and date, its nearest stations' daily means, weighted by 1 / distance**2."""
     placed = materialize(placed_hotels(hotels).drop("cell"))
-    days = valid_readings(weather).groupBy(*STATION_DATE).agg(F.avg("avg_tmpr_c").alias("mean_c"))
-    days = materialize(days)
+    readings = valid_readings(weather)
     weight = F.pow(F.greatest("distance_km", F.lit(NEAREST_WEIGHED_KM)), -2).alias("weight")
-    chosen = nearest(placed, days.select(STATION).distinct(), k, within_km)
+    chosen = nearest(placed, readings.select(STATION).distinct(), k, within_km)
     chosen = materialize(salted_join(placed, chosen, SPOT).select("id", *STATION, weight))
-    reports = salted_join(chosen, days, STATION).groupBy("id", "reading_date")
-    return reports.agg(
+
+    used = staged_join(readings, chosen.select(STATION).distinct(), STATION, "left_semi")
+    days = used.groupBy(*STATION_DATE).agg(F.avg("avg_tmpr_c").alias("mean_c"))
+    # A station's values travel to its hotels as one row per month rather than one per date.
+    months = days.groupBy(*STATION, F.trunc("reading_date", "month").alias("month")).agg(
+        F.collect_list("reading_date").alias("dates"), F.collect_list("mean_c").alias("means")
+    )
+    delivered = salted_join(chosen, months, STATION).drop(*STATION).repartition("id", "month")
+    reports = delivered.select("id", "month", "weight", F.inline(F.arrays_zip("dates", "means")))
+    estimates = reports.groupBy("id", "month", F.col("dates").alias("reading_date")).agg(
         F.count("*").cast("int").alias("stations"),
-        (F.sum(F.col("weight") * F.col("mean_c")) / F.sum("weight")).alias("estimate_c"),
+        (F.sum(F.col("weight") * F.col("means")) / F.sum("weight")).alias("estimate_c"),
     )
+    return estimates.drop("month")
 
 
 def nearest_hotels(hotels: DataFrame, k: int = 5, within_km: float = 2) -> DataFrame:

@@ -16,6 +16,11 @@ def hotel_weather_neighbour_fallback(spark: SparkSession, sf_dir: str) -> DataFr
     return cells.weather_with_fallback(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
+def cells_without_station(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cells that have hotels but no station, and how far off the nearest station is."""
+    return cells.cells_without_station(*read_tables(spark, sf_dir, "hotels", "weather"))
+
+
 def hotel_nearest_station(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each hotel's nearest station, however far."""
     return neighbours.nearest_station(*read_tables(spark, sf_dir, "hotels", "weather"))

@@ -82,3 +82,17 @@ SELECT a AS id,
        min(component) AS district_id
 FROM near LEFT JOIN {components("links")} ON node = b GROUP BY a
 """
+
+CELLS_WITHOUT_STATION = f"""{COMMON}, {_STATIONS},
+unserved AS (
+    SELECT geohash, count(*) AS hotels, (y + 5e-1) * 180 / 1024 - 90 AS latitude,
+           (x + 5e-1) * 360 / 1024 - 180 AS longitude
+    FROM placed ANTI JOIN stations ON geohash = station_cell GROUP BY geohash, x, y
+),
+closest AS (
+    SELECT geohash, min({{km: {_TO_STATION}, lat: lat, lng: lng}}) AS best
+    FROM unserved, stations GROUP BY geohash
+)
+SELECT geohash, hotels, best.lat AS station_lat, best.lng AS station_lng, best.km AS distance_km
+FROM unserved LEFT JOIN closest USING (geohash)
+"""

@@ -37,7 +37,7 @@ class HotelLocationStream(StreamJob):
             rows = materialize(located.select(*_LOCATION, "changed_at", "deleted"))
             self._table.merge(rows, lambda both: newest(both, ["id"], *CHANGE_ORDER), batch_id)
 
-        return self._start(changes.writeStream.foreachBatch(update))
+        return self._start_batches(changes, update)
 
     def result(self) -> DataFrame:
         return self._table.read().where(~F.col("deleted")).select(_LOCATION)
@@ -70,7 +70,7 @@ class FailureRateStream(StreamJob):
             F.count_if(~is_answered()).alias("failed"),
             F.count_if(F.col("status").isin(*THROTTLED)).alias("throttled"),
         )
-        return self._start(counts.writeStream.outputMode("update").foreachBatch(update))
+        return self._start_batches(counts, update)
 
     def result(self) -> DataFrame:
         """The windows, with an `alert` where at least half of enough calls failed."""
@@ -107,7 +107,7 @@ class TurnaroundStream(StreamJob):
         answers = replies.where(is_answered())
         answers = answers.select("query_text", F.col("fetched_at").alias("at"), "reply_id")
         both = waiting.unionByName(answers, allowMissingColumns=True)
-        return self._start(both.writeStream.foreachBatch(update))
+        return self._start_batches(both, update)
 
     def result(self) -> DataFrame:
         return self._waits.read().drop("at")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from lodgeclime.sources import folders
 from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_days, by_hash
 from lodgeclime.sources.replay import Replay
+from lodgeclime.sources.scratch import scratch_scope
 
 MAX_BATCH_BYTES = 64 << 30
 
@@ -49,7 +50,18 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
+
+    def _start_batches(
+        self, rows: DataFrame, update: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Call `update` with the new or changed rows of each batch, and the batch's id."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                update(batch, batch_id)
+
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(run_batch))
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ class StationSessionStream(StreamJob):
             )
             self._table.merge(singles, lambda both: _unite(both, gap_hours * HOUR), batch_id)
 
-        return self._start(messages.writeStream.foreachBatch(update))
+        return self._start_batches(messages, update)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -40,7 +40,7 @@ class CellDayStream(StreamJob):
             )
             self._totals.merge(singles, _add_up, batch_id)
 
-        return self._start(feed.writeStream.foreachBatch(update))
+        return self._start_batches(feed, update)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("sum_c", "readings").alias("mean_c")
@@ -78,7 +78,7 @@ class LatestWeatherStream(StreamJob):
         order = ["reading_date", "feed_id"]
         readings = valid_readings(feed).select("cell", *order, "received_at", "avg_tmpr_c")
         latest = newest(readings, ["cell"], *order)
-        return self._start(latest.writeStream.outputMode("update").foreachBatch(update))
+        return self._start_batches(latest, update)
 
     def result(self) -> DataFrame:
         columns = ["reading_date", "feed_id", "received_at", "avg_tmpr_c"]
@@ -117,7 +117,7 @@ class SwingAlertStream(StreamJob):
             alerts.rewrite(stale, swings.select(*STATION_DATE, "change_c", cell_name(), "hotels"))
 
         readings = valid_readings(feed).select(*STATION_DATE, "feed_id", "avg_tmpr_c")
-        return self._start(readings.writeStream.foreachBatch(update))
+        return self._start_batches(readings, update)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

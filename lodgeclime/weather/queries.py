@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeclime.sources.day_folders import write_days
 from lodgeclime.sources.replay import Replay
 from lodgeclime.sources.scratch import scratch_path
 from lodgeclime.sources.tables import read_table, read_tables
-from lodgeclime.weather import lateness, readings, series, sketches, stations, store
+from lodgeclime.weather import lateness, readings, screening, series, sketches, stations, store
 
 
 def weather_partitioned_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each day folder holds after the weather is saved and loaded again."""
-    weather = read_table(spark, sf_dir, "weather")
-    return store.folder_summary(store.save_by_day(weather, scratch_path(spark, "weather")))
+    path = scratch_path(spark, "weather")
+    write_days(read_table(spark, sf_dir, "weather"), path)
+    return store.folder_summary(spark, path)
 
 
 def weather_validate_and_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings set aside as unsound, each with its reason."""
     weather = read_table(spark, sf_dir, "weather")
     folder = scratch_path(spark, "screened-weather")
-    return store.save_with_quarantine(weather, f"{folder}/accepted", f"{folder}/quarantine")
+    return screening.save_with_quarantine(weather, f"{folder}/accepted", f"{folder}/quarantine")
+
+
+def weather_repair_quarantined(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The unsound readings, mended where their other columns allow."""
+    return screening.repair(screening.rejected_readings(read_table(spark, sf_dir, "weather")))
 
 
 def weather_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

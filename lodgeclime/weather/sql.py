@@ -9,15 +9,41 @@ SELECT year, month, day, count(*) AS readings, count(DISTINCT wthr_date) AS date
 FROM weather GROUP BY ALL
 """
 
-WEATHER_VALIDATE_AND_QUARANTINE = f"""
-SELECT {READING}, CASE
+_MEASURED = real_date("wthr_date")
+_CONVERTED = "((avg_tmpr_f - 32) / 18e-1)"
+_SPELLINGS = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"]
+_SPELLED = ", ".join(f"strftime(parsed, '{form}')" for form in _SPELLINGS)
+_REASON = f"""CASE
     WHEN NOT {usable("lat", "lng")} THEN 'position'
-    WHEN measured IS NULL THEN 'date'
+    WHEN {_MEASURED} IS NULL THEN 'date'
     WHEN NOT {within("avg_tmpr_c", -90, 60)} THEN 'temperature'
-    WHEN isnan(avg_tmpr_f) OR abs((avg_tmpr_f - 32) / 18e-1 - avg_tmpr_c) > 2e-1 THEN 'units'
-    WHEN [year, month, day] IS DISTINCT FROM [year(measured), month(measured), day(measured)]
-        THEN 'folder' END AS reason
-FROM (SELECT *, {real_date("wthr_date")} AS measured FROM weather) WHERE reason IS NOT NULL
+    WHEN isnan(avg_tmpr_f) OR abs({_CONVERTED} - avg_tmpr_c) > 2e-1 THEN 'units'
+    WHEN [year, month, day]
+         IS DISTINCT FROM [year({_MEASURED}), month({_MEASURED}), day({_MEASURED})] THEN 'folder'
+END"""
+
+WEATHER_VALIDATE_AND_QUARANTINE = f"""
+SELECT *, {_REASON} AS reason FROM weather WHERE reason IS NOT NULL
+"""
+
+WEATHER_REPAIR_QUARANTINED = f"""
+WITH respelled AS (
+    SELECT *, [parsed FOR parsed IN [try_strptime(wthr_date, {_SPELLINGS})]
+               IF year(parsed) > 0 AND wthr_date IN ({_SPELLED})][1] AS measured
+    FROM ({WEATHER_VALIDATE_AND_QUARANTINE})
+),
+mended AS (
+    SELECT * EXCLUDE (measured) REPLACE (
+        coalesce(strftime(measured, '%Y-%m-%d'), wthr_date) AS wthr_date,
+        coalesce(year(measured), year)::INT AS year,
+        coalesce(month(measured), month)::INT AS month,
+        coalesce(day(measured), day)::INT AS day,
+        CASE WHEN (NOT {within("avg_tmpr_c", -90, 60)} OR avg_tmpr_c = avg_tmpr_f)
+                  AND {within(_CONVERTED, -90, 60)}
+             THEN round({_CONVERTED}, 1) ELSE avg_tmpr_c END AS avg_tmpr_c)
+    FROM respelled
+)
+SELECT *, {_REASON} AS still_wrong FROM mended
 """
 
 WEATHER_FEED_UPSERT = f"""

@@ -1,9 +1,9 @@
 """The health of single stations, judged against their own past and against their cell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeclime.operators.joins import salted_join
+from lodgeclime.operators.joins import staged_join
 from lodgeclime.operators.ranks import MEDIAN, values_at_ranks
 from lodgeclime.operators.sequences import run_of_days
 from lodgeclime.weather.readings import (
@@ -27,7 +27,7 @@ def outliers(weather: DataFrame, max_deviation_c: float = 6, min_stations: int =
     cells = cells.where(F.col("n") >= min_stations).withColumnRenamed("n", "stations")
     gap = F.col("station_c") - F.col("cell_c")
     # Rounding is slow, so rows that are nowhere near the limit leave first.
-    suspects = salted_join(days, cells, CELL_DATE).where(F.abs(gap) > max_deviation_c - STEP_C)
+    suspects = staged_join(days, cells, CELL_DATE).where(F.abs(gap) > max_deviation_c - STEP_C)
     return suspects.select(
         *STATION_DATE,
         cell_name(),
@@ -44,14 +44,14 @@ def stuck_runs(weather: DataFrame, min_days: int = 5) -> DataFrame:
     days = days.agg(F.min("avg_tmpr_c").alias("stuck_c"), F.max("avg_tmpr_c").alias("highest_c"))
     uniform = days.where(F.col("stuck_c") == F.col("highest_c"))
     same_value = [*STATION, "stuck_c"]
-    runs = uniform.withColumn("run", run_of_days(same_value, "reading_date"))
-    runs = runs.groupBy(*same_value, "run").agg(
-        F.min("reading_date").alias("first_date"),
-        F.max("reading_date").alias("last_date"),
-        F.count("*").cast("int").alias("days"),
-    )
-    long_runs = runs.where(F.col("days") >= min_days)
-    return long_runs.select(*STATION, "first_date", "last_date", "days", "stuck_c")
+    date = F.col("reading_date")
+    earlier = F.lag(date, min_days - 1).over(Window.partitionBy(*same_value).orderBy(date))
+    runs = uniform.withColumns({"run": run_of_days(same_value, "reading_date"), "since": earlier})
+    # Nearly all runs are one date long. Only dates that end a long enough stretch go on.
+    long_runs = runs.where(F.datediff(date, "since") == min_days - 1).groupBy(*same_value, "run")
+    spans = long_runs.agg(F.min("since").alias("first_date"), F.max(date).alias("last_date"))
+    length = (F.datediff("last_date", "first_date") + 1).alias("days")
+    return spans.select(*STATION, "first_date", "last_date", length, "stuck_c")
 
 
 def calibration(weather: DataFrame, min_days: int = 14, min_others: int = 2) -> DataFrame:
@@ -64,7 +64,7 @@ def calibration(weather: DataFrame, min_days: int = 14, min_others: int = 2) ->
         F.sum("station_c").alias("total_c"), (F.count("*") - 1).alias("others")
     )
     y, x = F.col("station_c"), F.col("others_c")
-    compared = salted_join(days, totals.where(F.col("others") >= min_others), CELL_DATE)
+    compared = staged_join(days, totals.where(F.col("others") >= min_others), CELL_DATE)
     compared = compared.withColumn("others_c", (F.col("total_c") - y) / F.col("others"))
     # Fitting the small difference y - x keeps the residuals accurate where the fit is close.
     moments = compared.groupBy(*STATION).agg(

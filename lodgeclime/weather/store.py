@@ -1,77 +1,28 @@
-"""The stored weather table: saving it by day, screening what goes in, and merging in the feed."""
+"""The stored weather table: what its day folders hold, and merging in the feed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
-from lodgeclime.functions.dates import iso_date
-from lodgeclime.functions.sphere import is_usable
 from lodgeclime.operators.upserts import upsert_newer
 from lodgeclime.sources import day_folders, folders
 from lodgeclime.sources.day_table import DayTable
-from lodgeclime.weather.readings import STATION, is_plausible_temperature
+from lodgeclime.sources.scratch import materialize
+from lodgeclime.weather.readings import STATION
 
-UNIT_TOLERANCE_C = 0.2
 
+def folder_summary(spark: SparkSession, path: str) -> DataFrame:
+    """What each day folder holds: readings, their date texts, and rows without a position.
 
-def folder_summary(weather: DataFrame) -> DataFrame:
-    """What each day folder holds: readings, their date texts, and rows without a position."""
-    per_date = weather.groupBy(*schemas.DAY_COLUMNS, "wthr_date").agg(
-        F.count("*").alias("readings"), F.count_if(~_has_position()).alias("without_position")
-    )
-    return per_date.groupBy(*schemas.DAY_COLUMNS).agg(
-        F.sum("readings").alias("readings"),
-        F.count("wthr_date").alias("dates"),
-        F.min("wthr_date").alias("first_date"),
-        F.max("wthr_date").alias("last_date"),
-        F.sum("without_position").alias("without_position"),
-    )
-
-
-def save_by_day(weather: DataFrame, path: str) -> DataFrame:
-    """Save weather unchanged in day folders, and return it as read with the declared schema.
-
-    Raises if a reader that relies on the files' own schema would see other rows.
+    Raises if a reader that relies on the files' own schema would see other rows than one that
+    declares the weather schema.
     """
-    spark = weather.sparkSession
-    day_folders.write_days(weather, path)
-    declared = day_folders.read_weather(spark, path)
-    if declared.inputFiles():
-        discovered = day_folders.read_discovered(spark, path).to(schemas.WEATHER)
-        if _checksum(declared) != _checksum(discovered):
+    declared = materialize(_summarise(day_folders.read_weather(spark, path)))
+    if not declared.isEmpty():
+        discovered = _summarise(day_folders.read_discovered(spark, path).to(schemas.WEATHER))
+        if not discovered.exceptAll(declared).isEmpty():
             raise RuntimeError(f"the files at {path} don't agree with the declared weather schema")
-    return declared
-
-
-def rejection_reason() -> Column:
-    """The first thing wrong with a weather row: position, date, temperature, units or folder."""
-    date, fahrenheit = iso_date("wthr_date"), F.col("avg_tmpr_f")
-    unit_gap = F.abs((fahrenheit - 32) / 1.8 - F.col("avg_tmpr_c"))
-    return (
-        F.when(~is_usable(*STATION), "position")
-        .when(date.isNull(), "date")
-        .when(~is_plausible_temperature(), "temperature")
-        .when(F.isnan(fahrenheit) | (unit_gap > UNIT_TOLERANCE_C), "units")
-        .when(~_is_filed_under(F.col("wthr_date").try_cast("date")), "folder")
-    )
-
-
-def save_with_quarantine(weather: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Save sound rows by day and the others with their `reason`; return the latter.
-
-    Enriching the accepted rows keeps a bad reading from becoming its cell's reading of the day.
-    """
-    spark = weather.sparkSession
-    judged = weather.withColumn("reason", rejection_reason())
-    day_folders.write_days(judged.where(F.isnull("reason")).drop("reason"), accepted_path)
-    judged.where(F.isnotnull("reason")).write.mode("overwrite").parquet(quarantine_path)
-
-    accepted = day_folders.read_weather(spark, accepted_path)
-    quarantine = spark.read.schema(judged.schema).parquet(quarantine_path)
-    unaccounted = weather.count() - accepted.count() - quarantine.count()
-    if unaccounted:
-        raise RuntimeError(f"{unaccounted} weather rows were neither accepted nor rejected")
-    return quarantine
+    return declared.drop("checksum")
 
 
 class WeatherStore:
@@ -113,14 +64,19 @@ def _has_position() -> Column:
     return F.isnotnull("lat") & F.isnotnull("lng") & ~F.isnan("lat") & ~F.isnan("lng")
 
 
-def _is_filed_under(date: Column) -> Column:
-    return (
-        F.col("year").eqNullSafe(F.year(date))
-        & F.col("month").eqNullSafe(F.month(date))
-        & F.col("day").eqNullSafe(F.day(date))
+def _summarise(weather: DataFrame) -> DataFrame:
+    # Twenty bits of each row's hash, so that the sum can't overflow.
+    row_hash = F.shiftright(F.hash(*weather.columns), 12)
+    per_date = weather.groupBy(*schemas.DAY_COLUMNS, "wthr_date").agg(
+        F.count("*").alias("readings"),
+        F.count_if(~_has_position()).alias("without_position"),
+        F.sum(row_hash).alias("checksum"),
+    )
+    return per_date.groupBy(*schemas.DAY_COLUMNS).agg(
+        F.sum("readings").alias("readings"),
+        F.count("wthr_date").alias("dates"),
+        F.min("wthr_date").alias("first_date"),
+        F.max("wthr_date").alias("last_date"),
+        F.sum("without_position").alias("without_position"),
+        F.sum("checksum").alias("checksum"),
     )
-
-
-def _checksum(rows: DataFrame) -> tuple:
-    """A summary of all values that doesn't depend on the order of rows."""
-    return rows.agg(F.count("*"), F.sum(F.hash(*rows.columns).cast("decimal(10)"))).first()
