@@ -1,8 +1,13 @@
+"""Fixtures shared by all tests."""
+
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lodgeclime.registry import all_queries
 from lodgeclime.session import build_session
+from tests.support import arrow_table, large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # An awkward zone, so that anything that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -32,35 +39,37 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from tuples and a schema."""
+    return lambda rows, schema: spark.createDataFrame(arrow_table(rows, schema))
+
+
 @pytest.fixture
-def spark_settings(spark):
-    """Change session settings for one test."""
-    previous = {}
+def as_if_large(spark):
+    with large_input_paths(spark):
+        yield
 
-    def change(settings):
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+@pytest.fixture(params=["small", "as_if_large"])
+def either_size(request):
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")
 
 
-@pytest.fixture
-def as_if_large(spark_settings, monkeypatch):
-    """Make small inputs take the paths meant for large ones: shuffles, shards and narrowing."""
-    spark_settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
-    monkeypatch.setattr("lodgeclime.operators.joins.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("lodgeclime.operators.joins.SHARD_ROWS", 2)
-    monkeypatch.setattr("lodgeclime.operators.ranks.SORTABLE_ROWS", 8)
-    monkeypatch.setattr("lodgeclime.operators.ranks.BUCKETS", 32)
-    monkeypatch.setattr("lodgeclime.operators.cubes.LEAF_POINTS", 6)
-    monkeypatch.setattr("lodgeclime.operators.upserts.MAX_PUSHED_VALUES", 1)
-    monkeypatch.setattr("lodgeclime.hotels.duplicates.CROWDED_BLOCK", 2)
-    monkeypatch.setattr("lodgeclime.hotels.duplicates.PAIRING_SHARD_ROWS", 2)
+@pytest.fixture(scope="module")
+def query_result(request, spark, tables):
+    """Gives a query's rows over the module's `tables`, for tests with a `name` parameter.
+
+    Small jobs leave most cores idle, so the selected queries are run ahead, several at a time.
+    """
+
+    def run(name):
+        return all_queries()[name](spark, tables).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(run, name) for name in names}
+        yield lambda name: results.pop(name).result()
+        pool.shutdown(cancel_futures=True)

@@ -2,15 +2,23 @@
 
 import datetime
 import importlib
+import io
 import json
 import math
 import os
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
+from lodgeclime.registry import all_queries
 from lodgeclime.sources.tables import table_path
 
 NAN = float("nan")
@@ -27,10 +35,72 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def statement_for(query) -> str | None:
+def statement_for(name: str) -> str | None:
     """The SQL kept beside a query under the query's name, if there is any."""
-    module = importlib.import_module(query.__module__.replace(".queries", ".sql"))
-    return getattr(module, query.__name__.upper(), None)
+    module = all_queries()[name].__module__.replace(".queries", ".sql")
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+def arrow_table(rows: list[tuple], schema: StructType | str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_tables(folder: Path, **rows: list[tuple]) -> str:
+    """Write all input tables into a folder; those not named are empty."""
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), table_path(str(folder), name))
+    return str(folder)
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files under a folder. Spark names every file that it writes anew."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def large_input_paths(spark: SparkSession):
+    """Make small inputs take the paths meant for large ones: shuffles, shards and narrowing."""
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    limits = {
+        "operators.joins.BROADCAST_BYTES": -1,
+        "operators.joins.SHARD_ROWS": 2,
+        "operators.ranks.SORTABLE_ROWS": 8,
+        "operators.ranks.BUCKETS": 32,
+        "operators.cubes.LEAF_POINTS": 6,
+        "operators.upserts.MAX_PUSHED_VALUES": 1,
+        "hotels.duplicates.CROWDED_BLOCK": 2,
+        "hotels.duplicates.PAIRING_SHARD_ROWS": 2,
+        "hotels.text_matches.PAIRING_SHARD_ROWS": 2,
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        for name, value in limits.items():
+            patch.setattr(f"lodgeclime.{name}", value)
+        yield
+
+
+class Stopped(Exception):
+    """Stands for the application dying at some point."""
+
+
+def stop(*_, **__):
+    raise Stopped
 
 
 def tuples(rows: DataFrame | pa.Table | list) -> list[tuple]:
@@ -51,16 +121,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> pa.Table:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> pa.Table:
     """Same column names, types and rows as the statement's."""
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, statement)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
     return actual
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def instant(text: str) -> datetime.datetime:
@@ -71,7 +144,9 @@ def date(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
 
-def hotel(id, latitude=None, longitude=None, name="Inn", address="1 Mill Lane", city="Ton", country="XA"):
+def hotel(
+    id, latitude=None, longitude=None, name="Inn", address="1 Mill Lane", city="Ton", country="XA"
+):
     return (id, name, country, city, address, latitude, longitude)
 
 

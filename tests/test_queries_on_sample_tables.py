@@ -1,14 +1,16 @@
-"""Every query whose result SQL can state is compared with DuckDB over the same tables."""
+"""Every query whose result SQL can state is compared with DuckDB over the sample tables."""
 
 import pytest
 
 from lodgeclime.registry import all_queries
 from tests.support import assert_matches_sql, statement_for
 
-STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
+@pytest.fixture(scope="module")
+def tables(data_dir):
+    return data_dir
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, data_dir, name):
-    query = STATED[name]
-    assert assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query)).num_rows > 0
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if statement_for(name)])
+def test_query_matches_sql(query_result, tables, name):
+    assert assert_matches_sql(query_result(name), tables, statement_for(name)).num_rows > 0
