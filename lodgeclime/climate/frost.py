@@ -29,7 +29,7 @@ def hotel_spells(hotels: DataFrame, weather: DataFrame, min_days: int = 3) -> Da
 
 
 def events(weather: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Groups of frosty cell-days connected in time or across a cell's edge, with the hotels reached.
+    """Groups of frosty cell-days that touch in time or across an edge, with the hotels reached.
 
     A cell-day is frosty if at least half its readings are below zero.
     """
@@ -37,7 +37,8 @@ def events(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     frosty = days.where(2 * F.col("below_zero") >= F.col("readings"))
     # A cell's consecutive days are connected anyway, so each such run is one node of the graph.
     run = run_of_days(["cell"], "reading_date")
-    frosty = materialize(frosty.select(*CELL_DATE, "min_c", (F.shiftleft("cell", 32) + run).alias("node")))
+    node = (F.shiftleft("cell", 32) + run).alias("node")
+    frosty = materialize(frosty.select(*CELL_DATE, "min_c", node))
 
     beside = F.explode(F.array(CELLS.step("cell", 1, 0), CELLS.step("cell", 0, 1)))
     looking = frosty.select(F.col("node").alias("a"), beside.alias("cell"), "reading_date")

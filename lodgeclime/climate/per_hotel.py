@@ -22,7 +22,7 @@ _BLOCK_DAYS = 16
 
 
 def coverage(hotels: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per hotel row, how many dates of the whole period its cell has and lacks, and the longest gap."""
+    """Per hotel row, how many of the period's dates its cell has and lacks, and the longest gap."""
     day = F.col("day")
     days = cell_days(weather).select("cell", F.unix_date("reading_date").alias("day"))
     silence = day - F.lag(day).over(Window.partitionBy("cell").orderBy(day)) - 1
@@ -51,7 +51,7 @@ def coverage(hotels: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def monthly_climate(hotels: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per hotel, cell and month: its daily means summarised, and heating and cooling degree days."""
+    """Per hotel, cell and month: a summary of daily means, and heating and cooling degree days."""
     daily = F.col("mean_c")
     months = cell_days(weather).groupBy("cell", year_month("reading_date").alias("year_month"))
     months = months.agg(
@@ -68,7 +68,8 @@ def monthly_climate(hotels: DataFrame, weather: DataFrame) -> DataFrame:
 
 def widest_ranges(hotels: DataFrame, weather: DataFrame, top: int = 10) -> DataFrame:
     """Per country and month, the `top` hotels by the range of their cell's daily medians."""
-    months = cell_day_medians(weather).groupBy("cell", year_month("reading_date").alias("year_month"))
+    month = year_month("reading_date").alias("year_month")
+    months = cell_day_medians(weather).groupBy("cell", month)
     months = months.agg(F.min("median_c").alias("min_c"), F.max("median_c").alias("max_c"))
     months = months.withColumn("range_c", F.round(F.col("max_c") - F.col("min_c"), 1))
 

@@ -26,7 +26,8 @@ def top_hotels_by_temperature_range(spark: SparkSession, sf_dir: str) -> DataFra
 
 def hotel_weather_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each hotel's weather at the place where it was listed on the day."""
-    return per_hotel.weather_as_of(*read_tables(spark, sf_dir, "hotels", "hotel_changes", "weather"))
+    hotels, changes, weather = read_tables(spark, sf_dir, "hotels", "hotel_changes", "weather")
+    return per_hotel.weather_as_of(hotels, changes, weather)
 
 
 def city_daily_weather(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def city_days(hotels: DataFrame, weather: DataFrame) -> DataFrame:
     # city stay apart, so that each is counted once on a date.
     is_scattered = F.count("*").over(Window.partitionBy(*CITY, "id")) > 1
     shares = places.withColumn("scattered_id", F.when(is_scattered, F.col("id")))
-    shares = materialize(shares.groupBy(*CITY, "cell", "scattered_id").agg(F.count("id").alias("ids")))
+    shares = shares.groupBy(*CITY, "cell", "scattered_id")
+    shares = materialize(shares.agg(F.count("id").alias("ids")))
     days = materialize(cell_days(weather))
 
     settled_ids = F.sum(F.when(F.isnull("scattered_id"), F.col("ids")).otherwise(0))
@@ -57,7 +58,10 @@ def city_days(hotels: DataFrame, weather: DataFrame) -> DataFrame:
 def hotel_days_by_band(hotels: DataFrame, weather: DataFrame) -> DataFrame:
     """Hotel-days per temperature band at each `grain`: per city, per country, and in all."""
     value = F.col("median_c")
-    counts = [F.count_if((value >= low) & (value < high)).alias(n) for n, (low, high) in BANDS.items()]
+    counts = [
+        F.count_if((value >= low) & (value < high)).alias(band)
+        for band, (low, high) in BANDS.items()
+    ]
     cell_bands = cell_day_medians(weather).groupBy("cell").agg(*counts)
     places = hotels.where(F.isnotnull("id") & is_usable(*SPOT))
     places = places.select("id", *CITY, CELLS.cell(*SPOT).alias("cell")).distinct()
@@ -80,7 +84,9 @@ def temperature_pyramid(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     months = cell_days(weather).groupBy("cell", year_month("reading_date").alias("year_month"))
     extremes = [F.min("min_c").alias("min_c"), F.max("max_c").alias("max_c")]
     readings = F.sum("readings").alias("readings")
-    months = months.agg(readings, F.count("*").alias("days"), F.sum("mean_c").alias("sum_c"), *extremes)
+    months = months.agg(
+        readings, F.count("*").alias("days"), F.sum("mean_c").alias("sum_c"), *extremes
+    )
     areas = _in_every_area(months).groupBy("area", "year_month")
     areas = areas.agg(
         readings,

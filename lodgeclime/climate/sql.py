@@ -25,7 +25,8 @@ SELECT id, geohash, year_month, count(*)::INT AS days, avg(d.mean_c) AS mean_c,
        min(d.mean_c) AS min_c, max(d.mean_c) AS max_c,
        sum(greatest(18 - d.mean_c, 0)) AS heating_degree_days,
        sum(greatest(d.mean_c - 18, 0)) AS cooling_degree_days
-FROM (SELECT DISTINCT id, geohash FROM geocoded WHERE id IS NOT NULL) JOIN cell_days d USING (geohash)
+FROM (SELECT DISTINCT id, geohash FROM geocoded WHERE id IS NOT NULL)
+JOIN cell_days d USING (geohash)
 GROUP BY ALL
 """
 
@@ -41,7 +42,8 @@ ranges AS (
     FROM cell_days GROUP BY ALL
 )
 SELECT country, year_month,
-       row_number() OVER (PARTITION BY country, year_month ORDER BY range_c DESC, id)::INT AS rank_no,
+       row_number() OVER (PARTITION BY country, year_month
+                          ORDER BY range_c DESC, id)::INT AS rank_no,
        id, geohash, min_c, max_c, range_c
 FROM located JOIN ranges USING (geohash) QUALIFY rank_no <= 10
 """
@@ -57,7 +59,8 @@ city_cells AS (
     SELECT country, city, geohash, list(id) AS ids
     FROM geocoded WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY ALL
 )
-SELECT country, city, reading_date, count(*) AS cells, list_unique(flatten(list(ids)))::BIGINT AS hotels,
+SELECT country, city, reading_date, count(*) AS cells,
+       list_unique(flatten(list(ids)))::BIGINT AS hotels,
        avg(mean_c) AS mean_c, min(min_c) AS min_c, max(max_c) AS max_c
 FROM city_cells JOIN cell_days USING (geohash) GROUP BY ALL
 """
@@ -78,17 +81,20 @@ GEOHASH_TEMPERATURE_PYRAMID = f"""{COMMON},
 lodging AS (SELECT left(geohash, range) AS area, count(*) AS n FROM placed, range(5) GROUP BY 1)
 SELECT area, year_month, sum(readings)::BIGINT AS readings, count(*) AS cell_days,
        avg(mean_c) AS mean_c, min(min_c) AS min_c, max(max_c) AS max_c, coalesce(n, 0) AS hotels
-FROM (SELECT *, left(geohash, range) AS area FROM cell_days, range(5)) LEFT JOIN lodging USING (area)
+FROM (SELECT *, left(geohash, range) AS area FROM cell_days, range(5))
+LEFT JOIN lodging USING (area)
 GROUP BY ALL
 """
 
 HOTEL_FROST_SPELLS = f"""{COMMON},
 frosty AS (
-    SELECT *, reading_date - row_number() OVER (PARTITION BY geohash ORDER BY reading_date)::INT AS run
+    SELECT *,
+           reading_date - row_number() OVER (PARTITION BY geohash ORDER BY reading_date)::INT AS run
     FROM cell_days WHERE median_c < 0
 )
 SELECT id, min(reading_date) AS first_date, max(reading_date) AS last_date, count(*)::INT AS days,
-       min(median_c) AS coldest_c, first(reading_date ORDER BY median_c, reading_date) AS coldest_date
+       min(median_c) AS coldest_c,
+       first(reading_date ORDER BY median_c, reading_date) AS coldest_date
 FROM placed JOIN frosty USING (geohash) GROUP BY id, run HAVING count(*) >= 3
 """
 
@@ -103,12 +109,14 @@ steps(east, north, later) AS (
 ),
 links AS MATERIALIZED (
     SELECT a, node AS b FROM frosty JOIN (
-        SELECT node AS a, (x + east) % 1024 AS x, y + north AS y, reading_date + later AS reading_date
+        SELECT node AS a, (x + east) % 1024 AS x, y + north AS y,
+               reading_date + later AS reading_date
         FROM frosty, steps) USING (x, y, reading_date)
 ),
 members AS MATERIALIZED (FROM frosty JOIN {components("links")} USING (node)),
 reached AS (
-    SELECT component, count(DISTINCT id) AS n FROM members LEFT JOIN placed USING (geohash) GROUP BY 1
+    SELECT component, count(DISTINCT id) AS n
+    FROM members LEFT JOIN placed USING (geohash) GROUP BY 1
 )
 SELECT min(reading_date) AS first_date, arg_min(geohash, node) AS first_cell,
        max(reading_date) AS last_date, count(DISTINCT geohash) AS cells, count(*) AS cell_days,

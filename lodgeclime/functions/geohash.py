@@ -63,7 +63,8 @@ class Grid:
         A point on an edge belongs to the cell south or west of it, values out of range clamp to
         the outermost cell, and a null or NaN coordinate gives null.
         """
-        return self.at(_axis_index(lng, 360, self.column_bits), _axis_index(lat, 180, self.row_bits))
+        column = _axis_index(lng, 360, self.column_bits)
+        return self.at(column, _axis_index(lat, 180, self.row_bits))
 
     def at(self, column: Column, row: Column) -> Column:
         return F.shiftleft(column, self.row_bits).bitwiseOR(row)

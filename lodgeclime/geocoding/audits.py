@@ -51,8 +51,9 @@ def ambiguous_replies(replies: DataFrame) -> DataFrame:
 
 
 def accuracy_by_country(hotels: DataFrame, replies: DataFrame) -> DataFrame:
-    """For hotels whose position is known, how often the answer hits the cell and how far off it is."""
-    known = hotels.where(is_usable(*SPOT)).select("country", *SPOT, query_text().alias("query_text"))
+    """For hotels of known position, how often the answer hits the cell and how far off it is."""
+    known = hotels.where(is_usable(*SPOT))
+    known = known.select("country", *SPOT, query_text().alias("query_text"))
     answers = latest_answers(replies).where(is_usable("lat", "lng"))
     compared = salted_join(known, answers, ["query_text"]).select(
         "country",
@@ -105,10 +106,11 @@ def daily_usage(replies: DataFrame, retry_seconds: int = 60) -> DataFrame:
         count={"earlier_answers": F.col("answered")},
     )
     pause = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
+    is_retry = ~F.col("previous.answered") & (pause <= retry_seconds * SECOND)
     return calls.rows.groupBy(utc_date("fetched_at").alias("call_date")).agg(
         F.count("*").alias("calls"),
         F.count_distinct("query_text").alias("addresses"),
         F.count_if(~F.col("answered")).alias("failed"),
-        F.count_if(~F.col("previous.answered") & (pause <= retry_seconds * SECOND)).alias("retries"),
+        F.count_if(is_retry).alias("retries"),
         F.count_if(F.col("earlier_answers") > 0).alias("wasted"),
     )

@@ -40,7 +40,8 @@ def loose_matches(hotels: DataFrame, replies: DataFrame) -> DataFrame:
 
 def city_fallback(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Hotels that geocoding couldn't complete, placed at the centre of their city's `peers`."""
-    geocoded = fill_from(geocode_missing(hotels, geocoder), "geocoded_latitude", "geocoded_longitude")
+    geocoded = geocode_missing(hotels, geocoder)
+    geocoded = fill_from(geocoded, "geocoded_latitude", "geocoded_longitude")
     centred = salted_join(geocoded.where(lacks_coordinate()), city_centres(hotels), CITY, "left")
     placed = fill_from(centred, "centre_lat", "centre_lng").fillna(0, ["peers"])
     return placed.select(*hotels.columns, "peers")

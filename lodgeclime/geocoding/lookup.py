@@ -16,7 +16,9 @@ def geocode_missing(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
     """
     waiting = hotels.where(lacks_coordinate()).withColumn("query_text", query_text())
     answers = geocoder(waiting.select("query_text").dropna().distinct()).select(
-        "query_text", F.col("lat").alias("geocoded_latitude"), F.col("lng").alias("geocoded_longitude")
+        "query_text",
+        F.col("lat").alias("geocoded_latitude"),
+        F.col("lng").alias("geocoded_longitude"),
     )
     geocoded = salted_join(waiting, answers, ["query_text"], "left")
     return geocoded.select(*hotels.columns, "geocoded_latitude", "geocoded_longitude")
@@ -32,7 +34,7 @@ def fill_geocoded(hotels: DataFrame, geocoded: DataFrame) -> DataFrame:
 
 
 def geocode_and_fill(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """All hotels, each null coordinate replaced by that of the hotel's address where it is found."""
+    """All hotels, each null coordinate replaced by that of the hotel's address if it is found."""
     hotels = with_numeric_coordinates(hotels)
     return fill_geocoded(hotels, geocode_missing(hotels, geocoder))
 

@@ -42,7 +42,8 @@ class Catalogue:
 
     def read(self) -> DataFrame:
         """The present hotels, with the `change_id` that each comes from, if any."""
-        return self._table.read().where(~F.col("deleted")).select(*schemas.HOTELS.names, "change_id")
+        present = self._table.read().where(~F.col("deleted"))
+        return present.select(*schemas.HOTELS.names, "change_id")
 
 
 def _keep_latest(rows: DataFrame) -> DataFrame:

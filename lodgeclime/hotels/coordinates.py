@@ -26,7 +26,8 @@ def missing_coordinates(hotels: DataFrame) -> DataFrame:
         .when(F.isnotnull("longitude"), "latitude")
         .otherwise("both")
     )
-    return hotels.where(lacks_coordinate()).withColumns({"lacks": lacks, "query_text": query_text()})
+    missing = hotels.where(lacks_coordinate())
+    return missing.withColumns({"lacks": lacks, "query_text": query_text()})
 
 
 def with_numeric_coordinates(rows: DataFrame, columns: Sequence[str] = SPOT) -> DataFrame:

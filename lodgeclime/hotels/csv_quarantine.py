@@ -17,7 +17,7 @@ _SEVEN_FIELDS = rf"(?s)\A{_FIELD}(?:,{_FIELD}){{6}}\z"
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line whether it is `skipped` (blank, or a correct header) and else any `reason`."""
+    """Add to each line whether it is `skipped` (blank, or a correct header), else any `reason`."""
     text = F.col("line_text")
     is_header = (F.col("line_no") == 1) & (text == HEADER)
     sound = lines.where(is_header).select("file_name", F.lit(True).alias("has_header")).distinct()

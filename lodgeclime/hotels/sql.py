@@ -22,7 +22,8 @@ FROM csv_text
 
 HOTELS_CSV_QUARANTINE = rf"""{COMMON}
 FROM (SELECT file_name, line_no, line_text, CASE
-    WHEN file_name NOT IN (SELECT file_name FROM hotel_csv WHERE line_no = 1 AND line_text = '{HEADER}')
+    WHEN file_name NOT IN (SELECT file_name FROM hotel_csv
+                           WHERE line_no = 1 AND line_text = '{HEADER}')
         THEN 'bad_header'
     WHEN line_no = 1 THEN NULL
     WHEN line_text = '{HEADER}' THEN 'repeated_header'
@@ -91,7 +92,8 @@ WITH named AS (
     WHERE {usable("latitude", "longitude")} AND plain_name <> ''
 ),
 near AS MATERIALIZED (
-    SELECT a.id AS a, b.id AS b, split(a.plain_name, '') AS name_a, split(b.plain_name, '') AS name_b,
+    SELECT a.id AS a, b.id AS b,
+           split(a.plain_name, '') AS name_a, split(b.plain_name, '') AS name_b,
            {km("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS distance_km,
            list_distinct(name_a || name_b) AS letters
     FROM named a JOIN named b ON b.latitude BETWEEN a.latitude - 0.002 AND a.latitude + 0.002
@@ -111,7 +113,8 @@ FROM matches WHERE a < b GROUP BY ALL
 """
 
 HOTEL_DUPLICATE_GROUPS = f"""{_MATCHING_ROWS}
-SELECT id, coalesce(component, id) AS master_id, count(*) OVER (PARTITION BY master_id) AS group_size
+SELECT id, coalesce(component, id) AS master_id,
+       count(*) OVER (PARTITION BY master_id) AS group_size
 FROM (SELECT DISTINCT id FROM hotels WHERE id IS NOT NULL)
 LEFT JOIN {components("matches")} ON node = id
 """

@@ -17,7 +17,7 @@ _FEATURES = ["last_change", "earlier_change", "above_normal", "regional_change"]
 
 
 def next_day_forecast(weather: DataFrame, test_from: datetime.date) -> DataFrame:
-    """Learn from dates before `test_from`, and forecast each later daily median from the days before.
+    """Learn from dates before `test_from`, and forecast each later daily median from its past.
 
     Changes tend to continue, best seen over the surrounding cells where sensor noise cancels, and
     departures from the recent normal tend to fade.

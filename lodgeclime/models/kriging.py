@@ -47,17 +47,22 @@ def temperature_with_uncertainty(
     shard = F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard")
     targets = placed.join(F.broadcast(shards), "cell").select("cell", shard, "id", *AXES)
 
-    series = F.sort_array(F.collect_list(F.struct(F.unix_date("reading_date").alias("day"), "median_c")))
-    histories = medians.groupBy("cell").agg(series["day"].alias("days"), series["median_c"].alias("values"))
+    day = F.unix_date("reading_date").alias("day")
+    series = F.sort_array(F.collect_list(F.struct(day, "median_c")))
+    histories = medians.groupBy("cell").agg(
+        series["day"].alias("days"), series["median_c"].alias("values")
+    )
     histories = histories.join(sites, "cell").withColumnRenamed("cell", "near_cell")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     evidence = links.join(shards, "cell").join(histories, "near_cell")
-    evidence = evidence.withColumns(cartesian(*STATION)).select("cell", every_shard, *AXES, "days", "values")
+    evidence = evidence.withColumns(cartesian(*STATION))
+    evidence = evidence.select("cell", every_shard, *AXES, "days", "values")
 
     def estimate(some_hotels: pa.Table, their_sites: pa.Table) -> pa.Table:
         return _krige(some_hotels, their_sites, np.array(dates, np.int32), variogram)
 
-    left, right = (spread(rows, "cell", "shard").groupBy("cell", "shard") for rows in (targets, evidence))
+    group = ["cell", "shard"]
+    left, right = (spread(rows, *group).groupBy(group) for rows in (targets, evidence))
     estimates = left.cogroup(right).applyInArrow(estimate, _ESTIMATES)
     stddev = F.sqrt(F.col("variance") + local_variance)
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * stddev
@@ -72,7 +77,7 @@ def temperature_with_uncertainty(
 
 
 def _sites(weather: DataFrame) -> tuple[DataFrame, list[int], float]:
-    """Cells at the mean position of their readings, all day numbers, and the variance within a cell."""
+    """Cells at their readings' mean position, all day numbers, and the variance within a cell."""
     position = [F.avg(name).alias(name) for name in STATION]
     days, overall = materialize_measuring(
         cell_days(weather, F.var_samp("avg_tmpr_c").alias("variance"), *position),
@@ -86,7 +91,7 @@ def _sites(weather: DataFrame) -> tuple[DataFrame, list[int], float]:
 def _links(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Each cell with its nearest sites, measured from its own site or else from its centre."""
     centre = CELLS.centre("cell")
-    origin = [F.coalesce(own, middle).alias(name) for own, middle, name in zip(STATION, centre, SPOT)]
+    origin = [F.coalesce(own, mid).alias(name) for own, mid, name in zip(STATION, centre, SPOT)]
     origins = cells.distinct().join(sites, "cell", "left").select("cell", *origin)
     found = nearest(origins, sites.withColumnRenamed("cell", "near_cell"), SITES)
     return origins.join(found, SPOT).select("cell", "near_cell", "distance_km")

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_ridge(training: DataFrame, features: Sequence[str], label: Column, penalty: float) -> Column:
+def fit_ridge(
+    training: DataFrame, features: Sequence[str], label: Column, penalty: float
+) -> Column:
     """Fit weights without an intercept, and return the prediction as a column expression.
 
     Spark sums the normal equations, so only a small square matrix leaves the cluster. With little

@@ -25,7 +25,8 @@ def estimate_withheld_cells(weather: DataFrame, endings: str = WITHHELD_ENDINGS)
     uses its own temperature, or that of any withheld cell.
     """
     withheld = F.right(CELLS.name("cell"), F.lit(1)).isin(*endings)
-    days = cell_day_medians(weather).withColumns({"withheld": withheld, "poleward": _poleward("cell")})
+    days = cell_day_medians(weather)
+    days = days.withColumns({"withheld": withheld, "poleward": _poleward("cell")})
     examples = materialize(_examples(days))
     gap = F.col("median_c") - F.col("baseline_c")
     correction = fit_ridge(examples.where(~F.col("withheld")), _FEATURES, gap, PENALTY)

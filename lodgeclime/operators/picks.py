@@ -50,4 +50,5 @@ def _highest(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     if not values:
         return rows.distinct()
     ranked = rows.withColumn("_rank", rank).groupBy(*keys)
-    return ranked.agg(*[F.max_by(name, "_rank").alias(name) for name in values]).select(rows.columns)
+    highest = [F.max_by(name, "_rank").alias(name) for name in values]
+    return ranked.agg(*highest).select(rows.columns)

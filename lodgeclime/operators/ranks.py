@@ -59,7 +59,10 @@ def values_at_ranks(
     answer = F.when(F.col("_rank") == 1, F.col("_low")).otherwise(F.col("_high"))
     if len(ranks) == 1:
         return found.select(*keys, "n", answer.alias(*ranks))
-    columns = [F.max(F.when(F.col("_wanted") == n, answer)).alias(name) for n, name in enumerate(ranks)]
+    columns = [
+        F.max(F.when(F.col("_wanted") == number, answer)).alias(name)
+        for number, name in enumerate(ranks)
+    ]
     return found.groupBy(*keys, "n").agg(*columns)
 
 

@@ -12,7 +12,9 @@ BANDS = 56
 HASHES_PER_BAND = 8
 
 
-def with_edit_keys(rows: DataFrame, text: str, edits: int, needed: Column, probe: bool) -> DataFrame:
+def with_edit_keys(
+    rows: DataFrame, text: str, edits: int, needed: Column, probe: bool
+) -> DataFrame:
     """Copy rows once per `edit_key`; rows where keys aren't `needed` get the single key 0.
 
     A text is cut into `PIECES` pieces, of which its edits can spoil at most `edits`. There is one

@@ -118,7 +118,9 @@ def with_hotel_lists(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     lists = ids.groupBy("geohash").agg(F.sort_array(F.collect_list("id")).alias("hotel_ids"))
     hotel_ids = F.coalesce("hotel_ids", F.array().cast("array<long>"))
     return readings.join(lists, "geohash", "left").select(
-        *readings.columns, hotel_ids.alias("hotel_ids"), F.array_size(hotel_ids).alias("hotel_count")
+        *readings.columns,
+        hotel_ids.alias("hotel_ids"),
+        F.array_size(hotel_ids).alias("hotel_count"),
     )
 
 

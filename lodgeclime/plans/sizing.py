@@ -107,7 +107,7 @@ def _cell_sizes(weather: DataFrame, hotels: DataFrame, lengths: Sequence[int]) -
 
 
 def _date_bitmaps(weather: DataFrame, cell: str) -> DataFrame:
-    """A cell's distinct date texts as bits: 64 real dates to a row, any other text in a row alone."""
+    """A cell's distinct date texts as bits: 64 real dates to a row, any other text alone."""
     day = F.col("day_number")
     dated = weather.withColumn("day_number", F.unix_date(iso_date("wthr_date")))
     return dated.groupBy(

@@ -38,7 +38,8 @@ ENRICH_AFTER_HOTEL_CHANGES = f"""{COMMON},
 dates AS (SELECT DISTINCT geohash, wthr_date FROM hashed_weather),
 earlier AS (SELECT id, geohash FROM hashed_hotels WHERE id IS NOT NULL),
 later AS (
-    SELECT id, {geohash("latitude", "longitude")} AS geohash FROM changed_hotels WHERE id IS NOT NULL
+    SELECT id, {geohash("latitude", "longitude")} AS geohash
+    FROM changed_hotels WHERE id IS NOT NULL
 )
 SELECT id, geohash, wthr_date, change FROM dates JOIN (
     SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
@@ -47,7 +48,8 @@ SELECT id, geohash, wthr_date, change FROM dates JOIN (
 
 ENRICH_WITH_HOTEL_LISTS = f"""{COMMON},
 lists AS (
-    SELECT geohash, list_sort(list(DISTINCT id)) AS ids FROM geocoded WHERE id IS NOT NULL GROUP BY 1
+    SELECT geohash, list_sort(list(DISTINCT id)) AS ids
+    FROM geocoded WHERE id IS NOT NULL GROUP BY 1
 )
 SELECT kept.*, coalesce(ids, []) AS hotel_ids, len(hotel_ids)::INT AS hotel_count
 FROM kept LEFT JOIN lists USING (geohash)
@@ -75,7 +77,8 @@ SELECT geohash_length, count(geohash) AS weather_cells,
        coalesce(sum(dates), 0)::BIGINT AS kept_readings,
        coalesce(sum(n), 0)::BIGINT AS matched_hotels,
        coalesce(sum(dates * coalesce(n, 1)), 0)::BIGINT AS result_rows
-FROM lengths LEFT JOIN cells USING (geohash_length) LEFT JOIN lodging USING (geohash_length, geohash)
+FROM lengths LEFT JOIN cells USING (geohash_length)
+LEFT JOIN lodging USING (geohash_length, geohash)
 GROUP BY 1
 """
 
@@ -92,7 +95,8 @@ HAVING count(*) >= 75e-4 * (SELECT count(geohash) FROM hashed_weather)
 
 ADAPTIVE_GEOHASH_CELLS = f"""
 WITH counted AS (
-    SELECT finest, left(finest, range) AS geohash, count(*) OVER (PARTITION BY geohash) AS hotel_rows
+    SELECT finest, left(finest, range) AS geohash,
+           count(*) OVER (PARTITION BY geohash) AS hotel_rows
     FROM (SELECT {geohash("latitude", "longitude", 9)} AS finest
           FROM hotels WHERE {usable("latitude", "longitude")}), range(4, 10)
 )

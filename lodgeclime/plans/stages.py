@@ -67,7 +67,8 @@ class StagedEnrichment:
         """Save the enriched output."""
         hotels = read_handover(self.spark, self._path("geohashed_hotels"), _GEOHASHED)
         weather = day_folders.read_discovered(self.spark, self._path("geohashed_weather"))
-        enrichment.write_joined(pick_one(weather, enrichment.CELL_DAY), hotels, self._path("output"))
+        readings = pick_one(weather, enrichment.CELL_DAY)
+        enrichment.write_joined(readings, hotels, self._path("output"))
 
     def output(self) -> DataFrame:
         return day_folders.read_enriched(self.spark, self._path("output"))

@@ -11,7 +11,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Read weather with the declared schema, whether the day is in the files or in their folders."""
+    """Read weather with the declared schema, whether the day is in the files or their folders."""
     return read_days(spark, path, schemas.WEATHER)
 
 

@@ -39,7 +39,8 @@ SELECT id, reading_date, geohash, origin, mean_c, cells_used FROM placed JOIN (
 
 HOTEL_NEAREST_STATION = f"""{COMMON}, {_STATIONS},
 closest AS (
-    SELECT id, min({{km: {_TO_STATION}, lat: lat, lng: lng, is_same: geohash = station_cell}}) AS best
+    SELECT id,
+           min({{km: {_TO_STATION}, lat: lat, lng: lng, is_same: geohash = station_cell}}) AS best
     FROM placed, stations GROUP BY id
 )
 SELECT id, best.lat AS station_lat, best.lng AS station_lng, best.km AS distance_km,
@@ -63,7 +64,8 @@ near AS (
     FROM placed a JOIN placed b ON b.latitude BETWEEN a.latitude - 0.02 AND a.latitude + 0.02
     WHERE a.id <> b.id AND distance_km <= 2
 )
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY distance_km, neighbour_id)::INT AS neighbour_no,
+SELECT id,
+       row_number() OVER (PARTITION BY id ORDER BY distance_km, neighbour_id)::INT AS neighbour_no,
        neighbour_id, distance_km
 FROM near QUALIFY neighbour_no <= 5
 """

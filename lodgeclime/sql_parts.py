@@ -39,7 +39,8 @@ def km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
 def grid_index(degrees: str, span: int, bits: int = 10) -> str:
     parts = 1 << bits
     index = f"ceil({degrees} / ({span}e0 / {parts})) + {parts // 2 - 1}"
-    return f"(CASE WHEN NOT isnan({degrees}) THEN least(greatest({index}, 0), {parts - 1}) END)::BIGINT"
+    clamped = f"least(greatest({index}, 0), {parts - 1})"
+    return f"(CASE WHEN NOT isnan({degrees}) THEN {clamped} END)::BIGINT"
 
 
 def grid_name(column: str, row: str, length: int = 4) -> str:
@@ -58,7 +59,8 @@ def geohash(lat: str, lng: str, length: int = 4) -> str:
 
 
 def real_date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'
+                     THEN try_cast({text} AS DATE) END"""
 
 
 def number(text: str) -> str:
@@ -82,7 +84,8 @@ def at_percent(value: str, percent: int) -> str:
 def joined(readings: str, hotels: str, extra: str = "") -> str:
     """Readings with a geohash, left-joined to the hotels of their cell."""
     return f"""SELECT {READING}, geohash, {HOTEL} {extra} FROM {readings} LEFT JOIN
-        (SELECT {HOTEL}, {geohash("latitude", "longitude")} AS geohash FROM {hotels}) USING (geohash)"""
+        (SELECT {HOTEL}, {geohash("latitude", "longitude")} AS geohash FROM {hotels})
+        USING (geohash)"""
 
 
 def filled(hotels: str) -> str:
@@ -114,7 +117,8 @@ def _reading_hash() -> str:
     for step in steps:
         mixed = f"[{step} FOR h IN {mixed}]"
     present = f"[word::UHUGEINT FOR word IN [{', '.join(words)}, {nulls}] IF word IS NOT NULL]"
-    return f"list_reduce({present}, lambda seed, word: {mixed}[1], 42::UHUGEINT)::UBIGINT::BIT::BIGINT"
+    folded = f"list_reduce({present}, lambda seed, word: {mixed}[1], 42::UHUGEINT)"
+    return f"{folded}::UBIGINT::BIT::BIGINT"
 
 
 _CSV_FIELD = r'"(?:[^"\\]|\\.)*"|[^,]*'
@@ -195,7 +199,8 @@ stays AS (
     QUALIFY geohash IS NOT NULL
 ),
 csv_lines AS (
-    SELECT *, [nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END, '')
+    SELECT *, [nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"')
+                           ELSE field END, '')
                FOR field IN regexp_extract_all(',' || line_text, ',({_CSV_FIELD})', 1)] AS fields
     FROM hotel_csv WHERE trim(line_text) <> ''
 ),

@@ -81,7 +81,8 @@ class FailureRateStream(StreamJob):
     @cached_property
     def _table(self) -> MergedTable:
         columns = "window_start timestamp, calls long, failed long, throttled long"
-        return MergedTable(self.spark, self.path("windows"), columns, F.year(utc_date("window_start")))
+        by_year = F.year(utc_date("window_start"))
+        return MergedTable(self.spark, self.path("windows"), columns, by_year)
 
 
 class TurnaroundStream(StreamJob):

@@ -66,7 +66,8 @@ def stream_station_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_geocode_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current hotel locations, geocoded as the changes arrive."""
-    geocoder = TableGeocoder(materialize(latest_answers(read_table(spark, sf_dir, "geocoder_replies"))))
+    replies = read_table(spark, sf_dir, "geocoder_replies")
+    geocoder = TableGeocoder(materialize(latest_answers(replies)))
     job = HotelLocationStream(spark, scratch_path(spark, "hotel-locations"))
     run_replay(_replays(spark, sf_dir, "hotel_changes"), lambda log: job.start(log, geocoder))
     return job.result()

@@ -2,7 +2,7 @@
 
 from lodgeclime.sql_parts import COMMON, HOTEL, QUERY_TEXT, filled, geohash, usable
 
-# The stream keeps whichever reading of a cell and date comes first, so only these columns are fixed.
+# The stream keeps the first reading to arrive for a cell and date, so only these columns are fixed.
 ENRICHED_FEED_KEYS_AND_HOTELS = f"""{COMMON}
 SELECT wthr_date, geohash, {HOTEL}
 FROM (SELECT DISTINCT wthr_date, geohash FROM hashed_feed) LEFT JOIN geocoded USING (geohash)
@@ -10,10 +10,12 @@ FROM (SELECT DISTINCT wthr_date, geohash FROM hashed_feed) LEFT JOIN geocoded US
 
 STREAM_CELL_DAILY_TEMPERATURE = f"""{COMMON},
 timed AS (
-    SELECT *, CASE WHEN epoch_us(received_at) < epoch_us(reading_date + 3) THEN avg_tmpr_c END AS on_time
+    SELECT *, CASE WHEN epoch_us(received_at) < epoch_us(reading_date + 3)
+                   THEN avg_tmpr_c END AS on_time
     FROM valid_feed
 )
-SELECT geohash, reading_date, count(on_time) AS readings, count(*) - count(on_time) AS late_readings,
+SELECT geohash, reading_date, count(on_time) AS readings,
+       count(*) - count(on_time) AS late_readings,
        avg(on_time) AS mean_c, min(on_time) AS min_c, max(on_time) AS max_c
 FROM timed GROUP BY ALL
 """
@@ -44,7 +46,8 @@ marked AS (
     FROM hashed_feed WHERE {usable("lat", "lng")}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY lat, lng ORDER BY received_at) AS breaks
+    SELECT *,
+           count(*) FILTER (after_break) OVER (PARTITION BY lat, lng ORDER BY received_at) AS breaks
     FROM marked
 )
 SELECT lat, lng, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS messages
@@ -59,12 +62,14 @@ FROM {filled("last_changes")} WHERE op <> 'delete'
 STREAM_GEOCODER_FAILURE_RATE = """
 SELECT to_timestamp((floor(epoch(fetched_at) / 900) - range) * 900) AS window_start,
        count(*) AS calls, count(*) FILTER (status IS DISTINCT FROM 200) AS failed,
-       count(*) FILTER (status IN (402, 429)) AS throttled, calls >= 5 AND 2 * failed >= calls AS alert
+       count(*) FILTER (status IN (402, 429)) AS throttled,
+       calls >= 5 AND 2 * failed >= calls AS alert
 FROM geocoder_replies, range(4) GROUP BY 1
 """
 
 STREAM_GEOCODE_TURNAROUND = f"""
-SELECT change_id, id, reply_id, (epoch_us(fetched_at) - epoch_us(changed_at)) // 1000000 AS wait_seconds
+SELECT change_id, id, reply_id,
+       (epoch_us(fetched_at) - epoch_us(changed_at)) // 1000000 AS wait_seconds
 FROM (SELECT *, {QUERY_TEXT} AS asked FROM hotel_changes
       WHERE op <> 'delete' AND (latitude IS NULL OR longitude IS NULL) AND asked IS NOT NULL)
 LEFT JOIN (FROM geocoder_replies WHERE status = 200)

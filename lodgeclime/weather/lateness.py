@@ -17,8 +17,8 @@ def delay_hours() -> Column:
 def feed_lateness(feed: DataFrame, open_hours: float = OPEN_HOURS) -> DataFrame:
     """Per date measured: its messages, redeliveries, late messages and percentiles of the delay."""
     deliveries = feed.groupBy("feed_id", iso_date("wthr_date").alias("reading_date"), "received_at")
-    messages = deliveries.count().dropna().select("reading_date", "count", delay_hours().alias("hours"))
-    messages = materialize(messages)
+    messages = deliveries.count().dropna()
+    messages = materialize(messages.select("reading_date", "count", delay_hours().alias("hours")))
     counts = messages.groupBy("reading_date").agg(
         F.count("*").alias("messages"),
         F.sum(F.col("count") - 1).alias("redeliveries"),

@@ -53,7 +53,8 @@ def cell_days(weather: DataFrame, *extra: Column) -> DataFrame:
 def cell_day_medians(weather: DataFrame) -> DataFrame:
     """Per cell and date, `median_c`: the lower middle reading."""
     readings = valid_readings(weather)
-    return values_at_ranks(readings, CELL_DATE, "avg_tmpr_c", {"median_c": MEDIAN}, STEP_C).drop("n")
+    medians = values_at_ranks(readings, CELL_DATE, "avg_tmpr_c", {"median_c": MEDIAN}, STEP_C)
+    return medians.drop("n")
 
 
 def station_day_medians(weather: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ FROM valid GROUP BY ALL
 CELL_GAP_FILL = f"""{COMMON},
 calendar AS (
     SELECT geohash,
-           unnest(generate_series(min(reading_date), max(reading_date), INTERVAL 1 DAY))::DATE AS today
+           unnest(generate_series(min(reading_date), max(reading_date),
+                                  INTERVAL 1 DAY))::DATE AS today
     FROM cell_days GROUP BY 1
 )
 SELECT c.geohash, today AS reading_date,
@@ -126,12 +127,14 @@ uniform AS (
 ),
 marked AS (
     SELECT *, CASE WHEN (reading_date - 1, stuck_c) IS DISTINCT FROM
-                        lag((reading_date, stuck_c)) OVER (PARTITION BY lat, lng ORDER BY reading_date)
+                        lag((reading_date, stuck_c))
+                            OVER (PARTITION BY lat, lng ORDER BY reading_date)
                    THEN reading_date END AS opened
     FROM uniform
 ),
 runs AS (
-    SELECT *, max(opened) OVER (PARTITION BY lat, lng ORDER BY reading_date) AS first_date FROM marked
+    SELECT *, max(opened) OVER (PARTITION BY lat, lng ORDER BY reading_date) AS first_date
+    FROM marked
 )
 SELECT lat, lng, first_date, max(reading_date) AS last_date, count(*)::INT AS days, stuck_c
 FROM runs GROUP BY ALL HAVING count(*) >= 5

@@ -97,8 +97,9 @@ def test_the_command_runs_from_files_and_replaces_leftovers(
     assert tuples(read_enriched(spark, output)) == runs[0]
 
 
-def test_the_join_runs_in_the_jvm_and_reduces_readings_before_the_shuffle(weather, hotels, geocoder):
-    assert "Python" not in physical_plan(enrichment.enrich(weather, geocode_and_fill(hotels, geocoder)))
+def test_the_job_stays_in_the_jvm_and_thins_readings_before_the_shuffle(weather, hotels, geocoder):
+    enriched = enrichment.enrich(weather, geocode_and_fill(hotels, geocoder))
+    assert "Python" not in physical_plan(enriched)
     _, below_shuffle = physical_plan(enrichment.one_per_cell_day(weather)).split("Exchange")
     assert "HashAggregate" in below_shuffle and "Sort" not in below_shuffle
 

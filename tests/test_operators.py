@@ -97,8 +97,8 @@ def test_values_at_ranks_equal_sorting(frame, either_size, step):
     percents = [1, 50, 90, 100]
     found = values_at_ranks(rows, ["k"], "v", {f"p{p}": percentile(p) for p in percents}, step)
     expected = [
-        (key, len(values), *[sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents])
-        for key, values in groups.items()
+        (key, len(group), *[sorted(group)[math.ceil(p * len(group) / 100) - 1] for p in percents])
+        for key, group in groups.items()
     ]
     assert_same_rows(found, expected, tolerance=0)
 

@@ -88,7 +88,7 @@ def run_roughly(spark, tmp_path):
         yield run
 
 
-def test_enrichment_keeps_one_whole_reading_per_cell_and_date(run_roughly, tables, hotels, geocoder):
+def test_enrichment_keeps_one_whole_reading_per_key(run_roughly, tables, hotels, geocoder):
     located = materialize(geocode_and_fill(hotels, geocoder))
     saved = run_roughly(EnrichmentStream, ["weather_feed"], located).result()
     fixed = saved.select("wthr_date", "geohash", *schemas.HOTELS.names)

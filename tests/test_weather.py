@@ -57,7 +57,8 @@ def test_station_estimates_are_close_to_exact_counts(spark, data_dir):
     estimated = tuples(queries.approx_distinct_stations(spark, data_dir))
     exact = tuples(run_sql(data_dir, sql.EXACT_DISTINCT_STATIONS))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
+    for (*_, estimate), (*_, count) in zip(estimated, exact):
+        assert estimate == pytest.approx(count, rel=0.03, abs=1)
 
 
 def test_quantile_estimates_are_within_one_percent_of_their_rank(spark, data_dir):
