@@ -1,19 +1,26 @@
-"""Command line: run the enrichment job, or any ready-made query."""
+"""Command line: run, refresh or stream the enrichment job, or run any ready-made query."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgeclime import schemas
 from lodgeclime.functions.geohash import DEFAULT_LENGTH
 from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder, StrictGeocoder
+from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.geocoding.service import Service, key_in_variable
 from lodgeclime.geocoding.web import WebGeocoder
-from lodgeclime.plans import enrichment
+from lodgeclime.plans import enrichment, refresh
+from lodgeclime.plans.stages import STAGES, StagedEnrichment
 from lodgeclime.registry import all_queries
 from lodgeclime.session import build_session
+from lodgeclime.sources.day_folders import read_weather
+from lodgeclime.sources.hotel_csv import read_hotels
+from lodgeclime.sources.scratch import materialize
+from lodgeclime.streaming.enrichment import EnrichmentStream
+from lodgeclime.streaming.runtime import read_arrivals
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,45 +32,65 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lodgeclime", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    enrich = commands.add_parser("enrich", help="join weather to hotels and save it by day")
-    enrich.set_defaults(command=_enrich)
-    enrich.add_argument("--hotels", required=True, help="pattern of the hotel CSV files")
+    def add_command(name, command, *parents):
+        summary = inspect.getdoc(command)
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        added.set_defaults(command=command)
+        return added
+
+    enrich = add_command("enrich", _enrich, _hotel_options())
     enrich.add_argument("--weather", required=True, help="folder of Parquet weather")
-    enrich.add_argument("--replies", required=True, help="Parquet log of geocoder replies")
     enrich.add_argument("--output", required=True, help="folder to fill; its content is replaced")
     enrich.add_argument("--geohash-length", type=int, default=DEFAULT_LENGTH)
     enrich.add_argument(
         "--keep-other-days", action="store_true", help="replace only the days that the weather has"
     )
-    enrich.add_argument(
-        "--check-header", action="store_true", help="fail if a hotel file has other columns"
-    )
-    enrich.add_argument(
-        "--fail-on-miss", action="store_true", help="fail if an address can't be geocoded"
-    )
-    service = enrich.add_argument_group("to ask a web service for addresses that the log lacks")
-    service.add_argument("--endpoint", help="URL of the service; its replies are added to the log")
-    service.add_argument("--key-variable", default="GEOCODER_KEY", help="set on the executors")
-    service.add_argument("--calls-per-second", type=float, default=1.0)
 
-    run = commands.add_parser("run", help="run a ready-made query")
-    run.set_defaults(command=_run)
+    stages = add_command("stages", _stages, _hotel_options())
+    stages.add_argument("--weather", required=True, help="folder of Parquet weather")
+    stages.add_argument("--folder", required=True, help="holds each stage's files and the output")
+    stages.add_argument("--until", choices=STAGES, default=STAGES[-1])
+
+    update = add_command("refresh", _refresh, _hotel_options())
+    update.add_argument("--feed", required=True, help="Parquet messages to take in")
+    update.add_argument("--output", required=True, help="saved by enrich at the default length")
+
+    stream = add_command("stream", _stream, _hotel_options())
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet weather arrives")
+    stream.add_argument("--folder", required=True, help="holds the checkpoint and the output")
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+
+    run = add_command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="see the list command")
     run.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="new folder for the result; without it, some rows are shown")
 
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
+    add_command("list", _list)
+    return parser
+
+
+def _hotel_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    hotels = parser.add_argument_group("hotels")
+    hotels.add_argument("--hotels", required=True, help="pattern of the hotel CSV files")
+    hotels.add_argument("--replies", required=True, help="Parquet log of geocoder replies")
+    hotels.add_argument("--check-header", action="store_true", help="fail on other columns")
+    hotels.add_argument("--fail-on-miss", action="store_true", help="fail on an unknown address")
+    service = parser.add_argument_group("to ask a web service for addresses that the log lacks")
+    service.add_argument("--endpoint", help="URL of the service; its replies are added to the log")
+    service.add_argument("--key-variable", default="GEOCODER_KEY", help="set on the executors")
+    service.add_argument("--calls-per-second", type=float, default=1.0)
     return parser
 
 
 def _enrich(options: argparse.Namespace) -> None:
+    """Join weather to hotels and save it by day."""
     spark = build_session("enrich")
-    geocoder = _geocoder(spark, options)
     saved = enrichment.run(
         spark,
         options.hotels,
         options.weather,
-        StrictGeocoder(geocoder) if options.fail_on_miss else geocoder,
+        _geocoder(spark, options),
         options.output,
         length=options.geohash_length,
         check_header=options.check_header,
@@ -72,14 +99,32 @@ def _enrich(options: argparse.Namespace) -> None:
     print(f"{options.output} holds {saved.count()} rows")
 
 
-def _geocoder(spark: SparkSession, options: argparse.Namespace) -> Geocoder:
-    if options.endpoint is None:
-        return LoggedGeocoder(spark.read.schema(schemas.GEOCODER_REPLIES).parquet(options.replies))
-    service = Service(options.endpoint, key_in_variable(options.key_variable))
-    return WebGeocoder(service, options.replies, options.calls_per_second)
+def _stages(options: argparse.Namespace) -> None:
+    """Enrich in stages that hand over files, skipping those that have finished."""
+    spark = build_session("stages")
+    hotels = read_hotels(spark, options.hotels, options.check_header)
+    weather = read_weather(spark, options.weather)
+    job = StagedEnrichment(spark, options.folder)
+    print("stages run:", *job.run(hotels, weather, _geocoder(spark, options), options.until))
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Take new and corrected readings into a saved output, rewriting only the days that change."""
+    spark = build_session("refresh")
+    feed = spark.read.schema(schemas.WEATHER_FEED).parquet(options.feed)
+    refresh.apply_feed(feed, _located_hotels(spark, options), options.output)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Enrich weather files as they arrive, resuming where the last run stopped."""
+    spark = build_session("stream")
+    arriving = read_arrivals(spark, options.inbox, schemas.WEATHER)
+    job = EnrichmentStream(spark, options.folder, options.interval)
+    job.start(arriving, _located_hotels(spark, options)).awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
+    """Run a ready-made query."""
     result = all_queries()[options.query](build_session(options.query), options.tables)
     if options.output:
         result.write.parquet(options.output)
@@ -88,5 +133,21 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
+    """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _located_hotels(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    hotels = read_hotels(spark, options.hotels, options.check_header)
+    return materialize(geocode_and_fill(hotels, _geocoder(spark, options)))
+
+
+def _geocoder(spark: SparkSession, options: argparse.Namespace) -> Geocoder:
+    if options.endpoint is None:
+        replies = spark.read.schema(schemas.GEOCODER_REPLIES).parquet(options.replies)
+        geocoder = LoggedGeocoder(replies)
+    else:
+        service = Service(options.endpoint, key_in_variable(options.key_variable))
+        geocoder = WebGeocoder(service, options.replies, options.calls_per_second)
+    return StrictGeocoder(geocoder) if options.fail_on_miss else geocoder

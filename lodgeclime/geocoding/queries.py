@@ -9,7 +9,7 @@ from lodgeclime.geocoding.gazetteer import Gazetteer
 from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder
 from lodgeclime.hotels.coordinates import lacks_coordinate, merge_coordinates
 from lodgeclime.schemas import SPOT
-from lodgeclime.sources.replay import Replay
+from lodgeclime.sources.replay import in_batches
 from lodgeclime.sources.scratch import scratch_path
 from lodgeclime.sources.tables import read_table, read_tables
 
@@ -73,7 +73,7 @@ def hotels_city_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gazetteer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of geocoded addresses, built up from the reply log batch by batch."""
     gazetteer = Gazetteer(spark, scratch_path(spark, "gazetteer"))
-    for batch in Replay(read_table(spark, sf_dir, "geocoder_replies"), "reply_id").batches():
+    for batch in in_batches(read_table(spark, sf_dir, "geocoder_replies"), "reply_id"):
         gazetteer.upsert(batch)
     return gazetteer.read()
 

@@ -11,7 +11,7 @@ from lodgeclime.hotels.history import save_cell_history
 from lodgeclime.hotels.text_matches import text_matches
 from lodgeclime.schemas import SPOT
 from lodgeclime.sources import hotel_csv
-from lodgeclime.sources.replay import Replay
+from lodgeclime.sources.replay import in_batches
 from lodgeclime.sources.scratch import scratch_path
 from lodgeclime.sources.tables import read_table, read_tables
 
@@ -87,7 +87,7 @@ def hotels_apply_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     hotels, changes = read_tables(spark, sf_dir, "hotels", "hotel_changes")
     catalogue = Catalogue(spark, scratch_path(spark, "catalogue"))
     catalogue.load(hotels)
-    for batch in Replay(changes, "change_id").batches():
+    for batch in in_batches(changes, "change_id"):
         catalogue.apply(batch)
     return catalogue.read()
 

@@ -33,3 +33,7 @@ SELECT id, reply_id,
 FROM hotels JOIN answers ON query_text = {QUERY_TEXT}
 WHERE id IS NOT NULL AND {usable("lat", "lng")} GROUP BY id, reply_id
 """
+
+ESTIMATED_HOTEL_DAYS = f"""{COMMON}
+SELECT id, reading_date FROM placed, (SELECT DISTINCT reading_date FROM valid)
+"""

@@ -113,5 +113,5 @@ def greatest_distance(a: Box, b: Box) -> Column:
 
 
 def _length(along_axis: str) -> Column:
-    squares = [f"power({along_axis.replace('{}', axis)}, 2)" for axis in AXES]
-    return F.expr(f"sqrt({' + '.join(squares)})")
+    sides = [along_axis.replace("{}", axis) for axis in AXES]
+    return F.sqrt(F.expr(" + ".join(f"{side} * {side}" for side in sides)))

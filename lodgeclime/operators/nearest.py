@@ -27,7 +27,8 @@ def nearest(
     the `ties` columns. All positions must be on the globe.
 
     A spot moves from coarse cubes of targets to fine ones. Any cube with k targets limits how far
-    the k-th nearest can be, and cubes beyond that limit are left behind.
+    the k-th nearest can be, and cubes beyond that limit are left behind. Both sides of each step
+    come straight from a shuffle, so adaptive execution can split a cube that many spots search.
     """
     reach = chord_km(within_km) + cubes.SLACK_KM
     side = 2 * reach

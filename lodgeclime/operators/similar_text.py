@@ -78,12 +78,14 @@ def _trigram_numbers(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.concatenate([[0], np.cumsum(lengths - 2)])
 
 
-def _band_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    multipliers = _scramble(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
-    keys = np.zeros((BANDS, len(starts)), np.uint64)
-    for n, multiplier in enumerate(multipliers):
+def _band_keys(hashed_grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    grams = hashed_grams.astype(np.uint32)
+    seeds = np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)
+    permuted, keys = np.empty_like(grams), np.zeros((BANDS, len(starts)), np.uint64)
+    for n, multiplier in enumerate(_scramble(seeds).astype(np.uint32) | 1):
+        least = np.minimum.reduceat(np.multiply(grams, multiplier, out=permuted), starts)
         band = n // HASHES_PER_BAND
-        keys[band] = _scramble(keys[band] ^ np.minimum.reduceat(grams * multiplier, starts))
+        keys[band] = _scramble(keys[band] ^ least)
     return keys.view(np.int64).T
 
 

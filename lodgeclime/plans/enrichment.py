@@ -18,6 +18,7 @@ from lodgeclime.sources import day_folders, hotel_csv
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 CELL_DAY = ["wthr_date", "geohash"]
+MIN_FILE_BYTES = 32 << 20
 
 
 def run(
@@ -90,17 +91,23 @@ def join_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def join_hotels_by_day(readings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """`join_hotels`, with each day in few partitions and so ready to be written.
+    """`join_hotels`, partitioned so that writing it by day gives files of a good size.
 
-    If the hotels measure small enough to broadcast, the readings are arranged by day before the
-    join, and the far more numerous joined rows are never shuffled.
+    The joined rows far outnumber both inputs, so they are shuffled only where it can't be helped:
+    for hotels too large to broadcast, yet too few for every task to fill a file per day.
     """
     hotels, measured = materialize_measuring(hotels, bytes=memory_bytes(hotels))
+    tasks = shuffle_partitions(readings)
     if not fits_broadcast(measured["bytes"]):
-        return day_folders.gather_days(join_hotels(readings, hotels))
+        joined = join_hotels(readings, hotels)
+        fills_files = measured["bytes"] >= tasks * MIN_FILE_BYTES
+        return joined if fills_files else day_folders.gather_days(joined)
+
     order = [*schemas.DAY_COLUMNS, "geohash"]
-    by_day = readings.repartitionByRange(shuffle_partitions(readings), *order)
-    joined = by_day.sortWithinPartitions(order).join(F.broadcast(hotels), "geohash", "left")
+    by_day = readings.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    # Spark drops a sort that lies directly below a join, and would sort the joined rows instead.
+    counted = by_day.observe("joined_readings", F.count("*").alias("rows"))
+    joined = counted.join(F.broadcast(hotels), "geohash", "left")
     return joined.select(*readings.columns, *hotels.drop("geohash").columns)
 
 

@@ -6,6 +6,10 @@ from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
 
+# A day's file holds each hotel about once, so building dictionaries of these would be wasted work.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": False for name in ("id", "name", "address", *schemas.SPOT)
+}
 # The name under which Spark files a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -43,9 +47,9 @@ def gather_days(rows: DataFrame) -> DataFrame:
 
 
 def write_gathered(rows: DataFrame, path: str, keep_other_days: bool = False) -> None:
-    """`write_days` without its shuffle, for rows that have each day in few partitions already."""
+    """`write_days` without its shuffle, for rows that are partitioned well enough already."""
     scope = "dynamic" if keep_other_days else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, **PARQUET_OPTIONS)
     writer.partitionBy(*schemas.DAY_COLUMNS).parquet(path)
 
 

@@ -56,7 +56,7 @@ class DayTable:
         self._journal.drop_superseded()
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:
-        """What the folders hold for some rows, with each day in few partitions."""
+        """What the folders hold for some rows, partitioned for writing by day."""
         return gather_days(rows)
 
     def _publish(self, entry: str) -> None:

@@ -36,7 +36,10 @@ class MergedTable:
         self._commits = folders.NumberedFolders(spark, f"{path}/_commits")
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some parts. A new table is empty."""
+        """The rows of the whole table, or of some parts. A new table is empty.
+
+        The DataFrame stays readable through the next update, but not through the one after.
+        """
         paths = [
             f"{self._path}/part={part}/slot={slot}"
             for part, slot in self._last_commit().slots.items()

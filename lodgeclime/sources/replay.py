@@ -1,37 +1,19 @@
 """Replay a stored log in batches, to backfill a job that normally follows arriving data."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.sources import folders
-from lodgeclime.sources.scratch import scratch_path
-
 DEFAULT_BATCHES = 3
 
 
-class Replay:
-    """A log cut into batches of about equal size, in order of a numeric column without nulls."""
-
-    def __init__(self, log: DataFrame, order: str, batches: int = DEFAULT_BATCHES):
-        self.spark = log.sparkSession
-        self.schema = log.schema
-        self._held = scratch_path(self.spark, "batches")
-        self.inbox = folders.OwnFolder(self.spark, scratch_path(self.spark, "inbox")).path
-        cuts = log.approxQuantile(order, [n / batches for n in range(1, batches)], 0.01)
-        batch = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-        log.withColumn("batch", batch).write.partitionBy("batch").parquet(self._held)
-        written = folders.children(self.spark, self._held)
-        self._waiting = [f"batch={n}" for n in range(batches) if f"batch={n}" in written]
-
-    def batches(self) -> list[DataFrame]:
-        """The batches that haven't been delivered, oldest first."""
-        reader = self.spark.read.schema(self.schema)
-        return [reader.parquet(f"{self._held}/{name}") for name in self._waiting]
+def in_batches(log: DataFrame, number: str, batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
+    """A log cut into batches of about equal size, in order of a bigint column without nulls.
 
-    def deliver(self) -> bool:
-        """Move the next batch's files into `inbox`. False if none is left."""
-        if not self._waiting:
-            return False
-        name = self._waiting.pop(0)
-        folders.move(self.spark, f"{self._held}/{name}", f"{self.inbox}/{name.replace('=', '-')}")
-        return True
+    Each batch is a range of numbers, for which Parquet's statistics skip the other files.
+    """
+    cuts = log.approxQuantile(number, [n / batches for n in range(1, batches)], 0.01)
+    starts = [-(2**63), *map(int, cuts), 2**63]
+    ranges = [(start, end - 1) for start, end in pairwise(starts) if start < end]
+    return [log.where(F.col(number).between(first, last)) for first, last in ranges]

@@ -27,7 +27,7 @@ _SOLVED = "cell long, observed boolean, temp_k double, hops int, change_k double
 
 def diffuse(weather: DataFrame, tolerance_k: float = 1e-3) -> DataFrame:
     """`temp_k` of all cells in each 3-character geohash with a reading, and `hops` to a reading."""
-    cells = materialize(_first_guess(weather))
+    cells = _first_guess(weather)
     while True:
         squares = spread(_in_squares(cells), "tile_x", "tile_y").groupBy("tile_x", "tile_y")
         cells, progress = materialize_measuring(
@@ -40,7 +40,7 @@ def diffuse(weather: DataFrame, tolerance_k: float = 1e-3) -> DataFrame:
 def _first_guess(weather: DataFrame) -> DataFrame:
     """Every map cell at its observed mean, or else at the mean of its sheet."""
     mean_k = (F.avg("avg_tmpr_c") + ZERO_C_IN_K).alias("observed_k")
-    observed = valid_readings(weather).groupBy("cell").agg(mean_k)
+    observed = materialize(valid_readings(weather).groupBy("cell").agg(mean_k))
     sheets = observed.groupBy(CELLS.parent("cell", SHEETS).alias("sheet"))
     sheets = sheets.agg(F.avg("observed_k").alias("sheet_k"))
     wide, high = CELLS.columns // SHEETS.columns, CELLS.rows // SHEETS.rows

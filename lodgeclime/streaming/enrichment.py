@@ -24,7 +24,7 @@ class EnrichmentStream(StreamJob):
         kept = thin_out(readings, CELL_DAY).dropDuplicates(CELL_DAY)
         joined = enrichment.join_hotels(kept, enrichment.geohash_hotels(hotels))
         writer = joined.writeStream.format("parquet").partitionBy(*schemas.DAY_COLUMNS)
-        return self._start(writer.option("path", self.path("output")))
+        return self._start(writer.options(path=self.path("output"), **day_folders.PARQUET_OPTIONS))
 
     def result(self) -> DataFrame:
         folders.make(self.spark, self.path("output"))

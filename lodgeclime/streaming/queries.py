@@ -10,7 +10,7 @@ from lodgeclime.geocoding.answers import latest_answers
 from lodgeclime.geocoding.geocoders import TableGeocoder
 from lodgeclime.geocoding.queries import read_geocoded_hotels
 from lodgeclime.hotels.coordinates import hotels_per_cell, placed_hotels
-from lodgeclime.sources.replay import Replay
+from lodgeclime.sources.replay import in_batches
 from lodgeclime.sources.scratch import materialize, scratch_path
 from lodgeclime.sources.tables import read_table
 from lodgeclime.streaming.enrichment import EnrichmentStream
@@ -30,14 +30,14 @@ def stream_enrich_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The enrichment, run continuously on the feed."""
     hotels = materialize(read_geocoded_hotels(spark, sf_dir))
     job = EnrichmentStream(spark, scratch_path(spark, "enrichment"))
-    run_replay(_replays(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, hotels))
+    run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, hotels))
     return job.result()
 
 
 def stream_cell_daily_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily statistics per cell, each day closing after 72 hours."""
     job = CellDayStream(spark, scratch_path(spark, "cell-days"))
-    run_replay(_replays(spark, sf_dir, "weather_feed"), job.start)
+    run_replay(_halves(spark, sf_dir, "weather_feed"), job.start)
     return job.result()
 
 
@@ -45,7 +45,7 @@ def stream_hotel_latest_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each hotel's most recent weather."""
     placed = materialize(placed_hotels(read_table(spark, sf_dir, "hotels")))
     job = LatestWeatherStream(spark, scratch_path(spark, "latest-weather"))
-    run_replay(_replays(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, placed))
+    run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, placed))
     return job.result()
 
 
@@ -53,14 +53,14 @@ def stream_temperature_swing_alerts(spark: SparkSession, sf_dir: str) -> DataFra
     """Alerts for day-to-day jumps in a station's temperature, as they stand after corrections."""
     cell_hotels = materialize(hotels_per_cell(read_table(spark, sf_dir, "hotels")))
     job = SwingAlertStream(spark, scratch_path(spark, "swing-alerts"))
-    run_replay(_replays(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, cell_hotels))
+    run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, cell_hotels))
     return job.result()
 
 
 def stream_station_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's unbroken periods of delivery."""
     job = StationSessionStream(spark, scratch_path(spark, "sessions"))
-    run_replay(_replays(spark, sf_dir, "weather_feed"), job.start)
+    run_replay(_halves(spark, sf_dir, "weather_feed"), job.start)
     return job.result()
 
 
@@ -69,23 +69,23 @@ def stream_geocode_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     replies = read_table(spark, sf_dir, "geocoder_replies")
     geocoder = TableGeocoder(materialize(latest_answers(replies)))
     job = HotelLocationStream(spark, scratch_path(spark, "hotel-locations"))
-    run_replay(_replays(spark, sf_dir, "hotel_changes"), lambda log: job.start(log, geocoder))
+    run_replay(_halves(spark, sf_dir, "hotel_changes"), lambda log: job.start(log, geocoder))
     return job.result()
 
 
 def stream_geocoder_failure_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The geocoder's failures in sliding windows."""
     job = FailureRateStream(spark, scratch_path(spark, "failure-rate"))
-    run_replay(_replays(spark, sf_dir, "geocoder_replies"), job.start)
+    run_replay(_halves(spark, sf_dir, "geocoder_replies"), job.start)
     return job.result()
 
 
 def stream_geocode_turnaround(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each change that needs geocoding, with the reply that answered it within an hour."""
     job = TurnaroundStream(spark, scratch_path(spark, "turnaround"))
-    run_replay(_replays(spark, sf_dir, "hotel_changes", "geocoder_replies"), job.start)
+    run_replay(_halves(spark, sf_dir, "hotel_changes", "geocoder_replies"), job.start)
     return job.result()
 
 
-def _replays(spark: SparkSession, folder: str, *logs: str) -> list[Replay]:
-    return [Replay(read_table(spark, folder, log), _LOG_NUMBERS[log], batches=2) for log in logs]
+def _halves(spark: SparkSession, folder: str, *logs: str) -> list[list[DataFrame]]:
+    return [in_batches(read_table(spark, folder, log), _LOG_NUMBERS[log], 2) for log in logs]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from lodgeclime.sources import folders
 from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_days, by_hash
-from lodgeclime.sources.replay import Replay
-from lodgeclime.sources.scratch import scratch_scope
+from lodgeclime.sources.scratch import scratch_path, scratch_scope
 
 MAX_BATCH_BYTES = 64 << 30
 
@@ -96,8 +96,13 @@ class BatchLog:
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
-def run_replay(replays: Sequence[Replay], start: Callable[..., StreamingQuery]) -> None:
-    """Feed stored logs to a job batch by batch. It stops after each and resumes for the next."""
-    while any([replay.deliver() for replay in replays]):
-        streams = [read_arrivals(replay.spark, replay.inbox, replay.schema) for replay in replays]
+def run_replay(logs: Sequence[list[DataFrame]], start: Callable[..., StreamingQuery]) -> None:
+    """Deliver the batches of some logs as files. The job stops after each and then resumes."""
+    spark = logs[0][0].sparkSession
+    inboxes = [scratch_path(spark, "inbox") for _ in logs]
+    for turn in zip_longest(*logs):
+        for batch, inbox in zip(turn, inboxes):
+            if batch is not None:
+                batch.write.mode("append").parquet(inbox)
+        streams = [read_arrivals(spark, inbox, log[0].schema) for log, inbox in zip(logs, inboxes)]
         start(*streams).awaitTermination()

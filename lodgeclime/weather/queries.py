@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeclime.sources.day_folders import write_days
-from lodgeclime.sources.replay import Replay
+from lodgeclime.sources.replay import in_batches
 from lodgeclime.sources.scratch import scratch_path
 from lodgeclime.sources.tables import read_table, read_tables
 from lodgeclime.weather import lateness, readings, screening, series, sketches, stations, store
@@ -34,7 +34,7 @@ def weather_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_path(spark, "weather-store")
     stored = store.WeatherStore(spark, f"{folder}/table", f"{folder}/quarantine")
     stored.load(weather)
-    for batch in Replay(feed, "feed_id").batches():
+    for batch in in_batches(feed, "feed_id"):
         stored.apply(batch)
     return stored.read()
 

@@ -7,7 +7,8 @@ import pytest
 
 from lodgeclime.registry import all_queries
 from lodgeclime.session import build_session
-from tests.support import arrow_table, large_input_paths
+from tests.odd_tables import odd_tables
+from tests.support import arrow_table, large_input_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,16 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from tuples and a schema."""

@@ -1,5 +1,6 @@
 """The enrichment job: whole, restarted, in stages, and updated in place."""
 
+import re
 from itertools import product
 from pathlib import Path
 
@@ -72,31 +73,68 @@ def assert_enriched(rows):
     assert_same_rows(rows, expected)
 
 
-def test_the_command_runs_from_files_and_replaces_leftovers(
-    spark, weather, geocoder, tmp_path, output, either_size, monkeypatch
-):
+@pytest.fixture
+def command(spark, weather, geocoder, tmp_path, monkeypatch):
+    """Runs a command on the hotels and replies as files; the weather is in `weather`."""
     lines = [",".join("" if value is None else str(value) for value in row) for row in HOTELS]
     (tmp_path / "hotels.csv").write_text("\n".join([HEADER, *lines]))
     write_days(weather, f"{tmp_path}/weather")
     geocoder.replies.write.parquet(f"{tmp_path}/replies")
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+
+    def run(*words, **paths):
+        paths |= {"hotels": "*.csv", "replies": "replies"}
+        cli.main([*words, *[f"--{name}={tmp_path}/{path}" for name, path in paths.items()]])
+
+    return run
+
+
+def test_the_job_runs_from_files_and_replaces_leftovers(spark, command, output, either_size):
     leftover = Path(output, "year=1999/month=1/day=1/part-0.parquet")
     leftover.parent.mkdir(parents=True)
     leftover.write_text("cut off")
-
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    paths = [f"--{name}={tmp_path}/{name}" for name in ("weather", "replies", "output")]
     runs = []
     for _ in range(2):
-        cli.main(["enrich", f"--hotels={tmp_path}/*.csv", *paths, "--check-header"])
+        command("enrich", "--check-header", weather="weather", output="output")
         runs.append(tuples(read_enriched(spark, output)))
     assert_enriched(runs[0])
     assert runs[1] == runs[0]
     assert not leftover.parent.exists()
     with pytest.raises(LookupError):
-        cli.main(["enrich", f"--hotels={tmp_path}/*.csv", *paths, "--fail-on-miss"])
+        command("enrich", "--fail-on-miss", weather="weather", output="output")
     assert tuples(read_enriched(spark, output)) == runs[0]
 
 
+def test_a_staged_output_can_be_refreshed_by_command(spark, frame, command, tmp_path, output):
+    command("stages", weather="weather", folder="")
+    assert_enriched(read_enriched(spark, output))
+    news = message(1, "2024-02-02", *HERE, 7.0, "2024-02-01")
+    frame([news], schemas.WEATHER_FEED).write.parquet(f"{tmp_path}/feed")
+    command("refresh", feed="feed", output="output")
+    saved = read_enriched(spark, output)
+    assert_enriched(saved.where("month IS DISTINCT FROM 2"))
+    assert tuples(saved.where("month = 2").select("id", "avg_tmpr_c")) == [(1, 7.0), (2, 7.0)]
+
+
+def test_the_stream_command_enriches_what_has_arrived(spark, weather, command, tmp_path):
+    weather.write.parquet(f"{tmp_path}/inbox")
+    command("stream", inbox="inbox", folder="live")
+    assert_enriched(read_enriched(spark, f"{tmp_path}/live/output"))
+
+
+def test_joined_rows_are_shuffled_only_for_a_middling_catalogue(weather, hotels, monkeypatch):
+    def steps_after_the_join():
+        readings, located = enrichment.one_per_cell_day(weather), enrichment.geohash_hotels(hotels)
+        joined = enrichment.join_hotels_by_day(readings, located)
+        return physical_plan(joined.sortWithinPartitions(schemas.DAY_COLUMNS)).split("Join")[0]
+
+    assert not re.search("Exchange|Sort", steps_after_the_join())
+    monkeypatch.setattr("lodgeclime.operators.joins.BROADCAST_BYTES", 0)
+    assert "Exchange" in steps_after_the_join()
+    monkeypatch.setattr(enrichment, "MIN_FILE_BYTES", 1)
+    assert "Exchange" not in steps_after_the_join()
+
+
 def test_the_job_stays_in_the_jvm_and_thins_readings_before_the_shuffle(weather, hotels, geocoder):
     enriched = enrichment.enrich(weather, geocode_and_fill(hotels, geocoder))
     assert "Python" not in physical_plan(enriched)

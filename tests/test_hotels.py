@@ -1,6 +1,5 @@
 """Addresses, CSV screening, duplicates and changes of the hotel catalogue."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
@@ -11,8 +10,7 @@ from lodgeclime.hotels.csv_quarantine import load_with_quarantine
 from lodgeclime.hotels.duplicates import duplicate_groups, duplicate_listings
 from lodgeclime.hotels.history import save_cell_history
 from lodgeclime.sources.hotel_csv import HEADER
-from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, change, hotel, instant, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, change, hotel, instant, run_sql, tuples
 
 
 def test_addresses_are_split_and_cleaned(frame):
@@ -84,11 +82,9 @@ def test_a_heap_of_copies_is_grouped_without_pairing_them(spark):
     assert tuples(groups) == [(0, 100_000)]
 
 
-@pytest.mark.parametrize("rows", ["sample", "odd"])
-def test_text_matches_are_all_true_and_nearly_complete(spark, data_dir, tmp_path, rows):
-    tables = data_dir if rows == "sample" else write_tables(tmp_path, **odd_tables())
-    found = set(tuples(queries.approx_hotel_text_matches(spark, tables)))
-    true = set(tuples(run_sql(tables, sql.ALL_HOTEL_TEXT_MATCHES)))
+def test_text_matches_are_all_true_and_nearly_complete(spark, either_dir):
+    found = set(tuples(queries.approx_hotel_text_matches(spark, either_dir)))
+    true = set(tuples(run_sql(either_dir, sql.ALL_HOTEL_TEXT_MATCHES)))
     assert found <= true
     assert len(found) >= 0.95 * len(true) > 0
 

@@ -183,3 +183,16 @@ def test_trigram_numbers_stand_for_trigrams_one_to_one(frame):
     )
     expected = [(text, len(set(zip(text, text[1:], text[2:])))) for text in texts]
     assert_same_rows(grams, expected)
+
+
+def test_texts_at_the_similarity_threshold_nearly_always_share_a_band(frame):
+    chance = random.Random(4)
+
+    def letters(count):
+        return "".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(count))
+
+    # Each text has 35 trigrams, of which a pair shares 30: a Jaccard index of 0.75.
+    stems = [letters(32) for _ in range(2000)]
+    pairs = frame([(stem + letters(5), stem + letters(5)) for stem in stems], "a string, b string")
+    meet = F.arrays_overlap(trigram_signature("a")["bands"], trigram_signature("b")["bands"])
+    assert pairs.where(meet).count() >= 0.99 * len(stems)

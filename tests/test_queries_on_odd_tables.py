@@ -1,16 +1,23 @@
 """Every query is run on awkward rows, along the paths that it takes for very large input."""
 
+import numpy as np
 import pytest
 
+from lodgeclime.models import sql as models_sql
 from lodgeclime.registry import all_queries
-from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, large_input_paths, statement_for, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    large_input_paths,
+    run_sql,
+    statement_for,
+)
 
 
 @pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
+def tables(spark, odd_dir):
     with large_input_paths(spark):
-        yield write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+        yield odd_dir
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if statement_for(name)])
@@ -18,6 +25,26 @@ def test_query_matches_sql(query_result, tables, name):
     assert assert_matches_sql(query_result(name), tables, statement_for(name)).num_rows > 0
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if not statement_for(name)])
+# Queries that estimate some columns, with the statement that gives their other columns.
+PARTLY_STATED = {
+    "climate_zones": models_sql.CELL_CLIMATES,
+    "next_day_temperature_forecast": models_sql.FORECAST_DAYS,
+    "unobserved_cell_temperature_model": models_sql.WITHHELD_CELL_DAYS,
+    "geocode_trust_model": models_sql.LABELLED_ANSWERS,
+    "hotel_temperature_with_uncertainty": models_sql.ESTIMATED_HOTEL_DAYS,
+}
+
+
+@pytest.mark.parametrize("name", PARTLY_STATED)
+def test_model_gives_a_finite_estimate_for_exactly_the_right_rows(query_result, tables, name):
+    rows, stated = query_result(name), run_sql(tables, PARTLY_STATED[name])
+    assert_same_rows(rows.select(stated.column_names), stated)
+    estimates = rows.drop_columns(stated.column_names).to_pandas().to_numpy()
+    assert estimates.size > 0 and np.isfinite(estimates).all()
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in all_queries() if not (statement_for(name) or name in PARTLY_STATED)]
+)
 def test_query_without_sql_gives_rows(query_result, name):
     assert query_result(name).num_rows > 0

@@ -11,7 +11,7 @@ from lodgeclime import schemas
 from lodgeclime.sources import day_folders, folders, hotel_csv
 from lodgeclime.sources.handover_csv import read_handover, write_handover
 from lodgeclime.sources.hotel_csv import HEADER
-from lodgeclime.sources.replay import Replay
+from lodgeclime.sources.replay import in_batches
 from lodgeclime.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.support import NAN, assert_same_rows, hotel, reading, session_settings, tuples
 
@@ -99,7 +99,7 @@ def test_writing_replaces_all_days_unless_told_not_to(spark, frame, tmp_path, ke
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
-    batches = [tuples(batch) for batch in Replay(spark.range(300), "id", batches=3).batches()]
+    batches = [tuples(batch) for batch in in_batches(spark.range(300), "id", batches=3)]
     assert sum(batches, []) == [(number,) for number in range(300)]
     assert min(map(len, batches)) > 80
 

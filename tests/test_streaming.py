@@ -27,7 +27,6 @@ from tests.support import (
     message,
     session_settings,
     tuples,
-    write_tables,
 )
 
 ODD = odd_tables()
@@ -52,19 +51,14 @@ class Inbox:
         return read_arrivals(self._spark, str(self._folder), schema)
 
 
-@pytest.fixture(scope="module")
-def tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **ODD)
-
-
 @pytest.fixture
-def hotels(spark, tables):
-    return read_table(spark, tables, "hotels")
+def hotels(spark, odd_dir):
+    return read_table(spark, odd_dir, "hotels")
 
 
 @pytest.fixture
-def geocoder(spark, tables):
-    return LoggedGeocoder(read_table(spark, tables, "geocoder_replies"))
+def geocoder(spark, odd_dir):
+    return LoggedGeocoder(read_table(spark, odd_dir, "geocoder_replies"))
 
 
 @pytest.fixture
@@ -88,11 +82,11 @@ def run_roughly(spark, tmp_path):
         yield run
 
 
-def test_enrichment_keeps_one_whole_reading_per_key(run_roughly, tables, hotels, geocoder):
+def test_enrichment_keeps_one_whole_reading_per_key(run_roughly, odd_dir, hotels, geocoder):
     located = materialize(geocode_and_fill(hotels, geocoder))
     saved = run_roughly(EnrichmentStream, ["weather_feed"], located).result()
     fixed = saved.select("wthr_date", "geohash", *schemas.HOTELS.names)
-    assert_matches_sql(fixed, tables, sql.ENRICHED_FEED_KEYS_AND_HOTELS)
+    assert_matches_sql(fixed, odd_dir, sql.ENRICHED_FEED_KEYS_AND_HOTELS)
     kept = tuples(saved.select(*schemas.WEATHER.names, "geohash").distinct())
     assert len(kept) == saved.select("wthr_date", "geohash").distinct().count()
     assert {repr(row[:8]) for row in kept} <= {repr(row[2:]) for row in ODD["weather_feed"]}
@@ -105,40 +99,40 @@ def test_enrichment_of_the_sample_feed(spark, data_dir):
     assert_matches_sql(fixed, data_dir, sql.ENRICHED_FEED_KEYS_AND_HOTELS)
 
 
-def test_daily_statistics_and_late_readings(run_roughly, tables):
+def test_daily_statistics_and_late_readings(run_roughly, odd_dir):
     job = run_roughly(CellDayStream, ["weather_feed"])
-    days = assert_matches_sql(job.result(), tables, sql.STREAM_CELL_DAILY_TEMPERATURE)
+    days = assert_matches_sql(job.result(), odd_dir, sql.STREAM_CELL_DAILY_TEMPERATURE)
     assert job.late_readings().count() == sum(days["late_readings"].to_pylist()) > 0
 
 
-def test_latest_weather(run_roughly, tables, hotels):
+def test_latest_weather(run_roughly, odd_dir, hotels):
     job = run_roughly(LatestWeatherStream, ["weather_feed"], placed_hotels(hotels))
-    assert_matches_sql(job.result(), tables, sql.STREAM_HOTEL_LATEST_WEATHER)
+    assert_matches_sql(job.result(), odd_dir, sql.STREAM_HOTEL_LATEST_WEATHER)
 
 
-def test_swing_alerts(run_roughly, tables, hotels):
+def test_swing_alerts(run_roughly, odd_dir, hotels):
     job = run_roughly(SwingAlertStream, ["weather_feed"], hotels_per_cell(hotels))
-    assert_matches_sql(job.result(), tables, sql.STREAM_TEMPERATURE_SWING_ALERTS)
+    assert_matches_sql(job.result(), odd_dir, sql.STREAM_TEMPERATURE_SWING_ALERTS)
 
 
-def test_station_sessions(run_roughly, tables):
+def test_station_sessions(run_roughly, odd_dir):
     job = run_roughly(StationSessionStream, ["weather_feed"])
-    assert_matches_sql(job.result(), tables, sql.STREAM_STATION_SESSIONS)
+    assert_matches_sql(job.result(), odd_dir, sql.STREAM_STATION_SESSIONS)
 
 
-def test_hotel_locations(run_roughly, tables, geocoder):
+def test_hotel_locations(run_roughly, odd_dir, geocoder):
     job = run_roughly(HotelLocationStream, ["hotel_changes"], geocoder)
-    assert_matches_sql(job.result(), tables, sql.STREAM_GEOCODE_HOTEL_CHANGES)
+    assert_matches_sql(job.result(), odd_dir, sql.STREAM_GEOCODE_HOTEL_CHANGES)
 
 
-def test_failure_rate(run_roughly, tables):
+def test_failure_rate(run_roughly, odd_dir):
     job = run_roughly(FailureRateStream, ["geocoder_replies"])
-    assert_matches_sql(job.result(), tables, sql.STREAM_GEOCODER_FAILURE_RATE)
+    assert_matches_sql(job.result(), odd_dir, sql.STREAM_GEOCODER_FAILURE_RATE)
 
 
-def test_turnaround(run_roughly, tables):
+def test_turnaround(run_roughly, odd_dir):
     job = run_roughly(TurnaroundStream, ["hotel_changes", "geocoder_replies"])
-    assert_matches_sql(job.result(), tables, sql.STREAM_GEOCODE_TURNAROUND)
+    assert_matches_sql(job.result(), odd_dir, sql.STREAM_GEOCODE_TURNAROUND)
 
 
 def test_corrections_change_and_withdraw_an_alert(spark, frame, tmp_path):

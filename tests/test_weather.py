@@ -53,17 +53,17 @@ def test_applying_a_feed_batch_again_changes_neither_table_nor_quarantine(spark,
         assert_same_rows(store.quarantined(), [keyless])
 
 
-def test_station_estimates_are_close_to_exact_counts(spark, data_dir):
-    estimated = tuples(queries.approx_distinct_stations(spark, data_dir))
-    exact = tuples(run_sql(data_dir, sql.EXACT_DISTINCT_STATIONS))
+def test_station_estimates_are_close_to_exact_counts(spark, either_dir):
+    estimated = tuples(queries.approx_distinct_stations(spark, either_dir))
+    exact = tuples(run_sql(either_dir, sql.EXACT_DISTINCT_STATIONS))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (*_, estimate), (*_, count) in zip(estimated, exact):
         assert estimate == pytest.approx(count, rel=0.03, abs=1)
 
 
-def test_quantile_estimates_are_within_one_percent_of_their_rank(spark, data_dir):
-    cells = dict(tuples(run_sql(data_dir, sql.SORTED_CELL_TEMPERATURES)))
-    estimates = tuples(queries.approx_temperature_quantiles(spark, data_dir))
+def test_quantile_estimates_are_within_one_percent_of_their_rank(spark, either_dir):
+    cells = dict(tuples(run_sql(either_dir, sql.SORTED_CELL_TEMPERATURES)))
+    estimates = tuples(queries.approx_temperature_quantiles(spark, either_dir))
     assert [row[:2] for row in estimates] == [(cell, len(values)) for cell, values in cells.items()]
     for cell, count, *quantiles in estimates:
         for share, estimate in zip((0.05, 0.5, 0.95), quantiles):
