@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgeclime import schemas
 from lodgeclime.functions.geohash import CELLS
-from lodgeclime.operators.joins import salted_join
 from lodgeclime.operators.picks import newest
 from lodgeclime.sources.merged_table import MergedTable
 from lodgeclime.sources.scratch import materialize
@@ -72,7 +71,9 @@ class LatestWeatherStream(StreamJob):
         """`placed` holds each hotel's `id` and `cell`: see `placed_hotels`."""
 
         def update(cells: DataFrame, batch_id: int) -> None:
-            rows = materialize(salted_join(placed.select("id", "cell"), cells, ["cell"]))
+            # Spark commits the state only if the whole batch is read, which a join may not do.
+            # It has one short row for each of at most 2**20 cells.
+            rows = placed.select("id", "cell").join(F.broadcast(materialize(cells)), "cell")
             self._table.merge(rows, lambda both: newest(both, ["id"], *order), batch_id)
 
         order = ["reading_date", "feed_id"]

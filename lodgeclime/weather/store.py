@@ -19,7 +19,8 @@ def folder_summary(spark: SparkSession, path: str) -> DataFrame:
     """
     declared = materialize(_summarise(day_folders.read_weather(spark, path)))
     if not declared.isEmpty():
-        discovered = _summarise(day_folders.read_discovered(spark, path).to(schemas.WEATHER))
+        converted = [F.col(field.name).try_cast(field.dataType) for field in schemas.WEATHER]
+        discovered = _summarise(day_folders.read_discovered(spark, path).select(converted))
         if not discovered.exceptAll(declared).isEmpty():
             raise RuntimeError(f"the files at {path} don't agree with the declared weather schema")
     return declared.drop("checksum")

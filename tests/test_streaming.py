@@ -110,6 +110,11 @@ def test_latest_weather(run_roughly, odd_dir, hotels):
     assert_matches_sql(job.result(), odd_dir, sql.STREAM_HOTEL_LATEST_WEATHER)
 
 
+def test_latest_weather_goes_on_without_any_hotel(run_roughly, hotels):
+    job = run_roughly(LatestWeatherStream, ["weather_feed"], placed_hotels(hotels.limit(0)))
+    assert job.result().count() == 0
+
+
 def test_swing_alerts(run_roughly, odd_dir, hotels):
     job = run_roughly(SwingAlertStream, ["weather_feed"], hotels_per_cell(hotels))
     assert_matches_sql(job.result(), odd_dir, sql.STREAM_TEMPERATURE_SWING_ALERTS)
