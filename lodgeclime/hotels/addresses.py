@@ -64,6 +64,15 @@ def parse_addresses(hotels: DataFrame) -> DataFrame:
     return parsed.drop("_all", "_clauses", "_places", "_street")
 
 
+def with_clean_addresses(hotels: DataFrame) -> DataFrame:
+    """Hotels as they are best sent to a geocoder: `clean_address` takes the place of `address`.
+
+    Listings of one building then share a request, and placeholders cause none.
+    """
+    cleaned = parse_addresses(hotels).withColumn("address", F.col("clean_address"))
+    return cleaned.select(hotels.columns)
+
+
 def _is_noise(clause: Column) -> Column:
     return F.lower(clause).isin(PLACEHOLDERS) | clause.rlike(_DIRECTIONS)
 

@@ -1,7 +1,5 @@
 """How large and how uneven the join will be, worked out from counts without running it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from lodgeclime.schemas import SPOT
 
 def rows_per_geohash(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     """Per geohash of the weather: its readings, dates, hotel rows and resulting output rows."""
-    return _cell_sizes(weather, hotels, [CELLS.length]).select(
+    return _cell_sizes(weather, hotels).select(
         CELLS.name("cell").alias("geohash"), "readings", "dates", "hotel_rows", "result_rows"
     )
 
@@ -21,9 +19,9 @@ def rows_per_geohash(weather: DataFrame, hotels: DataFrame) -> DataFrame:
 def output_size(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     """One row: how many readings go in, how many are kept, and how many rows come out.
 
-    Date bitmaps are as small as sketches of the dates would be, so the figures are exact.
+    A cell has fewer dates than a sketch of them would have registers, so the figures are exact.
     """
-    return _cell_sizes(weather, hotels, [CELLS.length]).agg(
+    return _cell_sizes(weather, hotels).agg(
         _total("readings").alias("weather_rows"),
         _total("dates").alias("kept_readings"),
         _total("result_rows").alias("result_rows"),
@@ -34,7 +32,7 @@ def length_tradeoff(weather: DataFrame, hotels: DataFrame, longest: int = 7) ->
     """Per geohash length, how many hotel rows find weather and how large the output gets."""
     lengths = range(1, longest + 1)
     every_length = weather.sparkSession.range(1, longest + 1, numPartitions=1)
-    sizes = _cell_sizes(weather, hotels, lengths).unionByName(
+    sizes = _cell_sizes_by_length(weather, hotels, lengths).unionByName(
         every_length.select(F.col("id").cast("int").alias("length")), allowMissingColumns=True
     )
     return sizes.groupBy(F.col("length").alias("geohash_length")).agg(
@@ -80,8 +78,15 @@ def adaptive_cells(hotels: DataFrame, max_rows: int = 25, longest: int = 9) -> D
     return final.select("geohash", "hotel_rows", "overfull")
 
 
-def _cell_sizes(weather: DataFrame, hotels: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Per geohash `length` and weather `cell`: readings, dates, hotel_rows and result_rows."""
+def _cell_sizes(weather: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Per `cell` of the weather: readings, dates, hotel_rows and result_rows."""
+    days = weather.groupBy(CELLS.cell("lat", "lng").alias("cell"), "wthr_date").count()
+    dates = days.groupBy("cell").agg(F.sum("count").alias("readings"), F.count("*").alias("dates"))
+    return _with_hotel_rows(dates, hotels.select(CELLS.cell(*SPOT).alias("cell")))
+
+
+def _cell_sizes_by_length(weather: DataFrame, hotels: DataFrame, lengths: range) -> DataFrame:
+    """`_cell_sizes` for each geohash `length`, from one scan."""
     finest = Grid(max(lengths))
     cells = [
         F.struct(F.lit(length).alias("length"), finest.parent("finest", Grid(length)).alias("cell"))
@@ -96,13 +101,14 @@ def _cell_sizes(weather: DataFrame, hotels: DataFrame, lengths: Sequence[int]) -
         .groupBy("length", "cell")
         .agg(F.sum("readings").alias("readings"), F.sum(F.bit_count("days")).alias("dates"))
     )
-    hotel_rows = (
-        hotels.select(finest.cell(*SPOT).alias("finest"))
-        .select(at_each_length)
-        .groupBy("length", "cell")
-        .agg(F.count("*").alias("hotel_rows"))
-    )
-    sizes = dates.join(hotel_rows, ["length", "cell"], "left").fillna(0, ["hotel_rows"])
+    hotel_cells = hotels.select(finest.cell(*SPOT).alias("finest")).select(at_each_length)
+    return _with_hotel_rows(dates, hotel_cells)
+
+
+def _with_hotel_rows(dates: DataFrame, hotel_cells: DataFrame) -> DataFrame:
+    keys = hotel_cells.columns
+    hotel_rows = hotel_cells.groupBy(keys).agg(F.count("*").alias("hotel_rows"))
+    sizes = dates.join(hotel_rows, keys, "left").fillna(0, ["hotel_rows"])
     return sizes.withColumn("result_rows", F.col("dates") * F.greatest("hotel_rows", F.lit(1)))
 
 

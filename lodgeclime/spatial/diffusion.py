@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.geohash import CELLS, Grid
 from lodgeclime.operators.joins import spread
 from lodgeclime.sources.scratch import materialize, materialize_measuring
-from lodgeclime.weather.readings import cell_name, valid_readings
+from lodgeclime.weather.readings import cell_days, cell_name
 
 ZERO_C_IN_K = 273.15
 SHEETS = Grid(3)
@@ -39,8 +39,8 @@ def diffuse(weather: DataFrame, tolerance_k: float = 1e-3) -> DataFrame:
 
 def _first_guess(weather: DataFrame) -> DataFrame:
     """Every map cell at its observed mean, or else at the mean of its sheet."""
-    mean_k = (F.avg("avg_tmpr_c") + ZERO_C_IN_K).alias("observed_k")
-    observed = materialize(valid_readings(weather).groupBy("cell").agg(mean_k))
+    mean_k = F.sum(F.col("mean_c") * F.col("readings")) / F.sum("readings") + ZERO_C_IN_K
+    observed = materialize(cell_days(weather).groupBy("cell").agg(mean_k.alias("observed_k")))
     sheets = observed.groupBy(CELLS.parent("cell", SHEETS).alias("sheet"))
     sheets = sheets.agg(F.avg("observed_k").alias("sheet_k"))
     wide, high = CELLS.columns // SHEETS.columns, CELLS.rows // SHEETS.rows

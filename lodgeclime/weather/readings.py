@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.functions.dates import has_iso_shape
+from lodgeclime.functions.dates import iso_date
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.functions.sphere import distance_km, is_usable
+from lodgeclime.operators.projections import with_costly_columns
 from lodgeclime.operators.ranks import MEDIAN, values_at_ranks
 
 STATION = ["lat", "lng"]
@@ -26,11 +27,17 @@ def valid_readings(weather: DataFrame) -> DataFrame:
 
     Adds `cell` and `reading_date`, which is `wthr_date` whatever folder the row was filed in.
     """
-    sound = weather.where(is_usable(*STATION) & is_plausible_temperature())
-    dated = sound.where(has_iso_shape("wthr_date")).withColumns(
-        {"cell": CELLS.cell(*STATION), "reading_date": F.col("wthr_date").try_cast("date")}
-    )
-    return dated.where(F.isnotnull("reading_date"))
+    return _with_real_date(_plausible_readings(weather))
+
+
+def summarise_days(weather: DataFrame, place: Column | str, *aggregates: Column) -> DataFrame:
+    """Aggregates of the valid readings per `place` and `reading_date`.
+
+    A date has only one valid spelling, so rows are grouped by its text, and the text is parsed
+    once per group. That halves the cost of the scan.
+    """
+    days = _plausible_readings(weather).groupBy(place, "wthr_date").agg(*aggregates)
+    return _with_real_date(days).drop("wthr_date")
 
 
 def cell_name() -> Column:
@@ -40,8 +47,9 @@ def cell_name() -> Column:
 
 def cell_days(weather: DataFrame, *extra: Column) -> DataFrame:
     """Per cell and date: `readings`, `mean_c`, `min_c`, `max_c` and any extra aggregates."""
-    days = valid_readings(weather).groupBy(*CELL_DATE)
-    return days.agg(
+    return summarise_days(
+        weather,
+        "cell",
         F.count("*").alias("readings"),
         F.avg("avg_tmpr_c").alias("mean_c"),
         F.min("avg_tmpr_c").alias("min_c"),
@@ -52,9 +60,9 @@ def cell_days(weather: DataFrame, *extra: Column) -> DataFrame:
 
 def cell_day_medians(weather: DataFrame) -> DataFrame:
     """Per cell and date, `median_c`: the lower middle reading."""
-    readings = valid_readings(weather)
-    medians = values_at_ranks(readings, CELL_DATE, "avg_tmpr_c", {"median_c": MEDIAN}, STEP_C)
-    return medians.drop("n")
+    readings, keys = _plausible_readings(weather), ["cell", "wthr_date"]
+    medians = values_at_ranks(readings, keys, "avg_tmpr_c", {"median_c": MEDIAN}, STEP_C)
+    return _with_real_date(medians).select(*CELL_DATE, "median_c")
 
 
 def station_day_medians(weather: DataFrame) -> DataFrame:
@@ -88,7 +96,16 @@ def central_readings(weather: DataFrame) -> DataFrame:
     """Per cell and date, the reading nearest the cell's centre; of equally near ones, the least."""
     distance = distance_km(*STATION, *CELLS.centre("cell")).alias("distance_km")
     best = F.min(F.struct(distance, *STATION, "avg_tmpr_c")).alias("best")
-    days = valid_readings(weather).groupBy(*CELL_DATE).agg(best)
-    return days.select(
+    return summarise_days(weather, "cell", best).select(
         cell_name(), "reading_date", "best.lat", "best.lng", "best.avg_tmpr_c", "best.distance_km"
     )
+
+
+def _plausible_readings(weather: DataFrame) -> DataFrame:
+    is_plausible = is_usable(*STATION) & is_plausible_temperature() & F.isnotnull("wthr_date")
+    return weather.where(is_plausible).withColumn("cell", CELLS.cell(*STATION))
+
+
+def _with_real_date(rows: DataFrame) -> DataFrame:
+    dated = with_costly_columns(rows, reading_date=iso_date("wthr_date"))
+    return dated.where(F.isnotnull("reading_date"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgeclime.functions.dates import year_month
 from lodgeclime.functions.geohash import Grid
-from lodgeclime.weather.readings import STATION, cell_name, valid_readings
+from lodgeclime.weather.readings import STATION, cell_name, summarise_days, valid_readings
 
 AREAS = Grid(2)
 # 2**14 registers give a standard error of 0.8%.
@@ -18,8 +18,9 @@ _SUMMARY_COLUMNS = "area string, reading_date date, readings long, stations bina
 
 def save_station_summaries(weather: DataFrame, path: str) -> None:
     """Save per area and date the number of readings and a HyperLogLog sketch of the stations."""
-    days = valid_readings(weather).groupBy(AREAS.cell(*STATION).alias("area"), "reading_date")
-    summaries = days.agg(
+    summaries = summarise_days(
+        weather,
+        AREAS.cell(*STATION).alias("area"),
         F.count("*").alias("readings"),
         F.hll_sketch_agg(F.xxhash64(*STATION), HLL_PRECISION).alias("stations"),
     )

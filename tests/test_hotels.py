@@ -3,14 +3,16 @@
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
+from lodgeclime.geocoding.geocoders import LoggedGeocoder
+from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels import queries, sql
-from lodgeclime.hotels.addresses import parse_addresses
+from lodgeclime.hotels.addresses import parse_addresses, with_clean_addresses
 from lodgeclime.hotels.catalogue import Catalogue
 from lodgeclime.hotels.csv_quarantine import load_with_quarantine
 from lodgeclime.hotels.duplicates import duplicate_groups, duplicate_listings
 from lodgeclime.hotels.history import save_cell_history
 from lodgeclime.sources.hotel_csv import HEADER
-from tests.support import assert_same_rows, change, hotel, instant, run_sql, tuples
+from tests.support import assert_same_rows, change, hotel, instant, reply, results, run_sql, tuples
 
 
 def test_addresses_are_split_and_cleaned(frame):
@@ -31,6 +33,15 @@ def test_addresses_are_split_and_cleaned(frame):
     assert_same_rows(parsed, [(address, *parts) for address, parts in cases.items()])
 
 
+def test_clean_addresses_geocode_where_noisy_ones_miss(frame):
+    noisy = [" 1  Mill Lane", "1 Mill Lane, Unit 4", "1 Mill Lane\nrear entrance"]
+    hotels = frame([hotel(1, address=address) for address in noisy], schemas.HOTELS)
+    geocoder = LoggedGeocoder(frame([reply(1, results((1.5, 2.5)))], schemas.GEOCODER_REPLIES))
+    assert_same_rows(geocode_and_fill(hotels, geocoder), hotels)
+    filled = geocode_and_fill(with_clean_addresses(hotels), geocoder)
+    assert tuples(filled) == [hotel(1, 1.5, 2.5)] * 3
+
+
 def test_nearly_every_sample_address_with_a_number_is_understood(spark, data_dir):
     numbered = queries.hotel_address_parsing(spark, data_dir).where(F.col("address").rlike(r"\d"))
     understood = numbered.where(F.isnotnull("house_number") & ~F.col("street").rlike(r"[\d,]"))
