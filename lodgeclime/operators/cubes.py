@@ -7,6 +7,7 @@ cubes first, so a dense town costs about as much per point as open country.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ SLACK_KM = 1e-7
 # The corners of a box as templates of column names, filled in with an axis.
 Box = tuple[str, str]
 POINT: Box = ("{}", "{}")
+SAMPLE: Box = ("sample_{}", "sample_{}")
 BOX: Box = ("low_{}", "high_{}")
 
 
@@ -58,16 +60,21 @@ class NestedCubes:
 
         A cube that needed no further cut is its own parent.
         """
-        parent, cube = self._cube_after(max(level - 1, 0)), self._cube_after(level)
-        groups = self._points.groupBy(*self._by, parent.alias("parent"), cube.alias("cube"))
-        return groups.agg(*summary())
+        made_at = F.col("cube.level")
+        is_earlier_leaf = (made_at < level) & (F.col("points") <= LEAF_POINTS)
+        parent = F.when(is_earlier_leaf, F.col("cube")).otherwise(F.col("parent"))
+        return self._tree.where((made_at == level) | is_earlier_leaf).withColumn("parent", parent)
 
     def points(self) -> DataFrame:
         """Each point with its `cube` after the last cut."""
-        return self._points.withColumn("cube", self._cube_after(self.depth)).drop("_cuts")
-
-    def _cube_after(self, level: int) -> Column:
-        return cube_of(self._side, f"least(_cuts, {level})")
+        return self._points.withColumn("cube", cube_of(self._side, "_cuts")).drop("_cuts")
+
+    @cached_property
+    def _tree(self) -> DataFrame:
+        stack = self._points.withColumn("_level", F.explode(F.sequence(F.lit(0), "_cuts")))
+        parent = cube_of(self._side, "greatest(_level - 1, 0)").alias("parent")
+        groups = stack.groupBy(*self._by, parent, cube_of(self._side, "_level").alias("cube"))
+        return materialize(groups.agg(*summary()))
 
     def _in_levels(self, points: DataFrame, levels: int) -> DataFrame:
         stack = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))

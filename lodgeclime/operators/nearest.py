@@ -27,19 +27,21 @@ def nearest(
     the `ties` columns. All positions must be on the globe.
 
     A spot moves from coarse cubes of targets to fine ones. Any cube with k targets limits how far
-    the k-th nearest can be, and cubes beyond that limit are left behind. Both sides of each step
-    come straight from a shuffle, so adaptive execution can split a cube that many spots search.
+    the k-th nearest can be, and cubes beyond that limit are left behind. Where a level is too large to
+    broadcast, adaptive execution splits the cubes that many spots search.
     """
     reach = chord_km(within_km) + cubes.SLACK_KM
     side = 2 * reach
     nested = cubes.NestedCubes(materialize(targets.withColumns(cartesian("lat", "lng"))), side)
 
-    search = spread(spots.select(SPOT).distinct(), *SPOT)
-    search = search.withColumns(cartesian(*SPOT) | {"reach": F.lit(reach)})
+    # Partitioned by a hash, the rows stay where they are for all the windows below.
+    search = spots.select(SPOT).distinct().withColumn("spot_hash", F.xxhash64(*SPOT))
+    search = spread(search, "spot_hash").withColumns(cartesian(*SPOT) | {"reach": F.lit(reach)})
     state = [*search.columns, "cube"]
     search = cubes.with_cubes_near(search, cubes.POINT, reach, side)
-    per_spot = Window.partitionBy(*SPOT)
-    enough = F.when(F.col("points") >= k, cubes.greatest_distance(cubes.POINT, cubes.BOX))
+    per_spot = Window.partitionBy("spot_hash", *SPOT)
+    holding_k = cubes.SAMPLE if k == 1 else cubes.BOX
+    enough = F.when(F.col("points") >= k, cubes.greatest_distance(cubes.POINT, holding_k))
     tightened = F.least("reach", F.min(enough).over(per_spot) + cubes.SLACK_KM)
     in_reach = cubes.least_distance(cubes.POINT, cubes.BOX) <= F.col("reach")
     for level in range(nested.depth + 1):
