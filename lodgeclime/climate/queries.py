@@ -8,49 +8,76 @@ from lodgeclime.sources.tables import read_table, read_tables
 
 
 def hotel_weather_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many days of weather each hotel has and lacks."""
+    """How many days of weather each hotel has and lacks.
+
+    The join starts from readings, so hotels without any vanish from its output unnoticed.
+    """
     weather = read_table(spark, sf_dir, "weather")
     return per_hotel.coverage(read_geocoded_hotels(spark, sf_dir), weather)
 
 
 def hotel_monthly_climate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's monthly temperatures and degree days."""
+    """Each hotel's monthly temperatures and degree days.
+
+    Degree days are the usual measure of what heating and cooling will cost.
+    """
     weather = read_table(spark, sf_dir, "weather")
     return per_hotel.monthly_climate(read_geocoded_hotels(spark, sf_dir), weather)
 
 
 def top_hotels_by_temperature_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten hotels with the widest temperature range per country and month."""
+    """The ten hotels with the widest temperature range per country and month.
+
+    These have to be ready for both heating and cooling within one month.
+    """
     return per_hotel.widest_ranges(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
 def hotel_weather_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's weather at the place where it was listed on the day."""
+    """Each hotel's weather at the place where it was listed on the day.
+
+    Joining on today's position would rewrite the past of every hotel that has moved.
+    """
     hotels, changes, weather = read_tables(spark, sf_dir, "hotels", "hotel_changes", "weather")
     return per_hotel.weather_as_of(hotels, changes, weather)
 
 
 def city_daily_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily weather per city, from the cells of its hotels."""
+    """Daily weather per city, from the cells of its hotels.
+
+    Averaging the enriched rows instead would weight each cell by its number of hotels.
+    """
     weather = read_table(spark, sf_dir, "weather")
     return regions.city_days(read_geocoded_hotels(spark, sf_dir), weather)
 
 
 def hotel_days_by_temperature_band(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hotel-days by temperature band per city, with country and overall totals."""
+    """Hotel-days by temperature band per city, with country and overall totals.
+
+    It shows how much of a market's stock is exposed to frost or heat.
+    """
     return regions.hotel_days_by_band(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
 def geohash_temperature_pyramid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Monthly temperature and hotel counts at every zoom level of a map."""
+    """Monthly temperature and hotel counts at every zoom level of a map.
+
+    A map can draw any level from it without going back to the readings.
+    """
     return regions.temperature_pyramid(*read_tables(spark, sf_dir, "weather", "hotels"))
 
 
 def hotel_frost_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every run of frost days at each hotel."""
+    """Every run of frost days at each hotel.
+
+    Lasting frost does damage that a single cold day doesn't.
+    """
     return frost.hotel_spells(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
 def frost_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Frost as connected events in space and time, with the hotels that each reached."""
+    """Frost as connected events in space and time, with the hotels that each reached.
+
+    One cold front is then one row, however many cells and days it covered.
+    """
     return frost.events(*read_tables(spark, sf_dir, "weather", "hotels"))

@@ -11,21 +11,17 @@ HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
 
-def has_iso_shape(text: ColumnOrName) -> Column:
-    """Whether text that casts to a date spells it exactly as yyyy-MM-dd, from the year 0001.
+def iso_date(text: ColumnOrName) -> Column:
+    """The date that text spells exactly as yyyy-MM-dd, from the year 0001; otherwise null.
 
-    The cast alone also takes `2024-1-5` or a time of day. This test runs on every reading, and a
-    regular expression would cost more than the rest of the scan.
+    The cast alone also takes `2024-1-5` or a time of day. The spelling is checked on every
+    reading, where a regular expression would cost more than the rest of the scan.
     """
     text = as_column(text)
     dashed = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
     ends_in_digit = text.substr(10, 1).between("0", "9")
-    return (F.octet_length(text) == 10) & (text >= "0001") & dashed & ends_in_digit
-
-
-def iso_date(text: ColumnOrName) -> Column:
-    """The date that text spells exactly as yyyy-MM-dd; null for any other text."""
-    return F.when(has_iso_shape(text), as_column(text).try_cast("date"))
+    is_exact = (F.octet_length(text) == 10) & (text >= "0001") & dashed & ends_in_digit
+    return F.when(is_exact, text.try_cast("date"))
 
 
 def year_month(date: ColumnOrName) -> Column:

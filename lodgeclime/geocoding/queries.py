@@ -20,30 +20,45 @@ def read_geocoded_hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geocode_missing_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The geocoder's coordinates for each hotel that lacks one."""
+    """The geocoder's coordinates for each hotel that lacks one.
+
+    Both are given even if only one was missing, so the other can be compared.
+    """
     geocoded = lookup.geocode_missing(*_hotels_and_geocoder(spark, sf_dir))
     return geocoded.select("id", "geocoded_latitude", "geocoded_longitude")
 
 
 def hotels_geocode_and_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All hotels with missing coordinates filled, and how each fared."""
+    """All hotels with missing coordinates filled, and how each fared.
+
+    The status separates addresses that weren't found from those too incomplete to ask for.
+    """
     return lookup.geocode_with_status(*_hotels_and_geocoder(spark, sf_dir))
 
 
 def hotels_fill_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All hotels, with the geocoded ones merged back by id, so an id's rows share one answer."""
+    """All hotels, with the geocoded ones merged back by id, so an id's rows share one answer.
+
+    This suits catalogues in which an id reliably names one place.
+    """
     geocoded = geocode_missing_hotels(spark, sf_dir).toDF("id", *SPOT)
     return merge_coordinates(read_table(spark, sf_dir, "hotels"), geocoded)
 
 
 def hotels_best_position(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All hotels at the most credible position that any source gives, and which source that is."""
+    """All hotels at the most credible position that any source gives, and which source that is.
+
+    Enriching these rather than the filled hotels also corrects wrong coordinates.
+    """
     hotels, geocoder = _hotels_and_geocoder(spark, sf_dir)
     return best_positions(hotels, read_table(spark, sf_dir, "coordinate_fixes"), geocoder)
 
 
 def hotel_by_id(spark: SparkSession, sf_dir: str, hotel_id: int | None = None) -> DataFrame:
-    """One hotel's filled coordinates; by default, those of the first id that lacked one."""
+    """One hotel's filled coordinates; by default, those of the first id that lacked one.
+
+    It answers a question about a single hotel without geocoding the others.
+    """
     hotels, geocoder = _hotels_and_geocoder(spark, sf_dir)
     if hotel_id is None:
         (hotel_id,) = hotels.where(lacks_coordinate()).agg(F.min("id")).first()
@@ -51,27 +66,42 @@ def hotel_by_id(spark: SparkSession, sf_dir: str, hotel_id: int | None = None) -
 
 
 def geocode_reply_first_result(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each reply's outcome and the coordinates of its first result."""
+    """Each reply's outcome and the coordinates of its first result.
+
+    The outcome tells a failing service from an unknown address.
+    """
     return answers.reply_outcomes(read_table(spark, sf_dir, "geocoder_replies"))
 
 
 def geocode_request_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The distinct addresses that still have to be sent to the service."""
+    """The distinct addresses that still have to be sent to the service.
+
+    Each call is paid for, and the waiting rows show which are worth most.
+    """
     return leftovers.request_list(*read_tables(spark, sf_dir, "hotels", "geocoder_replies"))
 
 
 def geocode_loose_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored answers for addresses that differ only in case, spacing or Unicode form."""
+    """Stored answers for addresses that differ only in case, spacing or Unicode form.
+
+    These hotels can be placed without a new call.
+    """
     return leftovers.loose_matches(*read_tables(spark, sf_dir, "hotels", "geocoder_replies"))
 
 
 def hotels_city_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hotels that geocoding couldn't locate, placed at the centre of their city."""
+    """Hotels that geocoding couldn't locate, placed at the centre of their city.
+
+    A cell is tens of kilometres wide, so the centre usually has the right weather.
+    """
     return leftovers.city_fallback(*_hotels_and_geocoder(spark, sf_dir))
 
 
 def gazetteer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored table of geocoded addresses, built up from the reply log batch by batch."""
+    """The stored table of geocoded addresses, built up from the reply log batch by batch.
+
+    Runs that geocode from it are free, and agree with each other.
+    """
     gazetteer = Gazetteer(spark, scratch_path(spark, "gazetteer"))
     for batch in in_batches(read_table(spark, sf_dir, "geocoder_replies"), "reply_id"):
         gazetteer.upsert(batch)
@@ -79,27 +109,42 @@ def gazetteer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def geocode_ambiguous_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replies whose candidates lie in different cells."""
+    """Replies whose candidates lie in different cells.
+
+    The job takes the first candidate, so these hotels may get another town's weather.
+    """
     return audits.ambiguous_replies(read_table(spark, sf_dir, "geocoder_replies"))
 
 
 def geocode_accuracy_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The geocoder's error per country, measured on hotels whose position is known."""
+    """The geocoder's error per country, measured on hotels whose position is known.
+
+    It shows where filled coordinates can be relied on.
+    """
     return audits.accuracy_by_country(*read_tables(spark, sf_dir, "hotels", "geocoder_replies"))
 
 
 def geocode_shared_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Points that the geocoder returns for many addresses."""
+    """Points that the geocoder returns for many addresses.
+
+    Such a point is usually a town centre rather than a building.
+    """
     return audits.shared_points(read_table(spark, sf_dir, "geocoder_replies"))
 
 
 def geocode_answer_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Answers that moved an address to another cell than the answer before."""
+    """Answers that moved an address to another cell than the answer before.
+
+    They explain why a hotel's weather differs between two runs.
+    """
     return audits.answer_drift(read_table(spark, sf_dir, "geocoder_replies"))
 
 
 def geocoder_daily_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Calls per day, with failures, retries and calls wasted on answered addresses."""
+    """Calls per day, with failures, retries and calls wasted on answered addresses.
+
+    This accounts for the service's bill, and shows what a gazetteer would save.
+    """
     return audits.daily_usage(read_table(spark, sf_dir, "geocoder_replies"))
 
 

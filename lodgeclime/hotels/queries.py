@@ -17,34 +17,52 @@ from lodgeclime.sources.tables import read_table, read_tables
 
 
 def hotels_csv_typed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hotel CSV files, loaded with the declared schema."""
+    """The hotel CSV files, loaded with the declared schema.
+
+    A damaged field costs only that field, not its line or the run.
+    """
     return hotel_csv.read_hotels(spark, _restored_files(spark, sf_dir))
 
 
 def hotels_csv_text_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hotel CSV files as text, with the coordinates converted beside the originals."""
+    """The hotel CSV files as text, with the coordinates converted beside the originals.
+
+    This shows what a coordinate said before it turned null.
+    """
     return hotel_csv.read_hotels_as_text(spark, _restored_files(spark, sf_dir))
 
 
 def hotels_csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The CSV lines set aside before loading, each with its reason."""
+    """The CSV lines set aside before loading, each with its reason.
+
+    They can go back to the supplier with file and line number.
+    """
     lines = read_table(spark, sf_dir, "hotel_csv")
     folder = scratch_path(spark, "screened-hotels")
     return load_with_quarantine(lines, f"{folder}/accepted", f"{folder}/quarantine")
 
 
 def hotels_missing_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hotels that need geocoding."""
+    """The hotels that need geocoding.
+
+    Without both coordinates a hotel has no cell and gets no weather.
+    """
     return coordinates.missing_coordinates(read_table(spark, sf_dir, "hotels"))
 
 
 def hotels_merge_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hotels, with missing coordinates filled by id from the fixes entered by hand."""
+    """The hotels, with missing coordinates filled by id from the fixes entered by hand.
+
+    A fix never overrules a coordinate that the hotel already has.
+    """
     return coordinates.merge_fixes(*read_tables(spark, sf_dir, "hotels", "coordinate_fixes"))
 
 
 def hotels_geohash(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every hotel with its geohash at lengths 4, 7 and 12."""
+    """Every hotel with its geohash at lengths 4, 7 and 12.
+
+    The shortest joins to weather; the others suit a street block and an exact spot.
+    """
     hotels = read_table(spark, sf_dir, "hotels").select("id", *SPOT)
     finest = geohash(*SPOT, 12)
     return hotels.withColumns(
@@ -53,37 +71,58 @@ def hotels_geohash(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hotel_id_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ids that occur more than once and would multiply rows in a merge by id."""
+    """Ids that occur more than once and would multiply rows in a merge by id.
+
+    The differing columns tell harmless repeats from real disagreements.
+    """
     return quality.id_conflicts(read_table(spark, sf_dir, "hotels"))
 
 
 def hotels_misplaced(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hotels whose coordinates are present but wrong, with a suggested repair."""
+    """Hotels whose coordinates are present but wrong, with a suggested repair.
+
+    The job would otherwise give them the weather of another place.
+    """
     return quality.misplaced(read_table(spark, sf_dir, "hotels"))
 
 
 def hotel_address_parsing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's address split into house number, street, unit and postal code."""
+    """Each hotel's address split into house number, street, unit and postal code.
+
+    Geocoders do better on a bare number and street than on text with units and directions.
+    """
     return parse_addresses(read_table(spark, sf_dir, "hotels").select("id", "address"))
 
 
 def hotel_duplicate_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of ids that seem to be one hotel."""
+    """Pairs of ids that seem to be one hotel.
+
+    Each pair comes with the distance and the edits that a person needs to confirm it.
+    """
     return duplicates.duplicate_listings(read_table(spark, sf_dir, "hotels"))
 
 
 def hotel_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every id with the master id of its group of duplicate listings."""
+    """Every id with the master id of its group of duplicate listings.
+
+    Reports that count by master id count each real hotel once.
+    """
     return duplicates.duplicate_groups(read_table(spark, sf_dir, "hotels"))
 
 
 def approx_hotel_text_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Located hotels that are probably the same as a hotel lacking coordinates."""
+    """Located hotels that are probably the same as a hotel lacking coordinates.
+
+    Borrowing their position saves a call to the geocoder.
+    """
     return text_matches(read_table(spark, sf_dir, "hotels"))
 
 
 def hotels_apply_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored catalogue after the change log was applied batch by batch."""
+    """The stored catalogue after the change log was applied batch by batch.
+
+    Entries may come late or twice without undoing newer ones.
+    """
     hotels, changes = read_tables(spark, sf_dir, "hotels", "hotel_changes")
     catalogue = Catalogue(spark, scratch_path(spark, "catalogue"))
     catalogue.load(hotels)
@@ -93,7 +132,10 @@ def hotels_apply_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hotel_cell_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which cell each hotel was in, with periods of validity."""
+    """Which cell each hotel was in, with periods of validity.
+
+    Past weather has to be matched with where a hotel was listed at the time.
+    """
     hotels, changes = read_tables(spark, sf_dir, "hotels", "hotel_changes")
     return save_cell_history(hotels, changes, scratch_path(spark, "cell-history"))
 

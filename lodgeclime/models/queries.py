@@ -9,27 +9,42 @@ from lodgeclime.sources.tables import read_table, read_tables
 
 
 def climate_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cells grouped into five zones by how warm and how changeable they are."""
+    """Cells grouped into five zones by how warm and how changeable they are.
+
+    Hotels can then be compared with others in a like climate, wherever they are.
+    """
     return zones.climate_zones(read_table(spark, sf_dir, "weather"))
 
 
 def next_day_temperature_forecast(
     spark: SparkSession, sf_dir: str, test_from: datetime.date = datetime.date(2024, 2, 1)
 ) -> DataFrame:
-    """Next-day forecasts per cell, for the dates after those learned from."""
+    """Next-day forecasts per cell, for the dates after those learned from.
+
+    The actual and the previous value stand beside each, so that its skill can be measured.
+    """
     return forecast.next_day_forecast(read_table(spark, sf_dir, "weather"), test_from)
 
 
 def unobserved_cell_temperature_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily estimates for cells whose readings were withheld."""
+    """Daily estimates for cells whose readings were withheld.
+
+    Their errors show what to expect in cells that really have no station.
+    """
     return unobserved.estimate_withheld_cells(read_table(spark, sf_dir, "weather"))
 
 
 def geocode_trust_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each geocoder answer can be trusted."""
+    """How far each geocoder answer can be trusted.
+
+    The lowest scores are the positions to check by hand first.
+    """
     return trust.score_answers(*read_tables(spark, sf_dir, "hotels", "geocoder_replies"))
 
 
 def hotel_temperature_with_uncertainty(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's daily temperature with a 90% interval."""
+    """Each hotel's daily temperature with a 90% interval.
+
+    Every placed hotel gets a value, and the interval shows how well stations support it.
+    """
     return kriging.temperature_with_uncertainty(*read_tables(spark, sf_dir, "hotels", "weather"))

@@ -27,8 +27,8 @@ def nearest(
     the `ties` columns. All positions must be on the globe.
 
     A spot moves from coarse cubes of targets to fine ones. Any cube with k targets limits how far
-    the k-th nearest can be, and cubes beyond that limit are left behind. Where a level is too large to
-    broadcast, adaptive execution splits the cubes that many spots search.
+    the k-th nearest can be, and cubes beyond that limit are left behind. Where a level is too
+    large to broadcast, adaptive execution splits the cubes that many spots search.
     """
     reach = chord_km(within_km) + cubes.SLACK_KM
     side = 2 * reach
@@ -46,15 +46,17 @@ def nearest(
     in_reach = cubes.least_distance(cubes.POINT, cubes.BOX) <= F.col("reach")
     for level in range(nested.depth + 1):
         search = search.withColumnRenamed("cube", "parent").join(nested.cubes(level), "parent")
-        search = search.where(in_reach).withColumn("reach", tightened).where(in_reach).select(state)
+        search = search.where(in_reach).withColumn("reach", tightened)
+        search = search.where(in_reach).select(state)
 
     members = nested.points().withColumnsRenamed({axis: f"to_{axis}" for axis in cubes.AXES})
     close = cubes.least_distance(cubes.POINT, ("to_{}", "to_{}")) <= F.col("reach")
-    candidates = (
+    return (
         search.join(members, "cube")
         .where(close)
-        .select(*SPOT, *targets.columns, distance_km(*SPOT, "lat", "lng").alias("distance_km"))
+        .withColumn("distance_km", distance_km(*SPOT, "lat", "lng"))
         .where(F.col("distance_km") <= within_km)
+        .withColumn("rank", F.row_number().over(per_spot.orderBy("distance_km", *ties)))
+        .where(F.col("rank") <= k)
+        .select(*SPOT, *targets.columns, "distance_km", "rank")
     )
-    rank = F.row_number().over(per_spot.orderBy("distance_km", *ties))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)

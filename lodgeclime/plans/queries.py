@@ -15,7 +15,10 @@ from lodgeclime.sources.tables import read_table, read_tables, table_path
 
 
 def enrich_weather_with_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole job, from hotel CSV files and weather to the output saved by day."""
+    """The whole job, from hotel CSV files and weather to the output saved by day.
+
+    Analysts can then look up any hotel's weather by date, with no spatial work of their own.
+    """
     lines, replies = read_tables(spark, sf_dir, "hotel_csv", "geocoder_replies")
     return enrichment.run(
         spark,
@@ -27,7 +30,10 @@ def enrich_weather_with_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_in_saved_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The job in stages that hand over files: stopped after filling, then resumed."""
+    """The job in stages that hand over files: stopped after filling, then resumed.
+
+    Geocoding is slow and paid for, so a failure in a later stage shouldn't repeat it.
+    """
     hotels, weather, replies = read_tables(spark, sf_dir, "hotels", "weather", "geocoder_replies")
     job = StagedEnrichment(spark, scratch_path(spark, "stages"))
     job.run(hotels, weather, LoggedGeocoder(replies), until="fill")
@@ -36,25 +42,37 @@ def enrich_in_saved_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_acceptance_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row of counts that validate a run from end to end."""
+    """One row of counts that validate a run from end to end.
+
+    A scheduler can hold back an output whose counts look wrong.
+    """
     hotels, weather, replies = read_tables(spark, sf_dir, "hotels", "weather", "geocoder_replies")
     output = scratch_path(spark, "enriched")
     return acceptance.run_with_checks(hotels, weather, LoggedGeocoder(replies), output)
 
 
 def input_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Row counts of the hotels and the weather, with the missing values of each column."""
+    """Row counts of the hotels and the weather, with the missing values of each column.
+
+    A short or damaged delivery shows here before any time is spent on it.
+    """
     tables = {name: read_table(spark, sf_dir, name) for name in ("hotels", "weather")}
     return acceptance.column_profile(tables)
 
 
 def kept_reading_error(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per date, how far the reading kept for each cell is from the cell's median."""
+    """Per date, how far the reading kept for each cell is from the cell's median.
+
+    This is the price of keeping one reading, and the case for screening the weather first.
+    """
     return acceptance.kept_reading_error(read_table(spark, sf_dir, "weather"))
 
 
 def enriched_cell_extract(spark: SparkSession, sf_dir: str, cell: str = "g0pz") -> DataFrame:
-    """One cell's rows, fetched from the saved output."""
+    """One cell's rows, fetched from the saved output.
+
+    It serves spot checks, and reads only the parts of files that can hold the cell.
+    """
     output = scratch_path(spark, "enriched")
     weather = read_table(spark, sf_dir, "weather")
     enrichment.save_enriched(weather, read_geocoded_hotels(spark, sf_dir), output)
@@ -62,7 +80,10 @@ def enriched_cell_extract(spark: SparkSession, sf_dir: str, cell: str = "g0pz")
 
 
 def enrich_refresh_touched_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The saved output after taking in the feed, rewriting only the day folders that change."""
+    """The saved output after taking in the feed, rewriting only the day folders that change.
+
+    A few corrections then don't cost a rewrite of the whole history.
+    """
     weather, feed, hotels = read_tables(spark, sf_dir, "weather", "weather_feed", "hotels")
     output = scratch_path(spark, "enriched")
     refresh.save_refreshable(weather, hotels, output)
@@ -70,7 +91,10 @@ def enrich_refresh_touched_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_after_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hotel-days that appear and disappear when the saved output is patched for changes."""
+    """The hotel-days that appear and disappear when the saved output is patched for changes.
+
+    Whoever copied the output learns exactly what to add and what to take back.
+    """
     hotels, changes, weather = read_tables(spark, sf_dir, "hotels", "hotel_changes", "weather")
     output = scratch_path(spark, "enriched")
     enrichment.save_enriched(weather, hotels, output)
@@ -78,47 +102,74 @@ def enrich_after_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_with_hotel_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per cell and date, carrying the cell's hotel ids as a list."""
+    """One row per cell and date, carrying the cell's hotel ids as a list.
+
+    Unlike in the join, sums over these rows count each reading once.
+    """
     hotels = enrichment.geohash_hotels(read_geocoded_hotels(spark, sf_dir))
     return enrichment.with_hotel_lists(weather_one_per_cell_day(spark, sf_dir), hotels)
 
 
 def weather_geohash(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every reading with its geohash."""
+    """Every reading with its geohash.
+
+    The geohash is the key on which readings meet hotels.
+    """
     return enrichment.geohash_weather(read_table(spark, sf_dir, "weather"))
 
 
 def weather_one_per_cell_day(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One reading per date and cell, the same on every run."""
+    """One reading per date and cell, the same on every run.
+
+    Without this step, the join would repeat a hotel for every station in its cell.
+    """
     return enrichment.one_per_cell_day(read_table(spark, sf_dir, "weather"))
 
 
 def weather_hotels_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One reading per date and cell, joined to the hotels that already have coordinates."""
+    """One reading per date and cell, joined to the hotels that already have coordinates.
+
+    It is the core of the job, without geocoding or saving.
+    """
     return enrichment.enrich(*read_tables(spark, sf_dir, "weather", "hotels"))
 
 
 def enriched_rows_per_geohash(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The job's result rows per cell, which show where the join fans out."""
+    """The job's result rows per cell, which show where the join fans out.
+
+    They come from counts alone, so they also serve to check a saved output.
+    """
     weather = read_table(spark, sf_dir, "weather")
     return sizing.rows_per_geohash(weather, read_geocoded_hotels(spark, sf_dir))
 
 
 def geohash_length_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Matched hotels and output size for geohash lengths 1 to 7."""
+    """Matched hotels and output size for geohash lengths 1 to 7.
+
+    Finer cells give more local weather but leave more hotels without any.
+    """
     return sizing.length_tradeoff(*read_tables(spark, sf_dir, "weather", "hotels"))
 
 
 def approx_enriched_size(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size of the job's output, ahead of running it."""
+    """The size of the job's output, ahead of running it.
+
+    It tells how much storage and how large a cluster the run will need.
+    """
     return sizing.output_size(*read_tables(spark, sf_dir, "weather", "hotels"))
 
 
 def approx_heavy_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cells that hold a large share of all readings."""
+    """The cells that hold a large share of all readings.
+
+    Any job that groups readings by cell has to cope with these.
+    """
     return sizing.heavy_cells(read_table(spark, sf_dir, "weather"))
 
 
 def adaptive_geohash_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crowded cells split into finer geohashes until each holds few hotels."""
+    """Crowded cells split into finer geohashes until each holds few hotels.
+
+    On such a grid, one reading is repeated for only a handful of hotels.
+    """
     return sizing.adaptive_cells(read_table(spark, sf_dir, "hotels"))

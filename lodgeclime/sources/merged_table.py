@@ -16,6 +16,24 @@ from lodgeclime.sources import folders
 DEFAULT_BUCKETS = 8
 
 
+class Layout(NamedTuple):
+    """How rows are split into parts. It can't change during the life of a table."""
+
+    label: str
+    part: Column
+
+
+def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Layout:
+    """Parts of even size."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return Layout(f"{buckets} buckets of {', '.join(keys)}", part)
+
+
+def by_days(date: Column, days: int = 1) -> Layout:
+    """Parts of consecutive days, so that new rows leave the past untouched."""
+    return Layout(f"spans of {days} days", F.floor(F.unix_date(date) / days))
+
+
 class _Commit(NamedTuple):
     batch_id: int | None
     # Which of its two folders each part is in. A part without rows has no entry.
@@ -23,16 +41,14 @@ class _Commit(NamedTuple):
 
 
 class MergedTable:
-    """A Parquet table split by `part`, a whole number that is computed from each row's key.
-
-    Rows that can affect each other must share a part: see `by_hash` and `by_days`.
-    """
+    """A Parquet table in parts. Rows that can affect each other must share a part."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column):
+    def __init__(self, spark: SparkSession, path: str, columns: str, layout: Layout):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(columns)
-        self._part = part.cast("int")
+        self._layout = layout.label
+        self._part = layout.part.cast("int")
         self._commits = folders.NumberedFolders(spark, f"{path}/_commits")
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
@@ -87,7 +103,8 @@ class MergedTable:
             .parquet(self._path)
         )
         untouched = [(part, slot) for part, slot in slots.items() if part not in parts]
-        note = {"batch_id": batch_id, "slots": untouched + written.get["slots"]}
+        in_use = untouched + written.get["slots"]
+        note = {"layout": self._layout, "batch_id": batch_id, "slots": in_use}
         folders.write_note(self._spark, f"{self._commits.add()}/commit.json", note)
         self._commits.drop_superseded()
 
@@ -96,14 +113,6 @@ class MergedTable:
         if entry is None:
             return _Commit(None, {})
         note = folders.read_note(self._spark, f"{entry}/commit.json")
+        if note["layout"] != self._layout:
+            raise ValueError(f"{self._path} is split into {note['layout']}, not {self._layout}")
         return _Commit(note["batch_id"], dict(note["slots"]))
-
-
-def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Parts of even size. The number of buckets must stay the same for the life of a table."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
-def by_days(date: Column, days: int = 1) -> Column:
-    """Parts of consecutive days, so that new rows leave the past untouched."""
-    return F.floor(F.unix_date(date) / days)

@@ -7,41 +7,65 @@ from lodgeclime.spatial import cells, diffusion, districts, neighbours
 
 
 def geohash_cell_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bounds, centre and neighbours of every cell in use."""
+    """Bounds, centre and neighbours of every cell in use.
+
+    Maps need the shapes, and joins across cell borders need the neighbours.
+    """
     return cells.cell_geometry(*read_tables(spark, sf_dir, "weather", "hotels"))
 
 
 def hotel_weather_neighbour_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's daily weather, from the surrounding cells when its own has none."""
+    """Each hotel's daily weather, from the surrounding cells when its own has none.
+
+    One silent station then leaves no hole in a hotel's series.
+    """
     return cells.weather_with_fallback(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
 def cells_without_station(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cells that have hotels but no station, and how far off the nearest station is."""
+    """Cells that have hotels but no station, and how far off the nearest station is.
+
+    A new station helps most where many hotels are far from any.
+    """
     return cells.cells_without_station(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
 def hotel_nearest_station(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's nearest station, however far."""
+    """Each hotel's nearest station, however far.
+
+    Near a border, the closest station often lies in another cell, where the join can't see it.
+    """
     return neighbours.nearest_station(*read_tables(spark, sf_dir, "hotels", "weather"))
 
 
 def hotel_distance_weighted_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's daily temperature from its nearest stations, weighted by distance."""
+    """Each hotel's daily temperature from its nearest stations, weighted by distance.
+
+    Unlike a cell's value, it doesn't jump at cell borders.
+    """
     hotels, weather = read_tables(spark, sf_dir, "hotels", "weather")
     return neighbours.distance_weighted_temperature(hotels, weather)
 
 
 def hotel_nearest_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's five nearest other hotels within two kilometres."""
+    """Each hotel's five nearest other hotels within two kilometres.
+
+    They are the alternatives to offer a guest, and the peers to compare a hotel with.
+    """
     return neighbours.nearest_hotels(read_table(spark, sf_dir, "hotels"))
 
 
 def hotel_density_districts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hotel districts found by density."""
+    """Hotel districts found by density.
+
+    Districts follow where hotels really cluster, which city names and cells don't.
+    """
     return districts.density_districts(read_table(spark, sf_dir, "hotels"))
 
 
 def cell_temperature_diffusion(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The temperature map, completed smoothly where cells have no station."""
+    """The temperature map, completed smoothly where cells have no station.
+
+    The hops to a real reading tell how much of a value is guesswork.
+    """
     return diffusion.diffuse(read_table(spark, sf_dir, "weather"))

@@ -15,7 +15,7 @@ from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.picks import newest
 from lodgeclime.operators.sequences import Sequences
 from lodgeclime.plans.enrichment import geohash_hotels
-from lodgeclime.sources.merged_table import MergedTable
+from lodgeclime.sources.merged_table import MergedTable, by_days
 from lodgeclime.sources.scratch import materialize
 from lodgeclime.streaming.runtime import StreamJob
 
@@ -81,7 +81,7 @@ class FailureRateStream(StreamJob):
     @cached_property
     def _table(self) -> MergedTable:
         columns = "window_start timestamp, calls long, failed long, throttled long"
-        by_year = F.year(utc_date("window_start"))
+        by_year = by_days(utc_date("window_start"), 365)
         return MergedTable(self.spark, self.path("windows"), columns, by_year)
 
 

@@ -27,7 +27,10 @@ _LOG_NUMBERS = {
 
 
 def stream_enrich_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The enrichment, run continuously on the feed."""
+    """The enrichment, run continuously on the feed.
+
+    A hotel has its weather as soon as the first reading of the day arrives.
+    """
     hotels = materialize(read_geocoded_hotels(spark, sf_dir))
     job = EnrichmentStream(spark, scratch_path(spark, "enrichment"))
     run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, hotels))
@@ -35,14 +38,20 @@ def stream_enrich_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_cell_daily_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily statistics per cell, each day closing after 72 hours."""
+    """Daily statistics per cell, each day closing after 72 hours.
+
+    Late readings are counted and kept apart, so they don't alter published figures.
+    """
     job = CellDayStream(spark, scratch_path(spark, "cell-days"))
     run_replay(_halves(spark, sf_dir, "weather_feed"), job.start)
     return job.result()
 
 
 def stream_hotel_latest_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hotel's most recent weather."""
+    """Each hotel's most recent weather.
+
+    A listing page can show it with one lookup.
+    """
     placed = materialize(placed_hotels(read_table(spark, sf_dir, "hotels")))
     job = LatestWeatherStream(spark, scratch_path(spark, "latest-weather"))
     run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, placed))
@@ -50,7 +59,10 @@ def stream_hotel_latest_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_temperature_swing_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Alerts for day-to-day jumps in a station's temperature, as they stand after corrections."""
+    """Alerts for day-to-day jumps in a station's temperature, as they stand after corrections.
+
+    The number of hotels in the cell tells which alerts matter most.
+    """
     cell_hotels = materialize(hotels_per_cell(read_table(spark, sf_dir, "hotels")))
     job = SwingAlertStream(spark, scratch_path(spark, "swing-alerts"))
     run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, cell_hotels))
@@ -58,14 +70,20 @@ def stream_temperature_swing_alerts(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def stream_station_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each station's unbroken periods of delivery."""
+    """Each station's unbroken periods of delivery.
+
+    The time between two of a station's periods is an outage.
+    """
     job = StationSessionStream(spark, scratch_path(spark, "sessions"))
     run_replay(_halves(spark, sf_dir, "weather_feed"), job.start)
     return job.result()
 
 
 def stream_geocode_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current hotel locations, geocoded as the changes arrive."""
+    """Current hotel locations, geocoded as the changes arrive.
+
+    A new or moved hotel gets its cell without waiting for the next full run.
+    """
     replies = read_table(spark, sf_dir, "geocoder_replies")
     geocoder = TableGeocoder(materialize(latest_answers(replies)))
     job = HotelLocationStream(spark, scratch_path(spark, "hotel-locations"))
@@ -74,14 +92,20 @@ def stream_geocode_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_geocoder_failure_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The geocoder's failures in sliding windows."""
+    """The geocoder's failures in sliding windows.
+
+    The throttled calls tell a used-up quota from an outage.
+    """
     job = FailureRateStream(spark, scratch_path(spark, "failure-rate"))
     run_replay(_halves(spark, sf_dir, "geocoder_replies"), job.start)
     return job.result()
 
 
 def stream_geocode_turnaround(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each change that needs geocoding, with the reply that answered it within an hour."""
+    """Each change that needs geocoding, with the reply that answered it within an hour.
+
+    Changes without a reply are hotels that are left waiting for a position.
+    """
     job = TurnaroundStream(spark, scratch_path(spark, "turnaround"))
     run_replay(_halves(spark, sf_dir, "hotel_changes", "geocoder_replies"), job.start)
     return job.result()

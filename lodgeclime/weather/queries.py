@@ -10,26 +10,38 @@ from lodgeclime.weather import lateness, readings, screening, series, sketches,
 
 
 def weather_partitioned_store(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each day folder holds after the weather is saved and loaded again."""
+    """What each day folder holds after the weather is saved and loaded again.
+
+    A folder with several dates points to readings that were filed late.
+    """
     path = scratch_path(spark, "weather")
     write_days(read_table(spark, sf_dir, "weather"), path)
     return store.folder_summary(spark, path)
 
 
 def weather_validate_and_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The readings set aside as unsound, each with its reason."""
+    """The readings set aside as unsound, each with its reason.
+
+    The enrichment keeps any one reading per cell and date, so bad ones have to go first.
+    """
     weather = read_table(spark, sf_dir, "weather")
     folder = scratch_path(spark, "screened-weather")
     return screening.save_with_quarantine(weather, f"{folder}/accepted", f"{folder}/quarantine")
 
 
 def weather_repair_quarantined(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The unsound readings, mended where their other columns allow."""
+    """The unsound readings, mended where their other columns allow.
+
+    Those with nothing left wrong can return to the stored weather.
+    """
     return screening.repair(screening.rejected_readings(read_table(spark, sf_dir, "weather")))
 
 
 def weather_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored weather after the feed was merged in batch by batch."""
+    """The stored weather after the feed was merged in batch by batch.
+
+    A correction replaces the reading of its station and date, wherever that was filed.
+    """
     weather, feed = read_tables(spark, sf_dir, "weather", "weather_feed")
     folder = scratch_path(spark, "weather-store")
     stored = store.WeatherStore(spark, f"{folder}/table", f"{folder}/quarantine")
@@ -40,52 +52,82 @@ def weather_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weather_feed_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How late each date's readings arrived."""
+    """How late each date's readings arrived.
+
+    The high percentiles tell how long to wait before treating a day as complete.
+    """
     return lateness.feed_lateness(read_table(spark, sf_dir, "weather_feed"))
 
 
 def weather_central_reading(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per cell and date, the valid reading nearest the cell's centre."""
+    """Per cell and date, the valid reading nearest the cell's centre.
+
+    It stands for its cell better than an arbitrary reading does.
+    """
     return readings.central_readings(read_table(spark, sf_dir, "weather"))
 
 
 def cell_daily_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Statistics of all readings of each cell and date."""
+    """Statistics of all readings of each cell and date.
+
+    A wide spread warns that no single reading describes the cell.
+    """
     return readings.cell_day_summary(read_table(spark, sf_dir, "weather"))
 
 
 def cell_gap_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each cell's daily series, interpolated over silent days."""
+    """Each cell's daily series, interpolated over silent days.
+
+    Charts and models need a value for every date; the gap's length says how far to trust it.
+    """
     return series.fill_gaps(read_table(spark, sf_dir, "weather"))
 
 
 def cell_temperature_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each cell's daily temperature against its preceding two weeks."""
+    """Each cell's daily temperature against its preceding two weeks.
+
+    Large scores mark cold snaps, warm spells and faulty deliveries.
+    """
     return series.anomalies(read_table(spark, sf_dir, "weather"))
 
 
 def station_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stations that disagree with the rest of their cell on a date."""
+    """Stations that disagree with the rest of their cell on a date.
+
+    Neighbours share their weather, so the fault is most likely in the sensor.
+    """
     return stations.outliers(read_table(spark, sf_dir, "weather"))
 
 
 def stuck_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stations that report the same temperature day after day."""
+    """Stations that report the same temperature day after day.
+
+    Each such reading looks valid alone, so screening lets it through.
+    """
     return stations.stuck_runs(read_table(spark, sf_dir, "weather"))
 
 
 def station_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each station's offset and scale error against the others in its cell."""
+    """Each station's offset and scale error against the others in its cell.
+
+    The fitted line can correct a biased sensor instead of discarding it.
+    """
     return stations.calibration(read_table(spark, sf_dir, "weather"))
 
 
 def approx_distinct_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated stations per area and month, from saved daily summaries."""
+    """Estimated stations per area and month, from saved daily summaries.
+
+    The summaries combine over any period, so the readings needn't be read again.
+    """
     path = scratch_path(spark, "station-summaries")
     sketches.save_station_summaries(read_table(spark, sf_dir, "weather"), path)
     return sketches.distinct_stations(spark, path)
 
 
 def approx_temperature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each cell's estimated cold, typical and warm temperatures."""
+    """Each cell's estimated cold, typical and warm temperatures.
+
+    Unlike minimum and maximum, they aren't thrown by a single spike.
+    """
     return sketches.temperature_quantiles(read_table(spark, sf_dir, "weather"))

@@ -219,3 +219,8 @@ def test_queries_can_be_listed_and_run_by_name(spark, tmp_path, output, capsys,
     tables = write_tables(tmp_path, hotels=HOTELS)
     cli.main(["run", "hotels_missing_coordinates", "--tables", tables, "--output", output])
     assert tuples(spark.read.parquet(output).select("id")) == [(2,), (3,)]
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_queries())

@@ -54,6 +54,16 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
     assert max(sizes) < 2 * 90_000 / 16
 
 
+def test_salted_join_loses_no_row_when_shuffle_output_is_lost_midway(spark, as_if_large):
+    rows = spark.range(3000).repartition("id").withColumn("key", F.col("id") % 2)
+    joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], shard_rows=100)
+    partition_by_partition = joined.toLocalIterator()
+    first = next(partition_by_partition)
+    # What the loss of an executor does; in local mode the only executor has this id.
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert sorted(row.id for row in [first, *partition_by_partition]) == list(range(3000))
+
+
 def test_a_side_is_broadcast_only_if_it_measures_small(as_if_large, monkeypatch, crowded, other):
     assert "SortMergeJoin" in physical_plan(staged_join(crowded, other, ["key"]))
     monkeypatch.setattr("lodgeclime.operators.joins.BROADCAST_BYTES", 1000)

@@ -9,7 +9,7 @@ from lodgeclime import schemas
 from lodgeclime.operators.upserts import upsert_newer
 from lodgeclime.sources.day_folders import write_days
 from lodgeclime.sources.day_table import DayTable
-from lodgeclime.sources.merged_table import MergedTable
+from lodgeclime.sources.merged_table import Layout, MergedTable, by_hash
 from tests.support import Stopped, assert_same_rows, data_files, reading, stop, tuples
 
 COUNTS = "key int, total long"
@@ -21,7 +21,7 @@ def add_up(rows):
 
 @pytest.fixture
 def open_counts(spark, tmp_path):
-    return lambda: MergedTable(spark, str(tmp_path), COUNTS, F.col("key") % 2)
+    return lambda: MergedTable(spark, str(tmp_path), COUNTS, Layout("parity", F.col("key") % 2))
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(open_counts, frame, tmp_path):
@@ -56,6 +56,13 @@ def test_a_part_can_become_empty(open_counts, frame):
     assert tuples(table.read()) == [(2, 1)]
 
 
+def test_a_table_refuses_another_layout(spark, open_counts, frame, tmp_path):
+    batch = frame([(1, 1)], COUNTS)
+    open_counts().merge(batch, add_up)
+    with pytest.raises(ValueError, match="split into parity, not 8 buckets of key"):
+        MergedTable(spark, str(tmp_path), COUNTS, by_hash(["key"], 8)).merge(batch, add_up)
+
+
 def fed(feed_id, *args, **kwargs):
     return (*reading(*args, **kwargs), feed_id)
 
