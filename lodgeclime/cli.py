@@ -18,7 +18,6 @@ from lodgeclime.registry import all_queries
 from lodgeclime.session import build_session
 from lodgeclime.sources.day_folders import read_weather
 from lodgeclime.sources.hotel_csv import read_hotels
-from lodgeclime.sources.scratch import materialize
 from lodgeclime.streaming.enrichment import EnrichmentStream
 from lodgeclime.streaming.runtime import read_arrivals
 
@@ -140,7 +139,7 @@ def _list(options: argparse.Namespace) -> None:
 
 def _located_hotels(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     hotels = read_hotels(spark, options.hotels, options.check_header)
-    return materialize(geocode_and_fill(hotels, _geocoder(spark, options)))
+    return geocode_and_fill(hotels, _geocoder(spark, options))
 
 
 def _geocoder(spark: SparkSession, options: argparse.Namespace) -> Geocoder:

@@ -36,7 +36,9 @@ def ambiguous_replies(replies: DataFrame) -> DataFrame:
 
     described = F.transform(result_list("body"), describe)
     usable = F.filter(described, lambda result: is_usable(result.lat, result.lng))
-    answers = with_costly_columns(replies.where(is_answered()), usable=usable)
+    # Two results with a geometry each take four braces, which spares parsing most replies.
+    braces = F.octet_length("body") - F.octet_length(F.replace("body", F.lit("{")))
+    answers = with_costly_columns(replies.where(is_answered() & (braces >= 4)), usable=usable)
     first = F.get("usable", 0)
     cells = F.transform("usable", lambda result: CELLS.cell(result.lat, result.lng))
     away = F.transform("usable", lambda to: distance_km(first.lat, first.lng, to.lat, to.lng))

@@ -1,13 +1,16 @@
 """The enrichment job, run continuously on the weather feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeclime import schemas
+from lodgeclime.operators.joins import fits_broadcast, memory_bytes
 from lodgeclime.operators.picks import thin_out
 from lodgeclime.plans import enrichment
 from lodgeclime.plans.enrichment import CELL_DAY
 from lodgeclime.sources import day_folders, folders
+from lodgeclime.sources.scratch import materialize_measuring
 from lodgeclime.streaming.runtime import StreamJob
 
 
@@ -19,13 +22,22 @@ class EnrichmentStream(StreamJob):
     """
 
     def start(self, feed: DataFrame, hotels: DataFrame) -> StreamingQuery:
-        """`hotels` are read for every batch, so pass them already geocoded and saved."""
+        """`hotels`, already geocoded, are computed once here and stay fixed until a restart."""
         readings = enrichment.geohash_weather(feed.select(schemas.WEATHER.names))
         kept = thin_out(readings, CELL_DAY).dropDuplicates(CELL_DAY)
-        joined = enrichment.join_hotels(kept, enrichment.geohash_hotels(hotels))
+        joined = _join(kept, enrichment.geohash_hotels(hotels)).select(schemas.ENRICHED.names)
         writer = joined.writeStream.format("parquet").partitionBy(*schemas.DAY_COLUMNS)
         return self._start(writer.options(path=self.path("output"), **day_folders.PARQUET_OPTIONS))
 
     def result(self) -> DataFrame:
         folders.make(self.spark, self.path("output"))
         return day_folders.read_enriched(self.spark, self.path("output"))
+
+
+def _join(readings: DataFrame, hotels: DataFrame) -> DataFrame:
+    hotels, measured = materialize_measuring(hotels, bytes=memory_bytes(hotels))
+    if not fits_broadcast(measured["bytes"]):
+        return enrichment.join_hotels(readings, hotels)
+    # One file per date and batch, no longer than the grid's cells and these few hotels together.
+    by_date = readings.repartition(*schemas.DAY_COLUMNS, "wthr_date")
+    return by_date.join(F.broadcast(hotels), "geohash", "left")

@@ -31,7 +31,7 @@ def stream_enrich_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A hotel has its weather as soon as the first reading of the day arrives.
     """
-    hotels = materialize(read_geocoded_hotels(spark, sf_dir))
+    hotels = read_geocoded_hotels(spark, sf_dir)
     job = EnrichmentStream(spark, scratch_path(spark, "enrichment"))
     run_replay(_halves(spark, sf_dir, "weather_feed"), lambda feed: job.start(feed, hotels))
     return job.result()

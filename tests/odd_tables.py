@@ -51,7 +51,7 @@ NAMES = [
     "Harbor Inn",
     "Harbour Inns 2",
     "Café Royal",
-    "Café Royal",
+    "Cafe\u0301\u00a0Royal",
     "\U0001f3e8 Hut",
     "Hut",
     'The "Mill", 100%\\',

@@ -35,7 +35,7 @@ def strict_date(text):
 
 def test_only_exactly_spelled_real_dates_are_dates(evaluate):
     texts = {"", "2024", "2024-1-5", "2023-02-29", "0000-01-01", "20245-1-01", "2024-01-05\n"}
-    characters = "019-+ T/\t\0٣"
+    characters = "019-+ T/\t\0\u0663"
     for first, second in product(range(10), repeat=2):
         for changes in product(characters, repeat=2):
             letters = list("2024-02-29")

@@ -78,7 +78,7 @@ def test_archived_lines_restore_to_equal_hotels_even_in_pieces(spark, hotel_file
 
 def test_every_value_survives_a_handover(spark, frame, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', "\\", '\\"', "a\r\nb", "%null", "%0A", "\0", "#", ","]
-    texts += ["﻿name", "\t", "\x01", "é" * 20_000, "null", "NaN"]
+    texts += ["\ufeffname", "\t", "\x01", "é" * 20_000, "null", "NaN"]
     numbers = [None, NAN, math.inf, -0.0, 0.1 + 0.2, 5e-324]
     hotels = [hotel(-(2**63), x, 1.0, *[text] * 4) for text, x in product(texts, numbers)]
     hotels.append((None,) * 7)

@@ -10,7 +10,6 @@ from lodgeclime import schemas
 from lodgeclime.geocoding.geocoders import LoggedGeocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import hotels_per_cell, placed_hotels
-from lodgeclime.sources.scratch import materialize
 from lodgeclime.sources.tables import read_table
 from lodgeclime.streaming import queries, sql
 from lodgeclime.streaming.enrichment import EnrichmentStream
@@ -82,8 +81,9 @@ def run_roughly(spark, tmp_path):
         yield run
 
 
+@pytest.mark.usefixtures("either_size")
 def test_enrichment_keeps_one_whole_reading_per_key(run_roughly, odd_dir, hotels, geocoder):
-    located = materialize(geocode_and_fill(hotels, geocoder))
+    located = geocode_and_fill(hotels, geocoder)
     saved = run_roughly(EnrichmentStream, ["weather_feed"], located).result()
     fixed = saved.select("wthr_date", "geohash", *schemas.HOTELS.names)
     assert_matches_sql(fixed, odd_dir, sql.ENRICHED_FEED_KEYS_AND_HOTELS)
