@@ -1,52 +1,14 @@
-"""Join keys that similar texts share, so that texts needn't be compared each with each."""
-
-from itertools import combinations, product
+"""Join keys that texts with many trigrams in common are likely to share."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECES = 6
 BANDS = 56
 HASHES_PER_BAND = 8
 
 
-def with_edit_keys(
-    rows: DataFrame, text: str, edits: int, needed: Column, probe: bool
-) -> DataFrame:
-    """Copy rows once per `edit_key`; rows where keys aren't `needed` get the single key 0.
-
-    A text is cut into `PIECES` pieces, of which its edits can spoil at most `edits`. There is one
-    key for each choice of spoiled pieces: the hash of all the others. The `probe` side also tries
-    every way in which those pieces may have grown or shrunk. So, of two texts within `edits` edits,
-    a probe key of the longer is always a plain key of the shorter.
-    """
-    growths = [
-        growth
-        for growth in product(range(-edits, edits + 1) if probe else [0], repeat=edits)
-        if sum(map(abs, growth)) <= edits and sum(growth) >= 0
-    ]
-    choices = ", ".join(
-        f"array{(*spoiled, *growth, sum(growth))}"
-        for spoiled, growth in product(combinations(range(PIECES), edits), growths)
-    )
-    rows = rows.withColumn("_choice", F.explode_outer(F.when(needed, F.expr(f"array({choices})"))))
-    choice = F.col("_choice")
-    plain_length = F.length(text) - choice[2 * edits]
-
-    def cut(piece: Column) -> Column:
-        return F.floor(piece * plain_length / PIECES).cast("int")
-
-    intact, start, shift = [], F.lit(0), F.lit(0)
-    for n in range(edits):
-        intact += [choice[n], F.substring(text, start + 1, cut(choice[n]) + shift - start)]
-        shift = shift + choice[edits + n]
-        start = cut(choice[n] + 1) + shift
-    key = F.xxhash64(plain_length, *intact, F.substr(text, start + 1))
-    return rows.withColumn("edit_key", F.when(needed, key).otherwise(0)).drop("_choice")
-
-
 def trigram_signature(text: str) -> Column:
     """Of a text of three code points or more: its trigrams as numbers, `grams`, and `bands`.
 

@@ -19,8 +19,7 @@ _COLUMNS = """
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each hotel's latest change, with `deleted` in place of `op`."""
-    flagged = changes.withColumn("deleted", F.col("op") == "delete").drop("op")
-    return newest(flagged, ["id"], *CHANGE_ORDER)
+    return newest(_flag_deletes(changes), ["id"], *CHANGE_ORDER)
 
 
 class Catalogue:
@@ -38,7 +37,7 @@ class Catalogue:
         self._table.rewrite(self._table.parts_of(hotels), rows.withColumn("deleted", F.lit(False)))
 
     def apply(self, changes: DataFrame) -> None:
-        self._table.merge(last_changes(changes), _keep_latest)
+        self._table.merge(_flag_deletes(changes), _keep_latest)
 
     def read(self) -> DataFrame:
         """The present hotels, with the `change_id` that each comes from, if any."""
@@ -48,7 +47,10 @@ class Catalogue:
 
 def _keep_latest(rows: DataFrame) -> DataFrame:
     """One row for each id that has changed; all original rows, repeats too, for the others."""
-    changes = rows.where(F.isnotnull("change_id"))
+    changed = newest(rows.where(F.isnotnull("change_id")), ["id"], *CHANGE_ORDER)
     originals = rows.where(F.isnull("change_id"))
-    untouched = salted_join(originals, changes.select("id"), ["id"], "left_anti")
-    return newest(changes, ["id"], *CHANGE_ORDER).unionByName(untouched)
+    return changed.unionByName(salted_join(originals, changed.select("id"), ["id"], "left_anti"))
+
+
+def _flag_deletes(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("deleted", F.col("op") == "delete").drop("op")

@@ -1,7 +1,7 @@
 """One hotel listed under several ids: nearly the same name at nearly the same place.
 
 Listings of one name that lie very close together form a clump. Clumps meet only within a small
-block of the map, and in a crowded block only if their names share a key.
+block of the map, and in a crowded block only if their names are much alike.
 """
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,13 @@ from lodgeclime.functions.sphere import is_usable
 from lodgeclime.functions.text import normal_form
 from lodgeclime.operators.clumps import PAIR, Clumping
 from lodgeclime.operators.components import connected_components
-from lodgeclime.operators.joins import memory_bytes, salted_join, sized_join, suffixed
-from lodgeclime.operators.similar_text import with_edit_keys
+from lodgeclime.operators.edit_join import edit_candidates
+from lodgeclime.operators.joins import salted_join, suffixed
 from lodgeclime.schemas import SPOT
-from lodgeclime.sources.scratch import materialize, materialize_measuring
+from lodgeclime.sources.scratch import materialize
 
 WITHIN_KM = 0.2
 MAX_EDITS = 2
-# In a block with more clumps than this, name keys are cheaper than comparing names.
-CROWDED_BLOCK = 1024
 # Each listing of a clump pairs with all of another's, so even modest clumps are split.
 PAIRING_SHARD_ROWS = 256
 
@@ -81,19 +79,14 @@ def _listings_and_clumps(hotels: DataFrame, clumping: Clumping) -> tuple[DataFra
 
 def _similar_clumps(clumps: DataFrame, clumping: Clumping, max_edits: int) -> DataFrame:
     """Each pair of different clumps that may touch and whose names are few `edits` apart, once."""
-    homes = clumping.in_own_block(clumps)
-    crowded = homes.groupBy("block").count().where(F.col("count") > CROWDED_BLOCK)
-    crowded, measured = materialize_measuring(crowded, bytes=memory_bytes(crowded))
-
-    def keyed(rows: DataFrame, end: str, probe: bool) -> DataFrame:
-        rows = sized_join(rows, crowded, measured["bytes"], ["block"], "left")
-        rows = with_edit_keys(rows, "clump.name", max_edits, F.isnotnull("count"), probe)
-        # One number sorts faster than a block, and chance meetings fail the tests below.
-        rows = rows.withColumn("meeting", F.xxhash64("block", "edit_key"))
-        return suffixed(rows, end, but=["meeting"])
-
-    visitors = keyed(clumping.in_near_blocks(clumps), "a", probe=False)
-    met = visitors.join(keyed(homes, "b", probe=True), "meeting")
+
+    def side(in_blocks: DataFrame, end: str) -> DataFrame:
+        # Blocks that share a hash by chance fail the test of distance below.
+        shared = {"group": F.xxhash64("block"), "text": F.col("clump.name")}
+        return suffixed(in_blocks.withColumns(shared), end, but=list(shared))
+
+    visitors = side(clumping.in_near_blocks(clumps), "a")
+    met = edit_candidates(visitors, side(clumping.in_own_block(clumps), "b"), max_edits)
     longer_by = F.length("clump_b.name") - F.length("clump_a.name")
     in_order = (longer_by > 0) | ((longer_by == 0) & (F.col("clump_a") < F.col("clump_b")))
     edits = F.levenshtein("clump_a.name", "clump_b.name", max_edits)

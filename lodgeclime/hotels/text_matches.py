@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeclime.functions.minhash import trigram_signature
 from lodgeclime.functions.sphere import is_usable
 from lodgeclime.functions.text import normal_form
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.joins import salted_join, spread, suffixed
 from lodgeclime.operators.projections import with_costly_columns
-from lodgeclime.operators.similar_text import trigram_signature
 from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 

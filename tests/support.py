@@ -85,7 +85,7 @@ def large_input_paths(spark: SparkSession):
         "operators.ranks.BUCKETS": 32,
         "operators.cubes.LEAF_POINTS": 6,
         "operators.upserts.MAX_PUSHED_VALUES": 1,
-        "hotels.duplicates.CROWDED_BLOCK": 2,
+        "operators.edit_join.CROWDED_GROUP": 2,
         "hotels.duplicates.PAIRING_SHARD_ROWS": 2,
         "hotels.text_matches.PAIRING_SHARD_ROWS": 2,
     }

@@ -3,19 +3,21 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
 from itertools import product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lodgeclime.functions.minhash import trigram_signature
 from lodgeclime.operators.components import connected_components
+from lodgeclime.operators.edit_join import edit_candidates
 from lodgeclime.operators.joins import salted_join, staged_join
 from lodgeclime.operators.nearest import nearest
 from lodgeclime.operators.picks import newest, pick_one, thin_out
 from lodgeclime.operators.ranks import percentile, values_at_ranks
 from lodgeclime.operators.sequences import Sequences
-from lodgeclime.operators.similar_text import trigram_signature, with_edit_keys
 from tests.support import (
     NAN,
     assert_same_rows,
@@ -168,22 +170,29 @@ def test_nearest_equals_brute_force(frame, as_if_large, k, within_km):
     assert_same_rows(found, expected)
 
 
-def test_texts_within_two_edits_always_share_a_key(frame):
+@pytest.mark.parametrize("edits", [0, 1, 2])
+def test_texts_few_edits_apart_meet_however_finely_they_are_cut(frame, monkeypatch, edits):
+    monkeypatch.setattr("lodgeclime.operators.edit_join.CROWDED_GROUP", 0)
     chance = random.Random(9)
     letters = "abcé\U0001f3e8 "
 
-    def edit(text):
+    def edit(text, _):
         at = chance.randint(0, len(text))
         return text[:at] + chance.choice(["", *letters]) + text[at + chance.randint(0, 1) :]
 
     texts = ["".join(chance.choices(letters, k=chance.randint(0, 24))) for _ in range(600)]
-    pairs = [(n, *sorted([text, edit(edit(text))], key=len)) for n, text in enumerate(texts)]
-    rows = frame(pairs, "pair int, shorter string, longer string")
-    plain, probe = (
-        with_edit_keys(rows, text, 2, F.lit(True), text == "longer").select("pair", "edit_key")
-        for text in ("shorter", "longer")
-    )
-    assert plain.intersect(probe).select("pair").distinct().count() == len(pairs)
+    edited = [sorted([text, reduce(edit, range(edits), text)], key=len) for text in texts]
+    pairs = frame([(n, *pair) for n, pair in enumerate(edited)], "group long, a string, b string")
+    shorter = pairs.selectExpr("group", "a AS text", "group AS pair")
+    met = edit_candidates(shorter, pairs.selectExpr("group", "b AS text"), edits)
+    assert met.distinct().count() == len(texts)
+
+
+def test_texts_with_a_long_common_beginning_are_not_all_paired(spark):
+    name = F.concat(F.lit("grand hotel plaza "), F.md5(F.col("id").cast("string")).substr(1, 7))
+    names = spark.range(3000).withColumns({"group": F.lit(0).cast("long"), "text": name})
+    met = edit_candidates(names, names.withColumnRenamed("id", "other"), edits=2)
+    assert met.where("id != other").distinct().count() < 3000 * 3000 / 100
 
 
 def test_trigram_numbers_stand_for_trigrams_one_to_one(frame):
