@@ -1 +1 @@
-"""Column expressions: geohashes, distances, dates, text and geocoder replies."""
+"""Column expressions: geohashes, distances, dates, text, MinHash and geocoder replies."""

@@ -3,26 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.functions.minhash import trigram_signature
 from lodgeclime.functions.sphere import is_usable
 from lodgeclime.functions.text import normal_form
 from lodgeclime.hotels.coordinates import lacks_coordinate
-from lodgeclime.operators.joins import salted_join, spread, suffixed
-from lodgeclime.operators.projections import with_costly_columns
+from lodgeclime.operators.joins import salted_join, suffixed
+from lodgeclime.operators.trigram_join import PAIRING_SHARD_ROWS, similar_texts
 from lodgeclime.schemas import SPOT
 from lodgeclime.sources.scratch import materialize
 
-MIN_SIMILARITY = 0.75
-# Every row of a shard meets all rows of its key on the other side, so shards are kept small.
-PAIRING_SHARD_ROWS = 1000
-
 
 def text_matches(hotels: DataFrame) -> DataFrame:
     """Pairs of an `id` lacking a coordinate and a located `match_id` that it could borrow from.
 
-    `similarity` is the exact Jaccard index of the trigrams of name, address and city. Candidates
-    come from MinHash bands over distinct texts, which miss 0.3% of pairs right at the threshold
-    and next to none above it.
+    `similarity` is the Jaccard index of the trigrams of name, address and city: see
+    `similar_texts`. Each distinct text is compared once, however many hotels have it.
     """
     described = hotels.dropna(subset=["id", "name", "address", "city"])
     described = described.where(lacks_coordinate() | is_usable(*SPOT)).select(
@@ -31,37 +25,15 @@ def text_matches(hotels: DataFrame) -> DataFrame:
         is_usable(*SPOT).alias("located"),
     )
     # From here on a text travels as its digest, which is short and as good as unique.
-    described = described.where(F.length("text") >= 3).withColumn("digest", F.unhex(F.md5("text")))
+    described = described.where(F.length("text") >= 3).withColumn("key", F.unhex(F.md5("text")))
     owners = materialize(described.distinct())
 
-    pairs = _similar_texts(owners.drop("id").distinct())
+    pairs = similar_texts(owners.drop("id").withColumnRenamed("located", "is_right").distinct())
     for end, located in (("a", False), ("b", True)):
-        ids = suffixed(owners.where(F.col("located") == located).select("digest", "id"), end)
-        pairs = salted_join(ids, pairs, [f"digest_{end}"], shard_rows=PAIRING_SHARD_ROWS)
+        ids = suffixed(owners.where(F.col("located") == located).select("key", "id"), end)
+        pairs = salted_join(ids, pairs, [f"key_{end}"], shard_rows=PAIRING_SHARD_ROWS)
     return (
         pairs.where(F.col("id_a") != F.col("id_b"))
         .groupBy(F.col("id_a").alias("id"), F.col("id_b").alias("match_id"))
         .agg(F.max("similarity").alias("similarity"))
     )
-
-
-def _similar_texts(texts: DataFrame) -> DataFrame:
-    """Pairs of an unlocated `digest_a` and a located `digest_b` whose texts are similar enough."""
-    signed = spread(texts, "digest").withColumn("signature", trigram_signature("text"))
-    grams = F.array_distinct("signature.grams").alias("grams")
-    texts = materialize(signed.select("digest", "located", grams, "signature.bands"))
-    seeking, located = texts.where(~F.col("located")), texts.where("located")
-
-    def banded(side: DataFrame, end: str) -> DataFrame:
-        return side.select(F.col("digest").alias(f"digest_{end}"), F.explode("bands").alias("band"))
-
-    met = salted_join(
-        banded(located, "b"), banded(seeking, "a"), ["band"], shard_rows=PAIRING_SHARD_ROWS
-    )
-    pairs = met.select("digest_a", "digest_b").distinct()
-    for end, side in (("a", seeking), ("b", located)):
-        pairs = pairs.join(suffixed(side.select("digest", "grams"), end), f"digest_{end}")
-    shared = F.array_size(F.array_intersect("grams_a", "grams_b"))
-    similarity = shared / (F.array_size("grams_a") + F.array_size("grams_b") - shared)
-    scored = with_costly_columns(pairs, similarity=similarity).drop("grams_a", "grams_b")
-    return scored.where(F.col("similarity") >= MIN_SIMILARITY)

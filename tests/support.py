@@ -86,6 +86,8 @@ def large_input_paths(spark: SparkSession):
         "operators.cubes.LEAF_POINTS": 6,
         "operators.upserts.MAX_PUSHED_VALUES": 1,
         "operators.edit_join.CROWDED_GROUP": 2,
+        "operators.trigram_join.CROWDED_BAND": 1,
+        "operators.trigram_join.PAIRING_SHARD_ROWS": 2,
         "hotels.duplicates.PAIRING_SHARD_ROWS": 2,
         "hotels.text_matches.PAIRING_SHARD_ROWS": 2,
     }

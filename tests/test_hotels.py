@@ -93,7 +93,7 @@ def test_a_heap_of_copies_is_grouped_without_pairing_them(spark):
     assert tuples(groups) == [(0, 100_000)]
 
 
-def test_text_matches_are_all_true_and_nearly_complete(spark, either_dir):
+def test_text_matches_are_all_true_and_nearly_complete(spark, either_dir, either_size):
     found = set(tuples(queries.approx_hotel_text_matches(spark, either_dir)))
     true = set(tuples(run_sql(either_dir, sql.ALL_HOTEL_TEXT_MATCHES)))
     assert found <= true

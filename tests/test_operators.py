@@ -18,6 +18,7 @@ from lodgeclime.operators.nearest import nearest
 from lodgeclime.operators.picks import newest, pick_one, thin_out
 from lodgeclime.operators.ranks import percentile, values_at_ranks
 from lodgeclime.operators.sequences import Sequences
+from lodgeclime.operators.trigram_join import similar_texts
 from tests.support import (
     NAN,
     assert_same_rows,
@@ -215,3 +216,19 @@ def test_texts_at_the_similarity_threshold_nearly_always_share_a_band(frame):
     pairs = frame([(stem + letters(5), stem + letters(5)) for stem in stems], "a string, b string")
     meet = F.arrays_overlap(trigram_signature("a")["bands"], trigram_signature("b")["bands"])
     assert pairs.where(meet).count() >= 0.99 * len(stems)
+
+
+def test_dividing_crowded_bands_loses_no_pair(frame, monkeypatch):
+    chance = random.Random(8)
+    names = {"".join(chance.choices("abcdefgh", k=chance.randint(0, 14))) for _ in range(300)}
+    listings = sorted(f"{name} 12 long harbour quay ton" for name in names)
+    rows = [(number, number % 2 == 0, text) for number, text in enumerate(listings)]
+    texts = frame(rows, "key long, is_right boolean, text string")
+
+    def pairs(crowded_band):
+        monkeypatch.setattr("lodgeclime.operators.trigram_join.CROWDED_BAND", crowded_band)
+        return tuples(similar_texts(texts))
+
+    undivided = pairs(len(rows))
+    assert len(undivided) > 100
+    assert pairs(0) == undivided
