@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.dates import iso_date
+from lodgeclime.functions.geohash import CELLS
 from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.plans import enrichment
 from lodgeclime.sources import day_folders, folders
 from lodgeclime.sources.scratch import materialize_measuring
-from lodgeclime.weather.readings import cell_day_medians, cell_name, is_plausible_temperature
+from lodgeclime.weather.readings import CELL_DATE, cell_day_medians, is_plausible_temperature
 
 logger = logging.getLogger(__name__)
 
@@ -82,10 +83,10 @@ def kept_reading_error(weather: DataFrame) -> DataFrame:
     `unsound_picks` counts cells whose kept temperature is missing or implausible although a valid
     one was there. The errors are the others' distances from their cell's median.
     """
-    medians = cell_day_medians(weather).select("reading_date", "median_c", cell_name())
-    kept = enrichment.one_per_cell_day(weather).withColumn("reading_date", iso_date("wthr_date"))
+    keys = {"cell": CELLS.cell("lat", "lng"), "reading_date": iso_date("wthr_date")}
+    kept = enrichment.one_per_cell_day(weather).withColumns(keys)
     error = F.when(is_plausible_temperature(), F.abs(F.col("avg_tmpr_c") - F.col("median_c")))
-    dates = kept.join(medians, ["geohash", "reading_date"]).groupBy("reading_date")
+    dates = kept.join(cell_day_medians(weather), CELL_DATE).groupBy("reading_date")
     return dates.agg(
         F.count("*").alias("cells"),
         F.count_if(error.isNull()).alias("unsound_picks"),

@@ -4,18 +4,20 @@ Hotels that lack a coordinate are geocoded, both tables get a geohash, weather i
 reading per cell and date, and each reading is joined to the hotels of its cell.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
-from lodgeclime.functions.geohash import DEFAULT_LENGTH, Grid, geohash
+from lodgeclime.functions.geohash import DEFAULT_LENGTH, Grid
 from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import with_numeric_coordinates
 from lodgeclime.operators.joins import fits_broadcast, memory_bytes, salted_join, shuffle_partitions
 from lodgeclime.operators.picks import pick_one
+from lodgeclime.operators.projections import with_costly_columns
 from lodgeclime.sources import day_folders, hotel_csv
 from lodgeclime.sources.scratch import materialize, materialize_measuring
+from lodgeclime.weather.readings import STATION
 
 CELL_DAY = ["wthr_date", "geohash"]
 MIN_FILE_BYTES = 32 << 20
@@ -64,13 +66,13 @@ def save_enriched(
 
 
 def geohash_weather(weather: DataFrame, length: int = DEFAULT_LENGTH) -> DataFrame:
-    numeric = with_numeric_coordinates(weather, ["lat", "lng"])
-    return numeric.withColumn("geohash", geohash("lat", "lng", length))
+    grid = Grid(length)
+    return _with_geohash(with_numeric_coordinates(weather, STATION), grid, grid.cell(*STATION))
 
 
 def geohash_hotels(hotels: DataFrame, length: int = DEFAULT_LENGTH) -> DataFrame:
-    numeric = with_numeric_coordinates(hotels)
-    return numeric.withColumn("geohash", geohash("latitude", "longitude", length))
+    grid = Grid(length)
+    return _with_geohash(with_numeric_coordinates(hotels), grid, grid.cell(*schemas.SPOT))
 
 
 def one_per_cell_day(weather: DataFrame, length: int = DEFAULT_LENGTH) -> DataFrame:
@@ -79,9 +81,9 @@ def one_per_cell_day(weather: DataFrame, length: int = DEFAULT_LENGTH) -> DataFr
     This is what keeps the join from multiplying hotels by readings. Nothing is validated.
     """
     grid = Grid(length)
-    readings = with_numeric_coordinates(weather, ["lat", "lng"]).select(schemas.WEATHER.names)
-    kept = pick_one(readings.withColumn("cell", grid.cell("lat", "lng")), ["wthr_date", "cell"])
-    return kept.withColumn("geohash", grid.name("cell")).drop("cell")
+    readings = with_numeric_coordinates(weather, STATION).select(schemas.WEATHER.names)
+    kept = pick_one(readings.withColumn("cell", grid.cell(*STATION)), ["wthr_date", "cell"])
+    return _with_geohash(kept, grid, F.col("cell")).drop("cell")
 
 
 def join_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -134,3 +136,9 @@ def with_hotel_lists(readings: DataFrame, hotels: DataFrame) -> DataFrame:
 def extract_cell(spark: SparkSession, output: str, cell: str) -> DataFrame:
     """One cell's rows from a saved output. The filter is pushed into the Parquet scan."""
     return day_folders.read_enriched(spark, output).where(F.col("geohash") == cell)
+
+
+def _with_geohash(rows: DataFrame, grid: Grid, cell: Column) -> DataFrame:
+    # A later filter on the text would otherwise compute the cell anew for each half of each digit.
+    numbered = with_costly_columns(rows, _cell=cell)
+    return numbered.withColumn("geohash", grid.name("_cell")).drop("_cell")
