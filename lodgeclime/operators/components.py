@@ -42,7 +42,7 @@ def _stars(edges: DataFrame, chunk_edges: int) -> DataFrame:
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_edges):
-            nodes, centres = _smallest_reachable(chunk["a"].to_numpy(), chunk["b"].to_numpy())
+            nodes, centres = smallest_reachable(chunk["a"].to_numpy(), chunk["b"].to_numpy())
             yield pa.record_batch({"node": nodes, "centre": centres})
 
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
@@ -66,7 +66,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some edges and the smallest node each reaches, by hooking and shortcutting."""
     nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = np.split(index, 2)

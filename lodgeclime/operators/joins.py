@@ -1,18 +1,18 @@
 """Equi-joins that stay balanced when a few keys hold much of one side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lodgeclime.sources.scratch import materialize_measuring
 
 BROADCAST_BYTES = 64 << 20
 SHARD_ROWS = 10_000
-# Only this many of the hottest keys are split, so any other key holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+# Where the hot keys are too many to broadcast, those with this share of all shards still are.
+HEAVY_SHARE = 1e-5
 
 
 def salted_join(
@@ -25,23 +25,16 @@ def salted_join(
     """`crowded.join(other, keys, how)`, with each hot key of `crowded` split into shards.
 
     The rows of a hot key are dealt over shards of about `shard_rows`, and its rows in `other` are
-    copied to every shard. Other keys cost nothing extra. `crowded` is read twice, the first time
-    only to count keys. `how` is inner, left, left_semi, left_anti or right.
+    copied to every shard. Other keys cost nothing extra. `crowded` is read twice: now, only to
+    count keys, and when the result is used. `how` is inner, left, left_semi, left_anti or right.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "right"):
         raise ValueError(f"a salted join can't be of type {how!r}")
     if how == "right":
         crowded = crowded.where(reduce(Column.__and__, map(F.isnotnull, keys)))
-    hot = F.broadcast(_hot_keys(crowded, keys, shard_rows or SHARD_ROWS))
-
-    def with_shard_count(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").drop("_key")
-
-    # The partition number separates identical rows. Unlike a random number or a row's position,
-    # it is the same when a lost task runs again.
-    scatter = F.xxhash64(*crowded.columns, F.spark_partition_id())
+    with_shard_count = _shard_counter(crowded, keys, shard_rows or SHARD_ROWS)
     is_hot = F.isnotnull("_shards")
-    shard = F.when(is_hot, F.pmod(scatter, F.col("_shards"))).otherwise(0)
+    shard = F.when(is_hot, F.pmod(_scatter(crowded), F.col("_shards"))).otherwise(0)
     dealt = with_shard_count(crowded).withColumn("_shard", shard).drop("_shards")
     every_shard = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
     copied = with_shard_count(other).withColumn("_shard", F.explode(every_shard))
@@ -56,28 +49,38 @@ def salted_join(
 
 
 def sized_join(
-    crowded: DataFrame, other: DataFrame, other_bytes: int, keys: Sequence[str], how: str = "inner"
+    crowded: DataFrame,
+    other: DataFrame,
+    other_bytes: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Broadcast `other` if its measured size allows, and fall back to `salted_join` if not."""
-    if fits_broadcast(other_bytes):
+    if fits_broadcast(other_bytes, broadcast_bytes):
         return crowded.join(F.broadcast(other), list(keys), how)
     return salted_join(crowded, other, keys, how)
 
 
 def staged_join(
-    crowded: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    crowded: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """`sized_join` for an `other` of unknown size, which is computed now in order to measure it."""
     other, measured = materialize_measuring(other, bytes=memory_bytes(other))
-    return sized_join(crowded, other, measured["bytes"], keys, how)
+    return sized_join(crowded, other, measured["bytes"], keys, how, broadcast_bytes)
 
 
-def fits_broadcast(measured_bytes: int) -> bool:
-    return measured_bytes <= BROADCAST_BYTES
+def fits_broadcast(measured_bytes: int, broadcast_bytes: int | None = None) -> bool:
+    """Whether a size is within the caller's limit, by default `BROADCAST_BYTES`."""
+    return measured_bytes <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
 
 
 def memory_bytes(rows: DataFrame, where: Column | None = None) -> Column:
-    """An aggregate: the uncompressed size of rows made of numbers, text and structs of them."""
+    """An aggregate: the uncompressed size of rows of numbers, text, bytes, structs and arrays."""
     size = sum(_field_bytes(F.col(field.name), field.dataType) for field in rows.schema) + 16
     return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
 
@@ -99,17 +102,55 @@ def suffixed(rows: DataFrame, suffix: str, but: Sequence[str] = ()) -> DataFrame
     return rows.toDF(*[name if name in but else f"{name}_{suffix}" for name in rows.columns])
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame:
-    """At most `MAX_HOT_KEYS` rows of two numbers: a key's hash and how many shards it needs."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    hottest = sizes.where(F.col("count") > shard_rows).orderBy(F.desc("count"), "_key")
-    shards = F.ceil(F.col("count") / shard_rows)
-    return hottest.limit(MAX_HOT_KEYS).select("_key", shards.alias("_shards"))
+def _shard_counter(
+    crowded: DataFrame, keys: Sequence[str], shard_rows: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Count the keys now. The function returned adds `_shards` to rows: null for a cool key."""
+    sizes = crowded.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    shards = F.ceil(F.col("count") / shard_rows).alias("_shards")
+    hot = sizes.where(F.col("count") > shard_rows).select("_key", shards)
+    hot, found = materialize_measuring(hot, bytes=memory_bytes(hot), shards=F.sum("_shards"))
+
+    def with_shard_count(rows: DataFrame) -> DataFrame:
+        if not found["shards"]:
+            return rows.withColumn("_shards", F.lit(None).cast("long"))
+        keyed = rows.withColumn("_key", F.xxhash64(*keys))
+        if fits_broadcast(found["bytes"]):
+            return keyed.join(F.broadcast(hot), "_key", "left").drop("_key")
+        # Rows of heavy keys get their count first, and are scattered while the others fetch theirs.
+        heavy = hot.where(F.col("_shards") >= found["shards"] * HEAVY_SHARE).toDF("_key", "_heavy")
+        keyed = keyed.join(F.broadcast(heavy), "_key", "left")
+        keyed = keyed.withColumn("_key", F.nvl2("_heavy", _scatter(rows), "_key"))
+        counted = keyed.join(hot, "_key", "left")
+        return counted.withColumn("_shards", F.coalesce("_heavy", "_shards")).drop("_key", "_heavy")
+
+    return with_shard_count
+
+
+def _scatter(rows: DataFrame) -> Column:
+    # The partition number separates identical rows. Unlike a random number or a row's position,
+    # it is the same when a lost task runs again.
+    return F.xxhash64(F.spark_partition_id(), *_hashable(rows.schema, F.col))
+
+
+def _hashable(schema: StructType, column: Callable[[str], Column]) -> list[Column]:
+    """The fields of a row or struct, less the maps and variants that Spark refuses to hash."""
+    fields = []
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            fields += _hashable(field.dataType, column(field.name).getField)
+        elif not any(kind in field.dataType.simpleString() for kind in ("map<", "variant")):
+            fields.append(column(field.name))
+    return fields
 
 
 def _field_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum(_field_bytes(value[field.name], field.dataType) for field in kind) + 16
-    if isinstance(kind, StringType):
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _field_bytes(item, kind.elementType))
+        total = F.aggregate(sizes, F.lit(16).cast("long"), lambda so_far, size: so_far + size)
+        return F.coalesce(total, F.lit(8))
+    if isinstance(kind, StringType | BinaryType):
         return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
     return F.lit(8)
