@@ -11,13 +11,14 @@ def carried(rows: DataFrame) -> Column:
 
 
 def restored(worked: DataFrame, original: DataFrame, /, **added: Column) -> DataFrame:
-    """Unpack `carried` into the columns of `original`, followed or replaced by the added ones."""
-    kept = [
-        F.col("carried")[f"c{number}"].alias(name)
+    """Unpack `carried` into the columns of `original`, and add others as `withColumns` would."""
+    columns = [
+        added.pop(name.lower()).alias(name.lower())
+        if name.lower() in added
+        else F.col("carried")[f"c{number}"].alias(name)
         for number, name in enumerate(original.columns)
-        if name.lower() not in added
     ]
-    return worked.select(*kept, *[value.alias(name) for name, value in added.items()])
+    return worked.select(*columns, *[value.alias(name) for name, value in added.items()])
 
 
 def _quoted(name: str) -> Column:
