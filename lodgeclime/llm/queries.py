@@ -1,9 +1,21 @@
 """Each operator applied to its whole table, as a function of `(spark, sf_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeclime.llm import packing, recipe, token_files
+from lodgeclime.llm import (
+    language,
+    packing,
+    quality_classifier,
+    quality_rules,
+    recipe,
+    simhash,
+    token_files,
+    top_k,
+    toxicity,
+    web_archives,
+)
+from lodgeclime.llm.samples import in_fold
 from lodgeclime.llm.tables import read_corpus_table
 from lodgeclime.llm.tokens import tokenizer_file
 from lodgeclime.sources.scratch import scratch_path
@@ -17,6 +29,29 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_pieces(_with_checksum_for_ids(pieces), capacity)
 
 
+def best_matching_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest quantised inner product."""
+    vectors = top_k.quantise(read_corpus_table(spark, sf_dir, "embeddings"), recipe.VECTOR_SCALE)
+    queries = vectors.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)
+    return top_k.search(top_k.build_index(vectors), queries, recipe.NEIGHBOURS)
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the limits of its language and source."""
+    counted = quality_rules.with_counts(read_corpus_table(spark, sf_dir, "documents"))
+    judged = quality_rules.judge(counted.drop("text"))
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "failed_rules")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's learned quality score, and whether its label was withheld from training."""
+    held_out = in_fold(*recipe.QUALITY_HOLDOUT)
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
+    scored = quality_classifier.with_quality(docs, quality_classifier.fit_quality(docs, labels))
+    return _decisions(scored, held_out, recipe.GOOD_QUALITY)
+
+
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as token files; give each one's place, size and checksum as read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -25,5 +60,53 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_checksum_for_ids(token_files.read_token_files(spark, folder))
 
 
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents of the training mixture, once per epoch that takes them."""
+    return recipe.mix(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the smallest id in its group."""
+    docs = simhash.with_fingerprints(read_corpus_table(spark, sf_dir, "documents"))
+    grouped = simhash.label_groups(docs.select("doc_id", "fingerprint"))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return grouped.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's learned toxicity score, and whether its label was withheld from training."""
+    held_out = in_fold(*recipe.TOXICITY_HOLDOUT)
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
+    scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return _decisions(scored, held_out, toxicity.THRESHOLD)
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by its text, and whether it was withheld from the profiles."""
+    held_out = in_fold(*recipe.LANGUAGE_HOLDOUT)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    found = language.with_language(docs, language.fit_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the pages into web archives; give each one's record and full payload as read back."""
+    folder = scratch_path(spark, "archives")
+    web_archives.write_archives(read_corpus_table(spark, sf_dir, "pages"), folder)
+    digests = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    records = web_archives.read_archives(spark, folder).withColumns(digests).drop("payload")
+    resolved = web_archives.resolve_revisits(records, list(digests))
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
+
+
 def _with_checksum_for_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _decisions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

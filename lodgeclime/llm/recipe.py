@@ -1,6 +1,46 @@
 """The settings with which the ready-made queries and the corpus pipeline run the operators."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodgeclime.llm.mixing import Level, mix_to_weights
+
 SEQUENCE_TOKENS = 2048
 # The ids that end a document in packed sequences and in token files.
 SEQUENCE_END_ID = 0
 FILE_END_ID = 2
+
+# For each model, the number of folds and the one that it never learns from.
+QUALITY_HOLDOUT = 4, 2
+TOXICITY_HOLDOUT = 5, 0
+LANGUAGE_HOLDOUT = 4, 2
+GOOD_QUALITY = 0.7
+
+VECTOR_SCALE = 64
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+# The sources of each curated domain. Any other source belongs to the web.
+DOMAINS = {
+    "reference": ["src1", "src2"],
+    "books": ["src3", "src4", "src5"],
+    "news": ["src6", "src7", "src8", "src9"],
+}
+MIXTURE = (
+    Level("domain", {"web": 0.4, "reference": 0.2, "books": 0.2, "news": 0.2}),
+    Level("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}, default=0.02),
+    Level("source"),
+)
+MAX_EPOCHS = 2
+MIXTURE_SEED = 1
+
+
+def domain() -> Column:
+    curated = [F.when(F.col("source").isin(sources), name) for name, sources in DOMAINS.items()]
+    return F.coalesce(*curated, F.lit("web"))
+
+
+def mix(docs: DataFrame) -> DataFrame:
+    """As many tokens as the documents have, at the weights of `MIXTURE`; adds `domain`, `epoch`."""
+    docs = docs.withColumn("domain", domain())
+    return mix_to_weights(docs, MIXTURE, max_epochs=MAX_EPOCHS, seed=MIXTURE_SEED)
