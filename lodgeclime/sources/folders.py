@@ -7,10 +7,17 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # One lookup of the whole name, rather than a call to the JVM for each part of it.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, so that a task doesn't take it for one on its own machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -35,6 +42,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote under one folder to the same places under another."""
+    make(spark, target)
+    for name in children(spark, source):
+        if "=" in name:
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+        elif name.startswith("part-"):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Save a small JSON file under a new name. Readers see all of it or nothing."""
     files, draft = _locate(spark, f"{path}.draft")

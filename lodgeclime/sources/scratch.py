@@ -29,11 +29,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back, on leaving, the scratch space taken inside. A job that never ends needs this."""
     folder = OwnFolder(spark, scratch_path(spark, "scope"))
-    outer = _scope.set(folder.path)
     try:
-        yield
+        with _within(folder):
+            yield
     finally:
-        _scope.reset(outer)
         folder.remove()
 
 
@@ -53,6 +52,32 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+class Passes:
+    """The tables of an iteration, each of which replaces the one before and frees its space."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """`materialize_measuring`, after which the previous table can no longer be read."""
+        folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "pass"))
+        with _within(folder):
+            saved = materialize_measuring(rows, **measures)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return saved
+
+
+@contextmanager
+def _within(folder: OwnFolder) -> Iterator[None]:
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgeclime.functions.geohash import CELLS, Grid
 from lodgeclime.operators.joins import spread
-from lodgeclime.sources.scratch import materialize, materialize_measuring
+from lodgeclime.sources.scratch import Passes, materialize
 from lodgeclime.weather.readings import cell_days, cell_name
 
 ZERO_C_IN_K = 273.15
@@ -27,10 +27,10 @@ _SOLVED = "cell long, observed boolean, temp_k double, hops int, change_k double
 
 def diffuse(weather: DataFrame, tolerance_k: float = 1e-3) -> DataFrame:
     """`temp_k` of all cells in each 3-character geohash with a reading, and `hops` to a reading."""
-    cells = _first_guess(weather)
+    cells, passes = _first_guess(weather), Passes()
     while True:
         squares = spread(_in_squares(cells), "tile_x", "tile_y").groupBy("tile_x", "tile_y")
-        cells, progress = materialize_measuring(
+        cells, progress = passes.save(
             squares.applyInPandas(_solve_square, _SOLVED), change_k=F.max("change_k")
         )
         if (progress["change_k"] or 0) <= tolerance_k:
