@@ -12,19 +12,12 @@ from pyspark.sql import SparkSession
 from lodgeclime.sources import folders
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """A path with its scheme, so that a task doesn't take it for one on its own machine."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(location).toString()
-
-
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create a folder for a job's files and return its URI. One that holds anything is refused."""
     if folders.children(spark, path):
         raise FileExistsError(f"{path} is not empty")
     folders.make(spark, path)
-    return full_uri(spark, path)
+    return folders.full_uri(spark, path)
 
 
 @contextmanager

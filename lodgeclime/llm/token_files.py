@@ -16,7 +16,7 @@ order of their texts. A null or empty text is just the end id.
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from lodgeclime.llm import stream_vbyte
 from lodgeclime.llm.batches import chunks, from_bytes, offsets_of, plain_text
-from lodgeclime.llm.files import creating, full_uri, new_folder, open_for_ranges, read_range
+from lodgeclime.llm.files import creating, new_folder, open_for_ranges, read_range
 from lodgeclime.llm.tokens import ENCODE_BYTES, ID, Encoder
+from lodgeclime.sources.folders import full_uri
 
 MAGIC = b"SVB1"
 HEADER = "<4sIQI"
@@ -36,7 +37,7 @@ HEADER_BYTES = struct.calcsize(HEADER)
 ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
 SHARDS = "name string, documents long, tokens long"
 SHARD_TOKENS = 32_000_000
-MERGED_COUNT_BYTES = 24 << 20
+COUNTED_BYTES = 48 << 20
 
 
 def write_token_files(
@@ -109,37 +110,45 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_tokens(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
-    """The `count` of each `id` over all texts. Each distinct segment is tokenized only once."""
+    """The `count` of each `id` over all texts.
+
+    Segments are counted first, so that each is tokenized about once, however many tasks saw it.
+    """
 
     def count_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for rows in chunks(batch["text"], ENCODE_BYTES):
-                counted = encoder.segments(batch["text"][rows])[0].value_counts()
-                held.append(pa.record_batch(counted.flatten(), ["segment", "count"]))
-                if sum(part.nbytes for part in held) > MERGED_COUNT_BYTES:
-                    yield from _merged(held)
-                    held = []
-        yield from _merged(held) if held else []
+        parts = (batch["text"][rows] for batch in batches for rows in chunks(batch["text"]))
+        for segments in _gathered(encoder.segments(part)[0] for part in parts):
+            counted = pa.chunked_array(segments).value_counts()
+            yield pa.record_batch(counted.flatten(), ["segment", "count"])
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(0, np.int64)
-        for batch in batches:
-            ids, offsets = encoder.encode_unseen(batch["segment"])
-            totals = np.pad(totals, (0, max(int(ids.max(initial=0)) + 1 - len(totals), 0)))
-            np.add.at(totals, ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)))
-        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    total = F.sum("count").alias("count")
+        for held in _gathered(batches):
+            groups = pa.Table.from_batches(held).group_by("segment", use_threads=False)
+            merged = groups.aggregate([("count", "sum")])
+            ids, offsets = encoder.encode_unseen(merged["segment"].combine_chunks())
+            totals = np.bincount(ids, merged["count_sum"].to_numpy().repeat(np.diff(offsets)))
+            used = np.flatnonzero(totals)
+            yield pa.record_batch({"id": used, "count": totals[used].astype(np.int64)})
+
     segments = texts.select("text").mapInArrow(count_segments, "segment string, count long")
-    ids = segments.groupBy("segment").agg(total).mapInArrow(count_ids, "id long, count long")
+    # Every task has to load the tokenizer, and streams its input, so one per core is enough.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    ids = segments.repartition(cores, "segment").mapInArrow(count_ids, "id long, count long")
     ends = texts.agg(F.lit(end_id).cast("long").alias("id"), F.count("*").alias("count"))
-    return ids.unionByName(ends).groupBy("id").agg(total)
-
-
-def _merged(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    groups = pa.Table.from_batches(counts).group_by("segment", use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+    return ids.unionByName(ends).groupBy("id").agg(F.sum("count").alias("count"))
+
+
+def _gathered(parts: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[list]:
+    """Consecutive parts in lists of about `COUNTED_BYTES`."""
+    held, held_bytes = [], 0
+    for part in parts:
+        held.append(part)
+        held_bytes += part.nbytes
+        if held_bytes >= COUNTED_BYTES:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
 
 
 def _block(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> bytes:
