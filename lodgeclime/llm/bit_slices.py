@@ -29,6 +29,7 @@ def weighted_sums(index: np.ndarray, weights: np.ndarray, width: int) -> np.ndar
 
     That bias makes every sum that fits `width` bits positive, so no slice needs special treatment.
     """
+    weights = weights[:, : len(index)]
     # As -x is ~x + 1, a negative weight multiplies the complement and owes a constant.
     owed = np.maximum(-weights, 0).sum(axis=1).astype(np.uint64) + np.uint64(1 << width - 1)
     constant = (owed[:, None] >> np.arange(width, dtype=np.uint64) & np.uint64(1)) * ALL

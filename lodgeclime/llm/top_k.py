@@ -61,7 +61,7 @@ def build_index(quantised: DataFrame, block_rows: int = INDEX_BLOCK_ROWS) -> Dat
 def search(
     index: DataFrame, queries: DataFrame, k: int, block_rows: int = QUERY_BLOCK_ROWS
 ) -> DataFrame:
-    """`query_id, rank, vec_id, score` of each quantised query's best `k`; ties to the smaller id."""
+    """`query_id, rank, vec_id, score` of each quantised query's best `k`; ties to smaller ids."""
     queries, query_blocks = _in_blocks(queries, block_rows)
     index_blocks, index_bytes = index.agg(F.count("*"), F.sum(F.octet_length("slices"))).first()
     partitions = shuffle_partitions(index)
