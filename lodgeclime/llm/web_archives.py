@@ -88,7 +88,7 @@ def read_archives(spark: SparkSession, path: str, pattern: str = "*.{wacz,zip}")
 
 
 def locate_records(spark: SparkSession, path: str, pattern: str = "*.{wacz,zip}") -> DataFrame:
-    """The `archive`, `offset` and `length` of each record. Only directories and indexes are read."""
+    """The `archive`, `offset` and `length` of each record, from directories and indexes alone."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
@@ -99,9 +99,7 @@ def locate_records(spark: SparkSession, path: str, pattern: str = "*.{wacz,zip}"
                     yield pa.record_batch([[uri] * len(some), offsets, lengths], schema=RANGES)
 
     listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    # Spark lists paths percent-encoded, though with a plus sign left as it is.
-    uri = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    archives = spread(listed.select(uri.alias("archive")), "archive")
+    archives = spread(listed.select(F.col("path").alias("archive")), "archive")
     return archives.mapInArrow(locate, from_arrow_schema(RANGES))
 
 
@@ -207,7 +205,8 @@ def _package(
         for first in records:
             stem, content, lines = f"data-{len(resources) // 2:05d}", bytearray(), []
             for uri, record in chain([first], records):
-                lines.append(warc.index_line(uri, now, f"{stem}.warc.gz", len(content), len(record)))
+                place = f"{stem}.warc.gz", len(content), len(record)
+                lines.append(warc.index_line(uri, now, *place))
                 content += record
                 if len(content) >= member_bytes:
                     break
