@@ -20,7 +20,8 @@ class Geocoder(Protocol):
     def __call__(self, requests: DataFrame) -> DataFrame:
         """Answer a table of distinct `query_text` with (query_text, lat, lng).
 
-        At most one row per text. Texts may go unanswered, and other texts are ignored.
+        At most one row per text. A text without a position is a miss, unless an optional column
+        `unanswered` says that it couldn't be asked. Other texts are ignored.
         """
 
 

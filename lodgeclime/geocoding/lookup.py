@@ -14,14 +14,7 @@ def geocode_missing(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
 
     The geocoder is asked once per distinct address. A miss or an incomplete address gives nulls.
     """
-    waiting = hotels.where(lacks_coordinate()).withColumn("query_text", query_text())
-    answers = geocoder(waiting.select("query_text").dropna().distinct()).select(
-        "query_text",
-        F.col("lat").alias("geocoded_latitude"),
-        F.col("lng").alias("geocoded_longitude"),
-    )
-    geocoded = salted_join(waiting, answers, ["query_text"], "left")
-    return geocoded.select(*hotels.columns, "geocoded_latitude", "geocoded_longitude")
+    return _with_answers(hotels, geocoder).drop("_unanswered")
 
 
 def fill_geocoded(hotels: DataFrame, geocoded: DataFrame) -> DataFrame:
@@ -40,15 +33,17 @@ def geocode_and_fill(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
 
 
 def geocode_with_status(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """`geocode_and_fill`, with a `geocode_status` of own, no_query, miss or filled."""
-    marked = with_numeric_coordinates(hotels).withColumn("_lacked", lacks_coordinate())
+    """`geocode_and_fill`, with a `geocode_status` of own, no_query, unanswered, miss or filled."""
+    hotels = with_numeric_coordinates(hotels)
     status = (
-        F.when(~F.col("_lacked"), "own")
-        .when(query_text().isNull(), "no_query")
+        F.when(query_text().isNull(), "no_query")
+        .when(F.col("_unanswered"), "unanswered")
         .when(lacks_coordinate(), "miss")
         .otherwise("filled")
     )
-    return geocode_and_fill(marked, geocoder).withColumn("geocode_status", status).drop("_lacked")
+    filled = fill_from(_with_answers(hotels, geocoder), "geocoded_latitude", "geocoded_longitude")
+    own = hotels.where(~lacks_coordinate()).withColumn("geocode_status", F.lit("own"))
+    return own.unionByName(filled.withColumn("geocode_status", status).drop("_unanswered"))
 
 
 def locate_hotel(hotels: DataFrame, geocoder: Geocoder, hotel_id: int | None) -> DataFrame:
@@ -56,3 +51,15 @@ def locate_hotel(hotels: DataFrame, geocoder: Geocoder, hotel_id: int | None) ->
     filled = geocode_and_fill(hotels.where(F.col("id").try_cast("long") == hotel_id), geocoder)
     order = [F.asc_nulls_last("latitude"), F.asc_nulls_last("longitude")]
     return filled.select("id", "latitude", "longitude").orderBy(order).limit(1)
+
+
+def _with_answers(hotels: DataFrame, geocoder: Geocoder) -> DataFrame:
+    waiting = hotels.where(lacks_coordinate()).withColumn("query_text", query_text())
+    answers = geocoder(waiting.select("query_text").dropna().distinct())
+    added = {
+        "geocoded_latitude": F.col("lat"),
+        "geocoded_longitude": F.col("lng"),
+        "_unanswered": F.col("unanswered") if "unanswered" in answers.columns else F.lit(False),
+    }
+    answers = answers.withColumns(added).select("query_text", *added)
+    return salted_join(waiting, answers, ["query_text"], "left").select(*hotels.columns, *added)

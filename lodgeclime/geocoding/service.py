@@ -3,13 +3,16 @@
 import contextlib
 import json
 import os
+import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pandas as pd
 
@@ -17,22 +20,33 @@ from lodgeclime.functions.replies import ANSWERED
 
 QUOTA_USED_UP = 402
 KEY_REFUSED = (401, 403)
+# Statuses after which no other call can succeed either.
+FINAL = (QUOTA_USED_UP, *KEY_REFUSED)
 # Statuses worth another attempt; None stands for a timeout or a broken connection.
 TRANSIENT = (None, 408, 429, 500, 502, 503, 504)
 
-# Takes a URL and returns the status and the body.
-Transport = Callable[[str], tuple[int | None, str | None]]
+_JSON_STRING = re.compile(r'"(?:[^"\\]|\\.)*"?(\s*:)?')
 
 
-def http_get(url: str, timeout_seconds: float = 30) -> tuple[int | None, str | None]:
+class Reply(NamedTuple):
+    status: int | None
+    body: str | None = None
+    retry_after_seconds: float = 0.0
+
+
+# Takes a URL and returns a `Reply`, or its first fields as a plain tuple.
+Transport = Callable[[str], tuple]
+
+
+def http_get(url: str, timeout_seconds: float = 30) -> Reply:
     """Fetch a URL. Failures become statuses, since an exception could carry the key into a log."""
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode(errors="replace")
+            return Reply(response.status, response.read().decode(errors="replace"))
     except urllib.error.HTTPError as refusal:
-        return refusal.code, None
+        return Reply(refusal.code, None, _seconds_until(refusal.headers.get("Retry-After", "")))
     except (OSError, HTTPException):
-        return None, None
+        return Reply(None)
 
 
 def key_in_variable(name: str) -> Callable[[], str]:
@@ -42,15 +56,18 @@ def key_in_variable(name: str) -> Callable[[], str]:
 
 @dataclass(frozen=True)
 class Service:
-    """A service that is called as `<endpoint>?q=<address>&key=<key>`.
+    """A service that is called with `q=<address>&key=<key>` and any other `parameters`.
 
     `read_key` runs on the executors, so the key is in no plan, task or log: see `key_in_variable`.
+    Pauses between attempts double, or follow the service's `Retry-After` if that is longer.
     """
 
     endpoint: str
     read_key: Callable[[], str]
+    parameters: Mapping[str, str] = field(default_factory=dict)
     attempts: int = 5
     first_pause_seconds: float = 1.0
+    longest_pause_seconds: float = 600.0
     transport: Transport = http_get
 
     def __post_init__(self) -> None:
@@ -60,27 +77,29 @@ class Service:
     def call_all(
         self, batches: Iterator[pd.DataFrame], seconds_apart: float
     ) -> Iterator[pd.DataFrame]:
-        """A log row for every call. Once the quota is used up, the rest wait for a later run."""
-        key, turns = self.read_key(), _turns(seconds_apart)
+        """A log row for every call. A final refusal is the last row, so earlier ones are saved."""
+        key, turns = self.read_key().strip(), _turns(seconds_apart)
+        if not key:
+            raise ValueError("the geocoder's key is empty")
         for batch in batches:
             calls = []
             for text in batch["query_text"]:
                 calls += self._call_until_settled(text, key, turns)
-                if calls[-1]["status"] == QUOTA_USED_UP:
+                if calls[-1]["status"] in FINAL:
                     yield pd.DataFrame(calls)
                     return
             yield pd.DataFrame(calls)
 
     def _call_until_settled(self, text: str, key: str, turns: Iterator[None]) -> Iterator[dict]:
-        url = f"{self.endpoint}?{urllib.parse.urlencode({'q': text, 'key': key})}"
+        address = urllib.parse.urlsplit(self.endpoint)
+        query = urllib.parse.urlencode({**self.parameters, "q": text, "key": key})
+        url = address._replace(query=f"{address.query}&{query}".lstrip("&")).geturl()
+        pause = 0.0
         for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+            time.sleep(min(pause, self.longest_pause_seconds))
             next(turns)
             now = time.time_ns()
-            status, body = self.transport(url)
-            if status in KEY_REFUSED:
-                raise PermissionError(f"{self.endpoint} refused the key with status {status}")
+            status, body, retry_after = Reply(*self.transport(url))
             yield {
                 "reply_id": now,
                 "query_text": text,
@@ -90,6 +109,7 @@ class Service:
             }
             if status not in TRANSIENT:
                 return
+            pause = max(self.first_pause_seconds * 2**attempt, retry_after)
 
 
 def _turns(seconds_apart: float) -> Iterator[None]:
@@ -100,8 +120,25 @@ def _turns(seconds_apart: float) -> Iterator[None]:
         time.sleep(max(0.0, next_turn - time.monotonic()))
 
 
+def _seconds_until(retry_after: str) -> float:
+    """The header holds either a number of seconds or a date."""
+    with contextlib.suppress(ValueError):
+        return int(retry_after)
+    with contextlib.suppress(ValueError):
+        return parsedate_to_datetime(retry_after).timestamp() - time.time()
+    return 0.0
+
+
 def _results_only(body: str, key: str) -> str:
     """Services often wrap the list in an object that echoes the request, key included."""
-    with contextlib.suppress(ValueError, KeyError, TypeError):
-        body = json.dumps(json.loads(body)["results"])
-    return body.replace(key, "<key>")
+
+    def without_key(text: str) -> str:
+        return re.sub(f"{re.escape(key)}|{re.escape(urllib.parse.quote_plus(key))}", "<key>", text)
+
+    try:
+        reply = json.loads(body)
+    except ValueError:
+        return without_key(body)
+    body = json.dumps(reply.get("results", reply) if isinstance(reply, dict) else reply)
+    # Only text values are touched, so that not even a very short key can alter a name or a number.
+    return _JSON_STRING.sub(lambda found: found[0] if found[1] else without_key(found[0]), body)

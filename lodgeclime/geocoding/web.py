@@ -15,15 +15,29 @@ from pyspark.sql import functions as F
 from lodgeclime import schemas
 from lodgeclime.functions.replies import is_answered
 from lodgeclime.geocoding.answers import latest_answers
-from lodgeclime.geocoding.service import QUOTA_USED_UP, Service
+from lodgeclime.geocoding.service import FINAL, QUOTA_USED_UP, Service
 from lodgeclime.sources import folders
-from lodgeclime.sources.scratch import materialize_measuring
+from lodgeclime.sources.scratch import materialize_measuring, scratch_path
+
+
+class UnansweredError(RuntimeError):
+    """Some addresses have no answer. The calls made are logged, so a rerun asks only for these."""
+
+    def __init__(self, addresses: int, final_status: int | None):
+        reasons = {None: "calls kept failing", QUOTA_USED_UP: "the quota is used up"}
+        reason = reasons.get(final_status, f"the key was refused with status {final_status}")
+        super().__init__(f"the geocoding service left {addresses} addresses unanswered: {reason}")
+        self.addresses = addresses
+        self.final_status = final_status
 
 
 @dataclass(frozen=True)
 class WebGeocoder:
     """A geocoder that calls a service and logs the calls at `log_path`.
 
+    It raises `UnansweredError`, before a job can write anything, unless every address was answered.
+    With `allow_unanswered` it marks the others as `unanswered` instead, which is not a miss.
+
     Leave `spark.speculation` off, as a second copy of a task would exceed the rate limit.
     """
 
@@ -31,34 +45,51 @@ class WebGeocoder:
     log_path: str
     calls_per_second: float = 1.0
     tasks: int = 4
-    # The log is committed after this many addresses, which limits what a stop can waste.
-    addresses_per_commit: int = 50_000
+    # The log is committed after about this many addresses, which limits what a stop can waste.
+    addresses_per_commit: int = 2_000
+    allow_unanswered: bool = False
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         spark = requests.sparkSession
         folders.make(spark, self.log_path)
-        answered = self.read_log(spark).where(is_answered()).select("query_text").distinct()
-        due, found = materialize_measuring(
-            requests.join(answered, "query_text", "left_anti"), addresses=F.count("*")
-        )
-        commits = math.ceil(found["addresses"] / self.addresses_per_commit)
-        for commit in range(commits):
-            share = due.where(F.pmod(F.xxhash64("query_text"), F.lit(commits)) == commit)
-            if not self._call_and_log(share):
-                break
-        return latest_answers(self.read_log(spark), requests)
+        due, addresses = self._unanswered(requests)
+        final_status = self._call_in_shares(due, math.ceil(addresses / self.addresses_per_commit))
+        left, addresses = self._unanswered(due)
+        if addresses and not self.allow_unanswered:
+            raise UnansweredError(addresses, final_status)
+        answers = latest_answers(self.read_log(spark), requests)
+        left = left.withColumn("unanswered", F.lit(True))
+        return answers.unionByName(left, allowMissingColumns=True)
 
     def read_log(self, spark: SparkSession) -> DataFrame:
         """Every call made so far. `reply_id` is the time of the call in nanoseconds."""
         return spark.read.schema(schemas.GEOCODER_REPLIES).parquet(self.log_path)
 
-    def _call_and_log(self, requests: DataFrame) -> bool:
-        """Returns whether any quota is left."""
+    def _unanswered(self, requests: DataFrame) -> tuple[DataFrame, int]:
+        answered = self.read_log(requests.sparkSession).where(is_answered())
+        rest = requests.join(answered.select("query_text").distinct(), "query_text", "left_anti")
+        rest, found = materialize_measuring(rest, addresses=F.count("*"))
+        return rest, found["addresses"]
+
+    def _call_in_shares(self, due: DataFrame, shares: int) -> int | None:
+        """Commit the log after each share. Returns any status that ended the calls early."""
+        if shares <= 1:
+            return self._call_and_log(due) if shares else None
+        spark, path = due.sparkSession, scratch_path(due.sparkSession, "due-addresses")
+        dealt = due.withColumn("share", F.pmod(F.xxhash64("query_text"), F.lit(shares)))
+        dealt.repartition("share").write.partitionBy("share").parquet(path)
+        for name in folders.children(spark, path):
+            if name.startswith("share="):
+                share = spark.read.schema(due.schema).parquet(f"{path}/{name}")
+                if final_status := self._call_and_log(share):
+                    return final_status
+        return None
+
+    def _call_and_log(self, requests: DataFrame) -> int | None:
         call_all = partial(self.service.call_all, seconds_apart=self.tasks / self.calls_per_second)
         dealt = requests.repartition(self.tasks, "query_text")
         logged = Observation()
-        calls = dealt.mapInPandas(call_all, schemas.GEOCODER_REPLIES).observe(
-            logged, F.count_if(F.col("status") == QUOTA_USED_UP).alias("over_quota")
-        )
+        final = F.max(F.when(F.col("status").isin(*FINAL), F.col("status"))).alias("final")
+        calls = dealt.mapInPandas(call_all, schemas.GEOCODER_REPLIES).observe(logged, final)
         calls.write.mode("append").parquet(self.log_path)
-        return not logged.get["over_quota"]
+        return logged.get["final"]
