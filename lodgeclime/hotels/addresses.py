@@ -1,13 +1,15 @@
 """Split free-form addresses into their parts, and tidy them so that more of them geocode.
 
 An address is read as clauses separated by commas, semicolons or line breaks. The street clause has
-its house number first (`12 Mill Lane`) or last (`Mill Lane 12 4021 Town`).
+its house number first (`12 Mill Lane`) or last (`Mill Lane 12`). Only when such a clause is found
+does it stand in for the address; any other address keeps all its text but the plain noise.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.text import composed, single_spaced
+from lodgeclime.operators.projections import with_costly_columns
 
 # What catalogues put in place of an unknown address.
 PLACEHOLDERS = ["n/a", "na", "none", "null", "unknown", "tbd", "-", "?"]
@@ -17,51 +19,51 @@ UNIT_WORDS = ["unit", "apartment", "apt", "suite", "ste", "flat", "room", "floor
 DIRECTION_WORDS = ["near", "opposite", "behind", "next to", "close to", "c/o", "rear entrance"]
 
 _HOUSE_NUMBER = r"\d+\p{L}?(?:[-/]\d+\p{L}?)?"
-_POSTAL_CODE = r"\d{4,6}(?:-\d{3,4})?"
+# British, Canadian and Dutch postal codes, then those of digits alone.
+_LETTERED_CODE = r"[A-Z]{1,2}\d[A-Z\d]? \d[A-Z]{2}|[A-Z]\d[A-Z] ?\d[A-Z]\d"
+_POSTAL_CODE = rf"(?:{_LETTERED_CODE}|\d{{4}} ?[A-Z]{{2}}|\d{{4,6}}(?:-\d{{3,4}})?)(?=[ ,]|$)"
 _UNIT = rf"(?i)(?:^| )(?:(?:{'|'.join(UNIT_WORDS)})\.? #?|# ?)(\p{{L}}?\d[\w-]*|\p{{L}})(?= |$)"
-_DIRECTIONS = rf"(?i)^(?:{'|'.join(DIRECTION_WORDS)})(?: |$)"
-# Whatever follows a postal code is the town, which has a column of its own.
-_POSTAL_TAIL = rf"(?: ({_POSTAL_CODE})(?: .*)?)?$"
-_NUMBER_FIRST = rf"^({_HOUSE_NUMBER}) (.*?\p{{L}}.*?){_POSTAL_TAIL}"
-_NUMBER_LAST = rf"^(.*?\p{{L}}.*?) ({_HOUSE_NUMBER}){_POSTAL_TAIL}"
-_POSTAL_CLAUSE = rf"(?:^| )({_POSTAL_CODE})(?= |$)"
+_DIRECTION = f"(?:{'|'.join(DIRECTION_WORDS)})"
+# Within a clause, a capitalised word such as in `5 Old Near East Road` is taken for a name.
+_TRAILING_DIRECTIONS = rf"^(\d\S* .+?|\D+ \d\S*) (?:{_DIRECTION}|(?i:{_DIRECTION} the))(?: .*)?$"
+_NUMBER_FIRST = rf"^({_HOUSE_NUMBER}) (\P{{L}}*+\p{{L}}.*)$"
+# Where punctuation was stripped, `10 12` is a range and `8 A` one number. A numbered district such
+# as `08 Oldtown` may follow.
+_NUMBER_LAST = rf"^(\p{{L}}\D*) ({_HOUSE_NUMBER}(?: \d{{1,3}}| \p{{L}})*?)(?: \d\d \p{{L}}\D+)?$"
 
 
 def parse_addresses(hotels: DataFrame) -> DataFrame:
     """Add `house_number`, `street`, `unit`, `postal_code` and `clean_address`, null where absent.
 
-    `clean_address` is the number and street alone, in the original order: what to send to a
-    geocoder. `had_noise` tells whether directions or placeholders were dropped.
+    `clean_address` is what to send to a geocoder: the number and street in their original order,
+    or all the text if no number was found. `had_noise` tells whether directions or placeholders
+    were dropped. A `city` column, if there is one, helps to tell a postal code from other numbers.
     """
+    city = single_spaced(composed("city")) if "city" in hotels.columns else F.lit("")
     clauses = F.transform(F.split(composed("address"), r"[,;\r\n]"), single_spaced)
-    parsed = hotels.withColumn("_all", F.array_remove(clauses, ""))
-    parsed = parsed.withColumn("_clauses", F.filter("_all", lambda clause: ~_is_noise(clause)))
-    without_units = F.transform("_clauses", lambda text: F.trim(F.regexp_replace(text, _UNIT, "")))
-    parsed = parsed.withColumn("_places", F.array_remove(without_units, ""))
-    numbered = F.filter("_places", lambda text: text.rlike(f"{_NUMBER_FIRST}|{_NUMBER_LAST}"))
-    parsed = parsed.withColumn("_street", F.coalesce(F.get(numbered, 0), F.get("_places", 0)))
+    rows = with_costly_columns(hotels, _all=F.array_remove(clauses, ""), _city=_literally(city))
+    rows = with_costly_columns(rows, _clauses=_without_noise(F.col("_all")))
+    rows = with_costly_columns(rows, _places=_regrouped(F.col("_clauses"), F.col("_city")))
+    numbered = F.filter("_places", lambda text, n: _is_numbered(text) & ~_is_town_line(text, n))
+    rows = with_costly_columns(rows, _street=F.get(numbered, 0))
 
     clause = F.col("_street")
-    number_first = clause.rlike(_NUMBER_FIRST)
 
     def part(if_number_first: int, if_number_last: int) -> Column:
         first = _group(clause, _NUMBER_FIRST, if_number_first)
-        return F.when(number_first, first).otherwise(_group(clause, _NUMBER_LAST, if_number_last))
-
-    elsewhere = F.array_join(F.array_remove("_places", clause), " ")
-    parsed = parsed.withColumns(
-        {
-            "house_number": part(1, 2),
-            "street": F.coalesce(part(2, 1), clause),
-            "unit": _group(F.array_join("_clauses", " "), _UNIT, 1),
-            "postal_code": F.coalesce(part(3, 3), _group(elsewhere, _POSTAL_CLAUSE, 1)),
-        }
-    )
-    in_order = F.when(number_first, F.concat_ws(" ", "house_number", "street"))
-    clean = F.nullif(in_order.otherwise(F.concat_ws(" ", "street", "house_number")), F.lit(""))
-    had_noise = F.coalesce(F.array_size("_clauses") < F.array_size("_all"), F.lit(False))
-    parsed = parsed.withColumns({"clean_address": clean, "had_noise": had_noise})
-    return parsed.drop("_all", "_clauses", "_places", "_street")
+        return F.coalesce(first, _group(clause, _NUMBER_LAST, if_number_last))
+
+    street_clause = F.coalesce(clause, F.get("_places", 0))
+    elsewhere = F.array_join(F.array_remove("_places", street_clause), ", ")
+    parts = {
+        "house_number": part(1, 2),
+        "street": F.coalesce(part(2, 1), street_clause),
+        "unit": _group(F.array_join("_clauses", " "), _UNIT, 1),
+        "postal_code": _group(elsewhere, f"(?:^| )({_POSTAL_CODE})", 1),
+        "clean_address": F.coalesce(clause, F.nullif(F.array_join("_clauses", ", "), F.lit(""))),
+        "had_noise": ~F.col("_clauses").eqNullSafe(F.col("_all")),
+    }
+    return rows.withColumns(parts).drop("_all", "_city", "_clauses", "_places", "_street")
 
 
 def with_clean_addresses(hotels: DataFrame) -> DataFrame:
@@ -73,8 +75,54 @@ def with_clean_addresses(hotels: DataFrame) -> DataFrame:
     return cleaned.select(hotels.columns)
 
 
-def _is_noise(clause: Column) -> Column:
-    return F.lower(clause).isin(PLACEHOLDERS) | clause.rlike(_DIRECTIONS)
+def _without_noise(clauses: Column) -> Column:
+    """Drop placeholders, and directions unless they may be the street, as in `Near East Road 5`."""
+
+    def is_direction(clause: Column) -> Column:
+        return clause.rlike(f"(?i)^{_DIRECTION}(?: |$)")
+
+    street_is_elsewhere = F.exists(clauses, lambda text: _is_numbered(text) & ~is_direction(text))
+
+    def is_kept(clause: Column, place: Column) -> Column:
+        may_be_street = ((place == 0) | clause.rlike(r"\d")) & ~street_is_elsewhere
+        return ~F.lower(clause).isin(PLACEHOLDERS) & (~is_direction(clause) | may_be_street)
+
+    kept = F.filter(clauses, is_kept)
+    return F.transform(kept, lambda clause: F.regexp_replace(clause, _TRAILING_DIRECTIONS, "$1"))
+
+
+def _regrouped(clauses: Column, city: Column) -> Column:
+    """Clauses without units, with lone house numbers joined on and postal codes split off."""
+    without_units = F.transform(clauses, lambda text: F.trim(F.regexp_replace(text, _UNIT, "")))
+    text = F.array_join(F.array_remove(without_units, ""), ", ")
+    beside_city = f"(?<=[^ ,]) ({_POSTAL_CODE} %1$s|%1$s (?:[A-Z]{{2}} )?{_POSTAL_CODE})(?=[ ,]|$)"
+    rewrites = [
+        (rf"^({_HOUSE_NUMBER}), (?=\p{{L}}[^\d,]*(?:,|$))", "$1 "),
+        (r"^([^\d,]+), (\d{1,3}\p{L}?(?:[-/]\d+\p{L}?)?)(?=,|$)", "$1 $2"),
+        (F.format_string(rf"(\d[^,]*?){beside_city}", city), "$1, $2"),
+        (rf"(\p{{L}}\.? {_HOUSE_NUMBER}) ({_POSTAL_CODE})", "$1, $2"),
+        (rf"(\d[^,]*?)(?<=[^ ,]) ({_LETTERED_CODE}|\d{{5}}(?= \p{{L}}{{3}}))", "$1, $2"),
+    ]
+    for pattern, replacement in rewrites:
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.array_remove(F.split(text, ", "), "")
+
+
+def _is_numbered(clause: Column) -> Column:
+    return clause.rlike(r"\d") & clause.rlike(f"{_NUMBER_FIRST}|{_NUMBER_LAST}")
+
+
+def _is_town_line(clause: Column, place: Column) -> Column:
+    """A later clause whose number is a postal code: it is long, or it stands beside the city."""
+    beside_city = f"^(?:{_POSTAL_CODE} %1$s(?: |$)|%1$s {_POSTAL_CODE})"
+    has_code = F.regexp(clause, F.format_string(beside_city, "_city")) | clause.rlike(r"\d{5}")
+    return (place > 0) & has_code
+
+
+def _literally(text: Column) -> Column:
+    """A pattern that matches the text in any case, and nothing if the text is null or empty."""
+    escaped = F.regexp_replace(F.nullif(text, F.lit("")), r"\p{Punct}", r"\\$0")
+    return F.coalesce(F.concat(F.lit("(?iu:"), escaped, F.lit(")")), F.lit("(?!)"))
 
 
 def _group(text: Column, pattern: str, group: int) -> Column:

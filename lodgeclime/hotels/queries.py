@@ -91,7 +91,8 @@ def hotel_address_parsing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Geocoders do better on a bare number and street than on text with units and directions.
     """
-    return parse_addresses(read_table(spark, sf_dir, "hotels").select("id", "address"))
+    hotels = read_table(spark, sf_dir, "hotels")
+    return parse_addresses(hotels.select("id", "address", "city")).drop("city")
 
 
 def hotel_duplicate_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
