@@ -14,6 +14,13 @@ ANSWERED = 200
 # Statuses by which the service says that the quota is used up or that calls come too fast.
 THROTTLED = (402, 429)
 
+# The fields of a result that the library reads.
+_KNOWN_FIELDS = """
+    geometry struct<lat variant, lng variant>, confidence variant, formatted variant,
+    components struct<kind variant, city variant, country_code variant>
+"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def query_text() -> Column:
     """A hotel's `address, city, country`; null if any of the three is null."""
@@ -63,5 +70,25 @@ def _from_whole_json(text: ColumnOrName, path: str, kind: str) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
         return F.when(intact, F.try_variant_get(parsed, f"$[0]{path}", kind))
 
+    parsed = F.coalesce(F.try_parse_json(sealed), _parse_despite_repeated_keys(sealed))
     # As an argument of a lambda, the text is parsed once rather than at each mention.
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+    return F.transform(F.array(parsed), unseal)[0]
+
+
+def _parse_despite_repeated_keys(sealed: Column) -> Column:
+    """A sealed list as a variant, though an object repeats a key and so fails the variant parser.
+
+    Such a result keeps its known fields, and of a repeated one the last value.
+    """
+
+    def parse_result(text: Column) -> Column:
+        known = F.to_variant_object(F.from_json(text, _KNOWN_FIELDS))
+        return F.coalesce(F.try_parse_json(text), known)
+
+    def rebuild(parts: Column) -> Column:
+        results = F.from_json(F.get(parts, 0), "array<string>")
+        seal = F.try_parse_json(F.get(parts, 1))
+        results = F.to_variant_object(F.transform(results, parse_result))
+        return F.to_variant_object(F.array(results, seal))
+
+    return F.transform(F.array(F.from_json(sealed, "array<string>", _STRICT_JSON)), rebuild)[0]

@@ -88,7 +88,13 @@ def test_reply_outcomes(frame):
         '[{"geometry": {"lat": "1.5", "lng": 2}}]': ("incomplete", 1, None, 2.0),
         '[{"geometry": {"lat": true, "lng": null}}]': ("incomplete", 1, None, None),
         '[null, {"geometry": {"lat": 1, "lng": 2}}]': ("incomplete", 2, None, None),
+        '[{"x": 1, "x": 2, "geometry": {"lat": 1, "lng": 2}}]': ("ok", 1, 1.0, 2.0),
+        '[{"geometry": {"lat": 0.1, "lng": 2}}, null, "a", {"x": 1, "x": 2}]': ("ok", 4, 0.1, 2.0),
+        '[{"components": 7, "geometry": {"lat": 9, "lat": 1, "lng": 2}}]': ("ok", 1, 1.0, 2.0),
+        '[{"x": 1, "x": 2, "geometry": {"lat": "1", "lng": 2}}]': ("incomplete", 1, None, 2.0),
     }
+    for broken in ('[{"x": 1, "x": 2}]]', '{"x": 1, "x": 2}', """[{"x": 1, "x": 'a'}]"""):
+        bodies[broken] = ("malformed", None, None, None)
     for broken in (None, "", "<html>", "{}", '"[]"', whole[:-1], f"{whole}]", f"{whole},1", "[1,]"):
         bodies[broken] = ("malformed", None, None, None)
     replies = [reply(number, body) for number, body in enumerate(bodies)]
