@@ -10,13 +10,13 @@ from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder
 from lodgeclime.hotels.coordinates import lacks_coordinate, merge_coordinates
 from lodgeclime.schemas import SPOT
 from lodgeclime.sources.replay import in_batches
-from lodgeclime.sources.scratch import scratch_path
+from lodgeclime.sources.scratch import materialize, scratch_path
 from lodgeclime.sources.tables import read_table, read_tables
 
 
 def read_geocoded_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    """The hotels, with missing coordinates filled from the reply log."""
-    return lookup.geocode_and_fill(*_hotels_and_geocoder(spark, folder))
+    """The hotels, filled from the reply log and saved, since most jobs read them several times."""
+    return materialize(lookup.geocode_and_fill(*_hotels_and_geocoder(spark, folder)))
 
 
 def geocode_missing_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,13 +36,16 @@ def values_at_ranks(
     value: str,
     ranks: dict[str, Rank],
     step: float | None = None,
+    counts: str | None = None,
 ) -> DataFrame:
     """One row per key: `n`, its number of rows, and the value at each named rank.
 
     Keys must not be null and values must be finite. If values tend to be multiples of some `step`
     within a narrow range, passing it settles everything in one pass. It never alters the result.
+    For rows that were counted already, `counts` names the column of how many each stands for.
     """
-    values = rows.select(*keys, F.col(value).alias("_value"))
+    copies = F.col(counts) if counts else F.lit(1)
+    values = rows.select(*keys, F.col(value).alias("_value"), copies.alias("_copies"))
     settled = (F.col("_low") == F.col("_high")) | F.col("_rank").isin(F.lit(1), F.col("_size"))
     spans = _first_spans(values, keys, ranks, step)
     answers = []
@@ -92,7 +95,9 @@ def _narrow(values_with_spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _count(values: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
     return values.groupBy(*groups).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.sum("_copies").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
 
 

@@ -8,6 +8,7 @@ from lodgeclime.functions.geohash import CELLS
 from lodgeclime.functions.sphere import distance_km, is_usable
 from lodgeclime.operators.projections import with_costly_columns
 from lodgeclime.operators.ranks import MEDIAN, values_at_ranks
+from lodgeclime.sources.scratch import materialize
 
 STATION = ["lat", "lng"]
 CELL_DATE = ["cell", "reading_date"]
@@ -68,27 +69,43 @@ def cell_day_medians(weather: DataFrame) -> DataFrame:
 def station_day_medians(weather: DataFrame) -> DataFrame:
     """Per station and date, its `cell` and `station_c`: the lower middle reading."""
     readings = valid_readings(weather)
-    medians = values_at_ranks(readings, STATION_DATE, "avg_tmpr_c", {"station_c": MEDIAN})
+    medians = values_at_ranks(readings, STATION_DATE, "avg_tmpr_c", {"station_c": MEDIAN}, STEP_C)
     return medians.drop("n").withColumn("cell", CELLS.cell(*STATION))
 
 
 def cell_day_summary(weather: DataFrame) -> DataFrame:
     """All readings of a cell and date described, showing what keeping only one throws away."""
-    spread = cell_days(
-        weather,
-        F.count_distinct(*STATION).alias("stations"),
-        F.stddev_pop("avg_tmpr_c").alias("stddev_c"),
+    keys, value = ["cell", "wthr_date"], F.col("avg_tmpr_c")
+    # One scan counts each value's readings and, in the row without a value, the stations.
+    sets = [[*keys, "avg_tmpr_c"], [*keys, *STATION]]
+    tallies = _plausible_readings(weather).groupingSets(sets, *keys, "avg_tmpr_c", *STATION).count()
+    tallies = tallies.groupBy(*keys, value).agg(F.sum(F.nvl2(value, "count", F.lit(1))).alias("n"))
+    tallies = materialize(tallies)
+    by_value = tallies.where(value.isNotNull())
+    medians = values_at_ranks(by_value, keys, "avg_tmpr_c", {"median_c": MEDIAN}, STEP_C, "n")
+    medians = medians.withColumnRenamed("n", "readings")
+
+    # Sums of distances from the median stay accurate where the readings hardly differ.
+    gap = value - F.col("median_c")
+    days = tallies.join(medians, keys).groupBy(*keys, "readings", "median_c")
+    days = days.agg(
+        F.sum(F.when(value.isNull(), F.col("n"))).alias("stations"),
+        F.min(value).alias("min_c"),
+        F.max(value).alias("max_c"),
+        (F.sum(F.col("n") * gap) / F.col("readings")).alias("shift"),
+        (F.sum(F.col("n") * gap * gap) / F.col("readings")).alias("square"),
     )
-    return spread.join(cell_day_medians(weather), CELL_DATE).select(
+    variance = F.greatest(F.col("square") - F.pow("shift", 2), F.lit(0.0))
+    return _with_real_date(days).select(
         cell_name(),
         "reading_date",
         "readings",
         "stations",
-        "mean_c",
+        (F.col("median_c") + F.col("shift")).alias("mean_c"),
         "min_c",
         "max_c",
         "median_c",
-        "stddev_c",
+        F.sqrt(variance).alias("stddev_c"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from lodgeclime import schemas
 from lodgeclime.sources.day_folders import read_weather
-from lodgeclime.weather import queries, screening, sql
+from lodgeclime.weather import queries, readings, screening, sql, stations
 from lodgeclime.weather.store import WeatherStore
 from tests.support import NAN, assert_same_rows, message, reading, run_sql, tuples
 
@@ -69,3 +69,19 @@ def test_quantile_estimates_are_within_one_percent_of_their_rank(spark, either_d
         for share, estimate in zip((0.05, 0.5, 0.95), quantiles):
             first, last = math.floor((share - 0.01) * count), math.ceil((share + 0.01) * count)
             assert estimate in cells[cell][max(first - 1, 0) : last + 1]
+
+
+@pytest.mark.parametrize(
+    "report", [readings.cell_day_summary, stations.outliers, stations.calibration]
+)
+def test_a_report_reads_the_weather_once(spark, data_dir, report):
+    weather = read_weather(spark, f"{data_dir}/weather.parquet")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert report(weather.mapInArrow(counted, weather.schema)).toArrow().num_rows > 0
+    assert rows_read.value == weather.count()
