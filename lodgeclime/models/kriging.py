@@ -8,7 +8,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.geohash import CELLS
@@ -24,6 +24,7 @@ from lodgeclime.weather.readings import STATION, cell_day_medians, cell_days
 
 SITES = 6
 HOTELS_PER_TASK = 500
+DAYS_PER_TASK = 128
 
 _ESTIMATES = "id long, day int, estimate_c double, variance double"
 
@@ -45,28 +46,34 @@ def temperature_with_uncertainty(
     # One short row for each of at most 2**20 cells.
     shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / HOTELS_PER_TASK).alias("shards"))
     shard = F.pmod(F.xxhash64("id"), F.col("shards")).alias("shard")
-    targets = placed.join(F.broadcast(shards), "cell").select("cell", shard, "id", *AXES)
+    # One number per span of the calendar.
+    spans = sorted({day // DAYS_PER_TASK for day in dates})
+    span = F.explode(F.lit(spans).cast("array<int>")).alias("span")
+    targets = placed.join(F.broadcast(shards), "cell").select("cell", shard, span, "id", *AXES)
 
     day = F.unix_date("reading_date").alias("day")
     series = F.sort_array(F.collect_list(F.struct(day, "median_c")))
-    histories = medians.groupBy("cell").agg(
-        series["day"].alias("days"), series["median_c"].alias("values")
+    histories = medians.groupBy("cell").agg(series.alias("series")).select("*", span)
+    histories = histories.withColumn("series", _around_span(F.col("series"))).select(
+        "cell", "span", F.col("series.day").alias("days"), F.col("series.median_c").alias("values")
     )
     histories = histories.join(sites, "cell").withColumnRenamed("cell", "near_cell")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     evidence = links.join(shards, "cell").join(histories, "near_cell")
     evidence = evidence.withColumns(cartesian(*STATION))
-    evidence = evidence.select("cell", every_shard, *AXES, "days", "values")
+    evidence = evidence.select("cell", every_shard, "span", *AXES, "days", "values")
 
     def estimate(some_hotels: pa.Table, their_sites: pa.Table) -> pa.Table:
-        return _krige(some_hotels, their_sites, np.array(dates, np.int32), variogram)
+        days = np.array(dates, np.int32)
+        days = days[days // DAYS_PER_TASK == their_sites["span"][0].as_py()]
+        return _krige(some_hotels, their_sites, days, variogram)
 
-    group = ["cell", "shard"]
+    group = ["cell", "shard", "span"]
     left, right = (spread(rows, *group).groupBy(group) for rows in (targets, evidence))
     estimates = left.cogroup(right).applyInArrow(estimate, _ESTIMATES)
     stddev = F.sqrt(F.col("variance") + local_variance)
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * stddev
-    return estimates.where(F.lit(bool(dates))).select(
+    return estimates.select(
         "id",
         F.date_from_unix_date("day").alias("reading_date"),
         "estimate_c",
@@ -76,6 +83,16 @@ def temperature_with_uncertainty(
     )
 
 
+def _around_span(series: Column) -> Column:
+    """The part of a series within the row's `span`, and the nearest value on either side of it."""
+
+    def values_before(span: Column) -> Column:
+        return F.array_size(F.filter(series, lambda value: value["day"] < span * DAYS_PER_TASK))
+
+    first = F.greatest(values_before(F.col("span")), F.lit(1))
+    return F.slice(series, first, values_before(F.col("span") + 1) - first + 2)
+
+
 def _sites(weather: DataFrame) -> tuple[DataFrame, list[int], float]:
     """Cells at their readings' mean position, all day numbers, and the variance within a cell."""
     position = [F.avg(name).alias(name) for name in STATION]

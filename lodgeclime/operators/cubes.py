@@ -7,7 +7,7 @@ cubes first, so a dense town costs about as much per point as open country.
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ LEAF_POINTS = 32
 CUTS_PER_AXIS = 4
 # Added to every bound, so that rounding never hides a point; also the smallest cube.
 SLACK_KM = 1e-7
+# Cubes are counted this many levels at a time, and only points in crowded ones go deeper.
+LEVELS_PER_COUNT = 8
+# What a cube's name and a row of `NestedCubes.cubes` take in memory, at most.
+CUBE_BYTES = 48
+CUBE_ROW_BYTES = 256
 
 # The corners of a box as templates of column names, filled in with an axis.
 Box = tuple[str, str]
@@ -39,19 +44,12 @@ class NestedCubes:
     def __init__(self, points: DataFrame, side: float, by: Sequence[str] = ()):
         self._side = side
         self._by = list(by)
-        keys = [*by, "cube"]
-        levels = math.ceil(math.log(side / SLACK_KM, CUTS_PER_AXIS))
-        sizes = self._in_levels(points, levels).groupBy(*keys).count()
-        crowded = sizes.where(F.col("count") > LEAF_POINTS)
-        crowded, found = materialize_measuring(
-            crowded, deepest=F.max("cube.level"), bytes=memory_bytes(crowded)
-        )
-        # The number of times that the most crowded cube is cut.
-        self.depth = 0 if found["deepest"] is None else found["deepest"] + 1
+        # `depth` is the number of times that the most crowded cube is cut.
+        crowded, crowded_bytes, self.depth = self._crowded_cubes(points)
         self._points = points.withColumn("_cuts", F.lit(0))
         if self.depth:
-            stack = self._in_levels(points, self.depth)
-            flagged = sized_join(stack, crowded, found["bytes"], keys, "left")
+            stack = self._in_levels(points, range(self.depth))
+            flagged = sized_join(stack, crowded, crowded_bytes, [*by, "cube"], "left")
             cuts = F.count("count").cast("int").alias("_cuts")
             self._points = materialize(flagged.groupBy(*points.columns).agg(cuts))
 
@@ -63,21 +61,50 @@ class NestedCubes:
         made_at = F.col("cube.level")
         is_earlier_leaf = (made_at < level) & (F.col("points") <= LEAF_POINTS)
         parent = F.when(is_earlier_leaf, F.col("cube")).otherwise(F.col("parent"))
-        return self._tree.where((made_at == level) | is_earlier_leaf).withColumn("parent", parent)
+        tree, _ = self._tree
+        return tree.where((made_at == level) | is_earlier_leaf).withColumn("parent", parent)
+
+    def cube_bytes(self, level: int) -> int:
+        """A measured bound on the size of `cubes(level)`."""
+        _, counts = self._tree
+        return sum(counts[: level + 1]) * CUBE_ROW_BYTES
 
     def points(self) -> DataFrame:
         """Each point with its `cube` after the last cut."""
         return self._points.withColumn("cube", cube_of(self._side, "_cuts")).drop("_cuts")
 
     @cached_property
-    def _tree(self) -> DataFrame:
+    def _tree(self) -> tuple[DataFrame, list[int]]:
+        """The cubes of all levels, and how many each level has."""
         stack = self._points.withColumn("_level", F.explode(F.sequence(F.lit(0), "_cuts")))
         parent = cube_of(self._side, "greatest(_level - 1, 0)").alias("parent")
         groups = stack.groupBy(*self._by, parent, cube_of(self._side, "_level").alias("cube"))
-        return materialize(groups.agg(*summary()))
-
-    def _in_levels(self, points: DataFrame, levels: int) -> DataFrame:
-        stack = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+        counts = F.array(*[F.count_if(F.col("cube.level") == n) for n in range(self.depth + 1)])
+        tree, found = materialize_measuring(groups.agg(*summary()), counts=counts)
+        return tree, found["counts"]
+
+    def _crowded_cubes(self, points: DataFrame) -> tuple[DataFrame, int, int]:
+        """The cubes that need cutting, their size in bytes, and the number of levels with any."""
+        keys, parts, total_bytes, depth = [*self._by, "cube"], [], 0, 0
+        finest = math.ceil(math.log(self._side / SLACK_KM, CUTS_PER_AXIS))
+        for first in range(0, finest, LEVELS_PER_COUNT):
+            levels = range(first, min(first + LEVELS_PER_COUNT, finest))
+            sizes = self._in_levels(points, levels).groupBy(*keys).count()
+            crowded = sizes.where(F.col("count") > LEAF_POINTS)
+            crowded, found = materialize_measuring(
+                crowded, depth=F.max("cube.level") + 1, bytes=memory_bytes(crowded)
+            )
+            parts.append(crowded)
+            total_bytes, depth = total_bytes + found["bytes"], found["depth"] or depth
+            if depth < levels.stop:
+                break
+            deepest = self._in_levels(points, levels[-1:])
+            points = sized_join(deepest, crowded, found["bytes"], keys, "left_semi").drop("cube")
+        return reduce(DataFrame.union, parts), total_bytes, depth
+
+    def _in_levels(self, points: DataFrame, levels: range) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(levels[0]), F.lit(levels[-1])))
+        stack = points.withColumn("_level", each)
         return stack.withColumn("cube", cube_of(self._side, "_level")).drop("_level")
 
 

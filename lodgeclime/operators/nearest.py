@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lodgeclime.functions.sphere import cartesian, chord_km, distance_km
 from lodgeclime.operators import cubes
-from lodgeclime.operators.joins import spread
+from lodgeclime.operators.joins import fits_broadcast, memory_bytes, sized_join, spread
 from lodgeclime.schemas import SPOT
-from lodgeclime.sources.scratch import materialize
+from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 
 def nearest(
@@ -27,12 +27,15 @@ def nearest(
     the `ties` columns. All positions must be on the globe.
 
     A spot moves from coarse cubes of targets to fine ones. Any cube with k targets limits how far
-    the k-th nearest can be, and cubes beyond that limit are left behind. Where a level is too
-    large to broadcast, adaptive execution splits the cubes that many spots search.
+    the k-th nearest can be, and cubes beyond that limit are left behind. Each level is
+    measured and, if it fits, broadcast. Otherwise the cubes that many spots search are salted.
     """
     reach = chord_km(within_km) + cubes.SLACK_KM
     side = 2 * reach
-    nested = cubes.NestedCubes(materialize(targets.withColumns(cartesian("lat", "lng"))), side)
+    points = targets.withColumns(cartesian("lat", "lng"))
+    member_bytes = memory_bytes(points) + F.count("*") * cubes.CUBE_BYTES
+    points, measured = materialize_measuring(points, bytes=member_bytes)
+    nested = cubes.NestedCubes(points, side)
 
     # Partitioned by a hash, the rows stay where they are for all the windows below.
     search = spots.select(SPOT).distinct().withColumn("spot_hash", F.xxhash64(*SPOT))
@@ -45,14 +48,15 @@ def nearest(
     tightened = F.least("reach", F.min(enough).over(per_spot) + cubes.SLACK_KM)
     in_reach = cubes.least_distance(cubes.POINT, cubes.BOX) <= F.col("reach")
     for level in range(nested.depth + 1):
-        search = search.withColumnRenamed("cube", "parent").join(nested.cubes(level), "parent")
+        search = search.withColumnRenamed("cube", "parent")
+        search = _look_up(search, nested.cubes(level), nested.cube_bytes(level), "parent")
         search = search.where(in_reach).withColumn("reach", tightened)
         search = search.where(in_reach).select(state)
 
     members = nested.points().withColumnsRenamed({axis: f"to_{axis}" for axis in cubes.AXES})
     close = cubes.least_distance(cubes.POINT, ("to_{}", "to_{}")) <= F.col("reach")
     return (
-        search.join(members, "cube")
+        _look_up(search, members, measured["bytes"], "cube")
         .where(close)
         .withColumn("distance_km", distance_km(*SPOT, "lat", "lng"))
         .where(F.col("distance_km") <= within_km)
@@ -60,3 +64,9 @@ def nearest(
         .where(F.col("rank") <= k)
         .select(*SPOT, *targets.columns, "distance_km", "rank")
     )
+
+
+def _look_up(search: DataFrame, other: DataFrame, other_bytes: int, key: str) -> DataFrame:
+    # A salted join reads the search twice, which must not repeat all the levels before it.
+    search = search if fits_broadcast(other_bytes) else materialize(search)
+    return sized_join(search, other, other_bytes, [key])
