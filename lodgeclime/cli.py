@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from lodgeclime.geocoding.geocoders import Geocoder, LoggedGeocoder, StrictGeoco
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.geocoding.service import Service, key_in_variable
 from lodgeclime.geocoding.web import WebGeocoder
-from lodgeclime.plans import enrichment, refresh
+from lodgeclime.plans import acceptance, refresh
 from lodgeclime.plans.stages import STAGES, StagedEnrichment
 from lodgeclime.registry import all_queries
 from lodgeclime.session import build_session
 from lodgeclime.sources.day_folders import read_weather
 from lodgeclime.sources.hotel_csv import read_hotels
+from lodgeclime.sources.scratch import materialize
 from lodgeclime.streaming.enrichment import EnrichmentStream
 from lodgeclime.streaming.runtime import read_arrivals
 
@@ -52,13 +54,16 @@ def _parser() -> argparse.ArgumentParser:
 
     update = add_command("refresh", _refresh, _hotel_options())
     update.add_argument("--feed", required=True, help="Parquet messages to take in")
-    update.add_argument("--output", required=True, help="saved by enrich at the default length")
+    update.add_argument("--output", required=True, help="saved by enrich or stages")
 
     stream = add_command("stream", _stream, _hotel_options())
     stream.add_argument("--inbox", required=True, help="folder in which Parquet weather arrives")
     stream.add_argument("--folder", required=True, help="holds the checkpoint and the output")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
 
+    for command in (enrich, stream):
+        command.add_argument("--broadcast-bytes", type=int, help="broadcast hotels up to this size")
+
     run = add_command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="see the list command")
     run.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
@@ -79,23 +84,25 @@ def _hotel_options() -> argparse.ArgumentParser:
     service.add_argument("--endpoint", help="URL of the service; its replies are added to the log")
     service.add_argument("--key-variable", default="GEOCODER_KEY", help="set on the executors")
     service.add_argument("--calls-per-second", type=float, default=1.0)
+    service.add_argument(
+        "--allow-unanswered", action="store_true", help="go on without addresses that it refused"
+    )
     return parser
 
 
 def _enrich(options: argparse.Namespace) -> None:
-    """Join weather to hotels and save it by day."""
+    """Join weather to hotels, save it by day, and report the counts that validate the run."""
     spark = build_session("enrich")
-    saved = enrichment.run(
-        spark,
-        options.hotels,
-        options.weather,
+    report = acceptance.run_with_checks(
+        materialize(read_hotels(spark, options.hotels, options.check_header)),
+        read_weather(spark, options.weather),
         _geocoder(spark, options),
         options.output,
         length=options.geohash_length,
-        check_header=options.check_header,
         keep_other_days=options.keep_other_days,
+        broadcast_bytes=options.broadcast_bytes,
     )
-    print(f"{options.output} holds {saved.count()} rows")
+    print(json.dumps(report.first().asDict()))
 
 
 def _stages(options: argparse.Namespace) -> None:
@@ -148,5 +155,10 @@ def _geocoder(spark: SparkSession, options: argparse.Namespace) -> Geocoder:
         geocoder = LoggedGeocoder(replies)
     else:
         service = Service(options.endpoint, key_in_variable(options.key_variable))
-        geocoder = WebGeocoder(service, options.replies, options.calls_per_second)
+        geocoder = WebGeocoder(
+            service,
+            options.replies,
+            options.calls_per_second,
+            allow_unanswered=options.allow_unanswered,
+        )
     return StrictGeocoder(geocoder) if options.fail_on_miss else geocoder

@@ -28,6 +28,13 @@ def salted_join(
     copied to every shard. Other keys cost nothing extra. `crowded` is read twice: now, only to
     count keys, and when the result is used. `how` is inner, left, left_semi, left_anti or right.
     """
+    return salted_joiner(crowded, keys, how, shard_rows)(other)
+
+
+def salted_joiner(
+    crowded: DataFrame, keys: Sequence[str], how: str = "inner", shard_rows: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """`salted_join` as a function of the other side. The keys are counted once for all calls."""
     if how not in ("inner", "left", "left_semi", "left_anti", "right"):
         raise ValueError(f"a salted join can't be of type {how!r}")
     if how == "right":
@@ -37,15 +44,18 @@ def salted_join(
     shard = F.when(is_hot, F.pmod(_scatter(crowded), F.col("_shards"))).otherwise(0)
     dealt = with_shard_count(crowded).withColumn("_shard", shard).drop("_shards")
     every_shard = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
-    copied = with_shard_count(other).withColumn("_shard", F.explode(every_shard))
-
     on = [*keys, "_shard"]
-    if how != "right":
-        return dealt.join(copied, on, how).drop("_shard", "_shards")
-    # A hot key has matches somewhere, so its copy in a shard that stayed empty isn't unmatched.
-    joined = copied.join(dealt.withColumn("_matched", F.lit(True)), on, "left")
-    columns = dict.fromkeys([*keys, *crowded.columns, *other.columns])
-    return joined.where(F.isnotnull("_matched") | ~is_hot).select(*columns)
+
+    def join(other: DataFrame) -> DataFrame:
+        copied = with_shard_count(other).withColumn("_shard", F.explode(every_shard))
+        if how != "right":
+            return dealt.join(copied, on, how).drop("_shard", "_shards")
+        # A hot key has matches somewhere, so its copy in a shard that stayed empty isn't unmatched.
+        joined = copied.join(dealt.withColumn("_matched", F.lit(True)), on, "left")
+        columns = dict.fromkeys([*keys, *crowded.columns, *other.columns])
+        return joined.where(F.isnotnull("_matched") | ~is_hot).select(*columns)
+
+    return join
 
 
 def sized_join(

@@ -12,8 +12,8 @@ from lodgeclime.sources.day_folders import day_folders_of
 from lodgeclime.sources.day_table import DayTable
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 
-# Up to this many values of the first key column are pushed into the scan of the stored table.
-MAX_PUSHED_VALUES = 1000
+# Up to this many values are listed in a scan's filter. More are given as their range.
+MAX_LISTED_VALUES = 1000
 
 
 def upsert_newer(table: DayTable, batch: DataFrame, keys: Sequence[str], version: str) -> None:
@@ -36,7 +36,7 @@ def upsert_newer(table: DayTable, batch: DataFrame, keys: Sequence[str], version
         side = some_offered.select(key)
         return sized_join(stored.select("*", key), side, measured["bytes"], ["key"], how)
 
-    rivals = match(_sharing_values(table.read(), offered, keys[0]), offered, "left_semi")
+    rivals = match(sharing_values(table.read(), offered, keys[0]), offered, "left_semi")
     rivals = rivals.groupBy("key").agg(
         F.max(version).alias("stored_version"),
         F.collect_set(F.struct(*DAY_COLUMNS)).alias("stored_days"),
@@ -50,9 +50,14 @@ def upsert_newer(table: DayTable, batch: DataFrame, keys: Sequence[str], version
     table.rewrite(touched, kept.unionByName(winners.drop("stored_days")))
 
 
-def _sharing_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    values = [value for (value,) in batch.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
-    if len(values) > MAX_PUSHED_VALUES:
-        return stored
-    shared = F.col(column).isin([value for value in values if value is not None])
-    return stored.where(shared | F.isnull(column) if None in values else shared)
+def sharing_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows that share a column's value with the batch, by a scan filter."""
+    values = [value for (value,) in batch.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(values) <= MAX_LISTED_VALUES:
+        shared = F.col(column).isin([value for value in values if value is not None])
+        has_null = None in values
+    else:
+        extent = batch.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column)))
+        low, high, has_null = extent.first()
+        shared = F.col(column).between(low, high)
+    return stored.where(shared | F.isnull(column) if has_null else shared)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.dates import iso_date
-from lodgeclime.functions.geohash import CELLS
+from lodgeclime.functions.geohash import CELLS, DEFAULT_LENGTH
 from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import lacks_coordinate
@@ -21,22 +21,36 @@ logger = logging.getLogger(__name__)
 
 
 def run_with_checks(
-    hotels: DataFrame, weather: DataFrame, geocoder: Geocoder, output: str
+    hotels: DataFrame,
+    weather: DataFrame,
+    geocoder: Geocoder,
+    output: str,
+    *,
+    length: int = DEFAULT_LENGTH,
+    keep_other_days: bool = False,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Run the job and return one row of counts, from its inputs to the rows read back."""
+    """Run the job and return one row of counts, from its inputs to the rows read back.
+
+    The options are those of `enrichment.save_enriched`.
+    """
     spark = hotels.sparkSession
+    if keep_other_days:
+        enrichment.require_length(spark, output, length)
     marked = hotels.withColumn("lacked", lacks_coordinate())
     located, hotel_counts = materialize_measuring(
-        enrichment.geohash_hotels(geocode_and_fill(marked, geocoder)),
+        enrichment.geohash_hotels(geocode_and_fill(marked, geocoder), length),
         rows=F.count("*"),
         missing_before=F.count_if("lacked"),
         missing_after=F.count_if(lacks_coordinate()),
     )
-    readings, kept = materialize_measuring(enrichment.one_per_cell_day(weather), rows=F.count("*"))
+    readings = enrichment.one_per_cell_day(weather, length)
+    readings, kept = materialize_measuring(readings, rows=F.count("*"))
     _check("geohash" in located.columns, "the hotels have no geohash column")
     _check("geohash" in readings.columns, "the weather has no geohash column")
 
-    enrichment.write_joined(readings, located.drop("lacked"), output)
+    located = located.drop("lacked")
+    enrichment.write_joined(readings, located, output, keep_other_days, broadcast_bytes)
     is_saved = _check(folders.exists(spark, output), f"there is no output at {output}")
     saved_rows = day_folders.read_enriched(spark, output).count() if is_saved else 0
     _check(saved_rows >= kept["rows"], f"{kept['rows']} readings gave only {saved_rows} rows")
@@ -100,13 +114,16 @@ def compare_outputs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     sides = earlier.withColumn("is_later", F.lit(False)).unionByName(
         later.withColumn("is_later", F.lit(True))
     )
+    # A digest stands for the row in the shuffle. It skips nulls, so it is told where they are.
+    digest = F.xxhash64(*later.columns, *map(F.isnull, later.columns))
     # A joined hotel always has a position, since its geohash matched.
-    copies = sides.groupBy(*later.columns).agg(
+    is_unmatched = F.isnull("latitude").alias("is_unmatched")
+    copies = sides.groupBy(*enrichment.CELL_DAY, is_unmatched, digest).agg(
         F.count_if("is_later").alias("saved"), F.count_if(~F.col("is_later")).alias("saved_earlier")
     )
     cells = copies.groupBy(*enrichment.CELL_DAY).agg(
         F.sum("saved").alias("saved"),
-        F.sum(F.when(F.isnull("latitude"), F.col("saved")).otherwise(0)).alias("unmatched"),
+        F.sum(F.when(F.col("is_unmatched"), F.col("saved")).otherwise(0)).alias("unmatched"),
         F.sum(F.abs(F.col("saved") - F.col("saved_earlier"))).alias("changed"),
     )
     return cells.groupBy("wthr_date").agg(

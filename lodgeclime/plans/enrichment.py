@@ -4,6 +4,8 @@ Hotels that lack a coordinate are geocoded, both tables get a geohash, weather i
 reading per cell and date, and each reading is joined to the hotels of its cell.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,18 @@ from lodgeclime.functions.geohash import DEFAULT_LENGTH, Grid
 from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import with_numeric_coordinates
-from lodgeclime.operators.joins import fits_broadcast, memory_bytes, salted_join, shuffle_partitions
+from lodgeclime.operators import joins
 from lodgeclime.operators.picks import pick_one
 from lodgeclime.operators.projections import with_costly_columns
-from lodgeclime.sources import day_folders, hotel_csv
+from lodgeclime.sources import day_folders, folders, hotel_csv
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 from lodgeclime.weather.readings import STATION
 
 CELL_DAY = ["wthr_date", "geohash"]
-MIN_FILE_BYTES = 32 << 20
+# Saved files cover separate ranges of this order and are sorted by it.
+FILE_ORDER = [*schemas.DAY_COLUMNS, "geohash"]
+# A long list of hotels is copied to at most this many tasks, which share its cell's dates.
+MAX_LIST_COPIES = 64
 
 
 def run(
@@ -33,13 +38,21 @@ def run(
     length: int = DEFAULT_LENGTH,
     check_header: bool = False,
     keep_other_days: bool = False,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Run the whole job from hotel CSV files and Parquet weather, and return the saved output."""
     # Geocoding looks at the hotels several times, and CSV is slow to parse.
     hotels = materialize(hotel_csv.read_hotels(spark, hotel_pattern, check_header))
     weather = day_folders.read_weather(spark, weather_path)
     located = geocode_and_fill(hotels, geocoder)
-    return save_enriched(weather, located, output, length=length, keep_other_days=keep_other_days)
+    return save_enriched(
+        weather,
+        located,
+        output,
+        length=length,
+        keep_other_days=keep_other_days,
+        broadcast_bytes=broadcast_bytes,
+    )
 
 
 def enrich(weather: DataFrame, hotels: DataFrame, length: int = DEFAULT_LENGTH) -> DataFrame:
@@ -54,14 +67,18 @@ def save_enriched(
     *,
     length: int = DEFAULT_LENGTH,
     keep_other_days: bool = False,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Save `enrich` in day folders and read the output back.
 
     Whatever was at `output` is replaced, so a run can be repeated or restarted at any time. With
-    `keep_other_days`, folders that get no rows stay as they are.
+    `keep_other_days`, folders that get no rows stay as they are. The hotels are broadcast if
+    their measured size is within `broadcast_bytes`; the saved files are alike either way.
     """
-    joined = join_hotels_by_day(one_per_cell_day(weather, length), geohash_hotels(hotels, length))
-    day_folders.write_gathered(joined, output, keep_other_days)
+    if keep_other_days:
+        require_length(weather.sparkSession, output, length)
+    readings, located = one_per_cell_day(weather, length), geohash_hotels(hotels, length)
+    write_joined(readings, located, output, keep_other_days, broadcast_bytes)
     return day_folders.read_enriched(weather.sparkSession, output)
 
 
@@ -88,51 +105,106 @@ def one_per_cell_day(weather: DataFrame, length: int = DEFAULT_LENGTH) -> DataFr
 
 def join_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Each geohashed reading once per hotel row of its cell, or once with null hotel columns."""
-    joined = salted_join(hotels, readings, ["geohash"], "right")
+    joined = joins.salted_join(hotels, readings, ["geohash"], "right")
     return joined.select(*readings.columns, *hotels.drop("geohash").columns)
 
 
-def join_hotels_by_day(readings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """`join_hotels`, partitioned so that writing it by day gives files of a good size.
+def join_hotels_by_day(
+    readings: DataFrame, hotels: DataFrame, broadcast_bytes: int | None = None
+) -> DataFrame:
+    """`join_hotels` in ranges of `FILE_ORDER`, so that a day gets few files and a cell one run."""
+    return day_joiner(hotels, broadcast_bytes)(readings)
+
+
+def day_joiner(
+    hotels: DataFrame, broadcast_bytes: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """`join_hotels_by_day` as a function of the readings. The hotels are prepared only once.
 
-    The joined rows far outnumber both inputs, so they are shuffled only where it can't be helped:
-    for hotels too large to broadcast, yet too few for every task to fill a file per day.
+    The joined rows far outnumber both inputs. Where the hotels can be broadcast, the readings are
+    therefore put in order before the join, and the joined rows are neither shuffled nor sorted.
     """
-    hotels, measured = materialize_measuring(hotels, bytes=memory_bytes(hotels))
-    tasks = shuffle_partitions(readings)
-    if not fits_broadcast(measured["bytes"]):
-        joined = join_hotels(readings, hotels)
-        fills_files = measured["bytes"] >= tasks * MIN_FILE_BYTES
-        return joined if fills_files else day_folders.gather_days(joined)
-
-    order = [*schemas.DAY_COLUMNS, "geohash"]
-    by_day = readings.repartitionByRange(tasks, *order).sortWithinPartitions(order)
-    # Spark drops a sort that lies directly below a join, and would sort the joined rows instead.
-    counted = by_day.observe("joined_readings", F.count("*").alias("rows"))
-    joined = counted.join(F.broadcast(hotels), "geohash", "left")
-    return joined.select(*readings.columns, *hotels.drop("geohash").columns)
+    hotels, measured = materialize_measuring(hotels, bytes=joins.memory_bytes(hotels))
+    hotel_columns, tasks = hotels.drop("geohash").columns, joins.shuffle_partitions(hotels)
+    is_small = joins.fits_broadcast(measured["bytes"], broadcast_bytes)
+    salted = None if is_small else joins.salted_joiner(hotels, ["geohash"], "right")
+
+    def in_order(rows: DataFrame, *ties: Column) -> DataFrame:
+        return rows.repartitionByRange(tasks, *FILE_ORDER, *ties).sortWithinPartitions(FILE_ORDER)
+
+    def counted(readings: DataFrame) -> DataFrame:
+        # This also keeps Spark from dropping a sort that would lie directly below the join.
+        return readings.observe("joined_readings", F.count("*").alias("rows"))
 
+    def join(readings: DataFrame) -> DataFrame:
+        if is_small:
+            joined = counted(in_order(readings)).join(F.broadcast(hotels), "geohash", "left")
+        else:
+            # The last key lets a range end inside a crowded cell.
+            joined = in_order(salted(counted(readings)), F.xxhash64(*hotel_columns))
+        return joined.select(*readings.columns, *hotel_columns)
 
-def write_joined(readings: DataFrame, hotels: DataFrame, output: str) -> None:
-    """Save `join_hotels` in day folders, replacing everything at `output`."""
-    day_folders.write_gathered(join_hotels_by_day(readings, hotels), output)
+    return join
+
+
+def write_joined(
+    readings: DataFrame,
+    hotels: DataFrame,
+    output: str,
+    keep_other_days: bool = False,
+    broadcast_bytes: int | None = None,
+) -> None:
+    """Save `join_hotels` in day folders, replacing everything or only the days that get rows."""
+    joined = join_hotels_by_day(readings, hotels, broadcast_bytes)
+    day_folders.write_gathered(joined, output, keep_other_days)
 
 
 def with_hotel_lists(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Each geohashed reading once, with its cell's `hotel_ids` in order and their `hotel_count`.
 
-    A list is complete and so must fit in one row; `join_hotels` has no such limit.
+    A list is complete and so must fit in one row; `join_hotels` has no such limit. The dates of a
+    crowded cell are dealt over several tasks, each with a copy of the list.
     """
     ids = hotels.select("geohash", "id").dropna().distinct()
-    lists = ids.groupBy("geohash").agg(F.sort_array(F.collect_list("id")).alias("hotel_ids"))
+    copies = F.least(F.ceil(F.count("*") / joins.SHARD_ROWS), F.lit(MAX_LIST_COPIES))
+    in_order = F.sort_array(F.collect_list("id"))
+    lists = ids.groupBy("geohash").agg(in_order.alias("hotel_ids"), copies.alias("copies"))
+    lists, measured = materialize_measuring(lists, bytes=joins.memory_bytes(lists))
+    if joins.fits_broadcast(measured["bytes"]):
+        listed = joins.spread(readings, *CELL_DAY).join(F.broadcast(lists), "geohash", "left")
+    else:
+        crowded = lists.where(F.col("copies") > 1).select("geohash", "copies")
+        copy = F.pmod(F.xxhash64("wthr_date"), F.coalesce("copies", F.lit(1)))
+        dealt = joins.staged_join(readings, crowded, ["geohash"], "left").withColumn("copy", copy)
+        copied = lists.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        on = ["geohash", "copy"]
+        listed = joins.spread(dealt, *on).join(copied, on, "left")
     hotel_ids = F.coalesce("hotel_ids", F.array().cast("array<long>"))
-    return readings.join(lists, "geohash", "left").select(
+    return listed.select(
         *readings.columns,
         hotel_ids.alias("hotel_ids"),
         F.array_size(hotel_ids).alias("hotel_count"),
     )
 
 
+def geohash_length(rows: DataFrame) -> int | None:
+    """The length of the rows' geohashes, from the first that has one."""
+    found = rows.where(F.isnotnull("geohash")).select(F.length("geohash")).first()
+    return found[0] if found else None
+
+
+def saved_length(spark: SparkSession, output: str) -> int | None:
+    """The geohash length that an output was saved with; None if there is no geohash to tell."""
+    is_saved = folders.exists(spark, output)
+    return geohash_length(day_folders.read_enriched(spark, output)) if is_saved else None
+
+
+def require_length(spark: SparkSession, output: str, length: int) -> None:
+    """Refuse to add rows of one geohash length to an output of another."""
+    if (saved := saved_length(spark, output)) not in (None, length):
+        raise ValueError(f"{output} has geohashes of length {saved}, not {length}")
+
+
 def extract_cell(spark: SparkSession, output: str, cell: str) -> DataFrame:
     """One cell's rows from a saved output. The filter is pushed into the Parquet scan."""
     return day_folders.read_enriched(spark, output).where(F.col("geohash") == cell)

@@ -1,4 +1,8 @@
-"""Bring a saved output up to date without running the whole job again."""
+"""Bring a saved output up to date without running the whole job again.
+
+Feeds and patches may follow each other in any order on one output. Both use the geohash length that
+the output has, and each begins by finishing an update of either kind that was cut short.
+"""
 
 from collections.abc import Collection
 
@@ -7,20 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
+from lodgeclime.functions.geohash import DEFAULT_LENGTH
 from lodgeclime.hotels.catalogue import last_changes
-from lodgeclime.operators.joins import salted_join
-from lodgeclime.operators.upserts import upsert_newer
+from lodgeclime.operators.joins import memory_bytes, salted_join, sized_join
+from lodgeclime.operators.upserts import sharing_values, upsert_newer
 from lodgeclime.plans import enrichment
-from lodgeclime.plans.enrichment import CELL_DAY
-from lodgeclime.sources.day_folders import day_folder, day_folders_of, read_days
+from lodgeclime.plans.enrichment import CELL_DAY, FILE_ORDER
+from lodgeclime.sources.day_folders import day_folders_of
 from lodgeclime.sources.day_table import DayTable
-from lodgeclime.sources.scratch import materialize
+from lodgeclime.sources.scratch import materialize, materialize_measuring
 
 
-def save_refreshable(weather: DataFrame, hotels: DataFrame, output: str) -> None:
+def save_refreshable(
+    weather: DataFrame, hotels: DataFrame, output: str, length: int = DEFAULT_LENGTH
+) -> None:
     """Save the enriched output with an empty `feed_id` column, ready for `apply_feed`."""
-    readings = enrichment.one_per_cell_day(weather).withColumn("feed_id", F.lit(None).cast("long"))
-    enrichment.write_joined(readings, enrichment.geohash_hotels(hotels), output)
+    readings = enrichment.one_per_cell_day(weather, length)
+    readings = readings.withColumn("feed_id", F.lit(None).cast("long"))
+    enrichment.write_joined(readings, enrichment.geohash_hotels(hotels, length), output)
 
 
 def apply_feed(feed: DataFrame, hotels: DataFrame, output: str) -> DataFrame:
@@ -29,29 +37,26 @@ def apply_feed(feed: DataFrame, hotels: DataFrame, output: str) -> DataFrame:
     Only day folders that gain or lose a row are rewritten. A correction may be filed under
     another day than the reading it replaces, in which case both folders change.
     """
-    table = _SavedReadings(output, schemas.FED_GEOHASHED_WEATHER, enrichment.geohash_hotels(hotels))
-    readings = enrichment.geohash_weather(feed.select(schemas.FED_WEATHER.names))
-    upsert_newer(table, readings, CELL_DAY, "feed_id")
-    return read_days(feed.sparkSession, output, schemas.FED_ENRICHED)
+    length = recover(hotels, output)
+    readings = enrichment.geohash_weather(feed.select(schemas.FED_WEATHER.names), length)
+    upsert_newer(_SavedReadings(output, hotels), readings, CELL_DAY, "feed_id")
+    return read_output(hotels, output)
+
+
+def read_output(hotels: DataFrame, output: str) -> DataFrame:
+    """The saved rows: the enriched columns, `feed_id`, and any further columns of the hotels."""
+    return _SavedRows(output, hotels).read()
 
 
 def apply_hotel_changes(hotels: DataFrame, changes: DataFrame, output: str) -> DataFrame:
     """Patch an output that was saved for `hotels`; return the hotel-days added and removed.
 
-    Only days with a reading in a cell that a changed hotel was or is in are rewritten. Readings
-    are taken from the output itself, so the weather isn't read. The patch can be repeated.
+    Readings are taken from the output itself, so the weather isn't read. The patch can be repeated.
     """
-    versions = materialize(enrichment.geohash_hotels(_hotel_versions(hotels, changes)))
+    length = recover(hotels, output)
+    versions = materialize(enrichment.geohash_hotels(_hotel_versions(hotels, changes), length))
     changed = versions.where(F.col("before") != F.col("after")).dropna(subset=["geohash"])
-    present = versions.where("after").drop("before", "after")
-
-    table = _SavedReadings(output, schemas.GEOHASHED_WEATHER, present)
-    table.recover()
-    readings = materialize(table.read())
-    # There are 2**20 cells on the globe, which bounds this broadcast.
-    cells = F.broadcast(changed.select("geohash").distinct())
-    touched = day_folders_of(readings.join(cells, "geohash", "left_semi"))
-    table.rewrite(touched, readings.where(day_folder().isin(touched)))
+    readings = rejoin_cells(changed, versions.where("after").drop("before", "after"), output)
 
     places = changed.groupBy("id", "geohash").agg(
         F.bool_or("before").alias("before"), F.bool_or("after").alias("after")
@@ -62,21 +67,62 @@ def apply_hotel_changes(hotels: DataFrame, changes: DataFrame, output: str) -> D
     return hotel_days.select("id", "geohash", "wthr_date", "change")
 
 
+def rejoin_cells(changed: DataFrame, hotels: DataFrame, output: str) -> DataFrame:
+    """Join the saved readings of the `changed` geohashes to `hotels` anew, and return them.
+
+    Only days with such a reading are rewritten, and their other rows are copied without a shuffle.
+    """
+    cells = changed.select("geohash").distinct()
+    cells, found = materialize_measuring(cells, bytes=memory_bytes(cells))
+
+    def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return sized_join(rows, cells, found["bytes"], ["geohash"], how)
+
+    table = _SavedRows(output, hotels)
+    stale = matching(sharing_values(table.read(), cells, "geohash"))
+    readings = materialize(stale.select(schemas.FED_GEOHASHED_WEATHER.names).distinct())
+    touched = day_folders_of(readings)
+    rejoined = enrichment.join_hotels_by_day(readings, matching(hotels))
+    table.rewrite(touched, matching(table.read(touched), "left_anti").unionByName(rejoined))
+    return readings
+
+
+def recover(hotels: DataFrame, output: str) -> int:
+    """Finish any update that was cut short, and return the output's geohash length."""
+    _SavedRows(output, hotels).recover()
+    _SavedReadings(output, hotels).recover()
+    return enrichment.saved_length(hotels.sparkSession, output) or DEFAULT_LENGTH
+
+
 class _SavedReadings(DayTable):
     """A saved output, seen as the readings that it was joined from.
 
-    Updates work on one row per cell and date, and geohashed `hotels` are joined only to write.
+    Updates work on one row per cell and date, and the hotels are joined only to write.
     """
 
-    def __init__(self, output: str, schema: StructType, hotels: DataFrame):
-        super().__init__(hotels.sparkSession, output, schema)
+    def __init__(self, output: str, hotels: DataFrame):
+        super().__init__(hotels.sparkSession, output, schemas.FED_GEOHASHED_WEATHER)
         self._hotels = hotels
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         return super().read(days).dropDuplicates(CELL_DAY)
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:
-        return enrichment.join_hotels_by_day(rows, self._hotels)
+        length = enrichment.geohash_length(rows) or DEFAULT_LENGTH
+        return enrichment.join_hotels_by_day(rows, enrichment.geohash_hotels(self._hotels, length))
+
+
+class _SavedRows(DayTable):
+    """A saved output, seen as its joined rows. One that was never fed gains no `feed_id`."""
+
+    def __init__(self, output: str, hotels: DataFrame):
+        further = [field for field in hotels.schema if field.name not in schemas.ENRICHED.names]
+        schema = StructType([*schemas.FED_ENRICHED, *further]).toNullable()
+        super().__init__(hotels.sparkSession, output, schema, journal="_patch_journal")
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        is_fed = not rows.where(F.isnotnull("feed_id")).isEmpty()
+        return (rows if is_fed else rows.drop("feed_id")).sortWithinPartitions(FILE_ORDER)
 
 
 def _hotel_versions(hotels: DataFrame, changes: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ from lodgeclime.sources.day_folders import day_folder, gather_days, write_gather
 class DayTable:
     """A table whose days go by the names of their folders: see `day_folder`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, journal: str = "_journal"
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._journal = folders.NumberedFolders(spark, f"{path}/_journal")
+        self._journal = folders.NumberedFolders(spark, f"{path}/{journal}")
 
     def recover(self) -> None:
         """Finish an update that was cut short. Call it before reading rows for a new one."""
