@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.replies import is_answered
 from lodgeclime.geocoding.answers import with_first_result
 from lodgeclime.geocoding.geocoders import TableGeocoder
-from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_hash
-from lodgeclime.sources.scratch import materialize
+from lodgeclime.sources.layered_table import LayeredTable
 
 _COLUMNS = """
     query_text string, reply_id long, fetched_at timestamp, lat double, lng double,
@@ -18,15 +17,15 @@ _COLUMNS = """
 class Gazetteer:
     """Per text, the newest reply that held a position. Batches may come twice or in any order."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = MergedTable(spark, path, _COLUMNS, by_hash(["query_text"], buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = LayeredTable(spark, path, _COLUMNS, ["query_text"], _combine)
 
     def upsert(self, replies: DataFrame) -> None:
         """Add new replies. Failed, empty or malformed ones never overwrite an entry."""
         answers = with_first_result(replies.where(is_answered()))
-        entries = materialize(answers.select("query_text", "reply_id", "fetched_at", "lat", "lng"))
+        entries = answers.select("query_text", "reply_id", "fetched_at", "lat", "lng")
         located = entries.where(F.isnotnull("lat") & F.isnotnull("lng"))
-        self._table.merge(located.withColumn("first_fetched_at", F.col("fetched_at")), _combine)
+        self._table.merge(located.withColumn("first_fetched_at", F.col("fetched_at")))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgeclime import schemas
 from lodgeclime.operators.joins import salted_join
 from lodgeclime.operators.picks import newest
-from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_hash
+from lodgeclime.sources.layered_table import LayeredTable
 
 # Of two changes to one hotel, the one that is greater in these columns is the later.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -28,16 +28,15 @@ class Catalogue:
     A deleted hotel stays behind as a hidden marker, so that an older update can't revive it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = MergedTable(spark, path, _COLUMNS, by_hash(["id"], buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = LayeredTable(spark, path, _COLUMNS, ["id"], _keep_latest)
 
     def load(self, hotels: DataFrame) -> None:
-        """Fill an empty catalogue with the hotels as they are before any change."""
-        rows = self._table.read().limit(0).unionByName(hotels, allowMissingColumns=True)
-        self._table.rewrite(self._table.parts_of(hotels), rows.withColumn("deleted", F.lit(False)))
+        """Start the catalogue afresh with the hotels as they are before any change."""
+        self._table.replace(hotels.select(*schemas.HOTELS.names, F.lit(False).alias("deleted")))
 
     def apply(self, changes: DataFrame) -> None:
-        self._table.merge(_flag_deletes(changes), _keep_latest)
+        self._table.merge(_flag_deletes(changes))
 
     def read(self) -> DataFrame:
         """The present hotels, with the `change_id` that each comes from, if any."""

@@ -1,10 +1,10 @@
-"""Tables that a job keeps up to date batch by batch, rewriting only the parts that change.
+"""Tables split by date that a job keeps up to date, rewriting only the parts that a batch touches.
 
 Every part has two folders. An update fills those that aren't in use and then names them in a small
 commit file, so it takes effect whole or not at all. One writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from lodgeclime.sources import folders
 
-DEFAULT_BUCKETS = 8
-
 
 class Layout(NamedTuple):
     """How rows are split into parts. It can't change during the life of a table."""
@@ -23,12 +21,6 @@ class Layout(NamedTuple):
     part: Column
 
 
-def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Layout:
-    """Parts of even size."""
-    part = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    return Layout(f"{buckets} buckets of {', '.join(keys)}", part)
-
-
 def by_days(date: Column, days: int = 1) -> Layout:
     """Parts of consecutive days, so that new rows leave the past untouched."""
     return Layout(f"spans of {days} days", F.floor(F.unix_date(date) / days))

@@ -4,40 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgeclime import schemas
-from lodgeclime.operators.joins import fits_broadcast, memory_bytes
-from lodgeclime.operators.picks import thin_out
 from lodgeclime.plans import enrichment
 from lodgeclime.plans.enrichment import CELL_DAY
 from lodgeclime.sources import day_folders, folders
-from lodgeclime.sources.scratch import materialize_measuring
-from lodgeclime.streaming.runtime import StreamJob
+from lodgeclime.streaming.runtime import SeenKeys, StreamJob
 
 
 class EnrichmentStream(StreamJob):
-    """Appends the first reading to arrive for each cell and date, joined to the cell's hotels.
+    """Appends one reading of the first batch that has its cell and date, joined to the hotels.
 
-    The state holds one key per cell and date, however many readings arrive. It has no watermark,
-    since a reading must be recognised as a repeat however late it comes.
+    Tasks reduce their own readings before the shuffle, and the kept ones are spread by ranges of
+    cells, so neither a busy station nor a batch of a single date falls to one task.
     """
 
-    def start(self, feed: DataFrame, hotels: DataFrame) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, hotels: DataFrame, broadcast_bytes: int | None = None
+    ) -> StreamingQuery:
         """`hotels`, already geocoded, are computed once here and stay fixed until a restart."""
-        readings = enrichment.geohash_weather(feed.select(schemas.WEATHER.names))
-        kept = thin_out(readings, CELL_DAY).dropDuplicates(CELL_DAY)
-        joined = _join(kept, enrichment.geohash_hotels(hotels)).select(schemas.ENRICHED.names)
-        writer = joined.writeStream.format("parquet").partitionBy(*schemas.DAY_COLUMNS)
-        return self._start(writer.options(path=self.path("output"), **day_folders.PARQUET_OPTIONS))
+        join_by_day = enrichment.day_joiner(enrichment.geohash_hotels(hotels), broadcast_bytes)
+        seen = SeenKeys(self.spark, self.path("seen"), CELL_DAY, F.xxhash64("wthr_date"))
+        staged = folders.NumberedFolders(self.spark, self.path("staged"))
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            # Files are moved into the output only once all are written, and a retry moves the rest.
+            entry = staged.latest_with("batch.json")
+            if entry is None or folders.read_note(self.spark, f"{entry}/batch.json") != batch_id:
+                entry = staged.add()
+                kept = seen.first_seen(enrichment.one_per_cell_day(batch), batch_id)
+                day_folders.write_gathered(join_by_day(kept), f"{entry}/rows")
+                folders.write_note(self.spark, f"{entry}/batch.json", batch_id)
+            folders.move_data_files(self.spark, f"{entry}/rows", self.path("output"))
+            staged.drop_superseded()
+
+        return self._start_batches(feed, update)
 
     def result(self) -> DataFrame:
         folders.make(self.spark, self.path("output"))
         return day_folders.read_enriched(self.spark, self.path("output"))
-
-
-def _join(readings: DataFrame, hotels: DataFrame) -> DataFrame:
-    hotels, measured = materialize_measuring(hotels, bytes=memory_bytes(hotels))
-    if not fits_broadcast(measured["bytes"]):
-        return enrichment.join_hotels(readings, hotels)
-    # One file per date and batch, no longer than the grid's cells and these few hotels together.
-    by_date = readings.repartition(*schemas.DAY_COLUMNS, "wthr_date")
-    return by_date.join(F.broadcast(hotels), "geohash", "left")

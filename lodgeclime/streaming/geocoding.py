@@ -15,6 +15,7 @@ from lodgeclime.hotels.coordinates import lacks_coordinate
 from lodgeclime.operators.picks import newest
 from lodgeclime.operators.sequences import Sequences
 from lodgeclime.plans.enrichment import geohash_hotels
+from lodgeclime.sources.layered_table import LayeredTable
 from lodgeclime.sources.merged_table import MergedTable, by_days
 from lodgeclime.sources.scratch import materialize
 from lodgeclime.streaming.runtime import StreamJob
@@ -33,9 +34,8 @@ class HotelLocationStream(StreamJob):
 
     def start(self, changes: DataFrame, geocoder: Geocoder) -> StreamingQuery:
         def update(batch: DataFrame, batch_id: int) -> None:
-            located = geohash_hotels(geocode_and_fill(last_changes(batch), geocoder))
-            rows = materialize(located.select(*_LOCATION, "changed_at", "deleted"))
-            self._table.merge(rows, lambda both: newest(both, ["id"], *CHANGE_ORDER), batch_id)
+            located = geohash_hotels(geocode_and_fill(materialize(last_changes(batch)), geocoder))
+            self._table.merge(located.select(*_LOCATION, "changed_at", "deleted"), batch_id)
 
         return self._start_batches(changes, update)
 
@@ -43,12 +43,12 @@ class HotelLocationStream(StreamJob):
         return self._table.read().where(~F.col("deleted")).select(_LOCATION)
 
     @cached_property
-    def _table(self) -> MergedTable:
+    def _table(self) -> LayeredTable:
         columns = """
             id long, change_id long, name string, latitude double, longitude double,
             geohash string, changed_at timestamp, deleted boolean
         """
-        return self._keyed_table("locations", columns, ["id"])
+        return self._newest_per_id("locations", columns, CHANGE_ORDER)
 
 
 class FailureRateStream(StreamJob):

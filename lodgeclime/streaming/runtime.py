@@ -6,14 +6,23 @@ from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgeclime.operators.picks import newest
 from lodgeclime.sources import folders
-from lodgeclime.sources.merged_table import DEFAULT_BUCKETS, MergedTable, by_days, by_hash
-from lodgeclime.sources.scratch import scratch_path, scratch_scope
+from lodgeclime.sources.layered_table import LayeredTable
+from lodgeclime.sources.merged_table import MergedTable, by_days
+from lodgeclime.sources.scratch import (
+    materialize,
+    materialize_measuring,
+    scratch_path,
+    scratch_scope,
+)
 
 MAX_BATCH_BYTES = 64 << 30
+KEY_FOLDERS = 4096
+NUMBERS_PER_RANGE = 1 << 24
 
 
 def read_arrivals(
@@ -29,29 +38,27 @@ class StreamJob:
     """A job that keeps its checkpoint and tables in `folder`. Start it again to resume.
 
     With an `interval` such as "1 minute" it keeps running; without, it stops when it has caught up.
-    `buckets` and `days_per_part` set how finely its tables are partitioned, and so how much a batch
-    rewrites. They must stay the same for the life of the folder.
+    `days_per_part` sets how finely its dated tables are partitioned, and so how much a batch
+    rewrites. It must stay the same for the life of the folder.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    buckets: int = DEFAULT_BUCKETS
     days_per_part: int = 7
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def _keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> MergedTable:
-        return MergedTable(self.spark, self.path(name), columns, by_hash(keys, self.buckets))
+    def _newest_per_id(self, name: str, columns: str, version: Sequence[str]) -> LayeredTable:
+        def keep_newest(rows: DataFrame) -> DataFrame:
+            return newest(rows, ["id"], *version)
+
+        return LayeredTable(self.spark, self.path(name), columns, ["id"], keep_newest)
 
     def _dated_table(self, name: str, columns: str, date: Column) -> MergedTable:
         return MergedTable(self.spark, self.path(name), columns, by_days(date, self.days_per_part))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
-
     def _start_batches(
         self, rows: DataFrame, update: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
@@ -61,7 +68,9 @@ class StreamJob:
             with scratch_scope(self.spark):
                 update(batch, batch_id)
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(run_batch))
+        writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
 
 
 @dataclass(frozen=True)
@@ -72,28 +81,48 @@ class BatchLog:
     path: str
     schema: StructType
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Save a batch's rows and return them as saved."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         path = f"{self.path}/batch={batch_id}"
         rows.select(self.schema.names).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
 
-    def append_unseen(self, rows: DataFrame, number: str, batch_id: int) -> DataFrame:
-        """`append` only the rows whose `number` no earlier batch had, each once.
+    def read(self) -> DataFrame:
+        paths = [self.path] if folders.exists(self.spark, self.path) else []
+        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+
 
-        A copy may arrive any time later, so no watermark could ever release a number from a state
-        store. On disk the numbers cost little, and as they rise over time, Parquet's statistics
-        skip nearly all earlier files.
-        """
-        lowest, highest = rows.agg(F.min(number), F.max(number)).first()
-        seen = self.read(before=batch_id).where(F.col(number).between(lowest, highest))
-        return self.append(rows.distinct().join(seen, number, "left_anti"), batch_id)
+@dataclass(frozen=True)
+class SeenKeys:
+    """The keys that a stream has had, filed by a whole-number `group` that follows from the key.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        paths = [self.path] if folders.exists(self.spark, self.path) else []
-        numbered = StructType(list(self.schema)).add("batch", "long")
-        rows = self.spark.read.schema(numbered).parquet(*paths)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    A copy may arrive any time later, so no watermark could ever release a key from a state store.
+    On disk the keys cost little, and a batch lists and reads only the folders of its own groups.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    group: Column
+
+    @classmethod
+    def of_numbers(cls, spark: SparkSession, path: str, number: str) -> "SeenKeys":
+        """For message numbers that rise over time, so that an old copy touches one old range."""
+        return cls(spark, path, [number], F.floor(F.col(number) / NUMBERS_PER_RANGE))
+
+    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Of rows with distinct keys, those that no earlier batch had. A retry gives the same."""
+        part = F.pmod(self.group, F.lit(KEY_FOLDERS))
+        rows, found = materialize_measuring(rows, parts=F.collect_set(part))
+        paths = [f"{self.path}/part={number}" for number in found["parts"]]
+        if paths := [path for path in paths if folders.exists(self.spark, path)]:
+            reader = self.spark.read.schema(rows.select(*self.keys).schema)
+            seen = reader.option("basePath", self.path).parquet(*paths)
+            seen = seen.where(F.col("batch") < batch_id)
+            same = [rows[key].eqNullSafe(seen[key]) for key in self.keys]
+            rows = materialize(rows.join(seen, same, "left_anti"))
+        filed = rows.select(*self.keys, part.alias("part"), F.lit(batch_id).alias("batch"))
+        writer = filed.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("part", "batch").parquet(self.path)
+        return rows
 
 
 def run_replay(logs: Sequence[list[DataFrame]], start: Callable[..., StreamingQuery]) -> None:

@@ -1,6 +1,7 @@
 """Each station's unbroken periods of delivery, so that outages show as breaks."""
 
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,31 +9,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgeclime.functions.dates import HOUR
 from lodgeclime.functions.sphere import is_usable
-from lodgeclime.sources.merged_table import MergedTable
-from lodgeclime.streaming.runtime import BatchLog, StreamJob
+from lodgeclime.sources.layered_table import LayeredTable
+from lodgeclime.streaming.runtime import SeenKeys, StreamJob
 from lodgeclime.weather.readings import STATION
 
 GAP_HOURS = 36
 
 
+@dataclass(frozen=True)
 class StationSessionStream(StreamJob):
     """Sessions, open ones included. A late message can unite two that were saved apart.
 
     Spark's session windows can't show open sessions short of rewriting all of them in each batch.
     """
 
-    def start(self, feed: DataFrame, gap_hours: int = GAP_HOURS) -> StreamingQuery:
+    gap_hours: int = GAP_HOURS
+
+    def start(self, feed: DataFrame) -> StreamingQuery:
         messages = feed.where(is_usable(*STATION)).select("feed_id", *STATION, "received_at")
-        log = BatchLog(self.spark, self.path("messages"), messages.schema)
+        seen = SeenKeys.of_numbers(self.spark, self.path("seen"), "feed_id")
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            singles = log.append_unseen(batch, "feed_id", batch_id).select(
+            singles = seen.first_seen(batch.distinct(), batch_id).select(
                 *STATION,
                 F.col("received_at").alias("first_at"),
                 F.col("received_at").alias("last_at"),
                 F.lit(1).alias("messages"),
             )
-            self._table.merge(singles, lambda both: _unite(both, gap_hours * HOUR), batch_id)
+            self._table.merge(singles, batch_id)
 
         return self._start_batches(messages, update)
 
@@ -40,9 +44,10 @@ class StationSessionStream(StreamJob):
         return self._table.read()
 
     @cached_property
-    def _table(self) -> MergedTable:
+    def _table(self) -> LayeredTable:
         columns = "lat double, lng double, first_at timestamp, last_at timestamp, messages long"
-        return self._keyed_table("sessions", columns, STATION)
+        unite = partial(_unite, gap_micros=self.gap_hours * HOUR)
+        return LayeredTable(self.spark, self.path("sessions"), columns, STATION, unite)
 
 
 def _unite(periods: DataFrame, gap_micros: int) -> DataFrame:

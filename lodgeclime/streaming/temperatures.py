@@ -9,14 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgeclime import schemas
 from lodgeclime.functions.geohash import CELLS
 from lodgeclime.operators.picks import newest
+from lodgeclime.sources.layered_table import LayeredTable
 from lodgeclime.sources.merged_table import MergedTable
 from lodgeclime.sources.scratch import materialize
-from lodgeclime.streaming.runtime import BatchLog, StreamJob
+from lodgeclime.streaming.runtime import BatchLog, SeenKeys, StreamJob
 from lodgeclime.weather.lateness import OPEN_HOURS, delay_hours
 from lodgeclime.weather.readings import CELL_DATE, STATION, STATION_DATE, cell_name, valid_readings
 
 SWING_C = 6
 
+_RECENCY = ("reading_date", "feed_id")
+
 
 class CellDayStream(StreamJob):
     """Daily statistics per cell. Readings that come after their day has closed are set aside.
@@ -26,10 +29,11 @@ class CellDayStream(StreamJob):
 
     def start(self, feed: DataFrame, open_hours: float = OPEN_HOURS) -> StreamingQuery:
         is_late = delay_hours() >= open_hours
+        seen = SeenKeys.of_numbers(self.spark, self.path("seen"), "feed_id")
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            fresh = valid_readings(self._log("messages").append_unseen(batch, "feed_id", batch_id))
-            self._log("late").append(fresh.where(is_late), batch_id)
+            fresh = valid_readings(seen.first_seen(batch.distinct(), batch_id))
+            self._late.append(fresh.where(is_late), batch_id)
             on_time_c = F.when(~is_late, F.col("avg_tmpr_c"))
             singles = fresh.select(
                 *CELL_DATE,
@@ -47,10 +51,11 @@ class CellDayStream(StreamJob):
         return self._totals.read().select(cell_name(), *columns)
 
     def late_readings(self) -> DataFrame:
-        return self._log("late").read()
+        return self._late.read()
 
-    def _log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, self.path(name), schemas.WEATHER_FEED)
+    @property
+    def _late(self) -> BatchLog:
+        return BatchLog(self.spark, self.path("late"), schemas.WEATHER_FEED)
 
     @cached_property
     def _totals(self) -> MergedTable:
@@ -74,11 +79,10 @@ class LatestWeatherStream(StreamJob):
             # Spark commits the state only if the whole batch is read, which a join may not do.
             # It has one short row for each of at most 2**20 cells.
             rows = placed.select("id", "cell").join(F.broadcast(materialize(cells)), "cell")
-            self._table.merge(rows, lambda both: newest(both, ["id"], *order), batch_id)
+            self._table.merge(rows, batch_id)
 
-        order = ["reading_date", "feed_id"]
-        readings = valid_readings(feed).select("cell", *order, "received_at", "avg_tmpr_c")
-        latest = newest(readings, ["cell"], *order)
+        readings = valid_readings(feed).select("cell", *_RECENCY, "received_at", "avg_tmpr_c")
+        latest = newest(readings, ["cell"], *_RECENCY)
         return self._start_batches(latest, update)
 
     def result(self) -> DataFrame:
@@ -86,12 +90,12 @@ class LatestWeatherStream(StreamJob):
         return self._table.read().select("id", cell_name(), *columns)
 
     @cached_property
-    def _table(self) -> MergedTable:
+    def _table(self) -> LayeredTable:
         columns = """
             id long, cell long, reading_date date, feed_id long, received_at timestamp,
             avg_tmpr_c double
         """
-        return self._keyed_table("latest", columns, ["id"])
+        return self._newest_per_id("latest", columns, _RECENCY)
 
 
 class SwingAlertStream(StreamJob):
