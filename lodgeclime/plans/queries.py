@@ -3,13 +3,18 @@
 What they save goes to scratch space. Call the underlying functions to choose lasting paths.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeclime.geocoding.geocoders import LoggedGeocoder
 from lodgeclime.geocoding.queries import read_geocoded_hotels
 from lodgeclime.plans import acceptance, enrichment, refresh, sizing
+from lodgeclime.plans.current import CurrentOutput
+from lodgeclime.plans.publishing import audit_and_publish
 from lodgeclime.plans.stages import StagedEnrichment
-from lodgeclime.sources.hotel_csv import restore_files
+from lodgeclime.sources.hotel_csv import restore_files, with_archived_names
+from lodgeclime.sources.replay import in_batches
 from lodgeclime.sources.scratch import scratch_path
 from lodgeclime.sources.tables import read_table, read_tables, table_path
 
@@ -51,6 +56,23 @@ def enrich_acceptance_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return acceptance.run_with_checks(hotels, weather, LoggedGeocoder(replies), output)
 
 
+def enrich_audit_and_publish(spark: SparkSession, sf_dir: str, limit: float = 0.1) -> DataFrame:
+    """What became of each hotel file's rows, and whether the output was fit to be published.
+
+    A bad delivery then leaves the last good output in place, and shows which file is to blame.
+    """
+    lines, replies = read_tables(spark, sf_dir, "hotel_csv", "geocoder_replies")
+    return audit_and_publish(
+        spark,
+        hotel_pattern=restore_files(lines, scratch_path(spark, "hotel-files")),
+        weather_path=table_path(sf_dir, "weather"),
+        geocoder=LoggedGeocoder(replies),
+        output=scratch_path(spark, "enriched"),
+        limit=limit,
+        name_files=lambda files: with_archived_names(files, lines),
+    )
+
+
 def input_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the hotels and the weather, with the missing values of each column.
 
@@ -101,6 +123,24 @@ def enrich_after_hotel_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh.apply_hotel_changes(hotels, changes, output)
 
 
+def enrich_keep_current(spark: SparkSession, sf_dir: str, batches: int = 2) -> DataFrame:
+    """The saved output after taking in weather messages and hotel changes in turn.
+
+    It always equals a full rebuild, so nobody has to schedule one.
+    """
+    weather, hotels, replies = read_tables(spark, sf_dir, "weather", "hotels", "geocoder_replies")
+    feed = in_batches(read_table(spark, sf_dir, "weather_feed"), "feed_id", batches)
+    changes = in_batches(read_table(spark, sf_dir, "hotel_changes"), "change_id", batches)
+    current = CurrentOutput(spark, scratch_path(spark, "current"), LoggedGeocoder(replies))
+    current.load(weather, hotels)
+    for messages, some_changes in zip_longest(feed, changes):
+        if messages is not None:
+            current.apply_feed(messages)
+        if some_changes is not None:
+            current.apply_changes(some_changes)
+    return current.read()
+
+
 def enrich_with_hotel_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per cell and date, carrying the cell's hotel ids as a list.
 

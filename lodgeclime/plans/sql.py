@@ -1,19 +1,19 @@
 """What the enrichment queries return, stated in DuckDB SQL."""
 
 from lodgeclime import schemas
-from lodgeclime.sql_parts import COMMON, READING, filled, geohash, joined, usable, within
+from lodgeclime.sql_parts import CHOSEN, COMMON, READING, filled, geohash, joined, usable, within
 
-ENRICH_WEATHER_WITH_HOTELS = f"{COMMON} {joined('kept', filled('csv_hotels'))}"
+ENRICH_WEATHER_WITH_HOTELS = f"{COMMON} {joined(CHOSEN, filled('csv_hotels'))}"
 
-ENRICH_IN_SAVED_STAGES = f"{COMMON} {joined('kept', 'geocoded')}"
+ENRICH_IN_SAVED_STAGES = f"{COMMON} {joined(CHOSEN, 'geocoded')}"
 
-ENRICHED_CELL_EXTRACT = f"{COMMON} {joined('kept', 'geocoded')} WHERE geohash = 'g0pz'"
+ENRICHED_CELL_EXTRACT = f"{COMMON} {joined(CHOSEN, 'geocoded')} WHERE geohash = 'g0pz'"
 
-WEATHER_HOTELS_JOIN = f"{COMMON} {joined('kept', 'hotels')}"
+WEATHER_HOTELS_JOIN = f"{COMMON} {joined(CHOSEN, 'hotels')}"
 
 WEATHER_GEOHASH = f"{COMMON} FROM hashed_weather"
 
-WEATHER_ONE_PER_CELL_DAY = f"{COMMON} FROM kept"
+WEATHER_ONE_PER_CELL_DAY = f"{COMMON} FROM {CHOSEN}"
 
 ENRICH_ACCEPTANCE_CHECKS = f"""{COMMON}
 SELECT *, missing_after = 0 AS all_located FROM (SELECT
@@ -25,15 +25,42 @@ SELECT *, missing_after = 0 AS all_located FROM (SELECT
     (SELECT count(*) FROM kept LEFT JOIN geocoded USING (geohash)) AS saved_rows)
 """
 
-ENRICH_REFRESH_TOUCHED_DAYS = f"""{COMMON},
+ENRICH_AUDIT_AND_PUBLISH = f"""{COMMON},
+located AS (
+    SELECT *, latitude IS NULL OR longitude IS NULL AS lacks,
+           {geohash("latitude", "longitude")} AS geohash
+    FROM {filled("csv_named_hotels")}
+),
+per_file AS (
+    SELECT file_name, count(*) AS hotel_rows, count(*) FILTER (lacks) AS missing_after,
+           count(*) FILTER (NOT lacks AND dates IS NULL) AS without_weather, sum(dates) AS matches
+    FROM located LEFT JOIN (SELECT geohash, count(*) AS dates FROM kept GROUP BY 1) USING (geohash)
+    GROUP BY 1
+)
+SELECT file_name, coalesce(hotel_rows, 0) AS hotel_rows,
+       (SELECT count(*) FROM csv_named_hotels h WHERE h.file_name = files.file_name
+        AND (latitude IS NULL OR longitude IS NULL)) AS missing_before,
+       coalesce(missing_after, 0) AS missing_after, coalesce(without_weather, 0) AS without_weather,
+       coalesce(matches, 0)::BIGINT AS joined_rows,
+       (SELECT count(*) FROM kept LEFT JOIN located USING (geohash)) AS output_rows,
+       (SELECT 10 * count(*) FILTER (lacks) <= count(*) FROM located) AS published
+FROM (SELECT DISTINCT file_name FROM hotel_csv) files LEFT JOIN per_file USING (file_name)
+"""
+
+_REFRESHED = f"""{COMMON},
 refreshed AS (
     FROM (SELECT {READING}, geohash, feed_id FROM hashed_feed
-          UNION ALL SELECT {READING}, geohash, NULL FROM kept)
+          UNION ALL SELECT {READING}, geohash, NULL FROM {CHOSEN})
     QUALIFY row_number() OVER (PARTITION BY wthr_date, geohash ORDER BY feed_id DESC NULLS LAST) = 1
 )
-{joined("refreshed", "hotels", ", feed_id")}
 """
 
+ENRICH_REFRESH_TOUCHED_DAYS = _REFRESHED + joined("refreshed", "hotels", ", feed_id")
+
+ENRICH_KEEP_CURRENT = _REFRESHED + joined(
+    "refreshed", filled("changed_hotels"), ", feed_id, change_id"
+)
+
 ENRICH_AFTER_HOTEL_CHANGES = f"""{COMMON},
 dates AS (SELECT DISTINCT geohash, wthr_date FROM hashed_weather),
 earlier AS (SELECT id, geohash FROM hashed_hotels WHERE id IS NOT NULL),
@@ -52,7 +79,7 @@ lists AS (
     FROM geocoded WHERE id IS NOT NULL GROUP BY 1
 )
 SELECT kept.*, coalesce(ids, []) AS hotel_ids, len(hotel_ids)::INT AS hotel_count
-FROM kept LEFT JOIN lists USING (geohash)
+FROM {CHOSEN} kept LEFT JOIN lists USING (geohash)
 """
 
 ENRICHED_ROWS_PER_GEOHASH = f"""{COMMON}
@@ -120,7 +147,7 @@ KEPT_READING_ERROR = f"""{COMMON},
 errors AS (
     SELECT reading_date,
            CASE WHEN {within("avg_tmpr_c", -90, 60)} THEN abs(avg_tmpr_c - median_c) END AS error
-    FROM kept JOIN cell_days USING (geohash) WHERE wthr_date = reading_date::VARCHAR
+    FROM {CHOSEN} JOIN cell_days USING (geohash) WHERE wthr_date = reading_date::VARCHAR
 )
 SELECT reading_date, count(*) AS cells, count(*) - count(error) AS unsound_picks,
        avg(error) AS mean_error_c, max(error) AS max_error_c

@@ -21,6 +21,8 @@ def read_hotels(spark: SparkSession, pattern: str, check_header: bool = False) -
     """Read all files matching a pattern with the declared schema. A bad field alone turns null.
 
     With `check_header`, a file that names other columns or another order fails the read.
+    Spark's parser of doubles also takes Java's spellings, so `12d`, `46.3F` and `0x1p3` load as
+    numbers. `read_hotels_as_text` and the CSV quarantine accept plain decimals only.
     """
     reader = spark.read.options(header=True, enforceSchema=not check_header, **DIALECT)
     return reader.schema(schemas.HOTELS).csv(pattern)
@@ -56,6 +58,25 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lines.join(shifts, split).select("file_name", line_no, "line_text")
 
 
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path` of each file that matches a pattern and isn't empty. No file is opened."""
+    listed = spark.read.format("binaryFile").load(pattern)
+    return listed.select(F.col("_metadata.file_path").alias("path"))
+
+
+def with_base_names(files: DataFrame) -> DataFrame:
+    """Add the last part of each percent-encoded `path` as `file_name`."""
+    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return files.withColumn("file_name", F.url_decode(name))
+
+
+def with_archived_names(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to each `path` that `restore_files` made the `file_name` that it has in the archive."""
+    names = lines.select("file_name").distinct().withColumn("file", F.sha1("file_name"))
+    folder = F.regexp_extract("path", r"file=(\w+)/piece=", 1)
+    return files.withColumn("file", folder).join(names, "file").drop("file")
+
+
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Turn an archive of (file_name, line_no, line_text) back into files; return their pattern.
 

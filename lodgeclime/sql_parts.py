@@ -11,14 +11,9 @@ HOTEL = "id, name, country, city, address, latitude, longitude"
 QUERY_TEXT = "address || ', ' || city || ', ' || country"
 DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
-# The five constants of the XXH64 hash, in order.
-_XXH64_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
-)
+# Which reading of a cell and date is kept is an open choice that SQL can't state. A statement that
+# depends on it reads the choice from this view, whose rows the tests first check for validity.
+CHOSEN = "chosen_readings"
 
 
 def within(value: str, low: int, high: int) -> str:
@@ -84,7 +79,8 @@ def at_percent(value: str, percent: int) -> str:
 def joined(readings: str, hotels: str, extra: str = "") -> str:
     """Readings with a geohash, left-joined to the hotels of their cell."""
     return f"""SELECT {READING}, geohash, {HOTEL} {extra} FROM {readings} LEFT JOIN
-        (SELECT {HOTEL}, {geohash("latitude", "longitude")} AS geohash FROM {hotels})
+        (SELECT COLUMNS(lambda name: name <> 'geohash'),
+                {geohash("latitude", "longitude")} AS geohash FROM {hotels})
         USING (geohash)"""
 
 
@@ -95,32 +91,6 @@ def filled(hotels: str) -> str:
                 FROM {hotels} h LEFT JOIN answers ON query_text = {QUERY_TEXT})"""
 
 
-def _reading_hash() -> str:
-    """The XXH64 hash by which `pick_one` chooses among the readings of a cell and date."""
-    names = sorted(set(READING.split(", ")) - {"wthr_date"})
-    words = [
-        f"{name}::BIGINT::BIT::UBIGINT"
-        if name in ("year", "month", "day")
-        else f"(CASE WHEN isnan({name}) THEN 'nan'::DOUBLE ELSE {name} + 0e0 END)::BIT::UBIGINT"
-        for name in names
-    ]
-    nulls = " + ".join(f"({name} IS NULL)::UBIGINT * {1 << n}" for n, name in enumerate(names))
-    p1, p2, p3, p4, p5, mask = (f"{n}::UHUGEINT" for n in (*_XXH64_PRIMES, 2**64 - 1))
-    steps = [
-        f"xor(seed + {p5} + 8, (((h << 31) & {mask}) + (h >> 33)) * {p1}) & {mask}",
-        f"((((h << 27) & {mask}) + (h >> 37)) * {p1} + {p4}) & {mask}",
-        f"(xor(h, h >> 33) * {p2}) & {mask}",
-        f"(xor(h, h >> 29) * {p3}) & {mask}",
-        "xor(h, h >> 32)",
-    ]
-    mixed = f"[(word * {p2}) & {mask}]"
-    for step in steps:
-        mixed = f"[{step} FOR h IN {mixed}]"
-    present = f"[word::UHUGEINT FOR word IN [{', '.join(words)}, {nulls}] IF word IS NOT NULL]"
-    folded = f"list_reduce({present}, lambda seed, word: {mixed}[1], 42::UHUGEINT)"
-    return f"{folded}::UBIGINT::BIT::BIGINT"
-
-
 _CSV_FIELD = r'"(?:[^"\\]|\\.)*"|[^,]*'
 
 # Named subqueries that every statement starts with; unused ones cost nothing.
@@ -128,10 +98,7 @@ COMMON = rf"""
 WITH hashed_weather AS (SELECT *, {geohash("lat", "lng")} AS geohash FROM weather),
 hashed_feed AS (SELECT DISTINCT *, {geohash("lat", "lng")} AS geohash FROM weather_feed),
 hashed_hotels AS (SELECT *, {geohash("latitude", "longitude")} AS geohash FROM hotels),
-kept AS (
-    FROM hashed_weather
-    QUALIFY row_number() OVER (PARTITION BY wthr_date, geohash ORDER BY {_reading_hash()} DESC) = 1
-),
+kept AS (SELECT DISTINCT wthr_date, geohash FROM hashed_weather),
 valid AS (
     SELECT *, {real_date("wthr_date")} AS reading_date,
            {grid_index("lng", 360)} AS x, {grid_index("lat", 180)} AS y
@@ -204,17 +171,19 @@ csv_lines AS (
                FOR field IN regexp_extract_all(',' || line_text, ',({_CSV_FIELD})', 1)] AS fields
     FROM hotel_csv WHERE trim(line_text) <> ''
 ),
-csv_text AS (
+csv_named_text AS (
     SELECT fields[1] AS id, fields[2] AS name, fields[3] AS country, fields[4] AS city,
-           fields[5] AS address, fields[6] AS latitude, fields[7] AS longitude
+           fields[5] AS address, fields[6] AS latitude, fields[7] AS longitude, file_name
     FROM csv_lines WHERE line_no <> 1
 ),
-csv_hotels AS (
+csv_text AS (SELECT {HOTEL} FROM csv_named_text),
+csv_named_hotels AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(id, '[+-]?\d+') THEN try_cast(id AS BIGINT) END AS id,
         try_cast(latitude AS DOUBLE) AS latitude, try_cast(longitude AS DOUBLE) AS longitude)
-    FROM csv_text
-)"""
+    FROM csv_named_text
+),
+csv_hotels AS (SELECT {HOTEL} FROM csv_named_hotels)"""
 
 
 def components(links: str) -> str:
