@@ -1,6 +1,7 @@
 """Comparing results, and building small inputs."""
 
 import datetime
+import functools
 import importlib
 import io
 import json
@@ -14,12 +15,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgeclime import schemas
+from lodgeclime.plans.queries import weather_one_per_cell_day
 from lodgeclime.registry import all_queries
 from lodgeclime.sources.tables import table_path
+from lodgeclime.sql_parts import CHOSEN, COMMON
 
 NAN = float("nan")
 
@@ -32,9 +36,21 @@ def run_sql(folder: str, statement: str) -> pa.Table:
             path = table_path(folder, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        if CHOSEN in statement:
+            connection.register(CHOSEN, chosen_readings(folder))
         return connection.sql(statement).to_arrow_table()
 
 
+@functools.cache
+def chosen_readings(folder: str) -> pa.Table:
+    """The library's choice of readings, checked to be one whole input row per date and cell."""
+    chosen = weather_one_per_cell_day(SparkSession.active(), folder).toArrow()
+    assert_matches_sql(chosen.select(["wthr_date", "geohash"]), folder, f"{COMMON} FROM kept")
+    offered = run_sql(folder, f"{COMMON} FROM hashed_weather")
+    assert set(map(repr, chosen.to_pylist())) <= set(map(repr, offered.to_pylist()))
+    return chosen
+
+
 def statement_for(name: str) -> str | None:
     """The SQL kept beside a query under the query's name, if there is any."""
     module = all_queries()[name].__module__.replace(".queries", ".sql")
@@ -84,7 +100,7 @@ def large_input_paths(spark: SparkSession):
         "operators.ranks.SORTABLE_ROWS": 8,
         "operators.ranks.BUCKETS": 32,
         "operators.cubes.LEAF_POINTS": 6,
-        "operators.upserts.MAX_PUSHED_VALUES": 1,
+        "operators.upserts.MAX_LISTED_VALUES": 1,
         "operators.edit_join.CROWDED_GROUP": 2,
         "operators.trigram_join.CROWDED_BAND": 1,
         "operators.trigram_join.PAIRING_SHARD_ROWS": 2,
@@ -132,6 +148,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str
     return actual
 
 
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

@@ -1,15 +1,19 @@
 """The enrichment job: whole, restarted, in stages, and updated in place."""
 
+import json
 import re
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgeclime import cli, schemas
 from lodgeclime.geocoding.geocoders import LoggedGeocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.plans import acceptance, enrichment, refresh
+from lodgeclime.plans.current import CurrentOutput
+from lodgeclime.plans.publishing import audit_and_publish
 from lodgeclime.plans.stages import StagedEnrichment
 from lodgeclime.registry import all_queries
 from lodgeclime.sources.day_folders import read_enriched, write_days
@@ -21,6 +25,7 @@ from tests.support import (
     data_files,
     hotel,
     message,
+    partition_sizes,
     physical_plan,
     reading,
     reply,
@@ -122,17 +127,47 @@ def test_the_stream_command_enriches_what_has_arrived(spark, weather, command, t
     assert_enriched(read_enriched(spark, f"{tmp_path}/live/output"))
 
 
-def test_joined_rows_are_shuffled_only_for_a_middling_catalogue(weather, hotels, monkeypatch):
-    def steps_after_the_join():
+def test_the_enrich_command_reports_its_counts(command, capsys):
+    command("enrich", "--broadcast-bytes=0", weather="weather", output="output")
+    assert json.loads(capsys.readouterr().out) == {
+        "hotel_rows": 3,
+        "weather_rows": 5,
+        "missing_before": 2,
+        "missing_after": 1,
+        "kept_readings": 4,
+        "saved_rows": 6,
+        "all_located": False,
+    }
+
+
+def test_joined_rows_are_shuffled_only_if_the_hotels_are_not_broadcast(weather, hotels):
+    def steps_after_the_join(broadcast_bytes):
         readings, located = enrichment.one_per_cell_day(weather), enrichment.geohash_hotels(hotels)
-        joined = enrichment.join_hotels_by_day(readings, located)
+        joined = enrichment.join_hotels_by_day(readings, located, broadcast_bytes)
         return physical_plan(joined.sortWithinPartitions(schemas.DAY_COLUMNS)).split("Join")[0]
 
-    assert not re.search("Exchange|Sort", steps_after_the_join())
-    monkeypatch.setattr("lodgeclime.operators.joins.BROADCAST_BYTES", 0)
-    assert "Exchange" in steps_after_the_join()
-    monkeypatch.setattr(enrichment, "MIN_FILE_BYTES", 1)
-    assert "Exchange" not in steps_after_the_join()
+    assert not re.search("Exchange|Sort", steps_after_the_join(1 << 20))
+    assert "Exchange" in steps_after_the_join(0)
+
+
+def test_files_hold_sorted_and_separate_ranges_of_cells(frame, output, either_size):
+    places = [(lat * 7 % 80 + 0.5, lat * 11 % 170 + 0.5) for lat in range(60)]
+    weather = frame([reading(*place, 1.0) for place in places], schemas.WEATHER)
+    hotels = frame([hotel(n, *place) for n, place in enumerate(places * 3)], schemas.HOTELS)
+    enrichment.save_enriched(weather, hotels, output)
+    files = [pq.read_table(f"{output}/{name}") for name in data_files(output)]
+    files = [rows["geohash"].to_pylist() for rows in files]
+    end_to_end = [cell for cells in sorted(files) for cell in cells]
+    assert len(files) > 1 and len(end_to_end) == 180 and end_to_end == sorted(end_to_end)
+
+
+def test_the_dates_of_a_crowded_cell_get_their_list_in_several_tasks(frame, either_size):
+    days = [reading(*HERE, 1.0, f"2024-01-{day:02d}") for day in range(1, 31)]
+    readings = enrichment.one_per_cell_day(frame(days, schemas.WEATHER))
+    hotels = frame([hotel(n, *HERE) for n in range(100)], schemas.HOTELS)
+    listed = enrichment.with_hotel_lists(readings, enrichment.geohash_hotels(hotels))
+    assert tuples(listed.select("hotel_ids").distinct()) == [(list(range(100)),)]
+    assert max(partition_sizes(listed.where("hotel_count = 100"))) <= 18
 
 
 def test_the_job_stays_in_the_jvm_and_thins_readings_before_the_shuffle(weather, hotels, geocoder):
@@ -212,6 +247,81 @@ def test_patching_for_hotel_changes_equals_a_rebuild(spark, frame, weather, outp
     assert_same_rows(read_enriched(spark, output), enrichment.enrich(weather, changed))
 
 
+@pytest.mark.parametrize("length", [4, 5])
+def test_feed_then_patch_then_an_older_feed_equals_a_rebuild(frame, weather, output, length):
+    hotels = frame([hotel(1, *HERE), hotel(2, *AWAY)], schemas.HOTELS)
+    renamed = frame([hotel(1, *HERE, name="New Inn"), hotel(2, *AWAY)], schemas.HOTELS)
+    renaming = [change(1, "2024-01-05", "update", 1, *HERE, name="New Inn")]
+
+    def feed(number):
+        news = message(number, "2024-01-09", *HERE, float(number), "2024-01-02")
+        return frame([news], schemas.WEATHER_FEED)
+
+    enrichment.save_enriched(weather, hotels, output, length=length)
+    refresh.apply_feed(feed(9), hotels, output)
+    refresh.apply_hotel_changes(hotels, frame(renaming, schemas.HOTEL_CHANGES), output)
+    saved = refresh.apply_feed(feed(5), renamed, output)
+    corrected = [*WEATHER[:2], reading(*HERE, 9.0, "2024-01-02"), *WEATHER[3:]]
+    rebuilt = enrichment.enrich(frame(corrected, schemas.WEATHER), renamed, length)
+    assert_same_rows(saved.drop("feed_id"), rebuilt)
+
+
+def test_days_of_another_geohash_length_are_not_added_to_an_output(weather, hotels, output):
+    enrichment.save_enriched(weather, hotels, output, length=5)
+    with pytest.raises(ValueError, match="length 5, not 4"):
+        enrichment.save_enriched(weather, hotels, output, keep_other_days=True)
+
+
+def test_a_patch_copies_the_rows_of_untouched_cells(spark, frame, output):
+    weather = frame([reading(*HERE, 1.0), reading(*AWAY, 2.0)], schemas.WEATHER)
+    hotels = frame([hotel(1, *HERE), hotel(2, *AWAY)], schemas.HOTELS)
+    enrichment.save_enriched(weather, hotels, output)
+    closing = frame([change(1, "2024-01-05", "delete", 1)], schemas.HOTEL_CHANGES)
+    # Joining the other cell again would lose its hotel, which is withheld here.
+    refresh.apply_hotel_changes(hotels.where("id = 1"), closing, output)
+    saved = spark.read.parquet(output)
+    assert tuples(saved.select("geohash", "id")) == [("r3gx", 2), ("u4pr", None)]
+    assert set(saved.columns) == set(schemas.ENRICHED.names)
+
+
+def test_a_current_output_survives_a_stop_and_stale_batches(
+    spark, frame, weather, hotels, geocoder, output, monkeypatch
+):
+    newer = [change(5, "2024-02-01", "delete", 1), change(6, "2024-02-01", "update", 2, *AWAY)]
+    older = [change(1, "2024-01-01", "update", 1, *HERE), change(2, "2024-01-01", "insert", 4)]
+    news = message(9, "2024-01-09", *HERE, 9.0, "2024-01-02")
+    CurrentOutput(spark, output, geocoder).load(weather.where("day > 1"), hotels)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(refresh, "rejoin_cells", stop)
+        CurrentOutput(spark, output, geocoder).apply_changes(frame(newer, schemas.HOTEL_CHANGES))
+
+    current = CurrentOutput(spark, output, geocoder)
+    current.apply_feed(frame([news], schemas.WEATHER_FEED))
+    current.apply_changes(frame(older, schemas.HOTEL_CHANGES))
+    expected = [
+        (*news[2:], "u4pr", *hotel(4, *NEARBY), 9, 2),
+        (*WEATHER[3], "r3gx", *hotel(2, *AWAY), None, 6),
+    ]
+    assert_same_rows(current.read(), expected)
+
+
+def test_an_output_is_published_only_within_the_limit(spark, command, geocoder, tmp_path, output):
+    def audit(limit):
+        paths = f"{tmp_path}/*.csv", f"{tmp_path}/weather"
+        return tuples(audit_and_publish(spark, *paths, geocoder, output, limit))
+
+    (tmp_path / "no hotels.csv").write_text(HEADER)
+    earlier = Path(output, "year=1999/month=1/day=1/part-0.parquet")
+    earlier.parent.mkdir(parents=True)
+    earlier.write_text("stands for an earlier output")
+    report = [("hotels.csv", 3, 2, 1, 0, 4, 6), ("no hotels.csv", 0, 0, 0, 0, 0, 6)]
+    assert audit(0.33) == [(*row, False) for row in report] and earlier.exists()
+    left_out = spark.read.parquet(f"{output}-left-out")
+    assert tuples(left_out) == [("hotels.csv", *HOTELS[2], "address_not_found")]
+    assert audit(0.34) == [(*row, True) for row in report] and not earlier.exists()
+    assert_enriched(read_enriched(spark, output))
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, tmp_path, output, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["list"])

@@ -12,7 +12,17 @@ from lodgeclime.hotels.csv_quarantine import load_with_quarantine
 from lodgeclime.hotels.duplicates import duplicate_groups, duplicate_listings
 from lodgeclime.hotels.history import save_cell_history
 from lodgeclime.sources.hotel_csv import HEADER
-from tests.support import assert_same_rows, change, hotel, instant, reply, results, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    change,
+    data_files,
+    hotel,
+    instant,
+    reply,
+    results,
+    run_sql,
+    tuples,
+)
 
 
 def test_addresses_are_split_and_cleaned(frame):
@@ -33,6 +43,40 @@ def test_addresses_are_split_and_cleaned(frame):
     assert_same_rows(parsed, [(address, *parts) for address, parts in cases.items()])
 
 
+def test_numbers_find_their_street_and_postal_codes_their_town(frame):
+    # Made-up addresses, with the house number, street and postal code of each.
+    cases = {
+        "12, Rue de la Paix": ("12", "Rue de la Paix", None),
+        "Calle Mayor, 5, 28013 Madrid": ("5", "Calle Mayor", "28013"),
+        "Via Roma, 15": ("15", "Via Roma", None),
+        "450 County Road 1200": ("450", "County Road 1200", None),
+        "106 E 14th St": ("106", "E 14th St", None),
+        "12 Mill Lane, London, SW1A 1AA": ("12", "Mill Lane", "SW1A 1AA"),
+        "12 Mill Lane Ton SW1A 1AA Wessex": ("12", "Mill Lane", "SW1A 1AA"),
+        "12 Mill Lane 4021 TON": ("12", "Mill Lane", "4021"),
+        "12 Mill Lane, Ton, CA 90210": ("12", "Mill Lane", "90210"),
+        "Kanaal 7 1012 AB Ton": ("7", "Kanaal", "1012 AB"),
+        "12 Mill Lane near the station": ("12", "Mill Lane", None),
+        "5 Old Near East Road": ("5", "Old Near East Road", None),
+        "Near East Road 5": ("5", "Near East Road", None),
+        "near the station, 12 Mill Lane": ("12", "Mill Lane", None),
+        "Lindenh fer G rtel 5 03 Lindenhof 1030 Ton Wessex": ("5", "Lindenh fer G rtel", "1030"),
+        "Birkenstra e 10 12 08 Altstadt 1080 Ton Wessex": ("10 12", "Birkenstra e", "1080"),
+        "Birkenstra e 22 08 Altstadt 1080 Ton Wessex": ("22", "Birkenstra e", "1080"),
+        "Uferstra e 8 A 02 Neue Stadt 1020 Ton Wessex": ("8 A", "Uferstra e", "1020"),
+    }
+    addresses = frame([(address, "Ton") for address in cases], "address string, city string")
+    parsed = parse_addresses(addresses).select("address", "house_number", "street", "postal_code")
+    assert {address: tuple(parts) for address, *parts in tuples(parsed)} == cases
+
+
+def test_an_address_without_a_house_number_keeps_its_text(frame):
+    unsure = ["Calle Mayor, 28013 Madrid", "Grand Hotel, Market Square", "Near the lake", "12"]
+    addresses = frame([(address, "T(o\\n*") for address in unsure], "address string, city string")
+    parsed = parse_addresses(addresses).select("address", "clean_address", "house_number")
+    assert_same_rows(parsed, [(address, address, None) for address in unsure])
+
+
 def test_clean_addresses_geocode_where_noisy_ones_miss(frame):
     noisy = [" 1  Mill Lane", "1 Mill Lane, Unit 4", "1 Mill Lane\nrear entrance"]
     hotels = frame([hotel(1, address=address) for address in noisy], schemas.HOTELS)
@@ -102,7 +146,7 @@ def test_text_matches_are_all_true_and_nearly_complete(spark, either_dir, either
 
 def test_the_catalogue_ignores_the_order_and_repeats_of_batches(spark, frame, tmp_path):
     untouched = [hotel(None), hotel(3), hotel(3)]
-    catalogue = Catalogue(spark, str(tmp_path), buckets=2)
+    catalogue = Catalogue(spark, str(tmp_path))
     catalogue.load(frame([hotel(1), hotel(1, name="Twin"), hotel(2), *untouched], schemas.HOTELS))
     newer = [change(1, "2024-02-01", "update", 1, name=None), change(2, "2024-02-01", "delete", 2)]
     older = [change(3, "2024-01-01", "update", 2), change(4, "2024-01-01", "insert", 4)]
@@ -112,6 +156,18 @@ def test_the_catalogue_ignores_the_order_and_repeats_of_batches(spark, frame, tm
     assert_same_rows(catalogue.read(), expected)
 
 
+def test_a_few_changes_leave_the_files_of_a_large_catalogue_alone(spark, frame, tmp_path):
+    catalogue = Catalogue(spark, str(tmp_path))
+    catalogue.load(frame([hotel(n) for n in range(10_000)], schemas.HOTELS))
+    base = data_files(tmp_path)
+    changes = [change(n, "2024-01-01", "update", 7 * n, name="New") for n in range(30)]
+    catalogue.apply(frame(changes, schemas.HOTEL_CHANGES))
+    added = data_files(tmp_path) - base
+    assert base < data_files(tmp_path)
+    assert spark.read.parquet(*[f"{tmp_path}/{name}" for name in added]).count() == 30
+    assert tuples(catalogue.read().groupBy("name").count()) == [("Inn", 9970), ("New", 30)]
+
+
 def test_history_has_one_row_per_unbroken_stay(frame, tmp_path):
     here, away = (57.649, 10.407), (-33.857, 151.215)
     changes = [

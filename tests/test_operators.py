@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lodgeclime.functions.minhash import trigram_signature
 from lodgeclime.operators.components import connected_components
 from lodgeclime.operators.edit_join import edit_candidates
-from lodgeclime.operators.joins import salted_join, staged_join
+from lodgeclime.operators.joins import salted_join, sized_join, staged_join
 from lodgeclime.operators.nearest import nearest
-from lodgeclime.operators.picks import newest, pick_one, thin_out
+from lodgeclime.operators.picks import newest, pick_one
 from lodgeclime.operators.ranks import percentile, values_at_ranks
 from lodgeclime.operators.sequences import Sequences
 from lodgeclime.operators.trigram_join import similar_texts
@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     haversine_km,
     large_input_paths,
+    partition_sizes,
     physical_plan,
     session_settings,
     tuples,
@@ -52,11 +53,21 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
     keys = spark.range(-1, 90_000).toDF("key")
     with large_input_paths(spark), session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = salted_join(rows, keys, ["key"], shard_rows=500)
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = partition_sizes(joined)
     assert sum(sizes) == 90_000
     assert max(sizes) < 2 * 90_000 / 16
 
 
+def test_every_hot_key_is_split_even_if_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("lodgeclime.operators.joins.HEAVY_SHARE", 0.1)
+    rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id % 100)"))
+    with large_input_paths(spark):
+        joined = salted_join(rows, spark.range(-1, 100).toDF("key"), ["key"], shard_rows=10)
+        places = joined.select("key", F.spark_partition_id()).toArrow()
+    assert places.num_rows == 60_000
+    assert min(Counter(key for key, _ in set(tuples(places))).values()) > 1
+
+
 def test_salted_join_loses_no_row_when_shuffle_output_is_lost_midway(spark, as_if_large):
     rows = spark.range(3000).repartition("id").withColumn("key", F.col("id") % 2)
     joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], shard_rows=100)
@@ -88,14 +99,6 @@ def test_the_newest_row_keeps_its_nulls(frame):
     assert_same_rows(newest(rows, ["id"], "version"), [(1, 2, None), (None, 1, "x")])
 
 
-def test_thinning_keeps_every_key_and_needs_no_shuffle(crowded):
-    thinned = thin_out(crowded.coalesce(2), ["key"])
-    copies = Counter(key for key, _ in tuples(thinned))
-    assert set(copies) == {"hot", "lone", "cold", "same", None}
-    assert max(copies.values()) <= 2
-    assert "Exchange" not in physical_plan(thinned)
-
-
 @pytest.mark.parametrize("step", [None, 0.1])
 def test_values_at_ranks_equal_sorting(frame, either_size, step):
     chance = random.Random(3)
@@ -171,6 +174,27 @@ def test_nearest_equals_brute_force(frame, as_if_large, k, within_km):
     assert_same_rows(found, expected)
 
 
+def test_nearest_spreads_a_town_with_a_third_of_the_spots(spark, monkeypatch):
+    def points(count, *names):
+        degrees = F.when(F.col("id") % 3 == 0, 0.01).otherwise(60)
+        place = [10 + degrees * (F.rand(seed + count) - 0.5) for seed in (1, 2)]
+        return spark.range(count).select(place).toDF(*names)
+
+    def watched_join(*args):
+        joined = sized_join(*args)
+        sizes.append(partition_sizes(joined))
+        return joined
+
+    sizes = []
+    monkeypatch.setattr("lodgeclime.operators.nearest.sized_join", watched_join)
+    with large_input_paths(spark), session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        with monkeypatch.context() as patch:
+            patch.setattr("lodgeclime.operators.joins.SHARD_ROWS", 50)
+            stations = points(30, "lat", "lng").where("abs(lat - 10) > 1")
+            assert nearest(points(6000, "latitude", "longitude"), stations, 1).count() == 6000
+    assert len(sizes) >= 3 and all(max(step) < 2 * sum(step) / 12 for step in sizes)
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2])
 def test_texts_few_edits_apart_meet_however_finely_they_are_cut(frame, monkeypatch, edits):
     monkeypatch.setattr("lodgeclime.operators.edit_join.CROWDED_GROUP", 0)

@@ -12,7 +12,7 @@ from lodgeclime.sources import day_folders, folders, hotel_csv
 from lodgeclime.sources.handover_csv import read_handover, write_handover
 from lodgeclime.sources.hotel_csv import HEADER
 from lodgeclime.sources.replay import in_batches
-from lodgeclime.sources.scratch import materialize, scratch_path, scratch_scope
+from lodgeclime.sources.scratch import Passes, materialize, scratch_path, scratch_scope
 from tests.support import NAN, assert_same_rows, hotel, reading, session_settings, tuples
 
 # Made-up lines, some broken on purpose.
@@ -45,6 +45,14 @@ def test_fields_bind_by_position_and_bad_ones_turn_null(spark, hotel_files):
     assert_same_rows(hotel_csv.read_hotels(spark, hotel_files), expected)
 
 
+def test_only_the_typed_load_takes_java_spellings_for_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,Inn,XA,Ton,Quay,12d,0x1p3")
+    typed = hotel_csv.read_hotels(spark, str(tmp_path))
+    assert tuples(typed.select("latitude", "longitude")) == [(12.0, 8.0)]
+    as_text = hotel_csv.read_hotels_as_text(spark, str(tmp_path))
+    assert tuples(as_text.select("latitude_value", "longitude_value")) == [(None, None)]
+
+
 def test_text_load_keeps_the_original_beside_the_number(spark, hotel_files):
     hotels = hotel_csv.read_hotels_as_text(spark, hotel_files).where("id IN ('x2', '4')")
     assert_same_rows(
@@ -115,6 +123,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spa
     assert scratch_path(spark, "rows").startswith(shared)
 
 
+def test_a_pass_frees_the_space_of_the_one_before(spark):
+    passes = Passes()
+    first, _ = passes.save(spark.range(3), rows=F.count("*"))
+    first_file = first.inputFiles()[0]
+    second, found = passes.save(first.where("id > 0"), rows=F.count("*"))
+    assert second.count() == found["rows"] == 2 and not folders.exists(spark, first_file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -6,11 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeclime import schemas
-from lodgeclime.operators.upserts import upsert_newer
+from lodgeclime.operators.upserts import sharing_values, upsert_newer
 from lodgeclime.sources.day_folders import write_days
 from lodgeclime.sources.day_table import DayTable
-from lodgeclime.sources.merged_table import Layout, MergedTable, by_hash
-from tests.support import Stopped, assert_same_rows, data_files, reading, stop, tuples
+from lodgeclime.sources.layered_table import LayeredTable
+from lodgeclime.sources.merged_table import Layout, MergedTable
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    physical_plan,
+    reading,
+    stop,
+    tuples,
+)
 
 COUNTS = "key int, total long"
 
@@ -59,8 +68,45 @@ def test_a_part_can_become_empty(open_counts, frame):
 def test_a_table_refuses_another_layout(spark, open_counts, frame, tmp_path):
     batch = frame([(1, 1)], COUNTS)
     open_counts().merge(batch, add_up)
-    with pytest.raises(ValueError, match="split into parity, not 8 buckets of key"):
-        MergedTable(spark, str(tmp_path), COUNTS, by_hash(["key"], 8)).merge(batch, add_up)
+    with pytest.raises(ValueError, match="split into parity, not keys"):
+        MergedTable(spark, str(tmp_path), COUNTS, Layout("keys", F.col("key"))).merge(batch, add_up)
+
+
+@pytest.fixture
+def open_layers(spark, tmp_path):
+    return lambda: LayeredTable(spark, str(tmp_path), COUNTS, ["key"], add_up)
+
+
+def test_small_layers_are_folded_without_the_large_one(open_layers, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("lodgeclime.sources.layered_table.MAX_LAYERS", 3)
+    assert open_layers().read().count() == 0
+    open_layers().replace(frame([(key, 0) for key in range(100)], COUNTS))
+    base = data_files(tmp_path)
+    for key in range(6):
+        open_layers().merge(frame([(0, 1), (key, 1)], COUNTS))
+    assert base < data_files(tmp_path) and len(list(tmp_path.glob("layer-*"))) <= 5
+    assert tuples(open_layers().read().where("total > 0")) == [(0, 7), *zip(range(1, 6), [1] * 5)]
+    open_layers().merge(frame([(key, 1) for key in range(200)], COUNTS))
+    assert len({name.rsplit("/", 1)[0] for name in open_layers().read().inputFiles()}) == 1
+    assert tuples(open_layers().read().agg(F.count("*"), F.sum("total"))) == [(200, 212)]
+
+
+def test_a_layer_counts_once_whenever_the_job_stops(open_layers, frame, monkeypatch, either_size):
+    batch = frame([(1, 1), (2, 1)], COUNTS)
+    open_layers().merge(batch, batch_id=0)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("lodgeclime.sources.folders.move", stop)
+        open_layers().merge(batch, batch_id=1)
+    assert tuples(open_layers().read()) == [(1, 1), (2, 1)]
+    for _ in range(2):
+        open_layers().merge(batch, batch_id=1)
+        assert tuples(open_layers().read()) == [(1, 2), (2, 2)]
+
+
+def test_too_many_values_for_a_list_reach_the_scan_as_a_range(spark, tmp_path):
+    spark.range(5000).write.parquet(f"{tmp_path}/stored")
+    shared = sharing_values(spark.read.parquet(f"{tmp_path}/stored"), spark.range(10, 2000), "id")
+    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,1999)" in physical_plan(shared)
 
 
 def fed(feed_id, *args, **kwargs):

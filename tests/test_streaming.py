@@ -5,26 +5,30 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lodgeclime import schemas
 from lodgeclime.geocoding.geocoders import LoggedGeocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import hotels_per_cell, placed_hotels
+from lodgeclime.sources import folders
 from lodgeclime.sources.tables import read_table
 from lodgeclime.streaming import queries, sql
 from lodgeclime.streaming.enrichment import EnrichmentStream
 from lodgeclime.streaming.geocoding import FailureRateStream, HotelLocationStream, TurnaroundStream
-from lodgeclime.streaming.runtime import read_arrivals
+from lodgeclime.streaming.runtime import NUMBERS_PER_RANGE, SeenKeys, read_arrivals
 from lodgeclime.streaming.sessions import StationSessionStream
 from lodgeclime.streaming.temperatures import CellDayStream, LatestWeatherStream, SwingAlertStream
 from tests.odd_tables import odd_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    data_files,
     hotel,
     instant,
     message,
     session_settings,
+    stop,
     tuples,
 )
 
@@ -68,7 +72,7 @@ def run_roughly(spark, tmp_path):
         inboxes = [Inbox(spark, tmp_path, log) for log in logs]
         shuffled = {log: random.Random(1).sample(ODD[log], len(ODD[log])) for log in logs}
         for turn in range(3):
-            job = kind(spark, f"{tmp_path}/job", buckets=2, days_per_part=4)
+            job = kind(spark, f"{tmp_path}/job", days_per_part=4)
             streams = [inbox.deliver(shuffled[inbox.table][turn::3]) for inbox in inboxes]
             job.start(*streams, *static).awaitTermination()
             if turn == 1:
@@ -99,6 +103,49 @@ def test_enrichment_of_the_sample_feed(spark, data_dir):
     assert_matches_sql(fixed, data_dir, sql.ENRICHED_FEED_KEYS_AND_HOTELS)
 
 
+def test_a_batch_of_one_date_is_written_by_several_tasks(spark, frame, tmp_path, either_size):
+    places = [(float(lat), 10.0) for lat in range(1, 81)]
+    messages = [message(n, "2024-01-02", *place, 1.0) for n, place in enumerate(places)]
+    job = EnrichmentStream(spark, f"{tmp_path}/job")
+    hotels = frame([hotel(n, *place) for n, place in enumerate(places)], schemas.HOTELS)
+    job.start(Inbox(spark, tmp_path, "weather_feed").deliver(messages), hotels).awaitTermination()
+    output = job.path("output")
+    sizes = [pq.read_metadata(f"{output}/{name}").num_rows for name in data_files(output)]
+    assert sum(sizes) == 80 and max(sizes) < 40
+
+
+def test_a_stop_among_the_moves_loses_and_doubles_nothing(spark, frame, tmp_path, monkeypatch):
+    days = [f"2024-01-0{day}" for day in (1, 2, 3)]
+    feed = [message(n, "2024-01-09", *HERE, 1.0, day) for n, day in enumerate(days)]
+    feed = Inbox(spark, tmp_path, "weather_feed").deliver(feed)
+    job = EnrichmentStream(spark, f"{tmp_path}/job")
+    hotels = frame([hotel(1, *HERE)], schemas.HOTELS)
+
+    def stop_at_the_second_day(spark, source, target, move=folders.move):
+        return stop() if "day=2" in target else move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(folders, "move", stop_at_the_second_day)
+        job.start(feed, hotels).awaitTermination()
+    assert job.result().count() == 1
+    job.start(feed, hotels).awaitTermination()
+    assert tuples(job.result().select("wthr_date", "id")) == [(day, 1) for day in days]
+
+
+def test_an_old_copy_makes_a_batch_read_only_its_own_range(spark, frame, tmp_path):
+    seen = SeenKeys.of_numbers(spark, str(tmp_path), "n")
+
+    def unseen(batch_id, *ranges):
+        numbers = frame([(n * NUMBERS_PER_RANGE,) for n in ranges], "n long")
+        return [n // NUMBERS_PER_RANGE for (n,) in tuples(seen.first_seen(numbers, batch_id))]
+
+    assert unseen(0, 0, 1) == [0, 1]
+    for between in (tmp_path / "part=1").rglob("*.parquet"):
+        between.write_text("made unreadable on purpose")
+    assert unseen(1, 0, 2) == unseen(1, 0, 2) == [2]
+    assert unseen(2, 0, 2) == []
+
+
 def test_daily_statistics_and_late_readings(run_roughly, odd_dir):
     job = run_roughly(CellDayStream, ["weather_feed"])
     days = assert_matches_sql(job.result(), odd_dir, sql.STREAM_CELL_DAILY_TEMPERATURE)

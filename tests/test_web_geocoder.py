@@ -10,18 +10,19 @@ import pytest
 from pyspark import cloudpickle
 
 from lodgeclime import schemas
-from lodgeclime.geocoding.lookup import geocode_and_fill
-from lodgeclime.geocoding.service import Service, http_get, key_in_variable
-from lodgeclime.geocoding.web import WebGeocoder
-from tests.support import hotel, results, tuples
+from lodgeclime.geocoding.lookup import geocode_with_status
+from lodgeclime.geocoding.service import Reply, Service, http_get, key_in_variable
+from lodgeclime.geocoding.web import UnansweredError, WebGeocoder
+from lodgeclime.plans.acceptance import run_with_checks
+from tests.support import data_files, hotel, reading, results, stop, tuples
 
 ENDPOINT = "https://geocoder.invalid/json"
 # Made up for these tests; it opens nothing.
 KEY = "not-a-real-key"
 
 
-def service(transport, **options):
-    return Service(ENDPOINT, lambda: KEY, first_pause_seconds=0.001, transport=transport, **options)
+def service(transport, key=KEY, **options):
+    return Service(ENDPOINT, lambda: key, first_pause_seconds=0.001, transport=transport, **options)
 
 
 def call(transport, texts, seconds_apart=0, **options):
@@ -54,9 +55,38 @@ def test_the_key_reaches_only_the_service():
 
     (body,) = call(echo, ["a & b"])["body"]
     assert json.loads(body) == [{"seen": f"{ENDPOINT}?q=a+%26+b&key=<key>"}]
-    with pytest.raises(PermissionError) as refusal:
-        call(scripted(401), ["a"])
-    assert KEY not in str(refusal.value)
+    assert KEY not in str(UnansweredError(1, 401))
+
+
+@pytest.mark.parametrize("key", ["", " "])
+def test_an_empty_key_is_refused_before_any_call(key):
+    with pytest.raises(ValueError, match="key is empty"):
+        call(stop, ["a"], key=key)
+
+
+@pytest.mark.parametrize("key", ["1", "lat"])
+def test_a_very_short_key_alters_no_position(key):
+    assert list(call(lambda url: (200, results((1.5, 1))), ["a"], key=key)["body"]) == [
+        results((1.5, 1))
+    ]
+
+
+def test_parameters_are_added_to_those_of_the_endpoint():
+    asked = []
+
+    def note(url):
+        asked.append(url)
+        return Reply(200)
+
+    given = Service(f"{ENDPOINT}?v=2", lambda: KEY, {"limit": "1"}, transport=note)
+    list(given.call_all([pd.DataFrame({"query_text": ["a"]})], 0))
+    assert asked == [f"{ENDPOINT}?v=2&limit=1&q=a&key={KEY}"]
+
+
+def test_a_retry_waits_as_long_as_the_service_asks():
+    replies = iter([Reply(429, None, 0.1), Reply(200, "[]")])
+    first, second = call(lambda url: next(replies), ["a"])["reply_id"]
+    assert (second - first) / 1e9 >= 0.1
 
 
 def test_a_task_carries_no_key_and_needs_no_installed_library(monkeypatch, tmp_path):
@@ -68,15 +98,19 @@ def test_a_task_carries_no_key_and_needs_no_installed_library(monkeypatch, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("failure", "status"),
-    [(urllib.error.HTTPError(ENDPOINT, 429, "slow down", {}, None), 429), (TimeoutError(), None)],
+    ("failure", "reply"),
+    [
+        (urllib.error.HTTPError(ENDPOINT, 503, "busy", {}, None), (503, None, 0)),
+        (urllib.error.HTTPError(ENDPOINT, 429, "wait", {"Retry-After": "7"}, None), (429, None, 7)),
+        (TimeoutError(), (None, None, 0)),
+    ],
 )
-def test_http_failures_become_statuses(monkeypatch, failure, status):
+def test_http_failures_become_statuses(monkeypatch, failure, reply):
     def fail(*_, **__):
         raise failure
 
     monkeypatch.setattr("urllib.request.urlopen", fail)
-    assert http_get(ENDPOINT) == (status, None)
+    assert http_get(ENDPOINT) == reply
 
 
 def test_a_later_run_asks_only_for_unanswered_addresses(spark, frame, tmp_path):
@@ -84,13 +118,36 @@ def test_a_later_run_asks_only_for_unanswered_addresses(spark, frame, tmp_path):
     rows = [hotel(1), hotel(2), hotel(3, address="Quay"), hotel(4, 1.0, 1.0, address="Known")]
 
     def run(transport):
-        geocoder = WebGeocoder(
-            service(transport, attempts=2), str(tmp_path), 1000, addresses_per_commit=1
-        )
-        filled = geocode_and_fill(frame(rows, schemas.HOTELS), geocoder)
-        return [row[5] for row in tuples(filled)], tuples(geocoder.read_log(spark).select("status"))
+        asking = service(transport, attempts=2)
+        options = {"addresses_per_commit": 1, "allow_unanswered": True}
+        geocoder = WebGeocoder(asking, str(tmp_path), 1000, **options)
+        filled = tuples(geocode_with_status(frame(rows, schemas.HOTELS), geocoder))
+        logged = tuples(geocoder.read_log(spark).select("status"))
+        return [row[5] for row in filled], filled[2][-1], logged
 
     first = run(lambda url: (None, None) if "Quay" in url else (200, body))
-    assert first == ([1.5, 1.5, None, 1.0], [(200,), (None,), (None,)])
+    assert first == ([1.5, 1.5, None, 1.0], "unanswered", [(200,), (None,), (None,)])
     second = run(lambda url: (200, body))
-    assert second == ([1.5, 1.5, 1.5, 1.0], [(200,), (200,), (None,), (None,)])
+    assert second == ([1.5, 1.5, 1.5, 1.0], "filled", [(200,), (200,), (None,), (None,)])
+
+
+@pytest.mark.parametrize(
+    ("refusal", "reason"), [(402, "quota"), (403, "key was refused"), (503, "kept failing")]
+)
+def test_refusals_stop_the_job_but_lose_nothing(spark, frame, tmp_path, refusal, reason):
+    body, output = results((1.5, 2.5)), f"{tmp_path}/output"
+    hotels = frame([hotel(n, address=f"{n} Quay") for n in range(20)], schemas.HOTELS)
+    weather = frame([reading(1.5, 2.5, 1.0)], schemas.WEATHER)
+    weather.write.parquet(output)
+    earlier_output = data_files(output)
+
+    def answering(calls):
+        statuses = iter([200] * calls)
+        asking = service(lambda url: (next(statuses, refusal), body), attempts=2)
+        return WebGeocoder(asking, f"{tmp_path}/log", 1000, tasks=1)
+
+    with pytest.raises(UnansweredError, match=f"17 addresses unanswered: .*{reason}"):
+        run_with_checks(hotels, weather, answering(3), output)
+    assert data_files(output) == earlier_output
+    assert answering(0).read_log(spark).where("status = 200").count() == 3
+    assert run_with_checks(hotels, weather, answering(17), output).first().all_located
