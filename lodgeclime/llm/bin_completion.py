@@ -132,31 +132,38 @@ class _Stock:
                 continue
             if self.steps_left <= 0:
                 return
-            self._take(length)
-            for rest in self._subsets(total - length, count - 1, length):
-                yield (length, *rest)
-            self._put(length)
+            # All copies of a length are taken at once, which keeps the recursion shallow.
+            needed = max(total - count * (length - 1), 1)
+            for copies in range(needed, min(self._counts[length], count, total // length) + 1):
+                self._take(length, copies)
+                for rest in self._subsets(total - copies * length, count - copies, length - 1):
+                    yield (length,) * copies + rest
+                self._put(length, copies)
 
     def _is_dominated(self, filling: Bin, waste: int) -> bool:
         """Could an item in stock join the filling, or replace a part that is no longer than it?"""
-        singles, several = set(), set()
+        # Bit n is set if one item has the length n, or if several add up to it.
+        singles = several = 0
         for length in filling:
-            several |= {length + other for other in singles | several}
-            singles.add(length)
-        swaps = [(part + 1, part + waste) for part in singles | {0}]
-        swaps += [(part, part + waste) for part in several]
+            several |= (singles | several) << length
+            singles |= 1 << length
+        swaps = [(part + 1, part + waste) for part in {0, *filling}]
+        while several:
+            part = several.bit_length() - 1
+            swaps.append((part, part + waste))
+            several ^= 1 << part
         self.steps_left -= len(swaps)
         lengths = self._lengths
         return any(bisect_left(lengths, low) < bisect_right(lengths, high) for low, high in swaps)
 
-    def _take(self, length: int) -> None:
-        self.size -= 1
-        self._counts[length] -= 1
+    def _take(self, length: int, copies: int = 1) -> None:
+        self.size -= copies
+        self._counts[length] -= copies
         if not self._counts[length]:
             del self._lengths[bisect_left(self._lengths, length)]
 
-    def _put(self, length: int) -> None:
+    def _put(self, length: int, copies: int = 1) -> None:
         if not self._counts[length]:
             insort(self._lengths, length)
-        self._counts[length] += 1
-        self.size += 1
+        self._counts[length] += copies
+        self.size += copies

@@ -68,8 +68,9 @@ def test_a_search_cut_short_is_whole_and_no_worse_than_best_fit(max_steps):
 
 
 def test_a_bin_may_take_thousands_of_tiny_pieces():
-    lengths = [3] * 2047 + [2] * 5121 + [1]
-    assert len(complete_bins(lengths, 4096, 100_000)) == 4
+    lengths = [5001, 5001, 3, 3] + [2] * 3188
+    assert len(best_fit(lengths, 8192)) == 3
+    assert len(complete_bins(lengths, 8192, 100_000)) == 2
 
 
 def test_odd_documents_are_cut_and_packed_whole(odd_docs, with_clashing_columns):
