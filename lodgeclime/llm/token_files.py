@@ -37,7 +37,9 @@ HEADER_BYTES = struct.calcsize(HEADER)
 ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
 SHARDS = "name string, documents long, tokens long"
 SHARD_TOKENS = 32_000_000
-COUNTED_BYTES = 48 << 20
+# How many bytes of segments a task counts at once, and how many bytes of such counts it merges.
+COUNTED_BYTES = 56 << 20
+MERGED_BYTES = 24 << 20
 
 
 def write_token_files(
@@ -77,6 +79,7 @@ def write_token_files(
     ranged = ranged.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *order)
     ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
     shards = ordered.mapInArrow(write_shard, SHARDS)
+    # This window has one short row per file, as the listing of any table's folder has.
     so_far = F.sum("tokens").over(Window.orderBy(F.length("name"), "name"))
     shards.withColumn("start", so_far - F.col("tokens")).write.parquet(f"{folder}/shards.parquet")
 
@@ -117,12 +120,12 @@ def count_tokens(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
 
     def count_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch["text"][rows] for batch in batches for rows in chunks(batch["text"]))
-        for segments in _gathered(encoder.segments(part)[0] for part in parts):
+        for segments in _gathered((encoder.segments(part)[0] for part in parts), COUNTED_BYTES):
             counted = pa.chunked_array(segments).value_counts()
             yield pa.record_batch(counted.flatten(), ["segment", "count"])
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _gathered(batches):
+        for held in _gathered(batches, MERGED_BYTES):
             groups = pa.Table.from_batches(held).group_by("segment", use_threads=False)
             merged = groups.aggregate([("count", "sum")])
             ids, offsets = encoder.encode_unseen(merged["segment"].combine_chunks())
@@ -131,20 +134,20 @@ def count_tokens(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
             yield pa.record_batch({"id": used, "count": totals[used].astype(np.int64)})
 
     segments = texts.select("text").mapInArrow(count_segments, "segment string, count long")
-    # Every task has to load the tokenizer, and streams its input, so one per core is enough.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    ids = segments.repartition(cores, "segment").mapInArrow(count_ids, "id long, count long")
+    # Every task has to load the tokenizer, and streams its input, so a few per core are enough.
+    tasks = 3 * texts.sparkSession.sparkContext.defaultParallelism
+    ids = segments.repartition(tasks, "segment").mapInArrow(count_ids, "id long, count long")
     ends = texts.agg(F.lit(end_id).cast("long").alias("id"), F.count("*").alias("count"))
     return ids.unionByName(ends).groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def _gathered(parts: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[list]:
-    """Consecutive parts in lists of about `COUNTED_BYTES`."""
+def _gathered(parts: Iterable[pa.Array | pa.RecordBatch], limit: int) -> Iterator[list]:
+    """Consecutive parts in lists of about `limit` bytes."""
     held, held_bytes = [], 0
     for part in parts:
         held.append(part)
         held_bytes += part.nbytes
-        if held_bytes >= COUNTED_BYTES:
+        if held_bytes >= limit:
             yield held
             held, held_bytes = [], 0
     if held:

@@ -21,7 +21,7 @@ from lodgeclime.llm.batches import chunks, distinct, from_bytes, offsets_of, ran
 
 # A column of ids is binary: little-endian unsigned 32-bit numbers, end to end.
 ID = np.dtype("<u4")
-ENCODE_BYTES = 5 << 20
+ENCODE_BYTES = 4 << 20
 REMEMBERED_BYTES = 16 << 20
 SEGMENTS_PER_CALL = 128
 
