@@ -22,6 +22,8 @@ from lodgeclime.llm.batches import (
     split_words,
     utf8_bytes,
 )
+from lodgeclime.operators.joins import staged_join
+from lodgeclime.sources.scratch import materialize
 
 # Common English insults and profanities. Mining adds those of the corpus and its other languages.
 INSULTS = """
@@ -30,12 +32,17 @@ INSULTS = """
     nitwit* scum scumbag* shithead* shitty slut* stupid twat* wanker* whore*
 """.split()
 
-STEM_LENGTHS = range(4, 9)
-MIN_EXAMPLES = 3
-MIN_PRECISION = 0.8
+STEM_LENGTHS = range(3, 9)
+# An example gives a term one sighting for each different word that it matches, up to a limit.
+SIGHTINGS_PER_EXAMPLE = 8
+# A term needs this many positive examples, and this many and this share of its sightings in them.
+MIN_EXAMPLES = 2
+MIN_SIGHTINGS = 4
+MIN_PRECISION = 0.7
 MAX_CANDIDATES = 20_000
-# A core term must account for as much as this many examples that no other term does.
+# A core term must account for as much as this many sightings that no other term does.
 MIN_NEW_COVER = 1.5
+NEGATIVE_COST = 2
 
 _CLAUSE_MARKS = b',;:?()[]{}<>"/|'
 _SPACE_FOR_MARKS = bytes.maketrans(_CLAUSE_MARKS, b" " * len(_CLAUSE_MARKS))
@@ -90,28 +97,23 @@ def read_vocabulary(texts: pa.StringArray) -> Vocabulary:
 def candidate_terms(sample: DataFrame, folds: int, max_terms: int = MAX_CANDIDATES) -> pa.Table:
     """The terms most typical of positive examples: `term`, `positives`, `negatives` per fold.
 
-    `positives` lists examples, so it is bounded by the sample. A fold is `example` modulo `folds`.
+    Both count sightings: `positives` lists the example of each, so the sample bounds it. A fold is
+    `example` modulo `folds`.
     """
-    words = sample.withColumn("words", per_text(_plain_words, "array<string>"))
-    words = words.select("example", "label", F.explode(F.array_distinct("words")).alias("word"))
-    stems = [
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
-        for length in STEM_LENGTHS
-    ]
-    terms = words.select("example", "label", F.explode(F.array("word", *stems)).alias("term"))
-    terms = terms.where(F.col("term") != "").distinct()
-
-    is_positive, fold = F.col("label") == 1, F.col("example") % folds
-    counted = terms.groupBy("term").agg(
-        F.count_if(is_positive).alias("n_positive"),
-        F.count_if(~is_positive).alias("n_negative"),
-        F.array(*[F.count_if(~is_positive & (fold == n)) for n in range(folds)]).alias("negatives"),
-    )
-    lead = F.col("n_positive") - F.col("n_negative")
-    typical = counted.where((F.col("n_positive") >= MIN_EXAMPLES) & (lead >= 0))
-    typical = F.broadcast(typical.orderBy(lead.desc(), "term").limit(max_terms))
-    listed = terms.where(is_positive).join(typical, "term").groupBy("term", "negatives")
-    return listed.agg(F.collect_list("example").alias("positives")).toArrow().sort_by("term")
+    positives = _sightings(sample.where("label = 1")).groupBy("term")
+    positives = positives.agg(F.sort_array(F.collect_list("example")).alias("positives"))
+    positives = materialize(positives.where(F.array_size("positives") >= MIN_SIGHTINGS))
+
+    # Most examples are negative, and only their terms that could still qualify are counted.
+    negatives = _sightings(sample.where("label = 0"))
+    negatives = staged_join(negatives, positives.select("term"), ["term"], "left_semi")
+    per_fold = F.array(*[F.count_if(F.col("example") % folds == fold) for fold in range(folds)])
+    negatives = negatives.groupBy("term").agg(per_fold.alias("negatives"), F.count("*").alias("n"))
+
+    lead = F.array_size("positives") - F.coalesce("n", F.lit(0))
+    typical = positives.join(negatives, "term", "left").where(lead >= 0)
+    typical = typical.withColumn("negatives", F.coalesce("negatives", F.lit([0] * folds)))
+    return typical.orderBy(lead.desc(), "term").limit(max_terms).toArrow().sort_by("term")
 
 
 def mine_lexicons(
@@ -129,10 +131,12 @@ def mine_lexicons(
     examples, owners = examples[used[examples % folds]], owners[used[examples % folds]]
     negatives = pc.list_flatten(candidates["negatives"]).to_numpy().reshape(-1, folds) @ used
     positives = np.bincount(owners, minlength=len(terms))
-    precise = (positives >= MIN_EXAMPLES) & (positives >= MIN_PRECISION * (positives + negatives))
+    is_new_example = (np.diff(owners, prepend=-1) != 0) | (np.diff(examples, prepend=-1) != 0)
+    precise = (positives >= MIN_SIGHTINGS) & (positives >= MIN_PRECISION * (positives + negatives))
+    precise &= np.bincount(owners[is_new_example], minlength=len(terms)) >= MIN_EXAMPLES
 
     # Of terms that cover the same examples, the longest is the least likely to match in error.
-    handicap = 2 * negatives + 1e-6 / np.fromiter(map(len, terms), float)
+    handicap = NEGATIVE_COST * negatives + 1e-6 / np.fromiter(map(len, terms), float)
     core, is_open, worth = [], precise.copy(), np.ones(examples.max(initial=0) + 1)
     while is_open.any():
         cover = np.bincount(owners, worth[examples], len(terms)) - handicap
@@ -150,7 +154,24 @@ def _overlap(a: str, b: str) -> bool:
     return a == b or any(x.endswith("*") and y.startswith(x[:-1]) for x, y in [(a, b), (b, a)])
 
 
-def _plain_words(texts: pa.StringArray) -> pa.ListArray:
+def _sightings(examples: DataFrame) -> DataFrame:
+    """One row of `example` and `term` per sighting."""
+    listed = examples.withColumn("terms", per_text(_sighted_terms, "array<string>"))
+    return listed.select("example", F.explode("terms").alias("term"))
+
+
+def _sighted_terms(texts: pa.StringArray) -> pa.ListArray:
     vocabulary = read_vocabulary(texts)
-    offsets = offsets_of(np.bincount(vocabulary.owners, minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets, vocabulary.plain.take(vocabulary.words))
+    plain, plain_of = distinct(vocabulary.plain)
+    different = pc.unique(vocabulary.owners << 32 | plain_of[vocabulary.words]).to_numpy()
+    owners, words = np.divmod(different, 1 << 32)
+
+    stems = [pc.utf8_slice_codeunits(plain, 0, length) for length in STEM_LENGTHS]
+    forms = [plain, *[pc.binary_join_element_wise(stem, "*", "") for stem in stems]]
+    terms, term_of = distinct(pa.concat_arrays(forms))
+    long_enough = pc.utf8_length(plain).to_numpy() >= np.array([1, *STEM_LENGTHS])[:, None]
+    pairs = owners << 32 | term_of.reshape(long_enough.shape)[:, words]
+    pairs, counts = np.unique(pairs[long_enough[:, words]], return_counts=True)
+    owners, sighted = np.divmod(pairs.repeat(counts.clip(max=SIGHTINGS_PER_EXAMPLE)), 1 << 32)
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets, terms.take(sighted))
