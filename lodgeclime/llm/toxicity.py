@@ -4,8 +4,8 @@ Lexicons, trees and calibration are all learned from one bounded sample. To keep
 the others' overconfidence, an example's features use lexicons mined without its fold, and the
 calibration uses scores from trees grown without its fold.
 
-Rows are scored singly and from their text alone. A text without a word scores 0, and so does every
-text if the sample has no toxic example.
+Rows are scored singly and from their text alone. A text without a word scores 0, and every text
+scores below 0.001 if the sample has no toxic example.
 """
 
 from collections.abc import Iterable, Sequence
@@ -34,6 +34,7 @@ SAMPLE_ROWS = 12_000
 SAMPLE_BYTES = 32 << 20
 FOLDS = 5
 THRESHOLD = 0.5
+RAW_SHARE = 0.001
 NEAR_WORDS = 4
 BURST_WORDS = 100
 
@@ -56,7 +57,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.StringArray) -> pa.Array:
         features = dense_features(texts, self.lexicons)
-        scores = self.calibration(self.trees.log_odds(np.column_stack(list(features.values()))))
+        log_odds = self.trees.log_odds(np.column_stack(list(features.values())))
+        # Calibration is flat in places; a trace of the raw score keeps the ranking there.
+        scores = (1 - RAW_SHARE) * self.calibration(log_odds) + RAW_SHARE / (1 + np.exp(-log_odds))
         return pa.array(np.where(features["log_words"] > 0, scores, 0.0))
 
 

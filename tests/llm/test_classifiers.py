@@ -174,6 +174,6 @@ def test_scores_ignore_held_out_labels_and_all_but_the_text(
 def test_models_without_labels_are_neutral_and_score_empty_tables(frame, no_docs):
     docs, no_labels = frame([document(1, "some text")], DOCUMENTS), frame([], LABELS)
     toxicity, quality = fit_toxicity(no_docs, no_labels), fit_quality(docs, no_labels)
-    assert with_toxicity(docs, toxicity).first().score == 0
+    assert with_toxicity(docs, toxicity).first().score < 0.001
     assert with_quality(docs, quality).first().score == 0.5
     assert tuples(with_toxicity(no_docs, toxicity)) == tuples(with_quality(no_docs, quality)) == []
