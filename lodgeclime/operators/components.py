@@ -2,7 +2,8 @@
 
 Each pass gives every task a range of the edges, which it collapses into stars around the smallest
 nodes. A node that ends up in several stars ties their centres together, and those ties are the
-much smaller graph of the next pass.
+much smaller graph of the next pass. Once the ties left are counted to fit one chunk, they are no
+longer cut into ranges, and that pass is the last.
 """
 
 from collections.abc import Iterator
@@ -20,15 +21,16 @@ EDGES_PER_CHUNK = 4_000_000
 
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """For each `node` of bigint `edges(a, b)`, its `component`: the smallest node it can reach."""
-    passes = []
+    passes, fits_one_chunk = [], False
     while True:
         tied = F.col("centre") != F.col("component")
-        stars, found = materialize_measuring(_stars(edges, chunk_edges), ties=F.count_if(tied))
+        stars = _stars(edges, chunk_edges, fits_one_chunk)
+        stars, found = materialize_measuring(stars, ties=F.count_if(tied))
         passes.append(stars.select("node", "component").distinct())
         if not found["ties"]:
             break
         edges = stars.where(tied).select(F.col("centre").alias("a"), F.col("component").alias("b"))
-        edges = edges.distinct()
+        edges, fits_one_chunk = edges.distinct(), 2 * found["ties"] <= chunk_edges
 
     labels = passes.pop()
     for finer in reversed(passes):
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     return labels
 
 
-def _stars(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def _stars(edges: DataFrame, chunk_edges: int, fits_one_chunk: bool) -> DataFrame:
     """Each node with the centre of every star it is in, and the least of those as `component`."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +51,8 @@ def _stars(edges: DataFrame, chunk_edges: int) -> DataFrame:
     both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
     # Ranges over both ends keep a node's edges together, yet split those of a very busy node.
     # Sorting makes a task that runs again cut the same chunks, and so find the same stars.
-    ranged = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-    stars = ranged.mapInArrow(collapse, "node long, centre long")
+    ranged = both_ways.repartition(1) if fits_one_chunk else both_ways.repartitionByRange("a", "b")
+    stars = ranged.sortWithinPartitions("a", "b").mapInArrow(collapse, "node long, centre long")
     return stars.withColumn("component", F.min("centre").over(Window.partitionBy("node")))
 
 
