@@ -83,7 +83,7 @@ def rejoin_cells(changed: DataFrame, hotels: DataFrame, output: str) -> DataFram
     readings = materialize(stale.select(schemas.FED_GEOHASHED_WEATHER.names).distinct())
     touched = day_folders_of(readings)
     rejoined = enrichment.join_hotels_by_day(readings, matching(hotels))
-    table.rewrite(touched, matching(table.read(touched), "left_anti").unionByName(rejoined))
+    table.rewrite(touched, rejoined, kept=matching(table.read(touched), "left_anti"))
     return readings
 
 

@@ -39,10 +39,12 @@ class DayTable:
         rows = self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
         return rows if days is None else rows.where(day_folder().isin(list(days)))
 
-    def rewrite(self, days: set[str], rows: DataFrame) -> None:
+    def rewrite(self, days: set[str], rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Make `rows`, which all belong in `days`, their only content. Others keep their files.
 
         The rows may be computed from the table itself. DataFrames read earlier turn stale.
+        Any `kept` rows stay in those days too. They are meant to be the bulk, so their files are
+        written only once, into the journal, and then moved.
         """
         if not days:
             return
@@ -51,6 +53,8 @@ class DayTable:
         written = Observation()
         rows = rows.to(self.schema).observe(written, F.collect_set(day_folder()).alias("days"))
         rows.write.mode("append").parquet(content.path)
+        if kept is not None:
+            write_gathered(self._to_stored(kept), f"{entry}/kept")
         emptied = sorted(days - set(written.get["days"]))
         folders.write_note(self.spark, f"{entry}/emptied.json", emptied)
         self._publish(entry)
@@ -62,9 +66,16 @@ class DayTable:
         return gather_days(rows)
 
     def _publish(self, entry: str) -> None:
+        # Replacing the folders a second time would lose the files that were moved in since.
+        if not folders.exists(self.spark, f"{entry}/replaced"):
+            self._replace_folders(entry)
+            folders.make(self.spark, f"{entry}/replaced")
+        folders.move_data_files(self.spark, f"{entry}/kept", self.path)
+        folders.make(self.spark, f"{entry}/done")
+
+    def _replace_folders(self, entry: str) -> None:
         stored = self._to_stored(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
         write_gathered(stored, self.path, keep_other_days=True)
         # A dynamic overwrite passes over folders that get no rows.
         for day in folders.read_note(self.spark, f"{entry}/emptied.json"):
             stored.drop(*DAY_COLUMNS).limit(0).write.mode("overwrite").parquet(f"{self.path}/{day}")
-        folders.make(self.spark, f"{entry}/done")

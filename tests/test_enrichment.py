@@ -16,6 +16,7 @@ from lodgeclime.plans.current import CurrentOutput
 from lodgeclime.plans.publishing import audit_and_publish
 from lodgeclime.plans.stages import StagedEnrichment
 from lodgeclime.registry import all_queries
+from lodgeclime.sources import folders
 from lodgeclime.sources.day_folders import read_enriched, write_days
 from lodgeclime.sources.hotel_csv import HEADER
 from tests.support import (
@@ -284,6 +285,24 @@ def test_a_patch_copies_the_rows_of_untouched_cells(spark, frame, output):
     assert set(saved.columns) == set(schemas.ENRICHED.names)
 
 
+def test_a_patch_that_stopped_among_its_moves_is_finished_by_a_feed(frame, output, monkeypatch):
+    days = [reading(*place, 1.0, f"2024-01-0{day}") for place in (HERE, AWAY) for day in (1, 2)]
+    weather = frame(days, schemas.WEATHER)
+    hotels = frame([hotel(1, *HERE), hotel(2, *AWAY)], schemas.HOTELS)
+    closing = frame([change(1, "2024-01-05", "delete", 1)], schemas.HOTEL_CHANGES)
+    enrichment.save_enriched(weather, hotels, output)
+
+    def stop_at_the_second_day(spark, source, target, move=folders.move):
+        return stop() if "day=2" in target else move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(folders, "move", stop_at_the_second_day)
+        refresh.apply_hotel_changes(hotels, closing, output)
+    remaining = hotels.where("id = 2")
+    saved = refresh.apply_feed(frame([], schemas.WEATHER_FEED), remaining, output)
+    assert_same_rows(saved.drop("feed_id"), enrichment.enrich(weather, remaining))
+
+
 def test_a_current_output_survives_a_stop_and_stale_batches(
     spark, frame, weather, hotels, geocoder, output, monkeypatch
 ):
