@@ -24,8 +24,8 @@ from lodgeclime.llm.carried import carried, restored
 from lodgeclime.operators.joins import memory_bytes, sized_join, staged_join
 from lodgeclime.sources.scratch import materialize, materialize_measuring
 
-PLACE_BITS = 60
-BUCKET_BITS = 12
+PLACE_BITS = 56
+BUCKET_BITS = 8
 TWINS_PER_TASK = 10_000
 
 
@@ -143,10 +143,14 @@ def _find_cuts(sizes: DataFrame, budgets: DataFrame, seed: int) -> tuple[DataFra
         F.lit(1 << PLACE_BITS).alias("high"),
     )
     spans, found = materialize_measuring(spans, bytes=memory_bytes(spans))
-    for shift in reversed(range(0, PLACE_BITS, BUCKET_BITS)):
+    for earlier_passes, shift in enumerate(reversed(range(0, PLACE_BITS, BUCKET_BITS))):
         inside = sized_join(sizes, spans.drop("tokens"), found["bytes"], ["leaf"])
         inside = inside.withColumn("place", _place(seed))
         inside = inside.where(F.col("place").between(F.col("low"), F.col("high")))
+        if earlier_passes == 1:
+            # Only a sliver of the corpus is still in question, and later passes read just that.
+            inside = materialize(inside)
+            sizes = inside.select(sizes.columns)
         buckets = inside.groupBy("leaf", "full_epochs", "wanted", F.shiftright("place", shift)).agg(
             F.min("place").alias("low"),
             F.max("place").alias("high"),

@@ -52,7 +52,7 @@ def test_each_leaf_takes_whole_epochs_and_then_the_nearest_prefix(spark, either_
     # Source a has 99,000 tokens and b has 36,000, so b gives two whole epochs and 13,000 more.
     is_b = F.col("source") == "b"
     last_epoch, wanted = F.when(is_b, 2).otherwise(0), F.when(is_b, 13_000).otherwise(85_000)
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(5), last_epoch, F.xxhash64("doc_id", "text")), 4)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(5), last_epoch, F.xxhash64("doc_id", "text")), 8)
     middle = F.sum("n").over(Window.partitionBy("source").orderBy(place)) - F.col("n") / 2
     epochs = docs.withColumn("in_prefix", middle <= wanted)
     epochs = epochs.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
