@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 import lodgeclime
+from lodgeclime.llm import __main__ as command_line
 from lodgeclime.llm.tables import read_corpus_table
 from lodgeclime.sources.scratch import materialize
 from tests.llm.support import document, odd_documents, prose, token_ids, write_corpus
@@ -61,6 +62,13 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert pieces.count() == 0 and "sequence_id" in pieces.columns
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    tables = write_corpus(tmp_path, documents=[document(1, "Hello world")])
+    command_line.main(["packed_pieces", "--tables", tables, "--output", f"{tmp_path}/pieces"])
+    assert [row.length for row in spark.read.parquet(f"{tmp_path}/pieces").collect()] == [3]
+
+
 def test_the_rest_of_the_library_never_imports_the_corpus_operators():
     package = Path(lodgeclime.__file__).parent
     others = [path for path in package.rglob("*.py") if path.parent.name != "llm"]
