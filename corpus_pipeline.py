@@ -11,7 +11,8 @@ from lodgeclime.llm.carried import carried, restored
 from lodgeclime.llm.samples import in_fold
 from lodgeclime.llm.tables import read_corpus_table
 from lodgeclime.llm.tokens import tokenizer_file
-from lodgeclime.sources.scratch import materialize
+from lodgeclime.sources.folders import OwnFolder
+from lodgeclime.sources.scratch import scratch_path, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,18 +28,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies or repeated rows, keep one row: that of the smallest id."""
+    """Of each group of near copies or repeated rows, keep one row: that of the smallest id.
+
+    Null and empty texts form one group, and a null id loses to any other.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents to reach the target weights. A row is one use of a document."""
+    """Thin out and repeat documents to reach the target weights. A row is one use of a document.
+
+    A null `source` belongs to the web, a null `lang` has the weight of unlisted languages, and a
+    null or empty text counts one token.
+    """
     rows = docs.select(carried(docs), "doc_id", "text", "lang", "source")
     return restored(recipe.mix(rows), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's text, with its token `ids` and its place in a sequence."""
+    """One row per piece of each row's text, with its token `ids` and its place in a sequence.
+
+    A repeated row is packed each time, and a null or empty text is just the end id.
+    """
     capacity = recipe.SEQUENCE_TOKENS
     pieces = packing.cut_into_pieces(docs, tokenizer_file(), capacity, recipe.SEQUENCE_END_ID)
     return packing.pack_pieces(pieces, capacity)
@@ -54,8 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, saving each one's result in the shared scratch folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to `documents`.
+
+    Each result is saved in the shared scratch folder. A stage's working tables and its input are
+    freed as soon as it ends, so at most two results are stored at a time.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        saved = OwnFolder(spark, scratch_path(spark, name))
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(saved.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(saved.path), saved
     return docs
