@@ -115,16 +115,19 @@ def with_verdicts(
     counted: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Add `kept` and the comma-separated `failed_rules`, by the narrowest scope that has limits."""
-    limits, found = materialize_measuring(limits, bytes=memory_bytes(limits))
+    *narrow_scopes, corpus = _scopes()
+    overall = F.max(F.when(F.col("scope") == corpus, F.to_json("limits")))
+    limits, found = materialize_measuring(limits, bytes=memory_bytes(limits), overall=overall)
+    overall = F.from_json(F.lit(found["overall"] or "{}"), limits.schema["limits"].dataType)
     values = F.struct(*[rule.value().alias(rule.name) for rule in rules]).alias("values")
     rows = counted.select(carried(counted), "lang", "source", "base_failed", values)
-    tiers = {f"limits{number}": scope for number, scope in enumerate(_scopes())}
+    tiers = {f"limits{number}": scope for number, scope in enumerate(narrow_scopes)}
     for name, scope in tiers.items():
         rows = rows.withColumn("scope", scope)
         rows = sized_join(rows, limits.toDF("scope", name), found["bytes"], ["scope"], "left")
 
     def failure(rule: Rule) -> Column:
-        fence = F.coalesce(*tiers)[rule.name]
+        fence = F.coalesce(*tiers, overall)[rule.name]
         return F.when(~F.col("values")[rule.name].between(fence["low"], fence["high"]), rule.name)
 
     failed = F.concat_ws(",", F.when(F.col("base_failed"), "base"), *map(failure, rules))
