@@ -1,8 +1,8 @@
 """Split free-form addresses into their parts, and tidy them so that more of them geocode.
 
 An address is read as clauses separated by commas, semicolons or line breaks. The street clause has
-its house number first (`12 Mill Lane`) or last (`Mill Lane 12`). Only when such a clause is found
-does it stand in for the address; any other address keeps all its text but the plain noise.
+its house number first (`12 Mill Lane`) or last (`Mill Lane 12`). Only if there is exactly one such
+clause does it stand in for the address; any other address keeps all its text but the plain noise.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ _UNIT = rf"(?i)(?:^| )(?:(?:{'|'.join(UNIT_WORDS)})\.? #?|# ?)(\p{{L}}?\d[\w-]*|
 _DIRECTION = f"(?:{'|'.join(DIRECTION_WORDS)})"
 # Within a clause, a capitalised word such as in `5 Old Near East Road` is taken for a name.
 _TRAILING_DIRECTIONS = rf"^(\d\S* .+?|\D+ \d\S*) (?:{_DIRECTION}|(?i:{_DIRECTION} the))(?: .*)?$"
-_NUMBER_FIRST = rf"^({_HOUSE_NUMBER}) (\P{{L}}*+\p{{L}}.*)$"
+_NUMBER_FIRST = rf"^({_HOUSE_NUMBER}) ([\d ]*+\p{{L}}.*)$"
 # Where punctuation was stripped, `10 12` is a range and `8 A` one number. A numbered district such
 # as `08 Oldtown` may follow.
 _NUMBER_LAST = rf"^(\p{{L}}\D*) ({_HOUSE_NUMBER}(?: \d{{1,3}}| \p{{L}})*?)(?: \d\d \p{{L}}\D+)?$"
@@ -36,7 +36,7 @@ def parse_addresses(hotels: DataFrame) -> DataFrame:
     """Add `house_number`, `street`, `unit`, `postal_code` and `clean_address`, null where absent.
 
     `clean_address` is what to send to a geocoder: the number and street in their original order,
-    or all the text if no number was found. `had_noise` tells whether directions or placeholders
+    or all the text if that is unsure. `had_noise` tells whether directions or placeholders
     were dropped. A `city` column, if there is one, helps to tell a postal code from other numbers.
     """
     city = single_spaced(composed("city")) if "city" in hotels.columns else F.lit("")
@@ -44,10 +44,9 @@ def parse_addresses(hotels: DataFrame) -> DataFrame:
     rows = with_costly_columns(hotels, _all=F.array_remove(clauses, ""), _city=_literally(city))
     rows = with_costly_columns(rows, _clauses=_without_noise(F.col("_all")))
     rows = with_costly_columns(rows, _places=_regrouped(F.col("_clauses"), F.col("_city")))
-    numbered = F.filter("_places", lambda text, n: _is_numbered(text) & ~_is_town_line(text, n))
-    rows = with_costly_columns(rows, _street=F.get(numbered, 0))
-
-    clause = F.col("_street")
+    streets = F.filter("_places", lambda text, n: _is_numbered(text) & ~_may_be_town_line(text, n))
+    rows = with_costly_columns(rows, _streets=streets)
+    clause = F.when(F.array_size("_streets") == 1, F.get("_streets", 0))
 
     def part(if_number_first: int, if_number_last: int) -> Column:
         first = _group(clause, _NUMBER_FIRST, if_number_first)
@@ -63,7 +62,7 @@ def parse_addresses(hotels: DataFrame) -> DataFrame:
         "clean_address": F.coalesce(clause, F.nullif(F.array_join("_clauses", ", "), F.lit(""))),
         "had_noise": ~F.col("_clauses").eqNullSafe(F.col("_all")),
     }
-    return rows.withColumns(parts).drop("_all", "_city", "_clauses", "_places", "_street")
+    return rows.withColumns(parts).drop("_all", "_city", "_clauses", "_places", "_streets")
 
 
 def with_clean_addresses(hotels: DataFrame) -> DataFrame:
@@ -112,11 +111,9 @@ def _is_numbered(clause: Column) -> Column:
     return clause.rlike(r"\d") & clause.rlike(f"{_NUMBER_FIRST}|{_NUMBER_LAST}")
 
 
-def _is_town_line(clause: Column, place: Column) -> Column:
-    """A later clause whose number is a postal code: it is long, or it stands beside the city."""
-    beside_city = f"^(?:{_POSTAL_CODE} %1$s(?: |$)|%1$s {_POSTAL_CODE})"
-    has_code = F.regexp(clause, F.format_string(beside_city, "_city")) | clause.rlike(r"\d{5}")
-    return (place > 0) & has_code
+def _may_be_town_line(clause: Column, place: Column) -> Column:
+    """After the first clause, a long number may be a postal code, as in `Quay, 4021 Town`."""
+    return (place > 0) & clause.rlike(r"\d{4}")
 
 
 def _literally(text: Column) -> Column:

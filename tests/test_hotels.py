@@ -70,8 +70,10 @@ def test_numbers_find_their_street_and_postal_codes_their_town(frame):
     assert {address: tuple(parts) for address, *parts in tuples(parsed)} == cases
 
 
-def test_an_address_without_a_house_number_keeps_its_text(frame):
+def test_an_address_without_a_sure_house_number_keeps_its_text(frame):
+    # Made-up addresses.
     unsure = ["Calle Mayor, 28013 Madrid", "Grand Hotel, Market Square", "Near the lake", "12"]
+    unsure += ["Terminal 2, 15 Airport Road", "Rua Nova, 150 - Centro", "Quay, 4021 Elsewhere"]
     addresses = frame([(address, "T(o\\n*") for address in unsure], "address string, city string")
     parsed = parse_addresses(addresses).select("address", "clean_address", "house_number")
     assert_same_rows(parsed, [(address, address, None) for address in unsure])
