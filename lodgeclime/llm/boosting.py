@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, and isotonic calibration, on a sample in memory."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,8 @@ LEARNING_RATE = 0.2
 BINS = 64
 LEAF_PENALTY = 1.0
 MIN_GAIN = 0.2
+# Each tree may use only this share of the features, so that the model never rests on a single one.
+FEATURE_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,15 @@ def fit_trees(
     bins = np.stack([np.searchsorted(*pair) for pair in zip(candidates, rows.T)], axis=1)
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     log_odds, grown = np.full(len(labels), prior), []
+    random, width = np.random.default_rng(0), rows.shape[1]
     for _ in range(trees):
+        allowed = random.permutation(width)[: math.ceil(FEATURE_SHARE * width)]
         likelihood = 1 / (1 + np.exp(-log_odds))
         slopes = labels - likelihood, likelihood * (1 - likelihood)
         nodes, features, cuts = np.zeros(len(labels), np.int64), [], []
         for level in range(depth):
-            feature, cut = _best_splits(bins, nodes, 1 << level, slopes)
+            choice, cut = _best_splits(bins[:, allowed], nodes, 1 << level, slopes)
+            feature = allowed[choice]
             nodes = 2 * nodes + (bins[np.arange(len(nodes)), feature[nodes]] > cut[nodes])
             features.extend(feature)
             cuts.extend(candidates[feature, cut])
