@@ -14,6 +14,9 @@ import numpy as np
 
 Bin = tuple[int, ...]
 
+# A branch is finished by best fit whenever the items left have shrunk by this factor.
+FINISH_EVERY = 0.75
+
 
 def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
     """Put each item, longest first, into the fullest bin that has room for it."""
@@ -44,7 +47,7 @@ def complete_bins(lengths: list[int], capacity: int, max_steps: int) -> list[Bin
 
     path: list[Bin] = []
     branches = [(stock.completions((len(incumbent) - 1) * capacity - total), 0)]
-    next_finish = len(lengths) // 8
+    next_finish = FINISH_EVERY * len(lengths)
     while branches and len(incumbent) > fewest:
         completions, wasted = branches[-1]
         del path[len(branches) - 1 :]
@@ -57,7 +60,7 @@ def complete_bins(lengths: list[int], capacity: int, max_steps: int) -> list[Bin
         path.append(filled)
         wasted += capacity - sum(filled)
         if stock.size <= next_finish:
-            next_finish = stock.size // 2
+            next_finish = FINISH_EVERY * stock.size
             incumbent = min(incumbent, path + best_fit(stock.items(), capacity), key=len)
         spare = (len(incumbent) - 1) * capacity - total - wasted
         if stock.size and stock.certain_waste() <= spare:
@@ -99,7 +102,7 @@ class _Stock:
         while total >= max(room - max_waste, single) and self.steps_left > 0:
             most = min(self.size, total // self._lengths[0]) if total > single else min(total, 1)
             for count in range(-(-total // longest), most + 1):
-                for filling in self._subsets(total, count, longest):
+                for filling in self._fillings(total, count, longest):
                     if not self._is_dominated(filling, room - total):
                         yield (longest, *filling)
             total = self._fullest(total - 1)
@@ -118,6 +121,19 @@ class _Stock:
             self.steps_left -= 1
         return sums.bit_length() - 1
 
+    def _fillings(self, total: int, count: int, longest: int) -> Iterator[Bin]:
+        """`_subsets`, using up the commonest length first, while items that go with it last."""
+        common = int(self._histogram.argmax())
+        held = self._counts[common]
+        for copies in reversed(range(min(held, count, total // max(common, 1)) + 1)):
+            # The other copies are hidden while the rest is chosen, so no set comes up twice.
+            self._take(common, held)
+            for rest in self._subsets(total - copies * common, count - copies, longest):
+                self._put(common, held - copies)
+                yield (common,) * copies + rest
+                self._take(common, held - copies)
+            self._put(common, held)
+
     def _subsets(self, total: int, count: int, longest: int) -> Iterator[Bin]:
         """Sets of `count` items that sum to `total`; even ones first, to spare short items."""
         self.steps_left -= 1
@@ -159,11 +175,11 @@ class _Stock:
     def _take(self, length: int, copies: int = 1) -> None:
         self.size -= copies
         self._counts[length] -= copies
-        if not self._counts[length]:
+        if copies and not self._counts[length]:
             del self._lengths[bisect_left(self._lengths, length)]
 
     def _put(self, length: int, copies: int = 1) -> None:
-        if not self._counts[length]:
+        if copies and not self._counts[length]:
             insort(self._lengths, length)
         self._counts[length] += copies
         self.size += copies

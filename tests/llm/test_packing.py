@@ -67,6 +67,13 @@ def test_a_search_cut_short_is_whole_and_no_worse_than_best_fit(max_steps):
     assert len(bins) <= len(best_fit(lengths, 2047))
 
 
+def test_a_length_that_a_third_of_the_pieces_share_is_mixed_into_full_bins():
+    chance = random.Random(3)
+    lengths = [450] * 1000 + [min(int(chance.lognormvariate(5.7, 0.8)), 2048) for _ in range(2000)]
+    fewest = math.ceil(sum(lengths) / 2048)
+    assert len(complete_bins(lengths, 2048, 300_000)) == fewest < len(best_fit(lengths, 2048))
+
+
 def test_a_bin_may_take_thousands_of_tiny_pieces():
     lengths = [5001, 5001, 3, 3] + [2] * 3188
     assert len(best_fit(lengths, 8192)) == 3
