@@ -125,7 +125,8 @@ class _Stock:
         """`_subsets`, using up the commonest length first, while items that go with it last."""
         common = int(self._histogram.argmax())
         held = self._counts[common]
-        for copies in reversed(range(min(held, count, total // max(common, 1)) + 1)):
+        needed = max(count - (self.size - held), 0)
+        for copies in reversed(range(needed, min(held, count, total // max(common, 1)) + 1)):
             # The other copies are hidden while the rest is chosen, so no set comes up twice.
             self._take(common, held)
             for rest in self._subsets(total - copies * common, count - copies, longest):
