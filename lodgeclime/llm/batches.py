@@ -6,11 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeclime.functions.columns import ColumnOrName
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 2048
 
@@ -39,11 +40,44 @@ def per_text(
         for texts in batches:
             for rows in chunks(texts, chunk_bytes):
                 yield compute(texts[rows].cast(pa.string()))
+        release_memory()
 
+    limit_batch_size(SparkSession.active())
     # Otherwise a filter on the result would be given its own copy of the computation.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()(plain_text(text))
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+
+    def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    limit_batch_size(rows.sparkSession)
+    return rows.mapInArrow(then_release, schema)
+
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python batches of `BATCH_BYTES`, not of 64 MiB.
+
+    The JVM and the worker each hold a few copies of a batch, all outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Workers are reused, and each of their allocators would keep the peak of any earlier task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of rows within `chunk_bytes` and `CHUNK_ROWS`. A longer text is a run of its own."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())

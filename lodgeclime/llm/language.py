@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeclime.llm.batches import chunks, distinct, per_text, plain_text
+from lodgeclime.llm.batches import chunks, distinct, map_batches, per_text, plain_text
 from lodgeclime.llm.carried import carried, restored
 
 UNDETERMINED = "und"
@@ -68,7 +68,7 @@ def fit_profiles(
                 yield pa.record_batch(columns)
 
     texts = docs.where(F.isnotnull("lang")).select("lang", plain_text("text").alias("text"))
-    counts = texts.mapInArrow(count, "lang string, ngram long, n long")
+    counts = map_batches(texts, count, "lang string, ngram long, n long")
     counts = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= size)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgeclime.llm.batches import chunks, from_bytes, offsets_of, plain_text, ranges
+from lodgeclime.llm.batches import chunks, from_bytes, map_batches, offsets_of, plain_text, ranges
 from lodgeclime.llm.bin_completion import complete_bins
 from lodgeclime.llm.carried import carried, restored
 from lodgeclime.llm.tokens import ENCODE_BYTES, Encoder
@@ -58,7 +58,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), plain_text("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(
@@ -89,8 +89,8 @@ def pack_pieces(
     dealt = dealt.select("carried", "length", "key", F.pmod(scatter, F.lit(groups)).alias("group"))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by("key")
-        sequences, offsets = _place(group["length"].to_pylist(), capacity, max_steps)
+        order = np.argsort(group["key"].to_numpy()).tolist()
+        sequences, offsets = _place(group["length"].to_pylist(), order, capacity, max_steps)
         sequences = sequences * groups + group["group"].to_numpy()
         return pa.table({"carried": group["carried"], "sequence": sequences, "offset": offsets})
 
@@ -113,11 +113,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(lengths: list[int], capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each piece of one group."""
+def _place(
+    lengths: list[int], order: list[int], capacity: int, max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each piece of one group. `order` decides among equal lengths."""
     waiting = defaultdict(list)
-    for row, length in enumerate(lengths):
-        waiting[length].append(row)
+    for row in order:
+        waiting[lengths[row]].append(row)
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     for sequence, filling in enumerate(complete_bins(lengths, capacity, max_steps)):
         offset = 0

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeclime.llm import stream_vbyte
-from lodgeclime.llm.batches import chunks, from_bytes, offsets_of, plain_text
+from lodgeclime.llm.batches import chunks, from_bytes, map_batches, offsets_of, plain_text
 from lodgeclime.llm.files import creating, new_folder, open_for_ranges, read_range
 from lodgeclime.llm.tokens import ENCODE_BYTES, ID, Encoder
 from lodgeclime.sources.folders import full_uri
@@ -78,7 +78,7 @@ def write_token_files(
     ranged = texts.withColumns(order)
     ranged = ranged.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *order)
     ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
-    shards = ordered.mapInArrow(write_shard, SHARDS)
+    shards = map_batches(ordered, write_shard, SHARDS)
     # This window has one short row per file, as the listing of any table's folder has.
     so_far = F.sum("tokens").over(Window.orderBy(F.length("name"), "name"))
     shards.withColumn("start", so_far - F.col("tokens")).write.parquet(f"{folder}/shards.parquet")
@@ -133,10 +133,10 @@ def count_tokens(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
             used = np.flatnonzero(totals)
             yield pa.record_batch({"id": used, "count": totals[used].astype(np.int64)})
 
-    segments = texts.select("text").mapInArrow(count_segments, "segment string, count long")
+    segments = map_batches(texts.select("text"), count_segments, "segment string, count long")
     # Every task has to load the tokenizer, and streams its input, so a few per core are enough.
     tasks = 3 * texts.sparkSession.sparkContext.defaultParallelism
-    ids = segments.repartition(tasks, "segment").mapInArrow(count_ids, "id long, count long")
+    ids = map_batches(segments.repartition(tasks, "segment"), count_ids, "id long, count long")
     ends = texts.agg(F.lit(end_id).cast("long").alias("id"), F.count("*").alias("count"))
     return ids.unionByName(ends).groupBy("id").agg(F.sum("count").alias("count"))
 

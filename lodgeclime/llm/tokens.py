@@ -17,11 +17,21 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lodgeclime.llm.batches import chunks, distinct, from_bytes, offsets_of, ranges, utf8_bytes
+from lodgeclime.llm.batches import (
+    BATCH_BYTES,
+    CHUNK_BYTES,
+    chunks,
+    distinct,
+    from_bytes,
+    offsets_of,
+    ranges,
+    utf8_bytes,
+)
 
 # A column of ids is binary: little-endian unsigned 32-bit numbers, end to end.
 ID = np.dtype("<u4")
-ENCODE_BYTES = 4 << 20
+# A little more than a batch usually holds, so that one isn't split just for its last few texts.
+ENCODE_BYTES = BATCH_BYTES + CHUNK_BYTES
 REMEMBERED_BYTES = 16 << 20
 SEGMENTS_PER_CALL = 128
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lodgeclime.llm import warc, zip_directory
-from lodgeclime.llm.batches import chunks
+from lodgeclime.llm.batches import chunks, map_batches
 from lodgeclime.llm.carried import carried, restored
 from lodgeclime.llm.files import creating, new_folder, open_for_ranges, read_range
 from lodgeclime.operators.joins import spread, staged_join
@@ -79,7 +79,7 @@ def write_archives(
         yield pa.record_batch({"archive": [uri], "records": [count]})
 
     marked = _with_originals(pages, min_revisit_bytes)
-    return materialize(marked.mapInArrow(write_archive, "archive string, records long"))
+    return materialize(map_batches(marked, write_archive, "archive string, records long"))
 
 
 def read_archives(spark: SparkSession, path: str, pattern: str = "*.{wacz,zip}") -> DataFrame:
