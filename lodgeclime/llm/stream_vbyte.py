@@ -1,7 +1,7 @@
 """Stream VByte (Lemire, Kurz and Rupp, 2018): 32-bit numbers in one to four bytes each.
 
 The lengths live apart from the data, two bits a number and four numbers a control byte, so decoding
-needs no branch: a table gives for each control byte the places that the next data bytes fill.
+needs no branch: tables give for each control byte where its numbers start and how long they are.
 """
 
 import numpy as np
@@ -10,6 +10,9 @@ _SHIFTS = np.arange(0, 8, 2)
 _LENGTHS = (np.arange(256)[:, None] >> _SHIFTS & 3) + 1
 # For each control byte, which of the 16 bytes of its four little-endian numbers are stored.
 _STORED = (np.arange(4) < _LENGTHS[:, :, None]).reshape(256, 16)
+_STARTS = np.cumsum(_LENGTHS, axis=1) - _LENGTHS
+_MASKS = ((1 << 8 * _LENGTHS) - 1).astype("<u4")
+_DATA_BYTES = _LENGTHS.sum(axis=1)
 
 
 def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -17,11 +20,15 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     quads = np.pad(numbers.astype("<u4", copy=False), (0, -len(numbers) % 4)).reshape(-1, 4)
     extra_bytes = sum((quads >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))
     control = sum(extra_bytes[:, place] << 2 * place for place in range(4))
-    return control, quads.view(np.uint8)[_STORED[control]]
+    return control, quads.view(np.uint8).compress(_STORED.take(control, axis=0).ravel())
 
 
 def decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The first `count` numbers."""
-    spread = np.zeros((len(control), 16), np.uint8)
-    spread[_STORED[control]] = data
-    return spread.view("<u4").ravel()[:count]
+    sizes = _DATA_BYTES.take(control)
+    if sizes.sum() != len(data):
+        raise ValueError("the control bytes don't describe this many data bytes")
+    starts = _STARTS.take(control, axis=0)
+    starts += (np.cumsum(sizes) - sizes)[:, None]
+    four_bytes_from = np.ndarray(len(data), "<u4", np.pad(data, (0, 3)), strides=1)
+    return (four_bytes_from.take(starts) & _MASKS.take(control, axis=0)).ravel()[:count]

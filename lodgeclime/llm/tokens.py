@@ -35,14 +35,22 @@ ENCODE_BYTES = BATCH_BYTES + CHUNK_BYTES
 REMEMBERED_BYTES = 16 << 20
 SEGMENTS_PER_CALL = 128
 
-# Whether two bytes surely end a word: the second is an ASCII letter or digit, or together they are
-# a common Latin or Cyrillic letter. Other words merely make longer segments.
-_ENDS_WORD = np.zeros((256, 256), bool)
-_ENDS_WORD[:, list((string.ascii_letters + string.digits).encode())] = True
-for _letter in filter(str.isalpha, map(chr, chain(range(0xC0, 0x180), range(0x400, 0x460)))):
-    _ENDS_WORD[tuple(_letter.encode())] = True
-_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
-_IS_GAP = bytes(chr(byte) in string.whitespace + string.punctuation for byte in range(256))
+# The common Latin and Cyrillic letters of two bytes. Other words merely make longer segments.
+_WIDE_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x180), *range(0x400, 0x460)])))
+_IS_WIDE_LETTER = np.zeros((256, 256), bool)
+for _letter in _WIDE_LETTERS:
+    _IS_WIDE_LETTER[tuple(_letter.encode())] = True
+# A segment that the tokenizer's own splitting would leave whole.
+_ONE_WORD = f"^ ?[A-Za-z{_WIDE_LETTERS}]+$"
+# A byte to put between such words, and its spelling in a byte-level vocabulary.
+_DIVIDER, _DIVIDER_SYMBOL = "\0", "Ā"
+
+# The kinds of bytes. Among the first three, a text can be cut wherever the kind rises.
+_ALPHANUMERIC, _MARK, _SPACE, _OTHER = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+_KINDS[list(string.punctuation.encode())] = _MARK
+_KINDS[list(string.whitespace.encode())] = _SPACE
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -57,6 +65,7 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         self._cuttable = _keeps_segments_apart(settings)
+        self._dividable = self._cuttable and _keeps_divider_apart(settings)
         self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
         self._tokenizer: Tokenizer | None = None
         self._forget()
@@ -89,11 +98,32 @@ class Encoder:
         places[is_new] = len(self._known) + np.arange(is_new.sum())
         self._learn(different.filter(is_new))
         starts = self._offsets[places]
-        lengths = (self._offsets[places + 1] - starts)[which]
-        return self._ids[ranges(starts[which], lengths)], offsets_of(lengths)
+        lengths = (self._offsets[places + 1] - starts).take(which)
+        return self._ids.take(ranges(starts.take(which), lengths)), offsets_of(lengths)
 
     def encode_unseen(self, segments: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """`encode_segments` for segments that aren't worth looking up or remembering."""
+        if not self._dividable:
+            return self._encode_any(segments)
+        is_word = pc.match_substring_regex(segments, _ONE_WORD).to_numpy(zero_copy_only=False)
+        word_ids, word_offsets = self._encode_words(segments.filter(is_word))
+        other_ids, other_offsets = self._encode_any(segments.filter(~is_word))
+        lengths = np.zeros(len(segments), np.int64)
+        lengths[is_word], lengths[~is_word] = np.diff(word_offsets), np.diff(other_offsets)
+        in_word = is_word.repeat(lengths)
+        ids = np.zeros(len(in_word), ID)
+        ids[in_word], ids[~in_word] = word_ids, other_ids
+        return ids, offsets_of(lengths)
+
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """A divider after each word spares the splitting, a third of the tokenizer's time."""
+        data, offsets = utf8_bytes(pc.binary_join_element_wise(words.cast("string"), "", _DIVIDER))
+        calls = np.append(offsets[:-1:SEGMENTS_PER_CALL], len(data))
+        ids, _ = self._tokenize(from_bytes(data, calls, pa.string()), split=False)
+        dividers = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER_SYMBOL))
+        return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(dividers)))
+
+    def _encode_any(self, segments: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         if not self._cuttable:
             return self._tokenize(segments)
         # A call costs as much as a word does, so segments that stay apart go in together.
@@ -101,7 +131,11 @@ class Encoder:
         is_break = ~self._safe_cuts(data)[offsets]
         is_break[::SEGMENTS_PER_CALL] = True
         ids, _ = self._tokenize(from_bytes(data, offsets[is_break], pa.string()))
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        bounds = offsets_of(self._token_bytes[ids])
+        if bounds[-1] != len(data):
+            # Two tokens of different lengths share an id, so ids don't tell where a segment ends.
+            return self._tokenize(segments)
+        return ids, np.searchsorted(bounds, offsets)
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each point before, between and after the bytes, whether no token can span it."""
@@ -109,9 +143,12 @@ class Encoder:
         if not self._cuttable:
             return is_cut
         raw = data.tobytes()
-        gaps = np.flatnonzero(np.frombuffer(raw.translate(_IS_GAP), bool)[2:]) + 2
-        last = data[gaps - 1]
-        is_cut[gaps] = _ENDS_WORD[data[gaps - 2], last] | (_IS_MARK[last] & ~_IS_MARK[data[gaps]])
+        kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
+        last, following = kinds[1:-1], kinds[2:]
+        is_gap = (following == _MARK) | (following == _SPACE)
+        is_cut[2:-1] = is_gap & (last < following)
+        unsure = np.flatnonzero(is_gap & (last == _OTHER))
+        is_cut[unsure + 2] = _IS_WIDE_LETTER[data[unsure], data[unsure + 1]]
         for token in self._added_tokens:
             start = -1
             while (start := raw.find(token, start + 1)) >= 0:
@@ -124,9 +161,11 @@ class Encoder:
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
 
-    def _tokenize(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize(self, texts: pa.StringArray, split: bool = True) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
             self._load()
+        if self._dividable:
+            self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=split)
         ids, lengths = [np.zeros(0, ID)], []
         for rows in chunks(texts, 1 << 16):
             batch = texts[rows].to_pylist()
@@ -153,6 +192,15 @@ class Encoder:
         self._ids, self._offsets = np.zeros(0, ID), np.zeros(1, np.int64)
 
 
+def _keeps_divider_apart(definition: dict) -> bool:
+    model = definition["model"]
+    return (
+        not model.get("ignore_merges")
+        and sum(_DIVIDER_SYMBOL in token for token in model["vocab"]) == 1
+        and not any(_DIVIDER in token["content"] for token in definition["added_tokens"])
+    )
+
+
 def _keeps_segments_apart(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition["added_tokens"]

@@ -1,7 +1,9 @@
 """Tokenizing by remembered segments equals tokenizing whole texts, and token files round-trip."""
 
+import json
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from tokenizers import Tokenizer
 
 from lodgeclime.llm import queries, stream_vbyte
 from lodgeclime.llm.token_files import read_token_files, write_token_files
@@ -27,7 +30,7 @@ from tests.llm.support import (
 from tests.support import tuples
 
 PARTS = [" ", "  ", "\n", "\t", " ", " ", "'", "'s", "'ll", ".", "!?", "a", "Word", "7"]
-PARTS += ["é", "ß", "×", "я", "日", "́", "<|endoftext|>", "<|", "endoftext", "|>"]
+PARTS += ["é", "ß", "×", "я", "日", "́", "<|endoftext|>", "<|", "endoftext", "|>", "\0", "Ā", "ſ"]
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,40 @@ def test_any_tokenizer_is_exact_even_when_it_must_forget(name, monkeypatch):
         assert encoded(forgetful, texts) == [[*token_ids(text, name), 2] for text in texts]
 
 
+def merge_across_zero_bytes(definition):
+    definition["model"]["vocab"]["eĀ"] = 50_257
+    merges = definition["model"]["merges"]
+    merges.insert(0, "e Ā" if isinstance(merges[0], str) else ["e", "Ā"])
+
+
+def prefer_whole_words(definition):
+    definition["model"]["vocab"]["Ġzqx"] = 50_257
+    definition["model"]["ignore_merges"] = True
+
+
+def add_token_of_letters(definition):
+    definition["added_tokens"].append(definition["added_tokens"][0] | dict(id=50_257, content="qx"))
+
+
+@pytest.mark.parametrize(
+    "alter", [merge_across_zero_bytes, prefer_whole_words, add_token_of_letters]
+)
+def test_words_are_exact_under_unusual_vocabularies(alter, tmp_path):
+    definition = json.loads(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    alter(definition)
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(definition))
+    text = "the zqx came, the azqxe\0 one more time"
+    whole = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert encoded(Encoder(str(path)), [text]) == [[*whole, 2]]
+
+
+def test_stream_vbyte_refuses_data_that_was_cut_short():
+    control, data = stream_vbyte.encode(np.array([1, 256, 65_536, 7], np.uint32))
+    with pytest.raises(ValueError, match="control bytes"):
+        stream_vbyte.decode(control, data[:-1], 4)
+
+
 def test_stream_vbyte_keeps_lengths_apart_from_data():
     numbers = np.array([1, 256, 65_536, 2**32 - 1, 255], np.uint32)
     control, data = stream_vbyte.encode(numbers)
