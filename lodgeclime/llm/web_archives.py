@@ -45,6 +45,7 @@ RECORDS = pa.schema(
         "record_type": pa.string(),
         "record_id": pa.string(),
         "refers_to_record": pa.string(),
+        "stated_digest": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
         "date": pa.string(),
@@ -126,23 +127,25 @@ def read_records(ranges: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit these columns of its response, and that one's `page_id` as `refers_to`.
 
-    They are null where the response isn't among the records.
+    A revisit that names no record, as some crawlers write them, gets the response of the smallest
+    `page_id` that states its digest. All are null where the response isn't among the records.
     """
-    values = F.struct("page_id", *columns)
-    rows = records.select(
-        carried(records), "record_type", "record_id", "refers_to_record", values.alias("own")
-    )
-    rows = materialize(rows)
-    is_revisit = F.col("record_type") == "revisit"
-    wanted = rows.where(is_revisit).select(F.col("refers_to_record").alias("record_id")).distinct()
-    originals = rows.join(wanted, "record_id", "left_semi").select("record_id", "own")
-    originals = originals.dropDuplicates(["record_id"]).toDF("refers_to_record", "original")
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    link = F.when(is_revisit, F.coalesce("refers_to_record", "stated_digest")).alias("link")
+    names = F.when(~is_revisit, F.array("record_id", "stated_digest")).alias("names")
+    own = F.struct("page_id", *columns).alias("own")
+    rows = materialize(records.select(carried(records), "record_type", link, names, own))
+
+    offered = rows.select(F.explode("names").alias("link"), "own").dropna(subset=["link"])
+    wanted = staged_join(offered, rows.select("link").dropna().distinct(), ["link"], "left_semi")
+    first = F.min_by("own", F.struct(F.isnull("own.page_id"), "own.page_id"))
+    originals = wanted.groupBy("link").agg(first.alias("original"))
     source = F.when(is_revisit, F.col("original")).otherwise(F.col("own"))
     return restored(
-        staged_join(rows, originals, ["refers_to_record"], "left"),
+        staged_join(rows, originals, ["link"], "left"),
         records,
         **{name: source[name] for name in columns},
-        refers_to=F.when(is_revisit, F.col("original.page_id")),
+        refers_to=F.col("original.page_id"),
     )
 
 
@@ -239,15 +242,20 @@ def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
             start = zip_directory.data_offset(file, member)
             extents[member.name.removeprefix("archive/")] = start, member.stored_bytes
 
+    unlisted = {name for name, (_, size) in extents.items() if size}
     for index in indexes:
         parts = zip_directory.stream_member(file, index)
         if index.name.endswith(".gz"):
             parts = zip_directory.inflate(parts, warc.GZIP)
         for name, offset, length in filter(None, map(warc.parse_index_line, _lines(parts))):
-            start, size = extents.get(name.removeprefix("archive/"), (0, -1))
+            name = name.removeprefix("archive/")
+            start, size = extents.get(name, (0, -1))
             if not 0 <= offset <= offset + length <= size:
                 raise ValueError(f"{index.name} points outside {name}")
+            unlisted.discard(name)
             yield start + offset, length
+    if unlisted:
+        raise ValueError(f"no index lists the records of {min(unlisted)}")
 
 
 def _lines(parts: Iterable[bytes]) -> Iterator[bytes]:
@@ -272,6 +280,7 @@ def _records_in_span(uri: str, places: list[dict]) -> Iterator[dict]:
                 "record_type": headers.get("warc-type"),
                 "record_id": headers.get("warc-record-id"),
                 "refers_to_record": headers.get("warc-refers-to"),
+                "stated_digest": headers.get("warc-payload-digest"),
                 "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
                 "url": headers.get("warc-target-uri"),
                 "date": headers.get("warc-date"),

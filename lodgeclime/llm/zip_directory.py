@@ -72,14 +72,20 @@ def stream_member(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
 
 
 def inflate(parts: Iterable[bytes], wbits: int) -> Iterator[bytes]:
-    """Decompress one or more streams that lie end to end."""
-    stream = zlib.decompressobj(wbits)
+    """Decompress whole streams that lie end to end, `READ_BYTES` at a time whatever their ratio."""
+    stream = None
     for part in parts:
-        while part:
-            yield stream.decompress(part)
-            part = stream.unused_data
+        is_full = False
+        while part or is_full:
+            stream = stream or zlib.decompressobj(wbits)
+            plain = stream.decompress(part, READ_BYTES)
+            yield plain
             if stream.eof:
-                stream = zlib.decompressobj(wbits)
+                part, is_full, stream = stream.unused_data, False, None
+            else:
+                part, is_full = stream.unconsumed_tail, len(plain) == READ_BYTES
+    if stream:
+        raise ValueError("a compressed stream was cut short")
 
 
 def _locate_directory(file: pa.NativeFile) -> tuple[int, int, int]:

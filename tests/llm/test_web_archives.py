@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from lodgeclime.llm import queries, sql, zip_directory
+from lodgeclime.llm import queries, sql, warc, zip_directory
 from lodgeclime.llm.web_archives import (
     locate_records,
     read_archives,
@@ -72,6 +72,21 @@ def test_a_member_beyond_four_gigabytes_is_found(tmp_path):
         assert contents(file) == {"far": b"away"}
 
 
+@pytest.mark.parametrize("part_bytes", [1, 7, 10_000])
+def test_streams_inflate_in_bounded_parts_and_only_when_whole(monkeypatch, part_bytes):
+    def inflated(data):
+        parts = (data[at : at + part_bytes] for at in range(0, len(data), part_bytes))
+        return list(zip_directory.inflate(parts, warc.GZIP))
+
+    monkeypatch.setattr(zip_directory, "READ_BYTES", 100)
+    plain = [b"a" * 50_000, b"", b"b" * 100, b"end"]
+    packed = b"".join(map(gzip.compress, plain))
+    assert b"".join(inflated(packed)) == b"".join(plain)
+    assert max(map(len, inflated(packed))) == 100
+    with pytest.raises(ValueError, match="cut short"):
+        inflated(packed[:-9])
+
+
 @pytest.mark.usefixtures("either_size")
 def test_odd_pages_round_trip(spark, frame, with_clashing_columns, tmp_path):
     folder = tmp_path / "crawl 1+1 at 100%"
@@ -125,6 +140,40 @@ def test_an_archive_of_another_tool_is_read(spark, tmp_path, monkeypatch):
     assert payloads == [("response", b"hi"), ("revisit", None)]
 
 
+@pytest.mark.usefixtures("either_size")
+def test_a_revisit_finds_its_response_by_record_or_else_by_digest(frame):
+    rows = [
+        (None, "response", "<a>", None, "sha1:X", b"x"),
+        (5, "response", "<b>", None, "sha1:X", b"x"),
+        (6, "response", "<c>", None, "sha1:X", b"x"),
+        (7, "response", "<d>", None, None, b"y"),
+        (1, "revisit", "<e>", None, "sha1:X", b""),
+        (2, "revisit", "<f>", "<c>", "sha1:X", b""),
+        (3, "revisit", "<g>", None, None, b""),
+        (4, "revisit", "<h>", "<e>", None, b""),
+    ]
+    texts = "record_type string, record_id string, refers_to_record string, stated_digest string"
+    resolved = resolve_revisits(frame(rows, f"page_id long, {texts}, payload binary")).collect()
+    assert len(resolved) == len(rows)
+    assert {row.page_id: (row.refers_to, row.payload) for row in resolved} == {
+        **dict.fromkeys([None, 5, 6], (None, b"x")),
+        **dict.fromkeys([3, 4], (None, None)),
+        7: (None, b"y"),
+        1: (5, b"x"),
+        2: (6, b"x"),
+    }
+
+
+def test_a_member_that_the_index_leaves_out_is_not_passed_over(spark, tmp_path):
+    data = record("resource", b"data")
+    with zipfile.ZipFile(tmp_path / "half.wacz", "w") as package:
+        package.writestr("archive/a.warc", data)
+        package.writestr("archive/b.warc", data)
+        package.writestr("indexes/a.cdx", f"k 2024 u m 200 d - - {len(data)} 0 a.warc\n")
+    with pytest.raises(PythonException, match="half.wacz: no index lists the records of b.warc"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
 def test_an_archive_without_an_index_is_not_passed_over(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "bare.wacz", "w") as package:
         package.writestr("archive/a.warc", record("resource", b"data"))
