@@ -26,6 +26,8 @@ from lodgeclime.sources.scratch import materialize_measuring
 
 GROUP_PIECES = 8192
 STEPS_PER_GROUP = 300_000
+# Tasks are added beyond the session's shuffle partitions so that each has about this many groups.
+GROUPS_PER_TASK = 16
 # Up to this many pieces of one id and length stay together, which makes the layout repeatable.
 MAX_TWINS = 64
 
@@ -95,8 +97,8 @@ def pack_pieces(
         return pa.table({"carried": group["carried"], "sequence": sequences, "offset": offsets})
 
     schema = StructType([dealt.schema["carried"]]).add("sequence", "long").add("offset", "long")
-    dealt = dealt.repartition(min(groups, shuffle_partitions(dealt)), "group")
-    packed = dealt.groupBy("group").applyInArrow(pack, schema)
+    tasks = max(min(groups, shuffle_partitions(dealt)), groups // GROUPS_PER_TASK)
+    packed = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(pack, schema)
     return restored(packed, pieces, sequence_id=F.col("sequence"), offset=F.col("offset"))
 
 

@@ -111,6 +111,12 @@ def test_identical_pieces_are_spread_over_groups(frame, either_size):
     assert count_gapless_sequences(packed.collect(), 10) <= 1500 + 15
 
 
+def test_tasks_grow_with_the_pieces_whatever_the_shuffle_partitions(frame):
+    packed = pack_pieces(frame([(n, 0, 5) for n in range(3200)], PIECES), 10, group_pieces=10)
+    sizes = partition_sizes(packed)
+    assert len(sizes) == 20 and sum(sizes) == 3200
+
+
 def test_nothing_packs_to_nothing_and_an_overlong_piece_is_refused(frame, no_docs):
     assert pack_pieces(cut_into_pieces(no_docs, tokenizer_file(), 8, 0), 8).count() == 0
     with pytest.raises(ValueError, match="from 1 to 8"):
