@@ -1,9 +1,11 @@
 """Equi-joins that stay balanced when a few keys hold much of one side."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -13,6 +15,8 @@ BROADCAST_BYTES = 64 << 20
 SHARD_ROWS = 10_000
 # Where the hot keys are too many to broadcast, those with this share of all shards still are.
 HEAVY_SHARE = 1e-5
+# The work of one task in `ranged_join`: a unit is a joined row, or 8 bytes of its hash table.
+RANGE_LOAD = 4_000_000
 
 
 def salted_join(
@@ -84,6 +88,36 @@ def staged_join(
     return sized_join(crowded, other, measured["bytes"], keys, how, broadcast_bytes)
 
 
+def ranged_join(rows: DataFrame, crowded: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """`rows.join(crowded, key, "left")` in ranges of the key, each sorted by columns of `rows`.
+
+    Only the two sides are shuffled, however many rows they multiply to. A key that outweighs a
+    range is dealt over neighbouring ones. Both sides are read now, to weigh the keys, and again
+    when the result is used.
+    """
+    ranges, range_bytes, tasks = _key_ranges(rows, crowded, key)
+    first, span = F.coalesce("_first", F.lit(0)), F.coalesce("_span", F.lit(1))
+
+    def placed(side: DataFrame, how: str, place: Column) -> DataFrame:
+        ranged = sized_join(side, ranges, range_bytes, [key], how).withColumn("_range", place)
+        return ranged.repartitionById(tasks, "_range")
+
+    dealt = placed(crowded, "inner", first + F.pmod(_scatter(crowded), span).cast("int"))
+    dealt = dealt.select(*crowded.columns, "_range", F.lit(True).alias("_matched"))
+    copied = placed(rows, "left", F.explode(F.sequence(first, first + span - 1)))
+    on = ["_range", key]
+    joined = sorted_for_join(copied, order).join(dealt.hint("shuffle_hash"), on, "left")
+    # A key of several ranges has matches somewhere, so a copy that met none isn't unmatched.
+    columns = dict.fromkeys([*rows.columns, *crowded.columns])
+    return joined.where(F.isnotnull("_matched") | (span == 1)).select(*columns)
+
+
+def sorted_for_join(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort within partitions ahead of a hash join, whose result then has the same order."""
+    # The count keeps Spark from dropping a sort that would lie directly below the join.
+    return rows.sortWithinPartitions(*order).observe("joined_readings", F.count("*").alias("rows"))
+
+
 def fits_broadcast(measured_bytes: int, broadcast_bytes: int | None = None) -> bool:
     """Whether a size is within the caller's limit, by default `BROADCAST_BYTES`."""
     return measured_bytes <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
@@ -137,6 +171,30 @@ def _shard_counter(
     return with_shard_count
 
 
+def _key_ranges(rows: DataFrame, crowded: DataFrame, key: str) -> tuple[DataFrame, int, int]:
+    """Each key's `_first` range and `_span` of ranges, that table's size, and the range count."""
+    matches = crowded.groupBy(key).agg(
+        F.count("*").alias("_matches"), memory_bytes(crowded).alias("_bytes")
+    )
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(matches, key, "left")
+    load = F.col("_rows") * F.col("_matches") + F.ceil(F.col("_bytes") / 8)
+    loads = sizes.fillna({"_matches": 1, "_bytes": 0}).select(key, "_matches", load.alias("_load"))
+    # The running total is taken within slices of the keys, and carried from slice to slice.
+    loads = loads.repartitionByRange(key).withColumn("_slice", F.spark_partition_id())
+    loads, measured = materialize_measuring(loads, bytes=memory_bytes(loads))
+    sums = dict(loads.groupBy("_slice").sum("_load").collect())
+    carried = [0, *accumulate(sums.get(n, 0) for n in range(max(sums, default=0) + 1))]
+    within = F.sum("_load").over(Window.partitionBy("_slice").orderBy(key))
+    start = F.lit(carried)[F.col("_slice")] + within - F.col("_load")
+
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    tasks = cores * max(math.ceil(carried[-1] / (cores * RANGE_LOAD)), 1)
+    step = carried[-1] // tasks + 1
+    first = F.floor(start / step).cast("int").alias("_first")
+    span = F.least(F.ceil(F.col("_load") / step), "_matches").cast("int").alias("_span")
+    return loads.select(key, first, span), measured["bytes"], tasks
+
+
 def _scatter(rows: DataFrame) -> Column:
     # The partition number separates identical rows. Unlike a random number or a row's position,
     # it is the same when a lost task runs again.

@@ -112,7 +112,7 @@ def join_hotels(readings: DataFrame, hotels: DataFrame) -> DataFrame:
 def join_hotels_by_day(
     readings: DataFrame, hotels: DataFrame, broadcast_bytes: int | None = None
 ) -> DataFrame:
-    """`join_hotels` in ranges of `FILE_ORDER`, so that a day gets few files and a cell one run."""
+    """`join_hotels` sorted by `FILE_ORDER`, so that a day gets few files and a cell one run."""
     return day_joiner(hotels, broadcast_bytes)(readings)
 
 
@@ -121,27 +121,21 @@ def day_joiner(
 ) -> Callable[[DataFrame], DataFrame]:
     """`join_hotels_by_day` as a function of the readings. The hotels are prepared only once.
 
-    The joined rows far outnumber both inputs. Where the hotels can be broadcast, the readings are
-    therefore put in order before the join, and the joined rows are neither shuffled nor sorted.
+    The joined rows far outnumber both inputs. The readings are therefore put in order before the
+    join, and the joined rows are neither shuffled nor sorted. Hotels that can't be broadcast meet
+    the readings in ranges of cells.
     """
     hotels, measured = materialize_measuring(hotels, bytes=joins.memory_bytes(hotels))
     hotel_columns, tasks = hotels.drop("geohash").columns, joins.shuffle_partitions(hotels)
     is_small = joins.fits_broadcast(measured["bytes"], broadcast_bytes)
-    salted = None if is_small else joins.salted_joiner(hotels, ["geohash"], "right")
-
-    def in_order(rows: DataFrame, *ties: Column) -> DataFrame:
-        return rows.repartitionByRange(tasks, *FILE_ORDER, *ties).sortWithinPartitions(FILE_ORDER)
-
-    def counted(readings: DataFrame) -> DataFrame:
-        # This also keeps Spark from dropping a sort that would lie directly below the join.
-        return readings.observe("joined_readings", F.count("*").alias("rows"))
 
     def join(readings: DataFrame) -> DataFrame:
         if is_small:
-            joined = counted(in_order(readings)).join(F.broadcast(hotels), "geohash", "left")
+            ranged = readings.repartitionByRange(tasks, *FILE_ORDER)
+            in_order = joins.sorted_for_join(ranged, FILE_ORDER)
+            joined = in_order.join(F.broadcast(hotels), "geohash", "left")
         else:
-            # The last key lets a range end inside a crowded cell.
-            joined = in_order(salted(counted(readings)), F.xxhash64(*hotel_columns))
+            joined = joins.ranged_join(materialize(readings), hotels, "geohash", FILE_ORDER)
         return joined.select(*readings.columns, *hotel_columns)
 
     return join

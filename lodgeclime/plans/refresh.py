@@ -17,6 +17,7 @@ from lodgeclime.operators.joins import memory_bytes, salted_join, sized_join
 from lodgeclime.operators.upserts import sharing_values, upsert_newer
 from lodgeclime.plans import enrichment
 from lodgeclime.plans.enrichment import CELL_DAY, FILE_ORDER
+from lodgeclime.sources import folders
 from lodgeclime.sources.day_folders import day_folders_of
 from lodgeclime.sources.day_table import DayTable
 from lodgeclime.sources.scratch import materialize, materialize_measuring
@@ -82,8 +83,8 @@ def rejoin_cells(changed: DataFrame, hotels: DataFrame, output: str) -> DataFram
     stale = matching(sharing_values(table.read(), cells, "geohash"))
     readings = materialize(stale.select(schemas.FED_GEOHASHED_WEATHER.names).distinct())
     touched = day_folders_of(readings)
-    rejoined = enrichment.join_hotels_by_day(readings, matching(hotels))
-    table.rewrite(touched, rejoined, kept=matching(table.read(touched), "left_anti"))
+    kept = matching(table.read(touched), "left_anti")
+    table.rewrite(touched, readings, kept, hotels=matching(hotels).to(table.hotel_schema))
     return readings
 
 
@@ -113,16 +114,32 @@ class _SavedReadings(DayTable):
 
 
 class _SavedRows(DayTable):
-    """A saved output, seen as its joined rows. One that was never fed gains no `feed_id`."""
+    """A saved output, seen as its joined rows. One that was never fed gains no `feed_id`.
+
+    Given `hotels`, a rewrite takes its rows as readings. The journal then holds just these two
+    sides, and their far larger join is written only into the output.
+    """
 
     def __init__(self, output: str, hotels: DataFrame):
         further = [field for field in hotels.schema if field.name not in schemas.ENRICHED.names]
         schema = StructType([*schemas.FED_ENRICHED, *further]).toNullable()
         super().__init__(hotels.sparkSession, output, schema, journal="_patch_journal")
+        self.hotel_schema = StructType([schema["geohash"], *schemas.HOTELS, *further]).toNullable()
+
+    def _from_journal(self, entry: str) -> DataFrame:
+        if not folders.exists(self.spark, f"{entry}/hotels"):
+            return super()._from_journal(entry)
+        readings = self.spark.read.schema(schemas.FED_GEOHASHED_WEATHER).parquet(f"{entry}/rows")
+        hotels = self.spark.read.schema(self.hotel_schema).parquet(f"{entry}/hotels")
+        joined = enrichment.join_hotels_by_day(_without_empty_feed_id(readings), hotels)
+        return joined.select([name for name in self.schema.names if name in joined.columns])
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:
-        is_fed = not rows.where(F.isnotnull("feed_id")).isEmpty()
-        return (rows if is_fed else rows.drop("feed_id")).sortWithinPartitions(FILE_ORDER)
+        return _without_empty_feed_id(rows).sortWithinPartitions(FILE_ORDER)
+
+
+def _without_empty_feed_id(rows: DataFrame) -> DataFrame:
+    return rows.drop("feed_id") if rows.where(F.isnotnull("feed_id")).isEmpty() else rows
 
 
 def _hotel_versions(hotels: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 from lodgeclime import schemas
 
 # A day's file holds each hotel about once, so building dictionaries of these would be wasted work.
+_PLAIN_COLUMNS = ("id", "name", "address", *schemas.SPOT)
 PARQUET_OPTIONS = {
-    f"parquet.enable.dictionary#{name}": False for name in ("id", "name", "address", *schemas.SPOT)
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{name}": False for name in _PLAIN_COLUMNS},
 }
 # The name under which Spark files a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"

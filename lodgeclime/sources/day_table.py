@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from lodgeclime.schemas import DAY_COLUMNS
 from lodgeclime.sources import folders
-from lodgeclime.sources.day_folders import day_folder, gather_days, write_gathered
+from lodgeclime.sources.day_folders import PARQUET_OPTIONS, day_folder, gather_days, write_gathered
 
 
 class DayTable:
@@ -39,28 +39,38 @@ class DayTable:
         rows = self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
         return rows if days is None else rows.where(day_folder().isin(list(days)))
 
-    def rewrite(self, days: set[str], rows: DataFrame, kept: DataFrame | None = None) -> None:
+    def rewrite(
+        self, days: set[str], rows: DataFrame, kept: DataFrame | None = None, **inputs: DataFrame
+    ) -> None:
         """Make `rows`, which all belong in `days`, their only content. Others keep their files.
 
         The rows may be computed from the table itself. DataFrames read earlier turn stale.
         Any `kept` rows stay in those days too. They are meant to be the bulk, so their files are
-        written only once, into the journal, and then moved.
+        written only once, into the journal, and then moved. Further `inputs` are saved in the
+        journal under their names, for `_from_journal`.
         """
         if not days:
             return
         entry = self._journal.add()
-        content = folders.OwnFolder(self.spark, f"{entry}/rows")
         written = Observation()
         rows = rows.to(self.schema).observe(written, F.collect_set(day_folder()).alias("days"))
-        rows.write.mode("append").parquet(content.path)
+        contents = []
+        for name, content in {"rows": rows, **inputs}.items():
+            contents.append(folders.OwnFolder(self.spark, f"{entry}/{name}"))
+            content.write.mode("append").options(**PARQUET_OPTIONS).parquet(contents[-1].path)
         if kept is not None:
             write_gathered(self._to_stored(kept), f"{entry}/kept")
         emptied = sorted(days - set(written.get["days"]))
         folders.write_note(self.spark, f"{entry}/emptied.json", emptied)
         self._publish(entry)
-        content.remove()
+        for folder in contents:
+            folder.remove()
         self._journal.drop_superseded()
 
+    def _from_journal(self, entry: str) -> DataFrame:
+        """What the folders are to hold for a journal entry, apart from its kept rows."""
+        return self._to_stored(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
+
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         """What the folders hold for some rows, partitioned for writing by day."""
         return gather_days(rows)
@@ -74,7 +84,7 @@ class DayTable:
         folders.make(self.spark, f"{entry}/done")
 
     def _replace_folders(self, entry: str) -> None:
-        stored = self._to_stored(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
+        stored = self._from_journal(entry)
         write_gathered(stored, self.path, keep_other_days=True)
         # A dynamic overwrite passes over folders that get no rows.
         for day in folders.read_note(self.spark, f"{entry}/emptied.json"):

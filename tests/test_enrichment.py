@@ -148,7 +148,7 @@ def test_joined_rows_are_shuffled_only_if_the_hotels_are_not_broadcast(weather,
         return physical_plan(joined.sortWithinPartitions(schemas.DAY_COLUMNS)).split("Join")[0]
 
     assert not re.search("Exchange|Sort", steps_after_the_join(1 << 20))
-    assert "Exchange" in steps_after_the_join(0)
+    assert not re.search("Exchange|Sort", steps_after_the_join(0))
 
 
 def test_files_hold_sorted_and_separate_ranges_of_cells(frame, output, either_size):
