@@ -12,6 +12,7 @@ from lodgeclime.functions.geohash import CELLS, DEFAULT_LENGTH
 from lodgeclime.geocoding.geocoders import Geocoder
 from lodgeclime.geocoding.lookup import geocode_and_fill
 from lodgeclime.hotels.coordinates import lacks_coordinate
+from lodgeclime.operators.joins import staged_join
 from lodgeclime.plans import enrichment
 from lodgeclime.sources import day_folders, folders
 from lodgeclime.sources.scratch import materialize_measuring
@@ -109,29 +110,53 @@ def kept_reading_error(weather: DataFrame) -> DataFrame:
     )
 
 
-def compare_outputs(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Per date text, what the later of two outputs holds and how many rows only one of them has."""
-    sides = earlier.withColumn("is_later", F.lit(False)).unionByName(
-        later.withColumn("is_later", F.lit(True))
-    )
-    # A digest stands for the row in the shuffle. It skips nulls, so it is told where they are.
-    digest = F.xxhash64(*later.columns, *map(F.isnull, later.columns))
+def row_digests(output: DataFrame) -> DataFrame:
+    """All that `compare_outputs` needs of each row. Keep this of an output about to be replaced."""
+    if "row_digest" in output.columns:
+        return output
+    names = sorted(output.columns)
+    # The hash skips nulls, so it is told where they are.
+    digest = F.xxhash64(*names, *map(F.isnull, names)).alias("row_digest")
     # A joined hotel always has a position, since its geohash matched.
-    is_unmatched = F.isnull("latitude").alias("is_unmatched")
-    copies = sides.groupBy(*enrichment.CELL_DAY, is_unmatched, digest).agg(
-        F.count_if("is_later").alias("saved"), F.count_if(~F.col("is_later")).alias("saved_earlier")
-    )
-    cells = copies.groupBy(*enrichment.CELL_DAY).agg(
-        F.sum("saved").alias("saved"),
-        F.sum(F.when(F.col("is_unmatched"), F.col("saved")).otherwise(0)).alias("unmatched"),
-        F.sum(F.abs(F.col("saved") - F.col("saved_earlier"))).alias("changed"),
+    return output.select(*enrichment.CELL_DAY, F.isnull("latitude").alias("is_unmatched"), digest)
+
+
+def compare_outputs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per date text, what the later of two outputs holds and how many rows only one of them has.
+
+    Either may be given as its `row_digests`. These are added up per cell and date now, and are
+    matched one by one only where the sums differ.
+    """
+    sides = row_digests(earlier).withColumn("sign", F.lit(-1))
+    sides = sides.unionByName(row_digests(later).withColumn("sign", F.lit(1)))
+    sign, digest = F.col("sign"), F.col("row_digest")
+    # Each half of the digests has its own sum, so that neither overflows.
+    parts = F.lit(1), F.shiftright(digest, 32), digest.bitwiseAND(0xFFFFFFFF)
+    cells = sides.groupBy(*enrichment.CELL_DAY).agg(
+        F.count_if(sign > 0).alias("saved"),
+        F.count_if((sign > 0) & F.col("is_unmatched")).alias("unmatched"),
+        reduce(Column.__or__, [F.sum(sign * part) != 0 for part in parts]).alias("differs"),
     )
-    return cells.groupBy("wthr_date").agg(
+    cells, found = materialize_measuring(cells, differing=F.count_if("differs"))
+    counts = cells.select("wthr_date", "saved", "unmatched", F.lit(0).alias("changed"))
+    if found["differing"]:
+        changed = _changed_rows(sides, cells.where("differs"))
+        counts = counts.unionByName(changed, allowMissingColumns=True)
+    return counts.groupBy("wthr_date").agg(
         F.count_if(F.col("saved") > 0).alias("cells"),
         *[F.sum(name).alias(f"{name}_rows") for name in ("saved", "unmatched", "changed")],
     )
 
 
+def _changed_rows(sides: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per distinct row in some cells and dates, by how many copies the two outputs differ."""
+    # Structs are equal also where both hold a null.
+    key = F.struct(*enrichment.CELL_DAY).alias("key")
+    rows = staged_join(sides.select("*", key), cells.select(key), ["key"], "left_semi")
+    copies = rows.groupBy("wthr_date", "row_digest").agg(F.abs(F.sum("sign")).alias("changed"))
+    return copies.drop("row_digest")
+
+
 def _check(holds: bool, complaint: str) -> bool:
     if not holds:
         logger.warning("acceptance check failed: %s", complaint)

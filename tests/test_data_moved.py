@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgeclime import schemas
 from lodgeclime.operators import joins
-from lodgeclime.plans import enrichment, refresh
+from lodgeclime.plans import acceptance, enrichment, refresh
 from lodgeclime.registry import all_queries
 from lodgeclime.sources import day_folders, day_table
 from tests.support import (
@@ -21,6 +21,7 @@ from tests.support import (
     physical_plan,
     reading,
     stop,
+    tuples,
     write_tables,
 )
 
@@ -34,6 +35,7 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
     "name",
     [
         "enrich_keep_current",
+        "enrich_rerun_after_stop",
     ],
 )
 def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, monkeypatch):
@@ -89,3 +91,23 @@ def test_a_patch_is_finished_from_a_journal_of_unjoined_rows(
     refresh.recover(hotels, output)
     rebuilt = enrichment.enrich(weather, hotels.where("id > 0"))
     assert_same_rows(day_folders.read_enriched(spark, output), rebuilt)
+
+
+def test_equal_outputs_are_compared_without_shuffling_their_rows(frame):
+    rows = [(*DAYS[0], "u4pr", *inn) for inn in HOTELS]
+    earlier, later = frame(rows, schemas.ENRICHED), frame(rows[::-1], schemas.ENRICHED)
+    report = acceptance.compare_outputs(earlier, later)
+    assert physical_plan(report).count("Exchange") == 1
+    assert tuples(report) == [("2024-01-01", 1, 10, 0, 0)]
+
+
+def test_the_digests_of_an_output_show_which_rows_were_replaced(frame):
+    undated = reading(None, 1.0, 4.0, None, folder=(None, None, None))
+
+    def output(hotels):
+        rows = [(*day, *inn) for day in [(*DAYS[0], "u4pr"), (*undated, None)] for inn in hotels]
+        return frame([*rows, (*DAYS[1], "u4pr", *HOTELS[0])], schemas.ENRICHED)
+
+    earlier, later = acceptance.row_digests(output(HOTELS[:3])), output(HOTELS[1:4])
+    expected = [("2024-01-01", 1, 3, 0, 2), ("2024-01-02", 1, 1, 0, 0), (None, 1, 3, 0, 2)]
+    assert_same_rows(acceptance.compare_outputs(earlier, later), expected)
