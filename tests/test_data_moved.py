@@ -37,6 +37,7 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
         "enrich_keep_current",
         "enrich_rerun_after_stop",
         "enrich_after_hotel_changes",
+        "enrich_refresh_touched_days",
     ],
 )
 def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, monkeypatch):
