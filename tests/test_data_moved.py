@@ -38,6 +38,7 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
         "enrich_rerun_after_stop",
         "enrich_after_hotel_changes",
         "enrich_refresh_touched_days",
+        "enrich_in_saved_stages",
     ],
 )
 def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, monkeypatch):
