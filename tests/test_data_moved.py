@@ -40,6 +40,7 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
         "enrich_refresh_touched_days",
         "enrich_in_saved_stages",
         "enriched_cell_extract",
+        "enrich_acceptance_checks",
     ],
 )
 def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, monkeypatch):
