@@ -88,6 +88,34 @@ def staged_join(
     return sized_join(crowded, other, measured["bytes"], keys, how, broadcast_bytes)
 
 
+def screened_join(
+    crowded: DataFrame, other: DataFrame, other_bytes: int, key: str, how: str
+) -> DataFrame:
+    """A left_semi or left_anti `sized_join` that shuffles only rows which may have a match.
+
+    If `other` is too large to broadcast, a Bloom filter of its keys is broadcast in its place.
+    The filter keeps to the same limit, and whatever passes it is joined exactly.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"a screened join can't be of type {how!r}")
+    if fits_broadcast(other_bytes):
+        return sized_join(crowded, other, other_bytes, [key], how)
+    # A key sets three bits in one 64-bit word, and a word is a row of 32 bytes.
+    words = max(min(other_bytes // 8, BROADCAST_BYTES) // 32, 1)
+    digest = F.xxhash64(F.col(key).try_cast(dict(crowded.dtypes)[key]))
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words)).alias("_word")
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    screen = other.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    screened = crowded.select("*", word).join(F.broadcast(screen), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    joined = salted_join(screened.where(passes).select(crowded.columns), other, [key], how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(screened.where(~passes).select(crowded.columns))
+
+
 def ranged_join(rows: DataFrame, crowded: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """`rows.join(crowded, key, "left")` in ranges of the key, each sorted by columns of `rows`.
 

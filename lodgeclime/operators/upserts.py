@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeclime.operators.joins import memory_bytes, sized_join
+from lodgeclime.operators.joins import fits_broadcast, memory_bytes, screened_join
 from lodgeclime.operators.picks import newest
 from lodgeclime.schemas import DAY_COLUMNS
 from lodgeclime.sources.day_folders import day_folders_of
 from lodgeclime.sources.day_table import DayTable
-from lodgeclime.sources.scratch import materialize, materialize_measuring
+from lodgeclime.sources.scratch import materialize_measuring
 
 # Up to this many values are listed in a scan's filter. More are given as their range.
 MAX_LISTED_VALUES = 1000
@@ -32,22 +32,29 @@ def upsert_newer(table: DayTable, batch: DataFrame, keys: Sequence[str], version
         newest(batch, keys, version), bytes=memory_bytes(batch.select(*keys))
     )
 
-    def match(stored: DataFrame, some_offered: DataFrame, how: str) -> DataFrame:
+    def match(stored: DataFrame, some_offered: DataFrame, key_bytes: int, how: str) -> DataFrame:
         side = some_offered.select(key)
-        return sized_join(stored.select("*", key), side, measured["bytes"], ["key"], how)
+        return screened_join(stored.select("*", key), side, key_bytes, "key", how)
 
-    rivals = match(sharing_values(table.read(), offered, keys[0]), offered, "left_semi")
+    nearby = sharing_values(table.read(), offered, keys[0])
+    rivals = match(nearby, offered, measured["bytes"], "left_semi")
     rivals = rivals.groupBy("key").agg(
         F.max(version).alias("stored_version"),
         F.collect_set(F.struct(*DAY_COLUMNS)).alias("stored_days"),
     )
+    rivals, found = materialize_measuring(rivals, bytes=memory_bytes(rivals))
+    rivals = F.broadcast(rivals) if fits_broadcast(found["bytes"]) else rivals
     is_newer = F.isnull("stored_version") | (F.col(version) > F.col("stored_version"))
     contested = offered.select("*", key).join(rivals, "key", "left")
-    winners = materialize(contested.where(is_newer).select(*batch.columns, "stored_days"))
+    replaces = F.isnotnull("stored_days")
+    winners, replacing = materialize_measuring(
+        contested.where(is_newer).select(*batch.columns, "stored_days"),
+        bytes=memory_bytes(batch.select(*keys), where=replaces),
+    )
     days = winners.select(F.inline("stored_days")).union(winners.select(DAY_COLUMNS))
     touched = day_folders_of(days)
-    kept = match(table.read(touched), winners, "left_anti").drop("key")
-    table.rewrite(touched, kept.unionByName(winners.drop("stored_days")))
+    kept = match(table.read(touched), winners.where(replaces), replacing["bytes"], "left_anti")
+    table.rewrite(touched, kept.drop("key").unionByName(winners.drop("stored_days")))
 
 
 def sharing_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

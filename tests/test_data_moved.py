@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from lodgeclime import schemas
 from lodgeclime.operators import joins
+from lodgeclime.operators.upserts import upsert_newer
 from lodgeclime.plans import acceptance, enrichment, refresh
 from lodgeclime.registry import all_queries
 from lodgeclime.sources import day_folders, day_table
 from tests.support import (
+    NAN,
     Stopped,
     assert_same_rows,
     change,
@@ -20,6 +22,7 @@ from tests.support import (
     message,
     physical_plan,
     reading,
+    session_settings,
     stop,
     tuples,
     write_tables,
@@ -117,3 +120,36 @@ def test_the_digests_of_an_output_show_which_rows_were_replaced(frame):
     earlier, later = acceptance.row_digests(output(HOTELS[:3])), output(HOTELS[1:4])
     expected = [("2024-01-01", 1, 3, 0, 2), ("2024-01-02", 1, 1, 0, 0), (None, 1, 3, 0, 2)]
     assert_same_rows(acceptance.compare_outputs(earlier, later), expected)
+
+
+def test_a_large_batch_of_new_keys_joins_few_stored_rows(spark, frame, tmp_path, monkeypatch):
+    stored = [(*reading(n / 10, 1.0, 5.0), None) for n in range(400)]
+    batch = [(*reading(n / 10, 1.0, 6.0), n) for n in range(395, 800)]
+    day_folders.write_days(frame(stored, schemas.FED_WEATHER), str(tmp_path))
+    shuffled = []
+
+    def count_and_join(crowded, *args, join=joins.salted_join):
+        shuffled.append(crowded.count())
+        return join(crowded, *args)
+
+    monkeypatch.setattr(joins, "salted_join", count_and_join)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    table = day_table.DayTable(spark, str(tmp_path), schemas.FED_WEATHER)
+    upsert_newer(table, frame(batch, schemas.FED_WEATHER), ["wthr_date", "lat", "lng"], "feed_id")
+    assert_same_rows(table.read(), stored[:395] + batch)
+    assert 5 <= sum(shuffled) < 40
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 4000])
+def test_a_screened_join_equals_a_plain_one(spark, frame, how, limit, monkeypatch):
+    def keyed(values, kind):
+        rows = frame([(value, 1) for value in values], f"value double, number {kind}")
+        return rows.select(F.struct("value", "number").alias("key"))
+
+    crowded = keyed([None, NAN, -0.0, *map(float, range(100)), 3.0], "long")
+    other = keyed([None, NAN, *map(float, range(0, 300, 3))], "int")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        screened = joins.screened_join(crowded, other, 5000, "key", how)
+        assert_same_rows(screened.select("key.*"), crowded.join(other, "key", how).select("key.*"))
