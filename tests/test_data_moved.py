@@ -45,6 +45,7 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
         "enriched_cell_extract",
         "enrich_acceptance_checks",
         "enrich_weather_with_hotels",
+        "enrich_audit_and_publish",
     ],
 )
 def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, monkeypatch):
