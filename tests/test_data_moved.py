@@ -38,7 +38,6 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
     "name",
     [
         "enrich_keep_current",
-        "enrich_rerun_after_stop",
         "enrich_after_hotel_changes",
         "enrich_refresh_touched_days",
         "enrich_in_saved_stages",
@@ -49,6 +48,10 @@ CLOSING = [change(1, "2024-01-05", "delete", 0)]
     ],
 )
 def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, monkeypatch):
+    assert_joined_rows_stay_in_place(spark, all_queries()[name], tmp_path, monkeypatch)
+
+
+def assert_joined_rows_stay_in_place(spark, query, tmp_path, monkeypatch):
     plans = []
 
     def explain_and_write(rows, *args, write=day_folders.write_gathered, **options):
@@ -67,7 +70,7 @@ def test_jobs_save_their_joined_rows_without_a_shuffle(spark, name, tmp_path, mo
         hotel_changes=CLOSING,
         geocoder_replies=[],
     )
-    all_queries()[name](spark, tables)
+    query(spark, tables)
     after_joins = [plan.split("Join")[0] for plan in plans if "LeftOuter" in plan]
     assert after_joins and not re.search("Exchange|Sort|Broadcast", "".join(after_joins))
 
